@@ -1,7 +1,7 @@
 """Many report runs over one log table, each described by a row of a settings table.
 
 Here ``log_location`` is a prefix of the ``server`` column. The log is parsed and counted once for
-all runs; each run then sums the counts of its own servers and writes the usual outputs.
+all runs; each run then sums the counts of its own locations and writes the usual outputs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +48,7 @@ def run_configured_reports(
         for run, settings in valid.items()
     }
     if valid:
-        counts = materialize(_count_per_server(lines, list(valid.values())))
+        counts = materialize(_count_for_all(lines, list(valid.values())))
 
         @inheritable_thread_target(lines.sparkSession)
         def write(run: int) -> None:
@@ -94,23 +93,27 @@ def _validate(settings_table: DataFrame) -> tuple[dict[int, ReportSettings], dic
     return valid, rejected
 
 
-def _count_per_server(lines: DataFrame, runs: list[ReportSettings]) -> DataFrame:
-    """Counts that are just fine enough for every run: by server, and by the codes that some run lists."""
-    wanted = reduce(or_, (F.col("server").startswith(location) for location in {run.log_location for run in runs}))
+def _count_for_all(lines: DataFrame, runs: list[ReportSettings]) -> DataFrame:
+    """Counts that are just fine enough for every run: by the locations and the codes that some run lists.
+
+    A line counts under its longest matching ``location``, which every other matching one starts.
+    """
+    longest_first = sorted({run.log_location for run in runs}, key=len, reverse=True)
+    location = F.coalesce(*(F.when(F.col("server").startswith(prefix), prefix) for prefix in longest_first))
     listed = ~has_kept_code(code for run in runs for code in run.filter_response_codes)
     items = report_items(excluded_codes=())
     if any(run.write_corrupt for run in runs):
         items["corrupt"] = corrupt_item()
-    rows = classify(lines.where(wanted)).withColumn(
+    rows = classify(lines.withColumn("location", location).dropna(subset="location")).withColumn(
         "response_code", F.when(listed, F.col("response_code")).otherwise("unlisted code")
     )
-    return tally(rows, items, keys=["date", "server", "response_code"])
+    return tally(rows, items, keys=["date", "location", "response_code"])
 
 
 def _counts_of_run(counts: DataFrame, settings: ReportSettings) -> DataFrame:
     counted = (F.col("report") != "urls") | has_kept_code(settings.filter_response_codes)
     return (
-        counts.where(F.col("server").startswith(settings.log_location) & counted)
+        counts.where(F.col("location").startswith(settings.log_location) & counted)
         .groupBy("report", "item", "date")
         .agg(F.sum("count").alias("count"))
     )

@@ -26,13 +26,10 @@ def sort_out(lines: DataFrame) -> DataFrame:
 
     The other outcomes are ``bad_time`` for a record without a valid time stamp, and the line's class.
     """
-    loaded = F.col("day").isNotNull()
-    outcome = F.when(loaded, "loaded").when(line.is_record(F.col("tokens")), "bad_time").otherwise(F.col("line_class"))
+    loaded, tokens = F.col("day").isNotNull(), F.col("tokens")
+    outcome = F.when(loaded, "loaded").when(line.is_record(tokens), "bad_time").otherwise(line.line_class(tokens))
     return type_lines(lines).select(
-        "line_id",
-        outcome.alias("outcome"),
-        *(F.when(loaded, F.col(column)).alias(column) for column in _REQUEST_COLUMNS),
-        F.when(~loaded, F.col("value")).alias("raw_line"),
+        "line_id", outcome.alias("outcome"), *_REQUEST_COLUMNS, F.when(~loaded, F.col("value")).alias("raw_line")
     )
 
 

@@ -44,9 +44,11 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
-    """Keep every line, as ``classify`` does, and add a request's columns; ``day`` marks requests."""
+    """Keep every line, adding ``tokens`` and, for requests, a request's columns. ``day`` marks them."""
     dated = _computed_once(_with_tokens(lines), "day", F.when(_is_record(), _day_of_stamp()))
-    return dated.withColumns(_class_columns()).withColumns(_request_columns())
+    for columns in (_record_columns(), _request_columns()):
+        dated = dated.withColumns({name: F.when(F.isnotnull("day"), value) for name, value in columns.items()})
+    return dated
 
 
 def page_views(requests: DataFrame) -> DataFrame:

@@ -19,9 +19,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.graphs import connected_components
 from logtally.storage import materialize
 
+# More sets than this that meet on one signature are first tried against a single one of them.
+CROWD_SIZE = 256
+
 _PART_SIZE = 12
+_SIGNATURE = ["signature", "parts"]
 
 
 def group_equal_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
@@ -42,36 +47,70 @@ def similar_leaders(members: DataFrame, groups: DataFrame, threshold: Fraction)
 
     ``groups`` comes from ``group_equal_sets``. ``shared`` is the size of the intersection.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    leaders = groups.where(F.col("owner") == F.col("leader")).select("owner", "size")
-    parts = materialize(_cut_into_parts(members, leaders, threshold))
+    parts = _cut_into_parts(members, groups, threshold)
+    return _verify(_candidates(*_both_sides(parts, threshold), _SIGNATURE, threshold), parts, threshold)
+
+
+def leader_components(
+    members: DataFrame, groups: DataFrame, threshold: Fraction, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Each leader (``node``) that is similar to another, with the ``component`` that chains of those form.
+
+    A crowd of near copies has far too many pairs to list, and needs few of them to hold together.
+    So its members are linked to one hub first, and pairs inside the crowd are then never formed.
+    """
+    parts = _cut_into_parts(members, groups, threshold)
+
+    def links(candidates: DataFrame) -> DataFrame:
+        return _verify(candidates, parts, threshold).select(F.col("a").alias("source"), F.col("b").alias("target"))
+
+    shorter, longer = _both_sides(parts, threshold)
+    crowded = longer.groupBy(_SIGNATURE).agg(F.min("owner").alias("a"), F.count("*").alias("count"))
+    hubs = materialize(crowded.where(F.col("count") > crowd_size))
+    if hubs.isEmpty():
+        return connected_components(links(_candidates(shorter, longer, _SIGNATURE, threshold)))
+
+    spokes = longer.hint("merge").join(hubs, _SIGNATURE).select("a", F.col("owner").alias("b"), "parts").distinct()
+    crowds = connected_components(links(spokes)).toDF("owner", "crowd")
+    shorter, longer = _both_sides(parts.join(crowds, "owner", "left"), threshold)
+    # A part is sent once to each other crowd on its signature, and once to the parts outside all
+    # crowds. Their crowd is null, which the hash turns into a key like any other.
+    present = shorter.where(F.isnotnull("crowd")).select(*_SIGNATURE, F.col("crowd").alias("meets")).distinct()
+    abroad = longer.hint("merge").join(present, _SIGNATURE).where(~F.col("meets").eqNullSafe(F.col("crowd")))
+    sent = abroad.unionByName(longer, allowMissingColumns=True).withColumn("meets", F.xxhash64("meets"))
+    rest = _candidates(shorter.withColumn("meets", F.xxhash64("crowd")), sent, [*_SIGNATURE, "meets"], threshold)
+    return connected_components(links(rest).union(crowds))
+
+
+def _verify(candidates: DataFrame, parts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count what the sets ``a`` and ``b`` share, part by part, and keep the similar ones."""
 
     def parts_of(side: str) -> DataFrame:
-        return parts.select(
-            F.col("owner").alias(side), "parts", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "elements"))
-        )
+        own = {"owner": side, "size": f"size_{side}", "elements": f"elements_{side}"}
+        return parts.select("parts", "part", *own).withColumnsRenamed(own)
 
     shared, sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
     return (
-        _candidates(parts, threshold)
-        .join(parts_of("a"), ["a", "parts"])
+        candidates.join(parts_of("a"), ["a", "parts"])
         .join(parts_of("b"), ["b", "parts", "part"])
-        .groupBy("a", "b", "size_a", "size_b")
+        .groupBy("a", "b", "parts", "size_a", "size_b")
         .agg(F.sum(F.size(F.array_intersect("elements_a", "elements_b"))).alias("shared"))
         .where(_is_enough(shared, sizes, threshold))
         .select("a", "b", "shared", (shared / (sizes - shared)).alias("similarity"))
     )
 
 
-def _cut_into_parts(members: DataFrame, leaders: DataFrame, threshold: Fraction) -> DataFrame:
+def _cut_into_parts(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Two sets are compared in the number of parts of the smaller, so each is cut in every way it needs."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    leaders = groups.where(F.col("owner") == F.col("leader")).select("owner", "size")
     size = F.col("size")
     levels = F.sequence(_level(_at_least(threshold, size)), _level(size))
     popularity = members.groupBy("element").agg(F.count("*").alias("popularity"))
     rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "element")))["element"]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("element"), F.lit(64)))
-    return (
+    return materialize(
         members.join(leaders, "owner")
         .join(popularity, "element")
         .withColumn("level", F.explode(levels))
@@ -81,11 +120,12 @@ def _cut_into_parts(members: DataFrame, leaders: DataFrame, threshold: Fraction)
     )
 
 
-def _candidates(parts: DataFrame, threshold: Fraction) -> DataFrame:
-    # The shorter of two similar parts shares a larger fraction of itself, so its front is shorter.
-    shorter = _signatures(parts, 2 * threshold / (1 + threshold), threshold).alias("shorter")
-    longer = _signatures(parts, threshold, threshold).alias("longer")
+def _both_sides(parts: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each part's signatures as the shorter and as the longer of a pair. The shorter shares more of itself."""
+    return _signatures(parts, 2 * threshold / (1 + threshold), threshold), _signatures(parts, threshold, threshold)
+
 
+def _candidates(shorter: DataFrame, longer: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
     def both(column: str) -> tuple[Column, Column]:
         return F.col(f"shorter.{column}"), F.col(f"longer.{column}")
 
@@ -102,8 +142,9 @@ def _candidates(parts: DataFrame, threshold: Fraction) -> DataFrame:
     # Both sides are many times larger than the table they are generated from, which is all that
     # the planner measures, so the hint keeps it from broadcasting one.
     return (
-        shorter.hint("merge")
-        .join(longer, ["signature", "parts"])
+        shorter.alias("shorter")
+        .hint("merge")
+        .join(longer.alias("longer"), keys)
         .where(plausible)
         .select(F.least(owner_a, owner_b).alias("a"), F.greatest(owner_a, owner_b).alias("b"), "parts")
         .distinct()
@@ -119,12 +160,8 @@ def _signatures(parts: DataFrame, shared_fraction: Fraction, threshold: Fraction
     return (
         parts.select("*", F.posexplode(front).alias("place", "second"))
         .withColumn("first", F.explode(F.slice("elements", 1, place + tiny)))
-        .select(
-            F.xxhash64("first", "second").alias("signature"),
-            *("owner", "size", "parts", "is_own_cut", "bitmap"),
-            length.alias("length"),
-            (length - place + 1).alias("most_shared"),
-        )
+        .withColumns({"signature": F.xxhash64("first", "second"), "length": length, "most_shared": length - place + 1})
+        .drop("elements", "part", "place", "first", "second")
     )
 
 

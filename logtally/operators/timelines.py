@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import times
+from logtally.storage import materialize
 
 _NEIGHBOUR_SLOT = 10 * times.MINUTE
 _WIDTHS_PER_BLOCK = 60
@@ -42,7 +43,11 @@ def link_spans(rows: DataFrame, key: str, max_gap: int) -> DataFrame:
 
 
 def with_runs(events: DataFrame, key: str, max_gap: int) -> DataFrame:
-    """Add to each event the ``run_start`` of its run. Reads ``events`` twice; the key is not null."""
+    """Add to each event the ``run_start`` of its run. The key is not null.
+
+    The events are needed twice and so are stored first; select only the columns that matter.
+    """
+    events = materialize(events)
     runs = link_spans(spans(events, key, max_gap), key, max_gap).select(key, "slot", "run_start")
     return events.withColumn("slot", times.slot(F.col("ts"), max_gap)).join(runs, [key, "slot"]).drop("slot")
 
@@ -54,7 +59,7 @@ def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], ca
     slots first; only the first and last event of each slot then meet the key's other slots.
     """
     order, event = ["ts", *tie_breakers], F.struct(*carry)
-    in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
+    in_slot = Window.partitionBy("_slot", key).orderBy(*order)
     nearby = events.withColumn("_slot", times.slot(F.col("ts"), _NEIGHBOUR_SLOT)).withColumns(
         {"previous": F.lag(event).over(in_slot), "next": F.lead(event).over(in_slot)}
     )

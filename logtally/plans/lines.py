@@ -94,6 +94,11 @@ OVERLONG_LINE_RECOVERY_SQL = over_inputs(r"""
     FROM judged""")
 
 
+def torn_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the reports lose because a write broke off and was repeated on the same line."""
+    return quality.recover_torn_writes(log_lines(spark, data_dir).select("line_id", "value"))
+
+
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: is it readable, how many usable lines has it, and is it a copy?"""
     return quality.audit_files(read_table(spark, data_dir, "log_files"))

@@ -30,6 +30,20 @@ PAGE_TRANSITIONS_SQL = over_inputs("""
     FROM steps WHERE from_page <> page GROUP BY from_page, page""")
 
 
+def page_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long visitors stay on each page before they open another."""
+    return navigation.dwell_times(log_page_views(spark, data_dir))
+
+
+PAGE_DWELL_TIMES_SQL = over_inputs("""
+    SELECT page, count(*) AS moves, avg(seconds) AS mean_seconds,
+           list_sort(list(seconds))[(count(*) + 1) // 2] AS median_seconds,
+           list_sort(list(seconds))[(9 * count(*) + 9) // 10] AS p90_seconds
+    FROM (SELECT page, lead(page) OVER w AS next_page, lead(second) OVER w - second AS seconds
+          FROM page_views WINDOW w AS (PARTITION BY visitor ORDER BY second, line_id, page))
+    WHERE next_page <> page AND seconds <= 1800 GROUP BY page""")
+
+
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's PageRank along the moves that visitors made."""
     return navigation.page_importance(log_page_views(spark, data_dir))

@@ -74,6 +74,25 @@ DELIVERY_DELAY_PROFILE_SQL = over_inputs("""
     GROUP BY server""")
 
 
+def billable_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's monthly bandwidth at the 95th percentile, by which hosting is billed."""
+    return traffic.billable_bandwidth(log_requests(spark, data_dir))
+
+
+BILLABLE_BANDWIDTH_SQL = over_inputs("""
+    WITH used AS (
+        SELECT server, date_trunc('month', ts)::DATE AS month, time_bucket(INTERVAL 5 MINUTE, ts) AS start,
+               sum(bytes) AS sent
+        FROM requests GROUP BY ALL),
+    calendar AS (
+        SELECT *, unnest(range(month::TIMESTAMP, month + INTERVAL 1 MONTH, INTERVAL 5 MINUTE)) AS start
+        FROM (SELECT DISTINCT server, month FROM used))
+    SELECT c.server, c.month, coalesce(sum(sent), 0)::BIGINT AS bytes, max(coalesce(sent, 0)) * 8 / 300 AS peak_bps,
+           list_sort(list(coalesce(sent, 0)))[(95 * count(*) + 99) // 100] * 8 / 300 AS billable_bps
+    FROM calendar c LEFT JOIN used u ON u.server IS NOT DISTINCT FROM c.server AND u.start = c.start
+    GROUP BY c.server, c.month""")
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions, which end after thirty idle minutes."""
     return sessions.sessions(log_requests(spark, data_dir))

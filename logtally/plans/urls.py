@@ -108,6 +108,29 @@ ROLLING_WEEK_TOP_URLS_SQL = over_inputs(
 )
 
 
+def trending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten URLs that rose most above their share of the week before."""
+    return urls.trending_urls(log_records(spark, data_dir))
+
+
+_SURPRISES_SQL = """
+    WITH counts AS (
+        SELECT day, url, count(*) AS count, sum(count(*)) OVER (PARTITION BY day) AS total
+        FROM records WHERE day IS NOT NULL AND response_code NOT IN ('304', '400') GROUP BY day, url),
+    shares AS (
+        SELECT *, coalesce(sum(count) OVER (PARTITION BY url ORDER BY day
+                                            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0)
+                  / sum(count) OVER (ORDER BY day
+                                     RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS share
+        FROM counts)
+    SELECT day, url, count, share * total AS expected, (count - expected) / sqrt(expected + 1) AS surprise
+    FROM shares"""
+
+TRENDING_URLS_SQL = over_inputs(
+    top_ten(f"SELECT * FROM ({_SURPRISES_SQL}) WHERE surprise >= 4", within="day", by="surprise")
+)
+
+
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived requests, rolled up the site's directory tree."""
     return urls.directory_rollup(archived_records(spark, data_dir))

@@ -104,6 +104,21 @@ VISITOR_PEAK_RATES_SQL = over_inputs("""
     GROUP BY visitor HAVING max(rate) > 30""")
 
 
+def probing_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors that try many paths that never existed, as scanners do."""
+    return visitors.probing_visitors(log_records(spark, data_dir))
+
+
+PROBING_VISITORS_SQL = over_inputs("""
+    WITH paths AS (SELECT visitor, response_code AS code, regexp_extract(url, '^[^?#]*') AS path FROM records),
+    judged AS (
+        SELECT *, code = '404' AND path NOT IN (SELECT path FROM paths WHERE code IN ('200', '206', '304')) AS probe
+        FROM paths)
+    SELECT visitor, count(DISTINCT path) FILTER (probe) AS paths, count(*) FILTER (probe) AS probes,
+           count(*) AS records, probes / count(*) AS share
+    FROM judged GROUP BY visitor HAVING count(DISTINCT path) FILTER (probe) >= 10""")
+
+
 def similar_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of archived visitors that have at least half of their pages in common."""
     return lookalikes.similar_visitors(archived_records(spark, data_dir))

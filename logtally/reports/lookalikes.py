@@ -10,8 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.graphs import connected_components
-from logtally.operators.similarity import group_equal_sets, similar_leaders
+from logtally.operators.similarity import group_equal_sets, leader_components, similar_leaders
 from logtally.storage import materialize
 
 DEFAULT_THRESHOLD = Fraction(1, 2)
@@ -46,8 +45,7 @@ def visitor_fleets(
     each other; they simply follow their leader.
     """
     members, groups = _page_sets(records, min_pages)
-    links = similar_leaders(members, groups, threshold).select(F.col("a").alias("source"), F.col("b").alias("target"))
-    components = connected_components(links).withColumnRenamed("node", "leader")
+    components = leader_components(members, groups, threshold).withColumnRenamed("node", "leader")
     assigned = groups.join(components, "leader", "left").select(
         F.col("owner").alias("visitor"), F.coalesce("component", "leader").alias("fleet")
     )

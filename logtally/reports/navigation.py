@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logtally.functions import times
 from logtally.operators.graphs import page_rank, shortest_paths
 from logtally.operators.itemsets import frequent_sets
+from logtally.operators.quantiles import exact_percentiles
 from logtally.operators.timelines import with_neighbours, with_runs
 from logtally.reports.sessions import SESSION_GAP
 from logtally.storage import materialize
@@ -22,22 +23,23 @@ from logtally.storage import materialize
 def visit_steps(views: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     """Each distinct page view with its ``copies``, the page before it in its visit, and ``is_exit``.
 
-    ``from_page`` is null where a visit begins.
+    ``from_page`` is null where a visit begins; ``seconds`` is the time since the view before.
     """
     distinct = views.groupBy("visitor", "ts", "line_id", "page").agg(F.count("*").alias("copies"))
-    continues = times.seconds_between(F.col("previous.ts"), F.col("ts")) <= max_gap
+    seconds = times.seconds_between(F.col("previous.ts"), F.col("ts"))
     is_continued = times.seconds_between(F.col("ts"), F.col("next.ts")) <= max_gap
     return with_neighbours(distinct, "visitor", ["line_id", "page"], carry=["ts", "page"]).select(
         *distinct.columns,
-        F.when(continues, F.col("previous.page")).alias("from_page"),
+        F.when(seconds <= max_gap, F.col("previous.page")).alias("from_page"),
+        seconds.alias("seconds"),
         (~F.coalesce(is_continued, F.lit(False))).alias("is_exit"),
     )
 
 
 def moves(views: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
-    """One row per move: ``visitor``, ``from_page``, ``to_page`` and the ``ts`` of its arrival."""
+    """One row per move: ``visitor``, ``from_page``, ``to_page``, its ``ts`` and the ``seconds`` before it."""
     steps = visit_steps(views, max_gap).where(F.col("from_page") != F.col("page"))
-    return steps.select("visitor", "from_page", F.col("page").alias("to_page"), "ts")
+    return steps.select("visitor", "from_page", F.col("page").alias("to_page"), "ts", "seconds")
 
 
 def entry_exit_pages(views: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
@@ -68,6 +70,15 @@ def page_transitions(views: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     return counts.join(onward, "from_page").select(*counts.columns, probability)
 
 
+def dwell_times(views: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
+    """Per page, how many seconds visitors stay before they move on. A visit's last page gives no time."""
+    tally = materialize(moves(views, max_gap).groupBy(F.col("from_page").alias("page"), "seconds").count())
+    percentiles = exact_percentiles(tally, ["page"], "seconds", {"median_seconds": 50, "p90_seconds": 90})
+    mean = F.sum(F.col("seconds") * F.col("count")) / F.sum("count")
+    totals = tally.groupBy("page").agg(F.sum("count").alias("moves"), mean.alias("mean_seconds"))
+    return totals.join(percentiles, "page")
+
+
 def page_importance(views: DataFrame, damping: float = 0.85, max_gap: int = SESSION_GAP) -> DataFrame:
     """Each page's PageRank ``score`` along the moves that visitors made, and its ``moves_in``."""
     pages, links = _site_graph(views, max_gap)

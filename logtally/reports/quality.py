@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import lines as line
-from logtally.operators.parsing import classify, tokenize
+from logtally.operators.parsing import classify, parse_records, tokenize
+from logtally.sources.log_files import LARGE_FILE_BYTES
 from logtally.sources.unpacking import unpack_files
 from logtally.storage import materialize
 
@@ -58,6 +59,23 @@ def recover_overlong_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def recover_torn_writes(lines: DataFrame) -> DataFrame:
+    """The records in lines that break off and then start over, as after a failed write.
+
+    Such a line is rejected, though its second attempt is whole. That attempt begins where the first
+    token comes again, and repeats the ``torn_length`` characters before it. Other columns pass through.
+    """
+    value, torn_length = F.col("value"), F.col("torn_length")
+    first_token = F.concat(F.substring_index(value, " ", 1), F.lit(" "))
+    second_attempt = F.substr(value, torn_length + 1)
+    rejected = tokenize(lines).where(~line.is_record(F.col("tokens"))).drop("tokens", "token_count")
+    return parse_records(
+        rejected.withColumn("torn_length", F.position(first_token, value, F.length(first_token) + 1) - 1)
+        .where((torn_length > 0) & second_attempt.startswith(F.left(value, torn_length)))
+        .withColumn("value", second_attempt)
+    )
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``: its earliest delivery, and the number of ``deliveries``.
 
@@ -81,8 +99,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     tokens, has_line = F.col("tokens"), F.col("value").isNotNull()
     counts = {"lines": has_line, "records": line.is_record(tokens), "corrupt_lines": has_line & line.is_corrupt(tokens)}
     halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "line_number", "value") for seed in (1, 2)}
+    lines = unpack_files(files.select("file_id", "file_name", "content"), F.length("content") > LARGE_FILE_BYTES)
     summaries = materialize(
-        tokenize(unpack_files(files.select("file_id", "file_name", "content")))
+        tokenize(lines)
         .groupBy("file_id", "readable")
         .agg(
             *(F.count_if(condition).alias(name) for name, condition in counts.items()),

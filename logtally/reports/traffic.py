@@ -1,8 +1,8 @@
-"""The site's traffic as a whole: volume, errors, silences and delivery delays."""
+"""The site's traffic as a whole: volume, errors, silences, delivery delays and bandwidth."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import times
@@ -14,6 +14,8 @@ from logtally.operators.timelines import link_spans, spans, trailing_sums
 from logtally.reports.daily import DEFAULT_N
 from logtally.storage import materialize
 
+_BILLING_INTERVAL = 5 * times.MINUTE
+
 
 def daily_summary(requests: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Each day's totals, and the share of its requests that the top ``n`` visitors made.
@@ -128,5 +130,32 @@ def delivery_delays(requests: DataFrame) -> DataFrame:
     )
 
 
+def billable_bandwidth(requests: DataFrame, percent: int = 95) -> DataFrame:
+    """Per server and UTC month, the ``bytes`` sent and the peak and billable rates in bits per second.
+
+    Hosting is commonly billed by the rate that ``percent`` percent of the month's five-minute
+    intervals stay within. Intervals without a request count as zero.
+    """
+    month = times.period_start(times.utc_day(times.slot_start(F.col("interval"), _BILLING_INTERVAL)), "month")
+    forgiven = F.floor(F.dayofmonth(F.last_day("month")) * (times.DAY // _BILLING_INTERVAL) * (100 - percent) / 100)
+    busiest_first = Window.partitionBy("server", "month").orderBy(F.desc("sent"))
+
+    def highest_rate(sent: Column) -> Column:
+        return F.coalesce(F.max(sent), F.lit(0)) * 8 / _BILLING_INTERVAL
+
+    return (
+        requests.groupBy("server", times.slot(F.col("ts"), _BILLING_INTERVAL).alias("interval"))
+        .agg(F.sum(F.coalesce("bytes", F.lit(0))).alias("sent"))
+        .withColumn("month", month)
+        .withColumn("is_billed", F.row_number().over(busiest_first) > forgiven)
+        .groupBy("server", "month")
+        .agg(
+            F.sum("sent").alias("bytes"),
+            highest_rate(F.col("sent")).alias("peak_bps"),
+            highest_rate(F.when(F.col("is_billed"), F.col("sent"))).alias("billable_bps"),
+        )
+    )
+
+
 def _has_status_class(digit: int) -> Column:
     return F.col("status").between(digit * 100, digit * 100 + 99)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from logtally.functions import addresses
 from logtally.operators.parsing import with_day
 from logtally.operators.ranking import PER_DAY, Ranking, dense_ranks, top_n
+from logtally.operators.timelines import trailing_sums
 from logtally.reports.daily import DEFAULT_EXCLUDED_CODES, DEFAULT_N, Codes, daily_counts, exclude_codes, tally
+from logtally.storage import materialize
 
 
 def top_broken_urls(records: DataFrame, n: int = DEFAULT_N) -> DataFrame:
@@ -106,6 +108,33 @@ def rolling_top_urls(
     return top_n(rolling, n, PER_DAY).join(days_with_traffic, "day", "left_semi")
 
 
+def trending_urls(
+    records: DataFrame,
+    days: int = 7,
+    min_surprise: float = 4.0,
+    n: int = DEFAULT_N,
+    excluded_codes: Codes = DEFAULT_EXCLUDED_CODES,
+) -> DataFrame:
+    """Each day's URLs that are requested far more than their share of the ``days`` days before suggests.
+
+    ``expected`` is that share of the day's traffic, and ``surprise`` the excess in standard deviations
+    of a Poisson count, damped for rare URLs. A day without any traffic before it has no rows.
+    """
+    counts = materialize(_counts_by_day(records, excluded_codes).withColumn("number", F.unix_date("day")))
+    totals = counts.groupBy("number").agg(F.sum("count").alias("total"))
+    totals = trailing_sums(totals, [], "number", days + 1, {"recent_total": "total"})
+    share = F.try_divide(F.col("recent") - F.col("count"), F.col("recent_total") - F.col("total"))
+    surprising = (
+        trailing_sums(counts, ["url"], "number", days + 1, {"recent": "count"})
+        .where(F.col("count") >= min_surprise)
+        .join(totals, "number")
+        .select("day", "url", "count", (share * F.col("total")).alias("expected"))
+        .withColumn("surprise", (F.col("count") - F.col("expected")) / F.sqrt(F.col("expected") + 1))
+        .where(F.col("surprise") >= min_surprise)
+    )
+    return top_n(surprising, n, Ranking(("day",), "surprise"))
+
+
 def directory_rollup(records: DataFrame) -> DataFrame:
     """Requests, distinct paths and distinct visitors under every directory, at every ``depth``.
 

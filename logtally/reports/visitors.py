@@ -5,7 +5,7 @@ Windows per visitor run over that visitor's days or weeks, never over its reques
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import addresses
@@ -13,7 +13,8 @@ from logtally.operators.joins import join_null_safe
 from logtally.operators.parsing import with_day
 from logtally.operators.ranking import PER_DAY, Ranking, top_n
 from logtally.operators.timelines import trailing_sums
-from logtally.reports.daily import DEFAULT_N, daily_counts
+from logtally.reports.daily import DEFAULT_N, daily_counts, top_visitors
+from logtally.storage import materialize
 
 
 def visitor_days(records: DataFrame) -> DataFrame:
@@ -34,12 +35,19 @@ def top_networks(records: DataFrame, n: int = DEFAULT_N) -> DataFrame:
 
 
 def top_visitor_drilldown(records: DataFrame, n: int = DEFAULT_N, urls: int = 3) -> DataFrame:
-    """For each date's top ``n`` visitors, the top ``urls`` URLs that each of them requested."""
-    counts = records.groupBy("date", "visitor", "url").agg(F.count("*").alias("url_count"))
-    totals = counts.groupBy("date", "visitor").agg(F.sum("url_count").alias("visitor_count"))
-    leaders = top_n(totals, n, Ranking(("date",), "visitor_count")).withColumnRenamed("dense_rank", "visitor_rank")
-    detail = join_null_safe(leaders, counts, ["date", "visitor"])
-    return top_n(detail, urls, Ranking(("date", "visitor"), "url_count")).withColumnRenamed("dense_rank", "url_rank")
+    """For each date's top ``n`` visitors, the top ``urls`` URLs that each of them requested.
+
+    The leaders are found first. Reading the records again for theirs alone costs far less than
+    shuffling a count for every visitor and URL.
+    """
+    names = {"count": "visitor_count", "dense_rank": "visitor_rank"}
+    leaders = materialize(top_visitors(records, n).withColumnsRenamed(names))
+    counts = (
+        join_null_safe(records.select("date", "visitor", "url"), leaders, ["date", "visitor"])
+        .groupBy("date", "visitor", *names.values(), "url")
+        .agg(F.count("*").alias("url_count"))
+    )
+    return top_n(counts, urls, Ranking(("date", "visitor"), "url_count")).withColumnRenamed("dense_rank", "url_rank")
 
 
 def top_visitor_streaks(records: DataFrame, n: int = DEFAULT_N) -> DataFrame:
@@ -77,7 +85,7 @@ def active_visitors(records: DataFrame, lengths: tuple[int, ...] = (7, 28)) -> D
         .agg(F.count("*").alias("active"), F.count_if("is_new").alias("new"))
     )
 
-    def within(days: int, column: str):
+    def within(days: int, column: str) -> Column:
         return F.sum(F.when(F.col("age") < days, F.col(column)))
 
     return (
@@ -123,3 +131,30 @@ def peak_rates(requests: DataFrame, limit: int = 30, seconds: int = 60) -> DataF
         )
         .where(F.col("peak_rate") > limit)
     )
+
+
+def probing_visitors(records: DataFrame, min_paths: int = 10) -> DataFrame:
+    """The visitors that asked in vain for ``min_paths`` or more ``paths`` that nobody was ever served.
+
+    That is how scanners look for weak spots. ``share`` is the part of a visitor's records that were
+    such ``probes``; it is small for a proxy that merely passes on broken links.
+    """
+    path, code = addresses.path_of(F.col("url")), F.col("response_code")
+    asked = F.struct(F.lit(False).alias("served"), "visitor", F.when(code == "404", path).alias("path"))
+    served = F.struct(
+        F.lit(True).alias("served"),
+        F.lit(None).cast("string").alias("visitor"),
+        F.when(code.isin("200", "206", "304"), path).alias("path"),
+    )
+    counts = materialize(records.select(F.inline(F.array(asked, served))).groupBy("served", "visitor", "path").count())
+    per_visitor = counts.where(~F.col("served"))
+    totals = per_visitor.groupBy("visitor").agg(F.sum("count").alias("records"))
+    return (
+        per_visitor.dropna(subset="path")
+        .join(counts.where("served"), "path", "left_anti")
+        .groupBy("visitor")
+        .agg(F.count("*").alias("paths"), F.sum("count").alias("probes"))
+        .where(F.col("paths") >= min_paths)
+        .join(totals, "visitor")
+        .withColumn("share", F.col("probes") / F.col("records"))
+    )

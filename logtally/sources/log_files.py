@@ -77,9 +77,14 @@ def _delivered_files(
         .select(
             F.when(failed, F.substr(name, F.lit(len(FAILED_TRANSFER_PREFIX) + 1))).otherwise(name).alias("file_name"),
             F.when(~failed, F.col("content")).alias("content"),
+            "length",
         )
     )
-    unpacked = unpack_files(whole_files).where(F.col("value").isNotNull() | ~F.col("readable")).drop("line_number")
+    unpacked = (
+        unpack_files(whole_files, is_large=F.col("length") > large_bytes)
+        .where(F.col("value").isNotNull() | ~F.col("readable"))
+        .drop("length", "line_number")
+    )
     split = (
         new_reader()
         .text(folder)

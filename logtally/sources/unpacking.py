@@ -17,7 +17,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,26 +29,31 @@ _BLOCK_FIELDS = {"readable": pa.bool_(), "first_line": pa.int64(), "text": pa.st
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unpack_files(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def unpack_files(files: DataFrame, is_large: Column, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Turn rows of ``file_name`` and ``content`` into rows of ``readable``, ``line_number`` and ``value``.
 
     A file is unreadable if its content is null, or if it is named ``.gz`` and is not whole gzip.
     It then gives a single row without a line, as does an empty file. Text is UTF-8, with U+FFFD for
-    invalid bytes and without a byte-order mark; LF, CRLF and CR end a line. Other columns pass
-    through. The blocks are dealt out afresh, so a huge file is unzipped by one task but parsed by all.
+    invalid bytes and without a byte-order mark; LF, CRLF and CR end a line. Other columns pass through.
+
+    The blocks of a file that ``is_large`` are dealt out afresh, so it is unzipped by one task but
+    parsed by all. Other files are not shuffled.
     """
     kept = [field for field in files.schema if field.name != "content"]
     schema = StructType(kept).add("readable", "boolean").add("first_line", "long").add("text", "string")
-    blocks = files.mapInArrow(partial(_unpack_batches, block_size=block_size), schema)
+    small, large = (
+        files.where(condition).mapInArrow(partial(_unpack_batches, block_size), schema)
+        for condition in (~is_large | is_large.isNull(), is_large)
+    )
     return (
-        blocks.repartition("file_name", "first_line")
+        small.unionByName(large.repartition("file_name", "first_line"))
         .select("*", F.posexplode_outer(F.split("text", "\n")).alias("place", "value"))
         .withColumn("line_number", F.col("first_line") + F.col("place"))
         .drop("first_line", "text", "place")
     )
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, size = [], 0
         for row, (name, content) in enumerate(zip(batch["file_name"], batch["content"])):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally import storage
@@ -23,28 +23,29 @@ class RedeliveryFilter(StreamJob):
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        day = times.day_of(F.regexp_extract("value", r"\[([^:\[]*):", 1))
-        offered = rows.select(_KEY).distinct().withColumn("day", partition_name(day)).persist()
-        try:
-            ranges = offered.groupBy("day").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).collect()
-            if ranges:
-                ids = F.col("line_id").between(min(row.low for row in ranges), max(row.high for row in ranges))
-                # Leaving this batch's own folders out lets a replay write the same rows again.
-                passed = self._stored({row.day for row in ranges}).where(ids & (F.col("batch") < batch))
-                self._append(offered.join(passed, _KEY, "left_anti"), batch)
-        finally:
-            offered.unpersist()
+        offered = rows.select(_KEY).withColumn("batch", F.lit(batch))
+        ranges = offered.groupBy(_day()).agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).collect()
+        if not ranges:
+            return
+        ids = F.col("line_id").between(min(row.low for row in ranges), max(row.high for row in ranges))
+        # Leaving this batch's own folders out lets a replay write the same rows again.
+        passed = self._stored({row.day for row in ranges}).where(ids & (F.col("batch") < batch)).drop("day")
+        first_seen = offered.unionByName(passed).groupBy(_KEY).agg(F.min("batch").alias("batch"))
+        new = first_seen.where(F.col("batch") == batch).select("*", _day())
+        new.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic").parquet(
+            self.path("lines"), mode="overwrite", partitionBy=["day", "batch"]
+        )
 
     def read(self) -> DataFrame:
         return self._stored().select(_KEY)
 
-    def _append(self, lines: DataFrame, batch: int) -> None:
-        writer = lines.withColumn("batch", F.lit(batch)).hint("rebalance", "day").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path("lines"), mode="overwrite", partitionBy=["day", "batch"]
-        )
-
     def _stored(self, days: set[str] | None = None) -> DataFrame:
         folders = storage.find(self.spark, self.path("lines", "day=*"))
         wanted = [folder for folder in folders if days is None or folder.rpartition("day=")[2] in days]
         return read_folders(self.spark, wanted, _SCHEMA, base=self.path("lines"))
+
+
+def _day() -> Column:
+    """The partition of a line, by the date after its first bracket. Broken lines share one."""
+    date = F.substr("value", F.instr("value", "[") + 1, F.lit(len("dd/MMM/yyyy")))
+    return partition_name(times.day_of(date)).alias("day")

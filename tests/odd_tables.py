@@ -97,6 +97,8 @@ def access_log() -> list[tuple]:
     for visitor, start, step, code in ((PROXY, -100, 1.5, 404), ("burst", 3570, 1, 503), ("steady", DAY - 150, 2, 200)):
         lines += [(start + i * step, log_line(visitor, at(start + i * step), code=code)) for i in range(100)]
     lines += [(i * 1800, log_line("monitor", at(i * 1800), "/ping")) for i in range(-60, 60)]
+    for visitor, paths in (("scanner", 13), ("almost", 9)):
+        lines += [(DAY, log_line(visitor, at(DAY), url, 404)) for url in ["/docs/", *(f"/{i}.php" for i in range(paths))] * 2]
     lines += [(0, line) for line in BROKEN_LINES * 2]
 
     rows = []

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from logtally.jobs.file_import import import_log_files
 from logtally.plans.lines import log_file_audit
@@ -47,7 +48,7 @@ def test_delivered_files_give_their_lines_or_one_unreadable_row(spark, tmp_path,
 def test_lines_and_their_numbers_do_not_depend_on_the_block_size(spark, block_size):
     content = "é😀\r\n\r\n\n\rlast but one\r".encode() * 40 + b"last"
     files = frame(spark, [("a.gz", gzip.compress(content))], "file_name string, content binary")
-    found = unpack_files(files, block_size).select("line_number", "value")
+    found = unpack_files(files, F.lit(True), block_size).select("line_number", "value")
     assert sorted(rows_of(found)) == list(enumerate(by_hand.file_lines("a", content), 1))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import addresses, times
 from logtally.operators import parsing
+from logtally.reports.quality import recover_torn_writes
 from tests import by_hand
 from tests.odd_tables import BROKEN_LINES, STAMP
 from tests.support import bag, frame, lines_frame, log_line, rows_of
@@ -111,3 +112,12 @@ def test_only_real_days_in_the_exact_form_are_days(spark):
 )
 def test_addresses(spark, function, cases):
     assert evaluate(spark, function, cases) == list(cases.values())
+
+
+def test_a_line_that_starts_over_gives_its_second_attempt(spark):
+    whole = log_line("😀.example.org", url="/a")
+    cuts = range(len("😀.example.org "), len(whole) + 1)
+    others = [whole, whole[:30], whole[:30] + whole[:50], log_line("😀.example.org", url="/b") + whole, *BROKEN_LINES]
+    found = recover_torn_writes(lines_frame(spark, [whole[:cut] + whole for cut in cuts] + others))
+    expected = [(line_id, cut, *by_hand.record(whole)) for line_id, cut in enumerate(cuts)]
+    assert bag(found.select("line_id", "torn_length", *parsing.RECORD_COLUMNS)) == bag(expected)
