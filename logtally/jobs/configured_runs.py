@@ -96,7 +96,7 @@ def _validate(settings_table: DataFrame) -> tuple[dict[int, ReportSettings], dic
 def _count_for_all(lines: DataFrame, runs: list[ReportSettings]) -> DataFrame:
     """Counts that are just fine enough for every run: by the locations and the codes that some run lists.
 
-    A line counts under its longest matching ``location``, which every other matching one starts.
+    A line counts under its longest matching ``location``, which all other matching ones begin.
     """
     longest_first = sorted({run.log_location for run in runs}, key=len, reverse=True)
     location = F.coalesce(*(F.when(F.col("server").startswith(prefix), prefix) for prefix in longest_first))
@@ -104,14 +104,14 @@ def _count_for_all(lines: DataFrame, runs: list[ReportSettings]) -> DataFrame:
     items = report_items(excluded_codes=())
     if any(run.write_corrupt for run in runs):
         items["corrupt"] = corrupt_item()
-    rows = classify(lines.withColumn("location", location).dropna(subset="location")).withColumn(
-        "response_code", F.when(listed, F.col("response_code")).otherwise("unlisted code")
-    )
+    wanted = lines.withColumn("location", location).dropna(subset="location")
+    rows = classify(wanted).withColumn("response_code", F.when(listed, F.col("response_code")))
     return tally(rows, items, keys=["date", "location", "response_code"])
 
 
 def _counts_of_run(counts: DataFrame, settings: ReportSettings) -> DataFrame:
-    counted = (F.col("report") != "urls") | has_kept_code(settings.filter_response_codes)
+    unlisted = F.col("response_code").isNull()
+    counted = (F.col("report") != "urls") | unlisted | has_kept_code(settings.filter_response_codes)
     return (
         counts.where(F.col("location").startswith(settings.log_location) & counted)
         .groupBy("report", "item", "date")

@@ -57,7 +57,7 @@ def _store(report: DataFrame, folder: str, overwrite_mode: str) -> None:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     def side(report: DataFrame, name: str) -> DataFrame:
-        return report.select("day", "url", F.col("count").alias(f"{name}_count"), F.col("dense_rank").alias(f"{name}_rank"))
+        return report.withColumnsRenamed({"count": f"{name}_count", "dense_rank": f"{name}_rank"})
 
     differs = (F.col("old_count") != F.col("new_count")) | (F.col("old_rank") != F.col("new_rank"))
     change = F.when(F.isnull("old_rank"), "entered").when(F.isnull("new_rank"), "left").when(differs, "changed")

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.models.behaviour import behaviour
-from logtally.operators.ranking import Ranking, top_n
 from logtally.storage import materialize
 
 SIGNALS = ("requests", "peak_per_minute", "active_minutes", "pages", "not_found", "refused", "posts", "heads", "bytes")
@@ -21,24 +20,28 @@ _VARIANCE_FLOOR = 0.05
 
 
 def unusual_visitor_days(requests: DataFrame, n: int = 100) -> DataFrame:
-    """The visitor-days with the ``n`` highest scores, with their counts and the ``reason`` that stands out most.
+    """The ``n`` most unusual visitor-days by ``rank``, with their counts and the ``reason`` that stands out most.
 
     A normal day is a Gaussian over the logarithms of the counts. ``score`` is the Mahalanobis
     distance from it, so unusual mixes count as well as unusual amounts. Only the moments are collected.
     """
-    days = materialize(behaviour(requests, ["visitor", "day"]).select("visitor", "day", *SIGNALS))
-    described = days.withColumns({f"log_{signal}": F.log1p(signal) for signal in SIGNALS})
-    mean, covariance = _fit(described)
-    mean, covariance = _fit(described.where(_distance(mean, covariance) <= _NORMAL_DISTANCE))
+    logs = (F.log1p(signal).alias(f"log_{signal}") for signal in SIGNALS)
+    days = materialize(behaviour(requests, ["visitor", "day"]).select("visitor", "day", *SIGNALS, *logs))
+    mean, covariance = _fit(days)
+    mean, covariance = _fit(days.where(_distance(mean, covariance) <= _NORMAL_DISTANCE))
 
     spread = np.sqrt(np.diag(covariance))
     departures = [
         F.struct(F.abs((F.col(f"log_{signal}") - float(mean[i])) / float(spread[i])), F.lit(signal).alias("signal"))
         for i, signal in enumerate(SIGNALS)
     ]
-    scored = described.withColumn("score", F.round(_distance(mean, covariance), 6))
-    return top_n(scored, n, Ranking((), "score")).select(
-        "visitor", "day", "score", "dense_rank", F.greatest(*departures)["signal"].alias("reason"), *SIGNALS
+    scored = days.withColumn("score", F.round(_distance(mean, covariance), 6))
+    # A sorted limit leaves one partition, whose rows are numbered from zero without gaps.
+    rank = (F.monotonically_increasing_id() + 1).cast("int").alias("rank")
+    return (
+        scored.orderBy(F.desc("score"), "visitor", "day")
+        .limit(n)
+        .select(rank, "visitor", "day", "score", F.greatest(*departures)["signal"].alias("reason"), *SIGNALS)
     )
 
 

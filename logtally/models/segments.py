@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import addresses
@@ -42,7 +42,7 @@ def _profiles(counts: DataFrame, min_views: int) -> DataFrame:
     own = F.nullif(F.array_position(F.lit(most_read).cast("array<string>"), F.col("section")), F.lit(0))
     shared = F.pmod(F.xxhash64("section"), F.lit(_SHARED_DIMENSIONS)) + _OWN_DIMENSIONS + 1
 
-    def share(dimension):
+    def share(dimension: Column) -> Column:
         return F.coalesce(F.try_element_at("per_dimension", dimension), F.lit(0)) / F.col("views")
 
     return (

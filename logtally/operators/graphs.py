@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Edges have the columns ``source`` and ``target``. Each pass is written to the shared folder, so
-plans stay short and a lost executor costs at most one pass. Only single numbers are collected.
+Edges have the columns ``source`` and ``target``. A pass chains several steps and is then written to
+the shared folder, so plans stay short and a lost executor costs at most one pass. Only single
+numbers are collected.
 """
 
 from __future__ import annotations
@@ -28,10 +29,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow") * damping).alias("chance")
     )
     # An empty link from each node to itself keeps the nodes that nothing links to.
-    links = materialize(followed.unionByName(nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("chance"))))
-    state = materialize(
-        links.groupBy("node").agg((1 - F.sum("chance")).alias("jump"), F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
-    )
+    links = materialize(followed.union(nodes.select("node", "node", F.lit(0.0))))
+    state = materialize(links.groupBy("node").agg((1 - F.sum("chance")).alias("jump"), F.lit(1.0).alias("score")))
     count, total, jumping = state.agg(F.count("*"), F.sum("score"), F.sum(F.col("jump") * F.col("score"))).first()
     if not count:
         return state.select("node", "score")
@@ -59,25 +58,27 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame
 
     Both are null for nodes that cannot be reached. There is no greatest depth.
     """
-    at_origin = F.when(F.col("node") == origin, 0)
-    state = nodes.select("node", at_origin.alias("depth"), F.lit(None).cast(nodes.schema["node"].dataType).alias("via"))
-    depth = 0
-    while not (frontier := state.where(F.col("depth") == depth)).isEmpty():
-        depth += 1
-        reached = (
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("reached_from"))
-        )
-        is_new = F.col("depth").isNull() & F.col("reached_from").isNotNull()
-        state = materialize(
-            state.join(reached, "node", "left").select(
-                "node",
-                F.when(is_new, depth).otherwise(F.col("depth")).alias("depth"),
-                F.when(is_new, F.col("reached_from")).otherwise(F.col("via")).alias("via"),
+    # A link from each node to itself keeps what has been found, so a step is one join and one shuffle.
+    links = materialize(edges.select("source", "target").union(nodes.select("node", "node")).toDF("node", "target"))
+    stays = F.col("node") == F.col("target")
+    way = F.struct(
+        F.when(stays, F.col("depth")).otherwise(F.col("depth") + 1).alias("depth"),
+        F.when(stays, F.col("via")).otherwise(F.col("node")).alias("via"),
+        (~stays).alias("is_new"),
+    )
+    nowhere = F.lit(None).cast(nodes.schema["node"].dataType)
+    found = nodes.where(F.col("node") == origin).withColumns({"depth": F.lit(0), "via": nowhere, "is_new": F.lit(True)})
+    while not found.where("is_new").isEmpty():
+        for _ in range(_STEPS_PER_PASS):
+            found = (
+                links.join(found.hint("shuffle_hash"), "node")
+                .where(stays | F.col("is_new"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min(way).alias("way"))
+                .select("node", "way.*")
             )
-        )
-    return state
+        found = materialize(found)
+    return nodes.join(found.drop("is_new"), "node", "left")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

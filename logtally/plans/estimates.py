@@ -13,7 +13,7 @@ from logtally.reports import estimates, navigation
 from logtally.sources.tables import read_table, write_table
 from logtally.storage import new_folder
 
-# Models learn from what was known before these moments; the rest is left to judge them by.
+# Models learn from what was known before these moments; the rest is held out to measure them by.
 TRAFFIC_CUTOFF = datetime(2024, 1, 15, tzinfo=UTC)
 LABEL_CUTOFF = date(2024, 2, 1)
 

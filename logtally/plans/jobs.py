@@ -122,7 +122,8 @@ _IN_TIME_SQL = "epoch_us(received_at) <= epoch_us(ts + INTERVAL 24 HOUR)"
 LATE_LINE_REPORT_CHANGES_SQL = over_inputs(f"""
     WITH published AS ({top_ten(_URLS_BY_DAY_SQL.format(_IN_TIME_SQL), within="day")}),
     corrected AS ({top_ten(_URLS_BY_DAY_SQL.format("true"), within="day")})
-    SELECT day, url, CASE WHEN p.count IS NULL THEN 'entered' WHEN c.count IS NULL THEN 'left' ELSE 'changed' END AS change,
+    SELECT day, url,
+           CASE WHEN p.count IS NULL THEN 'entered' WHEN c.count IS NULL THEN 'left' ELSE 'changed' END AS change,
            p.count AS old_count, p.dense_rank AS old_rank, c.count AS new_count, c.dense_rank AS new_rank
     FROM published p FULL JOIN corrected c USING (day, url)
     WHERE p.count IS DISTINCT FROM c.count OR p.dense_rank IS DISTINCT FROM c.dense_rank""")
@@ -150,7 +151,8 @@ def visitor_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VISITOR_PROFILE_UPSERT_SQL = over_inputs("""
     SELECT visitor, min(day) AS first_day, max(day) AS last_day, count(*) AS requests,
-           CASE count(*) FILTER (in_log) WHEN 0 THEN 'unchanged' WHEN count(*) THEN 'inserted' ELSE 'updated' END AS change
+           CASE count(*) FILTER (in_log) WHEN 0 THEN 'unchanged' WHEN count(*) THEN 'inserted'
+                                         ELSE 'updated' END AS change
     FROM all_records WHERE visitor IS NOT NULL AND day IS NOT NULL GROUP BY visitor""")
 
 

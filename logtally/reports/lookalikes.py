@@ -23,7 +23,10 @@ def similar_visitors(
     """Every pair of visitors with a ``similarity`` of at least ``threshold``, and their ``shared`` pages."""
     members, groups = _page_sets(records, min_pages)
     with_itself = groups.where(F.col("owner") != F.col("leader")).select(
-        F.col("leader").alias("a"), F.col("leader").alias("b"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity")
+        F.col("leader").alias("a"),
+        F.col("leader").alias("b"),
+        F.col("size").alias("shared"),
+        F.lit(1.0).alias("similarity"),
     )
     pairs = similar_leaders(members, groups, threshold).unionByName(with_itself.distinct())
     for side in "ab":

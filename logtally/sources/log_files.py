@@ -1,4 +1,4 @@
-"""Folders of plain and gzip log files as tables of lines.
+"""Folders of plain and gzip log files, subfolders included, as tables of lines.
 
 ``read_log_lines`` is the fast way for files that are known to be whole. ``read_delivered_files``
 and ``watch_delivered_files`` are for files as they arrive, and mark the unreadable ones.
@@ -29,7 +29,7 @@ def read_log_lines(spark: SparkSession, paths: str | list[str], large_bytes: int
     Gzip cannot be split, so the lines of gzip files above ``large_bytes`` are dealt out to all
     tasks before they are parsed.
     """
-    files = spark.read.text(paths)
+    files = spark.read.text(paths, recursiveFileLookup=True)
     unsplittable = _is_gzip() & _is_larger(large_bytes)
     small, large = (files.where(condition).select("value") for condition in (~unsplittable, unsplittable))
     lines = small.unionByName(large.repartition(spark.sparkContext.defaultParallelism))
@@ -42,7 +42,7 @@ def read_delivered_files(spark: SparkSession, folder: str, large_bytes: int = LA
     An unreadable file gives no line, not even its readable start. A gzip file is held in memory,
     still zipped, and may be 2 GB at most; plain files above ``large_bytes`` are split as they are read.
     """
-    return _delivered_files(lambda: spark.read, folder, large_bytes)
+    return _delivered_files(lambda: spark.read.option("recursiveFileLookup", True), folder, large_bytes)
 
 
 def watch_delivered_files(
@@ -57,9 +57,9 @@ def watch_delivered_files(
 
 
 def file_stream_options(max_files_per_batch: int | None) -> dict[str, str | int]:
-    """The options of a file stream that takes every file, however old."""
+    """The options of a file stream that takes every file, however old and however deep in its folder."""
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return {"maxFileAge": ANY_AGE, **limit}
+    return {"maxFileAge": ANY_AGE, "recursiveFileLookup": True, **limit}
 
 
 def _delivered_files(

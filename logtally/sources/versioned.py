@@ -2,22 +2,22 @@
 
 Adding a batch to stored counts means reading partitions and replacing them. Done in place, a stop
 at the wrong moment would lose or double rows. So new rows go to a new folder, and a small commit
-file then says which folder holds each partition::
+file then says which folder holds each partition and which batches are in::
 
     data/<version>/part=2024-01-31/*.parquet
-    commits/0000000007-<batch>.json
+    commits/0000000007.json
 
 Nothing is changed or removed once written, and a DataFrame keeps showing the state it was read in.
-A table has one writer at a time.
+Only the last commit file is ever needed.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,6 @@ from logtally.sources.tables import read_folders
 
 NULL_PARTITION = "none"
 
-_DIGITS = 10
-
 
 def partition_name(value: Column) -> Column:
     """The name of the partition for a day or number."""
@@ -38,11 +36,25 @@ def partition_name(value: Column) -> Column:
 
 def distinct_partitions(rows: DataFrame, value: Column) -> set[str]:
     """The partition names that ``value`` takes. There must be few of them, such as days."""
-    return {name for (name,) in rows.select(value.alias("part")).distinct().select(partition_name(F.col("part"))).collect()}
+    values = rows.select(value.alias("part")).distinct()
+    return {name for (name,) in values.select(partition_name(F.col("part"))).collect()}
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """The version of each partition, and what the rows came from: batches, or versions of another table."""
+
+    number: int = 0
+    versions: dict[str, str] = field(default_factory=dict)
+    batches: list[int | str] = field(default_factory=list)
+    source_versions: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table in ``folder``, partitioned by an expression of its columns or not at all."""
+    """The table in ``folder``, partitioned by an expression of its columns or not at all.
+
+    It is meant for one writer. A second one fails if it finds its commit's number taken.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None):
         self._spark = spark
@@ -50,13 +62,9 @@ class VersionedTable:
         self._schema = schema
         self._partition = F.lit(None) if partition is None else partition
 
-    def has_batch(self, batch: int | str) -> bool:
-        """Whether the batch has been committed."""
-        return self._commit_of(batch) is not None
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
-        return self._read(self._versions(self._last_commit()), partitions)
+        return self._read(self._last_commit(), partitions)
 
     def merge(
         self,
@@ -70,66 +78,54 @@ class VersionedTable:
         Those are the partitions that the rows belong to, unless ``affected`` names others. A batch
         that was merged before changes nothing.
         """
-        if self.has_batch(batch):
+        last = self._last_commit()
+        if batch in last.batches:
             return
         rows = rows.persist()
         try:
             partitions = affected(rows) if affected else distinct_partitions(rows, self._partition)
-            self._replace(batch, partitions, combine(rows.unionByName(self.read(partitions))))
+            combined = combine(rows.unionByName(self._read(last, partitions)))
+            self._commit(replace(last, batches=[*last.batches, batch]), partitions, combined)
         finally:
             rows.unpersist()
 
     def follow(self, source: VersionedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with a table that is partitioned alike, deriving only the partitions that changed."""
-        latest, seen = source._last_commit(), self._last_commit()
-        if latest is None or self.has_batch(_batch_of(latest)):
-            return
-        new = source._versions(latest)
-        old = source._versions(source._commit_of(_batch_of(seen))) if seen else {}
-        changed = {partition for partition in new | old if new.get(partition) != old.get(partition)}
-        self._replace(_batch_of(latest), changed, derive(source._read(new, changed)))
+        last, latest = self._last_commit(), source._last_commit()
+        if changed := {partition for partition, _ in latest.versions.items() ^ last.source_versions.items()}:
+            self._commit(replace(last, source_versions=latest.versions), changed, derive(source._read(latest, changed)))
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced partitions and broken-off writes, for a retention job to expire."""
-        current = {f"{version}/part={name}" for name, version in self._versions(self._last_commit()).items()}
+        """The folders of replaced partitions and of unfinished writes, to expire while no job runs."""
+        current = {f"{version}/part={name}" for name, version in self._last_commit().versions.items()}
         folders = storage.find(self._spark, self._path("data", "*", "part=*"))
         return [folder for folder in folders if "/".join(folder.split("/")[-2:]) not in current]
 
-    def _replace(self, batch: int | str, partitions: set[str], rows: DataFrame) -> None:
-        last = self._last_commit()
-        number = f"{int(posixpath.basename(last)[:_DIGITS]) + 1 if last else 0:0{_DIGITS}}"
-        versions = {name: version for name, version in self._versions(last).items() if name not in partitions}
-        if partitions:
-            version = f"{number}-{uuid.uuid4().hex}"
-            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            placed = rows.to(StructType.fromDDL(self._schema)).withColumn("part", partition_name(self._partition)).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(self._path("data", version))
-            folders = storage.find(self._spark, self._path("data", version, "part=*"))
-            written = {folder.rpartition("part=")[2] for folder in folders}
-            if not written <= partitions:
-                raise ValueError(f"batch {batch} has rows for partitions it did not read: {sorted(written - partitions)}")
-            versions |= dict.fromkeys(written, version)
-        storage.write_text(self._spark, self._path("commits", f"{number}-{batch}.json"), json.dumps(versions))
-
-    def _read(self, versions: dict[str, str], partitions: Collection[str] | None) -> DataFrame:
-        wanted = versions if partitions is None else versions.keys() & partitions
-        folders = [self._path("data", versions[name], f"part={name}") for name in sorted(wanted)]
+    def _commit(self, base: _Commit, partitions: set[str], rows: DataFrame) -> None:
+        """Write the commit after ``base``, in which ``rows`` are all that ``partitions`` hold."""
+        version = uuid.uuid4().hex
+        written = self._write(rows, self._path("data", version)) if partitions else set()
+        if strays := written - partitions:
+            raise ValueError(f"there are rows for partitions that were not read: {sorted(strays)}")
+        kept = {name: old for name, old in base.versions.items() if name not in partitions}
+        commit = replace(base, number=base.number + 1, versions=kept | dict.fromkeys(written, version))
+        storage.write_text(self._spark, self._path("commits", f"{commit.number:010}.json"), json.dumps(asdict(commit)))
+
+    def _write(self, rows: DataFrame, folder: str) -> set[str]:
+        """Write the rows to a new folder, and name the partitions that got any."""
+        placed = rows.to(StructType.fromDDL(self._schema)).withColumn("part", partition_name(self._partition))
+        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        return {path.rpartition("part=")[2] for path in storage.find(self._spark, posixpath.join(folder, "part=*"))}
+
+    def _read(self, commit: _Commit, partitions: Collection[str] | None) -> DataFrame:
+        wanted = commit.versions if partitions is None else commit.versions.keys() & partitions
+        folders = [self._path("data", commit.versions[name], f"part={name}") for name in sorted(wanted)]
         return read_folders(self._spark, folders, self._schema)
 
-    def _versions(self, commit: str | None) -> dict[str, str]:
-        return json.loads(storage.read_text(self._spark, commit)) if commit else {}
-
-    def _last_commit(self) -> str | None:
-        return storage.find_last(self._spark, self._path("commits", f"{'[0-9]' * _DIGITS}-*.json"))
-
-    def _commit_of(self, batch: int | str) -> str | None:
-        if not re.fullmatch(r"[\w.-]+", str(batch)):
-            raise ValueError(f"a batch name may hold only letters, digits, '.', '-' and '_': {batch!r}")
-        return storage.find_last(self._spark, self._path("commits", f"{'[0-9]' * _DIGITS}-{batch}.json"))
+    def _last_commit(self) -> _Commit:
+        file = storage.find_last(self._spark, self._path("commits", "*.json"))
+        return _Commit(**json.loads(storage.read_text(self._spark, file))) if file else _Commit()
 
     def _path(self, *names: str) -> str:
         return posixpath.join(self._folder, *names)
-
-
-def _batch_of(commit: str) -> str:
-    return posixpath.basename(commit)[_DIGITS + 1 :].removesuffix(".json")

@@ -15,7 +15,7 @@ from logtally.sources.tables import SCHEMAS
 def watch_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that land in ``folder`` or below it, in the schema of ``access_log``."""
     reader = spark.readStream.schema(SCHEMAS["access_log"]).options(**file_stream_options(max_files_per_batch))
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.parquet(folder)
 
 
 class StreamJob(ABC):

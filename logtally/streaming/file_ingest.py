@@ -35,7 +35,8 @@ class FileIngest(StreamJob):
     def table(self, name: str) -> DataFrame:
         """One of ``records``, ``rejected`` and ``unreadable``."""
         schema = ", ".join(f"{column} string" for column in ("file_name", "line_class", *_TABLES[name]))
-        return read_folders(self.spark, storage.find(self.spark, self.path("tables", "batch=*", f"table={name}")), schema)
+        folders = storage.find(self.spark, self.path("tables", "batch=*", f"table={name}"))
+        return read_folders(self.spark, folders, schema)
 
     def read(self) -> DataFrame:
         """The number of stored ``lines`` per file and class; an unreadable file has one row with none."""

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from logtally.operators.parsing import RECORD_COLUMNS
 from tests.support import arrow_table, at, date_text, log_line
 
 DAY = 86400
@@ -64,7 +65,7 @@ def write_odd_tables(folder: Path) -> None:
             log_files(),
             {"file_id": pa.int64(), "file_name": text, "modified_at": instant, "content": pa.binary()},
         ),
-        "request_archive": (request_archive(), dict.fromkeys(["visitor", "date", "method", "url", "response_code"], text)),
+        "request_archive": (request_archive(), dict.fromkeys(RECORD_COLUMNS, text)),
         "report_settings": (
             report_settings(),
             {
@@ -98,7 +99,8 @@ def access_log() -> list[tuple]:
         lines += [(start + i * step, log_line(visitor, at(start + i * step), code=code)) for i in range(100)]
     lines += [(i * 1800, log_line("monitor", at(i * 1800), "/ping")) for i in range(-60, 60)]
     for visitor, paths in (("scanner", 13), ("almost", 9)):
-        lines += [(DAY, log_line(visitor, at(DAY), url, 404)) for url in ["/docs/", *(f"/{i}.php" for i in range(paths))] * 2]
+        probes = ["/docs/", *(f"/{i}.php" for i in range(paths))]
+        lines += [(DAY, log_line(visitor, at(DAY), url, 404)) for url in probes * 2]
     lines += [(0, line) for line in BROKEN_LINES * 2]
 
     rows = []

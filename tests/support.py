@@ -115,7 +115,7 @@ def csv_text(folder: str | Path) -> str:
 
 def file_states(folder: str | Path) -> dict[str, int]:
     """When each file below ``folder`` was last written."""
-    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+    return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
 @contextmanager

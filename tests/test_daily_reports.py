@@ -67,8 +67,9 @@ def test_top_n_is_as_by_hand_for_small_and_large_n(spark, n):
 
 
 def test_dense_ranks_keep_every_row(spark):
-    rows = frame(spark, [("a", None, 5), ("b", None, 5), ("c", None, 1), ("a", "x", 1)], "item string, date string, count int")
-    assert bag(dense_ranks(rows)) == bag([("a", None, 5, 1), ("b", None, 5, 1), ("c", None, 1, 2), ("a", "x", 1, 1)])
+    ranked = [("a", None, 5, 1), ("b", None, 5, 1), ("c", None, 1, 2), ("a", "x", 1, 1)]
+    rows = frame(spark, [row[:-1] for row in ranked], "item string, date string, count int")
+    assert bag(dense_ranks(rows)) == bag(ranked)
 
 
 def test_n_must_be_positive(five_records):

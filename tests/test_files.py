@@ -21,7 +21,8 @@ from tests.support import bag, csv_text, frame, rows_of, stored_rows, write_log_
 
 FILES = {name: content for _, name, _, content in odd_tables.log_files()}
 LINES = {name: by_hand.file_lines(name, content) for name, content in FILES.items()}
-AWKWARD = ["", " ", " padded ", "\t", 'quo"te', '"', '""', "com,ma", "back\\", '\\"', "\\N", "#hash", "é😀", "\0", "x" * 20_000]
+AWKWARD = ["", " ", " padded ", "\t", 'quo"te', '"', '""', "com,ma", "back\\", '\\"', "\\N"]
+AWKWARD += ["#hash", "é😀", "\0", "x" * 20_000]
 
 
 @pytest.mark.parametrize("large_bytes", [log_files.LARGE_FILE_BYTES, 1])
@@ -31,6 +32,13 @@ def test_whole_files_give_their_lines(spark, tmp_path, large_bytes):
     assert bag(found) == bag((line,) for name in whole for line in LINES[name])
 
 
+def test_subfolders_are_read_too(spark, tmp_path):
+    write_log_files(tmp_path, {"a.log": b"top"})
+    write_log_files(tmp_path / "server=east", {"b.log.gz": gzip.compress(b"below")})
+    for read in (log_files.read_log_lines, log_files.read_delivered_files):
+        assert bag(read(spark, str(tmp_path)).select("value")) == bag([("top",), ("below",)])
+
+
 def test_a_cut_file_fails_the_strict_reader(spark, tmp_path):
     folder = write_log_files(tmp_path, {"cut.log.gz": FILES["cut.log.gz"]})
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -74,7 +82,8 @@ def test_the_audit_counts_lines_and_finds_copies(spark, data_dir):
 
 
 def test_a_report_is_one_file_in_order_of_date_text_and_count(spark, tmp_path):
-    rows = [("b", "31/Dec/2023", 3, 1), ("c", "31/Dec/2023", 2, 2), ("d", "01/Jan/2024", 1, 1), ("a", "31/Dec/2023", 3, 1)]
+    december, january = "31/Dec/2023", "01/Jan/2024"
+    rows = [("b", december, 3, 1), ("c", december, 2, 2), ("d", january, 1, 1), ("a", december, 3, 1)]
     report = frame(spark, rows, csv_reports.report_schema("visitor")).repartition(3)
     (tmp_path / "part-old.csv").write_text("from an earlier run")
     csv_reports.write_report(report, "visitor", str(tmp_path))

@@ -132,7 +132,7 @@ def test_an_empty_secret_is_refused(spark, tmp_path):
 
 
 def test_the_sample_takes_a_tenth_of_the_visitors_whatever_else_is_there(spark, tmp_path):
-    visitors = spark.range(20_000).select(F.format_string("10.0.%d.%d", F.expr("id div 256"), F.col("id") % 256)).toDF("visitor")
+    visitors = spark.range(20_000).selectExpr("format_string('10.0.%d.%d', id div 256, id % 256) AS visitor")
     chosen = set(bag(exports.export_sample(visitors, str(tmp_path / "all"))))
     assert abs(len(chosen) - 2000) <= 1.2 * math.sqrt(20_000)
     some = visitors.where(F.col("visitor").endswith("7"))

@@ -44,8 +44,9 @@ def test_the_command_writes_three_files(spark, tmp_path, small_logs, capsys):
     output = tmp_path / "out"
     main([write_config(tmp_path, VALID | {"log_location": small_logs}), str(output), "--stamp", "7"])
     assert folder_names(output) == ["corrupt_lines_7", "top_2_urls_7", "top_2_visitors_7"]
-    assert csv_text(output / "top_2_visitors_7") == "visitor,date,count,dense_rank\na,01/Jan/2024,2,1\nb,01/Jan/2024,1,2\n"
-    assert csv_text(output / "top_2_urls_7") == "url,date,count,dense_rank\n/x,01/Jan/2024,2,1\n"
+    visitors, urls = csv_text(output / "top_2_visitors_7"), csv_text(output / "top_2_urls_7")
+    assert visitors == "visitor,date,count,dense_rank\na,01/Jan/2024,2,1\nb,01/Jan/2024,1,2\n"
+    assert urls == "url,date,count,dense_rank\n/x,01/Jan/2024,2,1\n"
     header, *entries = csv_text(output / "corrupt_lines_7").splitlines()
     assert (header, sorted(entries)) == ("value", ['"3 - junk, with ""quotes"""', "1 -"])
     assert str(output / "top_2_urls_7") in capsys.readouterr().out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -44,12 +45,14 @@ def damaged_lines(draw) -> str:
     line = log_line(protocol=draw(st.booleans()), zone_minutes=draw(st.sampled_from([0, -210, 1080])))
     for _ in range(draw(st.integers(0, 3))):
         start = draw(st.integers(0, len(line)))
-        line = line[:start] + draw(st.text(' \t\0:"[]/+-0369é😀\x85\u2028', max_size=2)) + line[start + draw(st.integers(0, 2)) :]
+        end = start + draw(st.integers(0, 2))
+        line = line[:start] + draw(st.text(' \t\0:"[]/+-0369é😀\x85\u2028', max_size=2)) + line[end:]
     return line
 
 
 def evaluate(spark, function, values):
-    return [result for _, result in rows_of(frame(spark, zip(values), "text string").select("text", function(F.col("text"))))]
+    texts = frame(spark, zip(values), "text string")
+    return [result for (result,) in rows_of(texts.select(function(F.col("text"))))]
 
 
 def test_lines_are_judged_by_their_tokens(spark):
@@ -80,8 +83,9 @@ def test_any_text_is_read_as_by_hand(spark, values):
 
 
 def test_only_real_days_in_the_exact_form_are_days(spark):
-    texts = [f"{day:02}/{month}/{year}" for day in range(33) for month in ("Feb", "Apr", "Dec") for year in (2000, 2023)]
-    texts += ["01/Jan/1969", "01/Jan/1970", "31/Dec/2099", "01/Jan/2100", "01/jan/2024", "01/Jan/2024\n", "०१/Jan/2024", ""]
+    texts = [f"{day:02}/{month}/{year}" for day, month, year in product(range(33), ("Feb", "Apr", "Dec"), (2000, 2023))]
+    texts += ["01/Jan/1969", "01/Jan/1970", "31/Dec/2099", "01/Jan/2100"]
+    texts += ["01/jan/2024", "01/Jan/2024\n", "०१/Jan/2024", ""]
     assert evaluate(spark, times.day_of, texts) == [by_hand.day(text) for text in texts]
 
 
@@ -105,7 +109,13 @@ def test_only_real_days_in_the_exact_form_are_days(spark):
         ),
         (
             addresses.network_of,
-            {"192.0.2.1": "192.0.2", "1.2.3.4567": "3.4567", "2001:db8:0:1::": "2001:db8:0", "a.b.c.org": "c.org", "a": "a"},
+            {
+                "192.0.2.1": "192.0.2",
+                "1.2.3.4567": "3.4567",
+                "2001:db8:0:1::": "2001:db8:0",
+                "a.b.example.org": "example.org",
+                "a": "a",
+            },
         ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -103,6 +103,19 @@ def test_a_stream_resumes_after_failing_inside_a_batch(spark, tmp_path):
     assert bag(job.read()) == bag(("a.example.com", at(-60 * minutes), 40, 0) for minutes in (1, 2, 3, 4))
 
 
+def test_a_running_stream_takes_lines_as_they_land(spark, tmp_path):
+    landing, job = tmp_path / "landing", StatusWindows(spark, str(tmp_path / "job"))
+    landing.mkdir()
+    query = job.start(watch_lines(spark, str(landing)), every="1 second")
+    try:
+        for delivered in (1, 2):
+            lines_frame(spark, [log_line()]).write.parquet(str(landing), mode="append")
+            query.processAllAvailable()
+            assert bag(job.read()) == bag([(at(0), 2, delivered, 100 * delivered)])
+    finally:
+        query.stop()
+
+
 def test_late_lines_join_sessions_across_days(spark, tmp_path):
     job = VisitorSessions(spark, str(tmp_path))
     batches = [range(-2 * DAY, -1799, 1800), [1800, 3601], [0], [-2 * DAY - 1800]]
