@@ -48,7 +48,8 @@ def run_configured_reports(
         for run, settings in valid.items()
     }
     if valid:
-        counts = materialize(_count_for_all(lines, list(valid.values())))
+        # Stored in this order, so that each output can skip the counts of other reports and locations.
+        counts = materialize(_count_for_all(lines, list(valid.values())).sortWithinPartitions("report", "location"))
 
         @inheritable_thread_target(lines.sparkSession)
         def write(run: int) -> None:

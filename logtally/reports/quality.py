@@ -99,7 +99,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     tokens, has_line = F.col("tokens"), F.col("value").isNotNull()
     counts = {"lines": has_line, "records": line.is_record(tokens), "corrupt_lines": has_line & line.is_corrupt(tokens)}
     halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "line_number", "value") for seed in (1, 2)}
-    lines = unpack_files(files.select("file_id", "file_name", "content"), F.length("content") > LARGE_FILE_BYTES)
+    # One row group can hold a great many files. They are cheap to deal out while still zipped.
+    spread = files.select("file_id", "file_name", "content").repartition("file_id")
+    lines = unpack_files(spread, is_large=F.length("content") > LARGE_FILE_BYTES)
     summaries = materialize(
         tokenize(lines)
         .groupBy("file_id", "readable")

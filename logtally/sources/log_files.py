@@ -26,13 +26,15 @@ _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content
 def read_log_lines(spark: SparkSession, paths: str | list[str], large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per line (``value``) of the given files, folders or globs. A damaged file is an error.
 
-    Gzip cannot be split, so the lines of gzip files above ``large_bytes`` are dealt out to all
-    tasks before they are parsed.
+    Gzip cannot be split. The lines of a gzip file above ``large_bytes`` that would hold up the run
+    are therefore dealt out to all tasks before they are parsed.
     """
     files = spark.read.text(paths, recursiveFileLookup=True)
-    unsplittable = _is_gzip() & _is_larger(large_bytes)
-    small, large = (files.where(condition).select("value") for condition in (~unsplittable, unsplittable))
-    lines = small.unionByName(large.repartition(spark.sparkContext.defaultParallelism))
+    holds_up = _is_larger(max(large_bytes, _bytes_per_core(files)))
+    # Spark fills tasks by stored size, and a zipped byte is many times the work, so each kind has its own scan.
+    kinds = (~_is_gzip(), _is_gzip() & ~holds_up, _is_gzip() & holds_up)
+    plain, zipped, large = (files.where(kind).select("value") for kind in kinds)
+    lines = plain.union(zipped).union(large.repartition(spark.sparkContext.defaultParallelism))
     return lines.select(F.make_valid_utf8("value").alias("value"))
 
 
@@ -70,20 +72,16 @@ def _delivered_files(
     failed = F.col("_metadata.file_name").startswith(FAILED_TRANSFER_PREFIX)
     splittable = ~_is_gzip() & ~failed & _is_larger(large_bytes)
 
-    whole_files = (
-        new_reader()
-        .load(folder, format="binaryFile", schema=_BINARY_SCHEMA)
-        .where(~splittable)
-        .select(
-            F.when(failed, F.substr(name, F.lit(len(FAILED_TRANSFER_PREFIX) + 1))).otherwise(name).alias("file_name"),
-            F.when(~failed, F.col("content")).alias("content"),
-            "length",
-        )
+    files = new_reader().load(folder, format="binaryFile", schema=_BINARY_SCHEMA)
+    whole_files = files.where(~splittable).select(
+        F.when(failed, F.substr(name, F.lit(len(FAILED_TRANSFER_PREFIX) + 1))).otherwise(name).alias("file_name"),
+        F.when(~failed, F.col("content")).alias("content"),
+        _is_larger(max(large_bytes, _bytes_per_core(files))).alias("holds_up"),
     )
     unpacked = (
-        unpack_files(whole_files, is_large=F.col("length") > large_bytes)
+        unpack_files(whole_files, is_large=F.col("holds_up"))
         .where(F.col("value").isNotNull() | ~F.col("readable"))
-        .drop("length", "line_number")
+        .drop("holds_up", "line_number")
     )
     split = (
         new_reader()
@@ -94,6 +92,14 @@ def _delivered_files(
     return unpacked.unionByName(split)
 
 
+def _bytes_per_core(files: DataFrame) -> int:
+    """An even share of the listed files, which no smaller file can delay much. A stream has no total."""
+    if files.isStreaming:
+        return 0
+    listed = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(listed)) // files.sparkSession.sparkContext.defaultParallelism
+
+
 def _is_gzip() -> Column:
     return F.col("_metadata.file_name").endswith(".gz")
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logtally.plans import daily, estimates, lines, navigation, traffic, urls, visitors
-from tests.support import settings
+from logtally.sources import log_files
+from tests.support import settings, write_log_files
 
 SINGLE_PASS = [
     daily.top_visitors,
@@ -60,6 +64,19 @@ def test_the_report_reads_one_column_and_shuffles_only_counts_and_contenders(spa
     assert steps == ["Exchange hashpartitioning", ", Partial", "Exchange hashpartitioning", "partial_count"]
 
 
+@pytest.mark.parametrize("read", [log_files.read_log_lines, log_files.read_delivered_files])
+def test_only_a_gzip_file_that_would_hold_up_the_run_is_shuffled(spark, tmp_path, read):
+    def tasks_per_file(files):
+        rows = read(spark, write_log_files(tmp_path, files), large_bytes=1).select("value", F.spark_partition_id())
+        return Counter(value[0] for value, _ in rows.distinct().collect())
+
+    cores = spark.sparkContext.defaultParallelism
+    even = {f"{i}.gz": gzip.compress(f"{chr(0x100 + i)}\n".encode() * 100) for i in range(2 * cores)}
+    assert set(tasks_per_file(even).values()) == {1}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert tasks_per_file({"huge.gz": gzip.compress(b"h\n" * 1_000_000)})["h"] > 1
+
+
 def test_excluded_codes_reach_the_scan_of_parsed_records(spark, odd_dir, capsys):
     plan = plan_of(daily.top_urls_from_records(spark, odd_dir), capsys)
     assert "PushedFilters: [Not(In(response_code, [304,400]))]" in plan
