@@ -19,14 +19,14 @@ _NEIGHBOUR_SLOT = 10 * times.MINUTE
 _WIDTHS_PER_BLOCK = 60
 
 
-def spans(events: DataFrame, key: str, max_gap: int, *measures: Column) -> DataFrame:
-    """One row per key and ``slot`` of ``max_gap`` seconds, from ``started_at`` to ``ended_at``.
+def spans(events: DataFrame, keys: Sequence[str], max_gap: int, *measures: Column) -> DataFrame:
+    """One row per keys and ``slot`` of ``max_gap`` seconds, from ``started_at`` to ``ended_at``.
 
     No gap inside a slot can exceed ``max_gap``, so these rows stand in for the events wherever
     only such gaps matter.
     """
     slot = times.slot(F.col("ts"), max_gap).alias("slot")
-    return events.groupBy(key, slot).agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), *measures)
+    return events.groupBy(*keys, slot).agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), *measures)
 
 
 def link_spans(rows: DataFrame, key: str, max_gap: int) -> DataFrame:
@@ -42,14 +42,17 @@ def link_spans(rows: DataFrame, key: str, max_gap: int) -> DataFrame:
     return rows.withColumn("idle_since", idle_since).withColumn("run_start", run_start)
 
 
-def with_runs(events: DataFrame, key: str, max_gap: int) -> DataFrame:
-    """Add to each event the ``run_start`` of its run. The key is not null.
+def item_spans(events: DataFrame, key: str, item: str, max_gap: int, *measures: Column) -> DataFrame:
+    """The spans of each key and ``item``, with the ``run_start`` of the key's run. The key is not null.
 
-    The events are needed twice and so are stored first; select only the columns that matter.
+    The spans are needed twice and so are stored. Repeated events are summed before anything is joined.
     """
-    events = materialize(events)
-    runs = link_spans(spans(events, key, max_gap), key, max_gap).select(key, "slot", "run_start")
-    return events.withColumn("slot", times.slot(F.col("ts"), max_gap)).join(runs, [key, "slot"]).drop("slot")
+    of_items = materialize(spans(events, [key, item], max_gap, *measures))
+    of_keys = of_items.groupBy(key, "slot").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    )
+    runs = link_spans(of_keys, key, max_gap).select(key, "slot", "run_start")
+    return of_items.join(runs, [key, "slot"]).drop("slot")
 
 
 def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], carry: Sequence[str]) -> DataFrame:

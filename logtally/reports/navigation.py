@@ -15,7 +15,7 @@ from logtally.functions import times
 from logtally.operators.graphs import page_rank, shortest_paths
 from logtally.operators.itemsets import frequent_sets
 from logtally.operators.quantiles import exact_percentiles
-from logtally.operators.timelines import with_neighbours, with_runs
+from logtally.operators.timelines import item_spans, with_neighbours
 from logtally.reports.sessions import SESSION_GAP
 from logtally.storage import materialize
 
@@ -100,7 +100,7 @@ def frequent_page_sets(
     views: DataFrame, min_support: Fraction = Fraction(1, 200), min_visits: int = 3, max_gap: int = SESSION_GAP
 ) -> DataFrame:
     """The pairs and triples of pages that often occur in one visit; ``page_c`` is null for a pair."""
-    visits = with_runs(views.select("visitor", "ts", "page"), "visitor", max_gap).drop("ts")
+    visits = item_spans(views, "visitor", "page", max_gap).select("visitor", "run_start", "page")
     return frequent_sets(visits, "page", min_support, min_visits).select(
         *(F.get("items", place).alias(name) for place, name in enumerate(("page_a", "page_b", "page_c"))),
         F.col("baskets").alias("visits"),

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import times
-from logtally.operators.timelines import link_spans, spans, with_runs
+from logtally.operators.timelines import item_spans, link_spans, spans
 
 SESSION_GAP = 30 * times.MINUTE
 
 
 def session_pieces(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     """Parts of sessions, at most one per visitor and ``max_gap`` seconds, for ``merge_sessions``."""
-    return spans(requests, "visitor", max_gap, F.count("*").alias("requests")).drop("slot")
+    return spans(requests, ["visitor"], max_gap, F.count("*").alias("requests")).drop("slot")
 
 
 def merge_sessions(pieces: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
@@ -27,12 +27,13 @@ def merge_sessions(pieces: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
 
 def sessions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     """One row per session, with its requests, distinct URLs and bytes."""
+    measures = F.count("*").alias("requests"), F.sum("bytes").alias("bytes")
     return (
-        with_runs(requests.select("visitor", "ts", "url", "bytes"), "visitor", max_gap)
+        item_spans(requests, "visitor", "url", max_gap, *measures)
         .groupBy("visitor", F.col("run_start").alias("started_at"))
         .agg(
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("requests"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
             F.count_distinct("url").alias("urls"),
             F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
         )

@@ -99,7 +99,7 @@ def error_spikes(requests: DataFrame, hours: int = 24, factor: int = 3, min_erro
 
 def log_gaps(requests: DataFrame, max_gap: int = times.HOUR) -> DataFrame:
     """The stretches of more than ``max_gap`` seconds between two requests of a server."""
-    activity = spans(requests.where(F.col("server").isNotNull()), "server", max_gap)
+    activity = spans(requests.where(F.col("server").isNotNull()), ["server"], max_gap)
     return (
         link_spans(activity, "server", max_gap)
         .select("server", F.col("idle_since").alias("gap_start"), F.col("started_at").alias("gap_end"))
