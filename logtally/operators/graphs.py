@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.storage import materialize
+from logtally.storage import materialize, release
 
 _STEPS_PER_PASS = 10
 
@@ -93,7 +93,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        before, links = links, materialize(_small_star(_large_star(links)))
+        release(before)
     centres = links.select(F.col("lower").alias("node"), "lower").distinct()
     return links.unionByName(centres).withColumnRenamed("lower", "component")
 

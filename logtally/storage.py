@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs in a single process may leave it unset. It then uses its own scratch
+    folder, which Spark removes when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,15 +42,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a table in the shared folder, and return that table.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner
-    the true size, so that a later join broadcasts the table only if it really is small. The table
-    is removed when the application ends.
+    the true size, so that a later join broadcasts the table only if it really is small. The step's
+    shuffle files are freed at once; the table lasts until ``release`` or the application's end.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _step_folders.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -91,6 +110,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, path = _locate(spark, pattern)
     return file_system.globStatus(path) or []
