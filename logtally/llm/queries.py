@@ -3,6 +3,9 @@
 They apply one operator with its usual settings to a whole table, and return a row per input row.
 Large results are reduced to sizes and digests. The classifiers learn from some folds of the
 documents only, so that ``held_out`` rows show how well they do.
+
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -13,23 +16,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import bpe, language, mixing, quality, sharding, toxicity
+from logtally.llm import bpe, embeddings, language, mixing, near_duplicates, quality, repeats, sharding, toxicity
+from logtally.llm.minhash import MinHash
 from logtally.llm.training import in_fold
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
 SOURCE_WEIGHTS, MIX_SCALE, MAX_EPOCHS = (3, 1, 2), 1.5, 2.0
 TOXIC_SCORE = 0.7
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet``, with the types that it was stored with."""
-    columns = [column.split()[0] for column in SCHEMAS[name].split(", ")]
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")).select(*columns)
+    """The table ``<name>.parquet``."""
+    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +60,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by a similarity of 0.8 over shingles of four words."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(width=4))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose. Its only metadata is its class of length."""
     length_class = F.floor(F.log2(F.coalesce(F.length("text"), F.lit(0)) + 1))
@@ -98,6 +101,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that occurred earlier, with a digest of the rest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and the group that they form."""
+    return embeddings.embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity by a lexicon that is learned from the labels."""
     documents = read_table(spark, data_dir, "documents")
