@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and filters that narrow a side before its join."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def in_any_range(value: Column, ranges: Sequence[Sequence[int]]) -> Column:
+    """Whether a value lies in one of some closed ranges, as a balanced test that reaches a Parquet scan."""
+    if len(ranges) <= 1:
+        return value.between(*ranges[0]) if ranges else F.lit(False)
+    middle = len(ranges) // 2
+    return in_any_range(value, ranges[:middle]) | in_any_range(value, ranges[middle:])
+
+
+def summary_to_join(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """An aggregate by ``keys`` that is to be joined back to rows with hot keys.
+
+    Adaptive execution can split a hot key only if both sides come straight from a shuffle. Grouping
+    by a struct makes Spark shuffle the small result once more instead of joining it where it lies.
+    """
+    return rows.groupBy(F.struct(*keys).alias("_keys")).agg(*measures).select("_keys.*", "*").drop("_keys")

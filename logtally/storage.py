@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with using_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
@@ -60,9 +60,27 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
     for table in tables:
         if folder := _step_folders.pop(table, None):
-            file_system, path = _locate(table.sparkSession, folder)
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+            remove_own(table.sparkSession, folder)
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller itself made during this run."""
+    file_system, path = _locate(spark, location)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for one step, and then restore them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -110,16 +128,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _matches(spark: SparkSession, pattern: str):
     file_system, path = _locate(spark, pattern)
     return file_system.globStatus(path) or []

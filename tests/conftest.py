@@ -29,7 +29,9 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
-    """The folder that holds the sample tables in three sizes."""
+    """The folder that holds the sample tables in three sizes. Tests that need them are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -134,6 +135,30 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def task_loads(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
+    """For each task that runs inside, the rows that it ``read`` from files, ``received`` and ``sent`` by shuffle, and ``wrote``."""
+    context, group, loads = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield loads
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(place).taskMetrics().get() for place in range(tasks.size())):
+            loads.append(
+                {
+                    "read": metrics.inputMetrics().recordsRead(),
+                    "received": metrics.shuffleReadMetrics().recordsRead(),
+                    "sent": metrics.shuffleWriteMetrics().recordsWritten(),
+                    "wrote": metrics.outputMetrics().recordsWritten(),
+                }
+            )
+
+
 @contextmanager
 def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
     """Expect the code inside to break off, as a stopped job would, at the given call of a function."""
