@@ -16,11 +16,17 @@ from logtally.sources.unpacking import unpack_files
 
 # A collector that could not fetch a file leaves a note under the file's name with this prefix.
 FAILED_TRANSFER_PREFIX = "~"
+# A name that Hadoop would refuse or hide is delivered percent-encoded, behind this prefix.
+ESCAPED_PREFIX = "@"
 LARGE_FILE_BYTES = 16 << 20
 # Spark would otherwise pass over files that are a week older than the newest.
 ANY_AGE = "36500d"
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LOADING_LIMIT_SETTING = "spark.sql.sources.binaryFile.maxLength"
+_LOADED_BYTES = 256 << 20
+# The file extensions by which Spark's text reader picks a decompressor.
+_CODEC_NAME = r"(?i)\.(gz|gzip|bz2|deflate|snappy|lz4|lzo|lzo_deflate|zst|zstd|passthrough)$"
 
 
 def read_log_lines(spark: SparkSession, paths: str | list[str], large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -41,8 +47,9 @@ def read_log_lines(spark: SparkSession, paths: str | list[str], large_bytes: int
 def read_delivered_files(spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Rows of ``file_name``, ``readable`` and ``value``: one per line, and one per unreadable file.
 
-    An unreadable file gives no line, not even its readable start. A gzip file is held in memory,
-    still zipped, and may be 2 GB at most; plain files above ``large_bytes`` are split as they are read.
+    One rule holds at every size: a file named ``.gz`` is gzip and any other is plain text. An
+    unreadable file gives no line, not even its readable start. Plain files above ``large_bytes`` are
+    split among tasks. Other files that are too large to load whole are streamed in blocks by PyArrow.
     """
     return _delivered_files(lambda: spark.read.option("recursiveFileLookup", True), folder, large_bytes)
 
@@ -58,6 +65,16 @@ def watch_delivered_files(
     return _delivered_files(reader, folder, large_bytes)
 
 
+def delivery_name(name: Column, failed: Column) -> Column:
+    """The name under which a collector puts a file, or the note of its failed transfer, into the folder."""
+    escaped = name
+    for character in "%+:_":
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):X}"))
+    is_awkward = name.rlike(rf"^[._{FAILED_TRANSFER_PREFIX}{ESCAPED_PREFIX}]|:|\._COPYING_$")
+    safe = F.when(is_awkward, F.concat(F.lit(ESCAPED_PREFIX), escaped)).otherwise(name)
+    return F.concat(F.when(failed, FAILED_TRANSFER_PREFIX).otherwise(""), safe)
+
+
 def file_stream_options(max_files_per_batch: int | None) -> dict[str, str | int]:
     """The options of a file stream that takes every file, however old and however deep in its folder."""
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
@@ -67,19 +84,24 @@ def file_stream_options(max_files_per_batch: int | None) -> dict[str, str | int]
 def _delivered_files(
     new_reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, large_bytes: int
 ) -> DataFrame:
-    # Spark reports file names with percent escapes.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    files = new_reader().load(folder, format="binaryFile", schema=_BINARY_SCHEMA)
     failed = F.col("_metadata.file_name").startswith(FAILED_TRANSFER_PREFIX)
-    splittable = ~_is_gzip() & ~failed & _is_larger(large_bytes)
+    splittable = ~failed & _is_larger(large_bytes) & ~F.col("_metadata.file_name").rlike(_CODEC_NAME)
+    loading_limit = min(int(files.sparkSession.conf.get(_LOADING_LIMIT_SETTING)), _LOADED_BYTES)
+    name, holds_up = _file_name(), _is_larger(max(large_bytes, _bytes_per_core(files))).alias("holds_up")
 
-    files = new_reader().load(folder, format="binaryFile", schema=_BINARY_SCHEMA)
-    whole_files = files.where(~splittable).select(
-        F.when(failed, F.substr(name, F.lit(len(FAILED_TRANSFER_PREFIX) + 1))).otherwise(name).alias("file_name"),
-        F.when(~failed, F.col("content")).alias("content"),
-        _is_larger(max(large_bytes, _bytes_per_core(files))).alias("holds_up"),
+    loaded = files.where(~splittable & ~_is_larger(loading_limit)).select(
+        name, holds_up, F.when(~failed, F.col("content")).alias("content")
+    )
+    # This scan leaves out the content, so Spark only lists the files.
+    streamed = (
+        new_reader()
+        .load(folder, format="binaryFile", schema=_BINARY_SCHEMA)
+        .where(~splittable & _is_larger(loading_limit))
+        .select(name, holds_up, F.when(~failed, F.col("_metadata.file_path")).alias("location"))
     )
     unpacked = (
-        unpack_files(whole_files, is_large=F.col("holds_up"))
+        unpack_files(loaded.unionByName(streamed, allowMissingColumns=True), is_large=F.col("holds_up"))
         .where(F.col("value").isNotNull() | ~F.col("readable"))
         .drop("holds_up", "line_number")
     )
@@ -87,11 +109,19 @@ def _delivered_files(
         new_reader()
         .text(folder)
         .where(splittable)
-        .select(name.alias("file_name"), F.lit(True).alias("readable"), F.make_valid_utf8("value").alias("value"))
+        .select(name, F.lit(True).alias("readable"), F.make_valid_utf8("value").alias("value"))
     )
     return unpacked.unionByName(split)
 
 
+def _file_name() -> Column:
+    """The name that ``delivery_name`` was given. Spark reports file names with percent escapes of its own."""
+    stored = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(stored, f"^{FAILED_TRANSFER_PREFIX}", "")
+    unescaped = F.when(name.startswith(ESCAPED_PREFIX), F.try_url_decode(F.substr(name, F.lit(2))))
+    return F.coalesce(unescaped, name).alias("file_name")
+
+
 def _bytes_per_core(files: DataFrame) -> int:
     """An even share of the listed files, which no smaller file can delay much. A stream has no total."""
     if files.isStreaming:

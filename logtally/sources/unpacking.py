@@ -6,16 +6,19 @@ This is the one place where Python touches data: it only unzips, in blocks, and
 
 from __future__ import annotations
 
-import codecs
 import gzip
 import io
+import string
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ from pyspark.sql.types import StructType
 
 BLOCK_SIZE = 1 << 18
 _BLOCKS_PER_BATCH = 32
+# A gzip file is only known to be whole at its end. Up to this many blocks wait for that; a longer file is read twice.
+_HELD_BLOCKS = 256
+_SOURCES = ("content", "location")
 _BLOCK_FIELDS = {"readable": pa.bool_(), "first_line": pa.int64(), "text": pa.string()}
 
 # Ship the helpers below with the tasks, so that executors need not have this package installed.
@@ -32,14 +38,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def unpack_files(files: DataFrame, is_large: Column, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Turn rows of ``file_name`` and ``content`` into rows of ``readable``, ``line_number`` and ``value``.
 
-    A file is unreadable if its content is null, or if it is named ``.gz`` and is not whole gzip.
+    In place of its content, a file of any size may have the URI of its ``location``, from which it
+    is streamed. A file is unreadable if it has neither, or if it is named ``.gz`` and is not whole gzip.
     It then gives a single row without a line, as does an empty file. Text is UTF-8, with U+FFFD for
     invalid bytes and without a byte-order mark; LF, CRLF and CR end a line. Other columns pass through.
 
     The blocks of a file that ``is_large`` are dealt out afresh, so it is unzipped by one task but
     parsed by all. Other files are not shuffled.
     """
-    kept = [field for field in files.schema if field.name != "content"]
+    if "location" not in files.columns:
+        files = files.withColumn("location", F.lit(None).cast("string"))
+    kept = [field for field in files.schema if field.name not in _SOURCES]
     schema = StructType(kept).add("readable", "boolean").add("first_line", "long").add("text", "string")
     small, large = (
         files.where(condition).mapInArrow(partial(_unpack_batches, block_size), schema)
@@ -56,8 +65,8 @@ def unpack_files(files: DataFrame, is_large: Column, block_size: int = BLOCK_SIZ
 def _unpack_batches(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, size = [], 0
-        for row, (name, content) in enumerate(zip(batch["file_name"], batch["content"])):
-            for readable, first_line, text in _blocks(name.as_py(), content.as_py(), block_size):
+        for row, file in enumerate(zip(batch["file_name"], batch["content"], batch["location"])):
+            for readable, first_line, text in _blocks(*(value.as_py() for value in file), block_size):
                 pending.append((row, readable, first_line, text))
                 size += len(text or "")
                 if size >= block_size * _BLOCKS_PER_BATCH:
@@ -69,40 +78,51 @@ def _unpack_batches(block_size: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _to_batch(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
     rows, *columns = zip(*blocks)
-    result = files.drop_columns(["content"]).take(list(rows))
+    result = files.drop_columns(list(_SOURCES)).take(list(rows))
     for (name, kind), values in zip(_BLOCK_FIELDS.items(), columns):
         result = result.append_column(name, pa.array(values, kind))
     return result
 
 
-def _blocks(name: str, content: bytes | None, block_size: int) -> Iterator[tuple[bool, int | None, str | None]]:
+def _blocks(
+    name: str, content: bytes | None, location: str | None, block_size: int
+) -> Iterator[tuple[bool, int | None, str | None]]:
     """Runs of whole lines, joined by LF, each with the number of its first line."""
     zipped = name.endswith(".gz")
-    if content is None or (zipped and not _is_whole_gzip(content, block_size)):
+    read = partial(_texts, content, location, zipped, block_size)
+    if (content is None and location is None) or (texts := _if_whole(read) if zipped else read()) is None:
         yield False, None, None
         return
-    stream = _open(content, zipped)
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
-    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace")
     next_line = 1
-    while block := text.read(block_size) + text.readline():
-        block = block.removesuffix("\n")
-        yield True, next_line, block
-        next_line += block.count("\n") + 1
+    for text in texts:
+        yield True, next_line, text
+        next_line += text.count("\n") + 1
     if next_line == 1:
         yield True, None, None
 
 
-def _is_whole_gzip(content: bytes, block_size: int) -> bool:
-    stream = _open(content, zipped=True)
+def _if_whole(read: Callable[[], Iterator[str]]) -> Iterator[str] | None:
+    """The blocks of a gzip file, or None if it is damaged anywhere."""
+    texts = read()
     try:
-        while stream.read(block_size):
-            pass
+        held = list(islice(texts, _HELD_BLOCKS))
+        more = sum(1 for _ in texts)
     except (gzip.BadGzipFile, EOFError, zlib.error):
-        return False
-    return True
+        return None
+    return read() if more else iter(held)
 
 
-def _open(content: bytes, zipped: bool) -> BinaryIO:
-    return gzip.GzipFile(fileobj=io.BytesIO(content)) if zipped else io.BytesIO(content)
+def _texts(content: bytes | None, location: str | None, zipped: bool, block_size: int) -> Iterator[str]:
+    with _open(content, location) as stored:
+        text = io.TextIOWrapper(gzip.GzipFile(fileobj=stored) if zipped else stored, "utf-8", errors="replace")
+        start = text.read(1).removeprefix("\ufeff")
+        while block := start + text.read(block_size) + text.readline():
+            yield block.removesuffix("\n")
+            start = ""
+
+
+def _open(content: bytes | None, location: str | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, path = fs.FileSystem.from_uri(quote(location, safe=string.punctuation))
+    return file_system.open_input_stream(path, compression=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from logtally.jobs.file_import import import_log_files
 from logtally.plans.lines import log_file_audit
-from logtally.sources import csv_reports, log_files
+from logtally.sources import csv_reports, log_files, unpacking
 from logtally.sources.unpacking import unpack_files
 from tests import by_hand, odd_tables
-from tests.support import bag, csv_text, frame, rows_of, stored_rows, write_log_files
+from tests.support import bag, csv_text, frame, rows_of, settings, stored_rows, write_log_files
 
 FILES = {name: content for _, name, _, content in odd_tables.log_files()}
 LINES = {name: by_hand.file_lines(name, content) for name, content in FILES.items()}
@@ -52,6 +53,30 @@ def test_delivered_files_give_their_lines_or_one_unreadable_row(spark, tmp_path,
     assert bag(log_files.read_delivered_files(spark, write_log_files(tmp_path, FILES), large_bytes)) == bag(expected)
 
 
+@pytest.mark.parametrize("loading_limit", [1 << 30, 10], ids=["loaded", "streamed"])
+@pytest.mark.parametrize("large_bytes", [log_files.LARGE_FILE_BYTES, 1])
+def test_one_rule_reads_files_of_every_name_and_size(spark, tmp_path, large_bytes, loading_limit):
+    names = ["a.bz2", "a.deflate", "a.zst", "a.GZ", "a._COPYING_", "a-10:00+%41 é.log", "_a", ".a", "~a", "@a"]
+    files = FILES | dict.fromkeys(names, b"first line\nsecond line\n") | {"lost:1": None, "real.bz2": bz2.compress(b"x")}
+    files["b:1.gz"] = gzip.compress(b"zipped\n" * 1000)
+    given = frame(spark, [(name, content is None) for name, content in files.items()], "name string, failed boolean")
+    for name, stored in given.select("name", log_files.delivery_name(F.col("name"), F.col("failed"))).collect():
+        (tmp_path / stored).write_bytes(b"transfer failed" if files[name] is None else files[name])
+
+    lines = {name: by_hand.file_lines(name, content) for name, content in files.items()}
+    expected = [(name, False, None) for name, found in lines.items() if found is None]
+    expected += [(name, True, line) for name, found in lines.items() for line in found or ()]
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": loading_limit}):
+        assert bag(log_files.read_delivered_files(spark, str(tmp_path), large_bytes)) == bag(expected)
+
+
+def test_a_long_gzip_file_that_breaks_at_its_end_gives_no_line(spark):
+    whole = gzip.compress(b"line\n" * 3 * unpacking._HELD_BLOCKS)
+    files = frame(spark, [("whole.gz", whole), ("cut.gz", whole[:-4])], "file_name string, content binary")
+    found = unpack_files(files, F.lit(False), block_size=1).select("file_name", "value")
+    assert bag(found) == bag([("cut.gz", None)] + [("whole.gz", "line")] * 3 * unpacking._HELD_BLOCKS)
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_lines_and_their_numbers_do_not_depend_on_the_block_size(spark, block_size):
     content = "é😀\r\n\r\n\n\rlast but one\r".encode() * 40 + b"last"
