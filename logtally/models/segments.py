@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logtally.functions import addresses
 from logtally.storage import materialize
 
-# Anyone can request a new section, so only the most read have a dimension to themselves.
-# All others still count, hashed into a few shared dimensions.
-_OWN_DIMENSIONS = 192
-_SHARED_DIMENSIONS = 64
 _ATTEMPTS = 5
 
 
 def visitor_segments(views: DataFrame, segments: int = 8, min_views: int = 5, seed: int = 1) -> DataFrame:
     """Each visitor with at least ``min_views`` page ``views`` in sections, and its ``segment``.
 
-    Runs k-means on profiles, which are the shares of a visitor's views in each section.
+    Runs k-means on profiles, which are the shares of a visitor's views in each section. Every section
+    has its own dimension. Profiles are sparse, so only the centres grow with the number of sections.
     """
     counts = materialize(
         views.groupBy("visitor", addresses.section_of(F.col("page")).alias("section"))
@@ -31,30 +29,28 @@ def visitor_segments(views: DataFrame, segments: int = 8, min_views: int = 5, se
     distinct = profiles.select("profile").distinct().limit(segments).count()
     if distinct < 2 or segments < 2:
         return profiles.select("visitor", "views", F.lit(0).alias("segment"))
-    points = profiles.select("visitor", "views", array_to_vector("profile").alias("features"))
+    # Spark has no function that builds a sparse vector, but it can parse one.
+    features = F.from_json(F.to_json(F.struct("profile")), StructType().add("profile", VectorUDT()))["profile"]
+    points = materialize(profiles.select("visitor", "views", features.alias("features")))
     return _fit(points, distinct, seed).transform(points).drop("features")
 
 
 def _profiles(counts: DataFrame, min_views: int) -> DataFrame:
-    totals = counts.groupBy("section").agg(F.sum("count").alias("views"))
-    most_read = [row.section for row in totals.orderBy(F.desc("views"), "section").take(_OWN_DIMENSIONS)]
-    size = len(most_read) + (_SHARED_DIMENSIONS if len(most_read) == _OWN_DIMENSIONS else 0)
-    own = F.nullif(F.array_position(F.lit(most_read).cast("array<string>"), F.col("section")), F.lit(0))
-    shared = F.pmod(F.xxhash64("section"), F.lit(_SHARED_DIMENSIONS)) + _OWN_DIMENSIONS + 1
-
-    def share(dimension: Column) -> Column:
-        return F.coalesce(F.try_element_at("per_dimension", dimension), F.lit(0)) / F.col("views")
-
+    """Each visitor's ``profile``, in the fields of a sparse vector."""
+    sections = counts.select("section").distinct()
+    dimensions = sections.withColumn("dimension", F.row_number().over(Window.orderBy("section")) - 1)
+    profile = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(sections.count()).alias("size"),
+        F.col("read.dimension").alias("indices"),
+        F.transform("read.count", lambda count: count / F.col("views")).alias("values"),
+    )
     return (
-        counts.groupBy("visitor", F.coalesce(own, shared).cast("int").alias("dimension"))
-        .agg(F.sum("count").alias("count"))
+        counts.join(dimensions, "section")
         .groupBy("visitor")
-        .agg(
-            F.sum("count").alias("views"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("per_dimension"),
-        )
+        .agg(F.sum("count").alias("views"), F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("read"))
         .where(F.col("views") >= min_views)
-        .select("visitor", "views", F.transform(F.sequence(F.lit(1), F.lit(size)), share).alias("profile"))
+        .select("visitor", "views", profile.alias("profile"))
     )
 
 
