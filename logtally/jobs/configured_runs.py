@@ -1,7 +1,7 @@
 """Many report runs over one log table, each described by a row of a settings table.
 
 Here ``log_location`` is a prefix of the ``server`` column. The log is parsed and counted once for
-all runs; each run then sums the counts of its own locations and writes the usual outputs.
+hundreds of runs; each then sums the counts of its own locations and writes the usual outputs.
 """
 
 from __future__ import annotations
@@ -12,19 +12,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.jobs.log_report import ReportOutputs, corrupt_item, new_stamp, read_outputs, write_outputs
+from logtally.jobs.log_report import ReportOutputs, corrupt_item, new_stamp, write_outputs
 from logtally.jobs.settings import InvalidSettings, ReportSettings
 from logtally.operators.parsing import classify
-from logtally.reports.daily import has_kept_code, report_items, tally
-from logtally.storage import materialize
+from logtally.reports.daily import REPORT_ITEMS, has_kept_code, report_items, tally
+from logtally.sources import csv_reports
+from logtally.storage import materialize, release
 
 _log = logging.getLogger(__name__)
 
-MAX_RUNS = 1000
+_RUNS_PER_PASS = 256
 _RUNS_AT_ONCE = 8
 _SETTINGS = ("number_of_results", "write_corrupt", "filter_response_codes", "log_location")
 
@@ -47,45 +49,40 @@ def run_configured_reports(
         run: ReportOutputs.under(posixpath.join(output_dir, f"settings_{run}"), settings, stamp)
         for run, settings in valid.items()
     }
-    if valid:
-        # Stored in this order, so that each output can skip the counts of other reports and locations.
-        counts = materialize(_count_for_all(lines, list(valid.values())).sortWithinPartitions("report", "location"))
-
-        @inheritable_thread_target(lines.sparkSession)
-        def write(run: int) -> None:
-            write_outputs(_counts_of_run(counts, valid[run]), valid[run], outputs[run])
-
-        with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
-            list(pool.map(write, valid))
+    runs = list(valid)
+    for start in range(0, len(runs), _RUNS_PER_PASS):
+        _write_runs(lines, {run: valid[run] for run in runs[start : start + _RUNS_PER_PASS]}, outputs)
     return ConfiguredRuns(outputs, rejected)
 
 
 def read_configured_reports(spark: SparkSession, runs: ConfiguredRuns) -> DataFrame:
-    """The written reports of all runs, one ``corrupt`` total where asked for, and the ``rejected`` runs."""
+    """The written reports of all runs, one ``corrupt`` total where asked for, and the ``rejected`` runs.
+
+    Each kind of output is read by one scan over the folders of all runs.
+    """
+    run = F.regexp_extract("_metadata.file_path", r"settings_(-?\d+)/[^/]+/[^/]+$", 1).cast("bigint").alias("settings_id")
+
+    def listed(ids: list[int]) -> DataFrame:
+        return spark.createDataFrame(pa.table({"settings_id": pa.array(ids, pa.int64())}))
+
     no_detail = {"item": "string", "date": "string", "count": "bigint", "dense_rank": "int"}
-    parts = [
-        spark.range(1).select(
-            F.explode(F.lit(list(runs.rejected)).cast("array<bigint>")).alias("settings_id"),
-            F.lit("rejected").alias("report"),
-            *(F.lit(None).cast(kind).alias(name) for name, kind in no_detail.items()),
-        )
-    ]
-    for run, outputs in runs.outputs.items():
-        written = read_outputs(spark, outputs).withColumn("settings_id", F.lit(run).cast("bigint"))
-        is_corrupt = F.col("report") == "corrupt"
-        parts.append(written.where(~is_corrupt))
-        if outputs.corrupt:
-            total = written.where(is_corrupt).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
-            parts.append(total.withColumns({"settings_id": F.lit(run).cast("bigint"), "report": F.lit("corrupt")}))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    blanks = {name: F.lit(None).cast(kind) for name, kind in no_detail.items()}
+    parts = {"rejected": listed(list(runs.rejected)).withColumns(blanks)}
+    for report, item in REPORT_ITEMS.items():
+        if folders := [getattr(outputs, report) for outputs in runs.outputs.values()]:
+            parts[report] = csv_reports.read_report(spark, folders, item).select(run, "*").withColumnRenamed(item, "item")
+    if corrupt := {number: outputs.corrupt for number, outputs in runs.outputs.items() if outputs.corrupt}:
+        entries = csv_reports.read_csv(spark, list(corrupt.values()), csv_reports.CORRUPT_SCHEMA)
+        ones = entries.select(run, F.lit(1).alias("one")).union(listed(list(corrupt)).withColumn("one", F.lit(0)))
+        parts["corrupt"] = ones.groupBy("settings_id").agg(F.sum("one").alias("count"))
+    labelled = (rows.withColumn("report", F.lit(report)) for report, rows in parts.items())
+    everything = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    return everything.select("settings_id", "report", *no_detail)
 
 
 def _validate(settings_table: DataFrame) -> tuple[dict[int, ReportSettings], dict[int, str]]:
-    rows = settings_table.select("settings_id", *_SETTINGS).take(MAX_RUNS + 1)
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} configurations; run them in several calls")
     valid, rejected = {}, {}
-    for row in rows:
+    for row in settings_table.select("settings_id", *_SETTINGS).toLocalIterator():
         try:
             valid[row.settings_id] = ReportSettings(**{name: row[name] for name in _SETTINGS})
         except InvalidSettings as error:
@@ -94,6 +91,19 @@ def _validate(settings_table: DataFrame) -> tuple[dict[int, ReportSettings], dic
     return valid, rejected
 
 
+def _write_runs(lines: DataFrame, runs: dict[int, ReportSettings], outputs: dict[int, ReportOutputs]) -> None:
+    # Stored in this order, so that each output can skip the counts of other reports and locations.
+    counts = materialize(_count_for_all(lines, list(runs.values())).sortWithinPartitions("report", "location"))
+
+    @inheritable_thread_target(lines.sparkSession)
+    def write(run: int) -> None:
+        write_outputs(_counts_of_run(counts, runs[run]), runs[run], outputs[run])
+
+    with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
+        list(pool.map(write, runs))
+    release(counts)
+
+
 def _count_for_all(lines: DataFrame, runs: list[ReportSettings]) -> DataFrame:
     """Counts that are just fine enough for every run: by the locations and the codes that some run lists.
 

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from logtally.__main__ import main
-from logtally.jobs.configured_runs import run_configured_reports
+from logtally.jobs.configured_runs import read_configured_reports, run_configured_reports
 from logtally.jobs.log_report import read_outputs, run_log_report
 from logtally.jobs.settings import InvalidSettings, ReportSettings
 from logtally.sources.tables import SCHEMAS
@@ -130,3 +130,14 @@ def test_each_valid_configuration_gets_its_own_folder_and_others_get_none(spark,
     assert csv_text(runs.outputs[2].corrupt) == "value\n1 - junk\n1 - junk\n"
     assert csv_text(runs.outputs[2].urls) == "url,date,count,dense_rank\n/,01/Jan/2024,1,1\n"
     assert csv_text(runs.outputs[3].urls) == "url,date,count,dense_rank\n"
+
+
+def test_any_number_of_configurations_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logtally.jobs.configured_runs._RUNS_PER_PASS", 2)
+    valid = [(-1, 1, True, [], "web"), (-2, 1, True, ["200"], "elsewhere"), (1001, 1, False, ["200"], "w")]
+    table = frame(spark, [(number, 0, True, [], "web") for number in range(1001)] + valid, SCHEMAS["report_settings"])
+    runs = run_configured_reports(table, lines_frame(spark, [log_line("a"), "junk"]), str(tmp_path))
+    expected = [(number, "rejected", None, None, None, None) for number in range(1001)]
+    expected += [(-1, "corrupt", None, None, 1, None), (-2, "corrupt", None, None, 0, None)]
+    expected += [(*row, "01/Jan/2024", 1, 1) for row in ((-1, "visitors", "a"), (-1, "urls", "/"), (1001, "visitors", "a"))]
+    assert bag(read_configured_reports(spark, runs)) == bag(expected)
