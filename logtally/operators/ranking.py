@@ -9,48 +9,62 @@ from pyspark.sql import functions as F
 
 from logtally.operators.joins import join_null_safe
 
-_PRUNING_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# The contenders of one group are spread over this many tasks.
+_SALTS = 64
 
 
 @dataclass(frozen=True)
 class Ranking:
-    """Which rows compete with each other (``within``), and on which column (``by``)."""
+    """Which rows compete with each other (``within``; all if it is empty), and on which columns (``by``).
+
+    ``descending`` is the direction of all of them, or of each. Null comes last either way.
+    """
 
     within: tuple[str, ...] = ("date",)
-    by: str = "count"
-    descending: bool = True
+    by: str | tuple[str, ...] = "count"
+    descending: bool | tuple[bool, ...] = True
+
+    def __post_init__(self) -> None:
+        if not self.columns or (not isinstance(self.descending, bool) and len(self.descending) != len(self.columns)):
+            raise ValueError("a ranking needs at least one column, and one direction for all or for each")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.by,) if isinstance(self.by, str) else tuple(self.by)
 
-    def dense_rank(self) -> Column:
-        """The rank as a plain window function, for groups that are known to be small."""
-        order = F.desc(self.by) if self.descending else F.asc_nulls_last(self.by)
-        return F.dense_rank().over(Window.partitionBy(*self.within).orderBy(order))
+    def dense_rank(self, *split_by: Column) -> Column:
+        """The rank as a plain window function, for groups that are known to be small or are split further."""
+        directions = [self.descending] * len(self.columns) if isinstance(self.descending, bool) else self.descending
+        order = [(F.desc if down else F.asc_nulls_last)(name) for name, down in zip(self.columns, directions)]
+        return F.dense_rank().over(Window.partitionBy(*self.within, *split_by).orderBy(*order))
 
 
 PER_DATE = Ranking(("date",))
 PER_DAY = Ranking(("day",))
 
 
-def dense_ranks(rows: DataFrame, ranking: Ranking = PER_DATE) -> DataFrame:
-    """Add ``dense_rank`` to every row.
+def dense_ranks(rows: DataFrame, ranking: Ranking = PER_DATE, up_to: int | None = None) -> DataFrame:
+    """Add ``dense_rank`` to every row, or keep only the rows that are ranked ``up_to`` some limit.
 
     A dense rank depends only on the distinct values in a group, and counts that add up to *t*
     have at most sqrt(2t) of them. Only those are sorted; the rows then look their rank up.
     """
-    keys = [*ranking.within, ranking.by]
+    keys = list(dict.fromkeys([*ranking.within, *ranking.columns]))
     levels = rows.select(keys).distinct().withColumn("dense_rank", ranking.dense_rank())
+    if up_to is not None:
+        levels = levels.where(F.col("dense_rank") <= up_to)
     return join_null_safe(rows, levels, keys)
 
 
 def top_n(rows: DataFrame, n: int, ranking: Ranking = PER_DATE) -> DataFrame:
     """Keep the rows whose ``dense_rank`` is ``n`` or better. Ties are all kept.
 
-    Spark cuts each partition down to its own top ``n`` before the shuffle, so a group's task only
-    sees contenders. It stops doing so for large ``n``, where ``dense_ranks`` takes over.
+    A row in its group's top ``n`` is also in the top ``n`` of any part of the group. So groups are
+    split at random, and Spark cuts each part down before the shuffle. The contenders that remain
+    look their rank up, and tied rows never have to meet in one task, however many they are.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
-    if n <= int(rows.sparkSession.conf.get(_PRUNING_LIMIT_SETTING)):
-        ranked = rows.withColumn("dense_rank", ranking.dense_rank())
-    else:
-        ranked = dense_ranks(rows, ranking)
-    return ranked.where(F.col("dense_rank") <= n)
+    in_part = ranking.dense_rank(F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    contenders = rows.withColumn("dense_rank", in_part).where(F.col("dense_rank") <= n).drop("dense_rank")
+    return dense_ranks(contenders, ranking, up_to=n)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.operators.ranking import Ranking, dense_ranks
 from logtally.plans.inputs import all_records, archived_records, log_records, over_inputs, top_ten
@@ -62,6 +63,24 @@ def peak_days_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAK_DAYS_PER_URL_SQL = top_ten(_URL_COUNTS_SQL.format("request_archive"), within="url")
 
 
+def multi_column_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's ten busiest visitor-days overall, and each date's ten URLs, with ties broken by a second column."""
+    records = archived_records(spark, data_dir)
+    visitors = daily.top_visitors(records, ranking=Ranking((), ("count", "date"), descending=(True, False)))
+    urls = daily.top_urls(records, ranking=Ranking(("date",), ("count", "url"), descending=(True, False)))
+    reports = visitors.select(F.lit("visitors"), "*").union(urls.select(F.lit("urls"), "*"))
+    return reports.toDF("report", "item", "date", "count", "dense_rank")
+
+
+MULTI_COLUMN_RANKING_SQL = f"""
+    SELECT 'visitors' AS report, visitor AS item, date, count,
+           (dense_rank() OVER (ORDER BY count DESC, date NULLS LAST))::INTEGER AS dense_rank
+    FROM ({_VISITOR_COUNTS_SQL.format("request_archive")}) QUALIFY dense_rank <= 10
+    UNION ALL
+    SELECT 'urls', *, (dense_rank() OVER (PARTITION BY date ORDER BY count DESC, url NULLS LAST))::INTEGER AS dense_rank
+    FROM ({_URL_COUNTS_SQL.format("request_archive")}) QUALIFY dense_rank <= 10"""
+
+
 def exclude_response_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records without responses 304 and 400."""
     return daily.exclude_codes(archived_records(spark, data_dir))
@@ -101,7 +120,7 @@ DAILY_DENSE_RANK_SQL = f"""
 def reports_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both daily reports without the visitors that are labelled as robots."""
     labels = read_table(spark, data_dir, "visitor_labels")
-    return daily.both_reports(daily.without_robots(log_records(spark, data_dir), labels))
+    return daily.reports_without_robots(log_records(spark, data_dir), labels)
 
 
 REPORTS_WITHOUT_ROBOTS_SQL = over_inputs(

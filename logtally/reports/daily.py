@@ -71,17 +71,24 @@ def report_items(excluded_codes: Codes = DEFAULT_EXCLUDED_CODES) -> dict[str, Co
     return {"visitors": F.col("visitor"), "urls": F.when(has_kept_code(excluded_codes), F.col("url"))}
 
 
-def tally(rows: DataFrame, items: Mapping[str, Column], keys: Sequence[str] = ("date",)) -> DataFrame:
+def tally(
+    rows: DataFrame, items: Mapping[str, Column], keys: Sequence[str] = ("date",), weight: str | None = None
+) -> DataFrame:
     """Count for several reports in one pass: ``report``, ``item``, the keys and ``count``.
 
     ``items`` gives each report's item, as ``report_items`` does. Null items are not counted.
+    Rows that were summed before count as much as their ``weight``.
     """
+    carried = [*keys, weight] if weight else list(keys)
+    # Unlike an unpivot, this form lets Spark share the scan between two uses of the counts.
+    item = F.coalesce(*(F.when(F.col("report") == report, F.col(report)) for report in items))
     return (
-        rows.select(*keys, *(item.alias(report) for report, item in items.items()))
-        .unpivot(list(keys), list(items), "report", "item")
+        rows.select(*carried, *(value.alias(report) for report, value in items.items()))
+        .withColumn("report", F.explode(F.lit(list(items))))
+        .withColumn("item", item)
         .where(F.col("item").isNotNull())
         .groupBy("report", "item", *keys)
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     )
 
 
@@ -92,13 +99,19 @@ def both_reports(
     return top_n(tally(records, report_items(excluded_codes)), n, PER_REPORT_AND_DATE)
 
 
-def without_robots(records: DataFrame, labels: DataFrame) -> DataFrame:
-    """The records of visitors that are not labelled as robots.
+def reports_without_robots(
+    records: DataFrame, labels: DataFrame, n: int = DEFAULT_N, excluded_codes: Codes = DEFAULT_EXCLUDED_CODES
+) -> DataFrame:
+    """``both_reports`` without the visitors that are labelled as robots.
 
-    Labels grow with the traffic, so the join is left to Spark: it broadcasts them if they measure
-    small, and otherwise splits the partitions of hot visitors.
+    Labels grow with the traffic and may be too many to broadcast. So the records are summed first,
+    and a busy visitor brings one row per date and URL to the join.
     """
-    return records.join(labels.where("is_robot").select("visitor"), "visitor", "left_anti")
+    items = report_items(excluded_codes)
+    sums = records.groupBy("date", *(item.alias(report) for report, item in items.items())).count()
+    robots = labels.where("is_robot").select(F.col("visitor").alias("visitors"))
+    counts = tally(sums.join(robots, "visitors", "left_anti"), {name: F.col(name) for name in items}, weight="count")
+    return top_n(counts, n, PER_REPORT_AND_DATE)
 
 
 def period_reports(

@@ -31,21 +31,13 @@ def top_broken_urls(records: DataFrame, n: int = DEFAULT_N) -> DataFrame:
 
 def top_urls_by_bytes(requests: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Each day's URLs that sent the most bytes, with their ``share`` of the day's bytes."""
-    sums = (
-        requests.groupingSets([["day", "url"], ["day"]], "day", "url")
-        .agg(
-            (F.grouping("url") == 1).alias("whole_day"),
-            F.sum("bytes").alias("bytes"),
-            F.count("*").alias("requests"),
-        )
-        .where(F.col("bytes") > 0)
-    )
-    day_bytes = F.max("bytes").over(Window.partitionBy("day"))
+    sums = requests.groupBy("day", "url").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("requests"))
+    # Using both sums lets the totals share the scan of the ranking.
+    totals = sums.groupBy("day").agg(F.sum("bytes").alias("day_bytes"), F.sum("requests").alias("day_requests"))
     return (
-        top_n(sums, n, Ranking(("day", "whole_day"), "bytes"))
-        .withColumn("share", F.col("bytes") / day_bytes)
-        .where(~F.col("whole_day"))
-        .select("day", "url", "bytes", "requests", "share", "dense_rank")
+        top_n(sums.where(F.col("bytes") > 0), n, Ranking(("day",), "bytes"))
+        .join(totals.where(F.col("day_requests") > 0), "day")
+        .select("day", "url", "bytes", "requests", (F.col("bytes") / F.col("day_bytes")).alias("share"), "dense_rank")
     )
 
 

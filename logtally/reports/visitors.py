@@ -13,7 +13,7 @@ from logtally.operators.joins import join_null_safe
 from logtally.operators.parsing import with_day
 from logtally.operators.ranking import PER_DAY, Ranking, top_n
 from logtally.operators.timelines import trailing_sums
-from logtally.reports.daily import DEFAULT_N, daily_counts, top_visitors
+from logtally.reports.daily import DEFAULT_N, daily_counts
 from logtally.storage import materialize
 
 
@@ -37,16 +37,12 @@ def top_networks(records: DataFrame, n: int = DEFAULT_N) -> DataFrame:
 def top_visitor_drilldown(records: DataFrame, n: int = DEFAULT_N, urls: int = 3) -> DataFrame:
     """For each date's top ``n`` visitors, the top ``urls`` URLs that each of them requested.
 
-    The leaders are found first. Reading the records again for theirs alone costs far less than
-    shuffling a count for every visitor and URL.
+    The records are read once and summed before the join, in which the leaders are the hot keys.
     """
-    names = {"count": "visitor_count", "dense_rank": "visitor_rank"}
-    leaders = materialize(top_visitors(records, n).withColumnsRenamed(names))
-    counts = (
-        join_null_safe(records.select("date", "visitor", "url"), leaders, ["date", "visitor"])
-        .groupBy("date", "visitor", *names.values(), "url")
-        .agg(F.count("*").alias("url_count"))
-    )
+    sums = materialize(records.groupBy("date", "visitor", "url").agg(F.count("*").alias("url_count")))
+    totals = sums.groupBy("date", "visitor").agg(F.sum("url_count").alias("visitor_count"))
+    leaders = top_n(totals, n, Ranking(("date",), "visitor_count")).withColumnRenamed("dense_rank", "visitor_rank")
+    counts = join_null_safe(sums, materialize(leaders), ["date", "visitor"]).select(*leaders.columns, "url", "url_count")
     return top_n(counts, urls, Ranking(("date", "visitor"), "url_count")).withColumnRenamed("dense_rank", "url_rank")
 
 

@@ -58,6 +58,14 @@ def test_the_caller_chooses_groups_and_order(spark):
     assert bag(report) == bag([("/a", "02/Jan/2024", 1, 1), ("/b", DATE, 1, 1)])
 
 
+def test_a_ranking_over_several_columns_and_no_groups(spark):
+    ranked = [("a", "x", 5, 1), ("b", "x", 5, 1), ("c", "y", 5, 2), ("d", None, 5, 3), ("e", "a", 4, 4)]
+    rows = frame(spark, [row[:-1] for row in ranked], "item string, date string, count int")
+    assert bag(top_n(rows, 3, Ranking((), ("count", "date"), (True, False)))) == bag(ranked[:4])
+    with pytest.raises(ValueError, match="direction"):
+        Ranking((), ("count", "date"), (True,))
+
+
 @pytest.mark.parametrize("n", [1, 3, 1001])
 def test_top_n_is_as_by_hand_for_small_and_large_n(spark, n):
     chance = random.Random(n)

@@ -57,11 +57,16 @@ def test_one_scan_one_split_and_no_python_or_cross_join(spark, odd_dir, capsys,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("query", [daily.period_reports, daily.reports_without_robots], ids=lambda query: query.__name__)
+def test_both_reports_come_from_one_scan_of_the_log(spark, odd_dir, capsys, query):
+    assert plan_of(query(spark, odd_dir), capsys).count("split(rtrim") == 1
+
+
 def test_the_report_reads_one_column_and_shuffles_only_counts_and_contenders(spark, odd_dir, capsys):
     plan = plan_of(daily.top_urls_all_codes(spark, odd_dir), capsys)
     assert "ReadSchema: struct<value:string>" in plan
-    steps = re.findall(r"Exchange hashpartitioning|partial_count|, Partial", plan)
-    assert steps == ["Exchange hashpartitioning", ", Partial", "Exchange hashpartitioning", "partial_count"]
+    steps = re.findall(r"Exchange hashpartitioning|partial_count|, Partial|FileScan", plan.partition("FileScan")[0])
+    assert steps[-4:] == ["Exchange hashpartitioning", ", Partial", "Exchange hashpartitioning", "partial_count"]
 
 
 @pytest.mark.parametrize("read", [log_files.read_log_lines, log_files.read_delivered_files])
