@@ -1,11 +1,13 @@
 """Keep the daily counts and both reports current as batches of log lines come in.
 
-A batch costs the reading of its own lines and of the stored counts of the days it touches.
+A batch writes its own counts and the reports of the days it touches. It reads those days' stored
+counts to rank them, but does not rewrite them.
 """
 
 from __future__ import annotations
 
 import posixpath
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from logtally.reports.daily import DEFAULT_EXCLUDED_CODES, DEFAULT_N, PER_REPORT
 from logtally.sources.versioned import VersionedTable
 
 _COUNTS = "report string, item string, date string, count bigint, last_batch bigint"
-_WEEK = 7 * times.DAY
+_MICROS = 1_000_000
 
 
 class ReportStore:
@@ -31,29 +33,44 @@ class ReportStore:
         self, spark: SparkSession, folder: str, n: int = DEFAULT_N, excluded_codes: Codes = DEFAULT_EXCLUDED_CODES
     ):
         day = times.day_of(F.col("date"))
-        self.counts = VersionedTable(spark, posixpath.join(folder, "counts"), _COUNTS, day)
+        self.counts = VersionedTable(spark, posixpath.join(folder, "counts"), _COUNTS, day, _sum_counts)
         self.reports = VersionedTable(spark, posixpath.join(folder, "reports"), f"{_COUNTS}, dense_rank int", day)
         self._n = n
         self._items = report_items(excluded_codes)
 
     def add(self, lines: DataFrame, batch: int) -> None:
         """Count a batch in, unless that was done before, and bring the reports up to the counts."""
-        new = tally(parse_records(lines), self._items).withColumn("last_batch", F.lit(batch).cast("bigint"))
-        self.counts.merge(batch, new, _sum_counts)
+        self.counts.append(batch, self.count(lines, batch))
+        self.refresh()
+
+    def count(self, lines: DataFrame, batch: int) -> DataFrame:
+        """The partial counts of some lines."""
+        return tally(parse_records(lines), self._items).withColumn("last_batch", F.lit(batch).cast("bigint"))
+
+    def refresh(self) -> None:
+        """Rank the days whose counts have changed."""
         self.reports.follow(self.counts, lambda counts: top_n(counts, self._n, PER_REPORT_AND_DATE))
 
 
 def merge_weekly(lines: DataFrame, store: ReportStore) -> DataFrame:
     """Add each UTC week of ``received_at`` as a batch, oldest first, and return the stored reports.
 
-    Offer complete weeks only: a week that is in the store is not read again. In the result,
-    ``last_batch`` is the week's Monday.
+    The store remembers how many lines of a week it has, and when the last of them was received.
+    A week that is offered again adds the lines received since, so a running week may be merged as
+    often as wanted. If its earlier lines are no longer as many, an error is raised before that week
+    is changed. In the result, ``last_batch`` is the week's Monday.
     """
-    received = F.col("received_at")
-    monday = F.unix_date(times.period_start(times.utc_day(received), "week"))
-    for (batch,) in sorted(lines.select(monday).distinct().collect()):
-        start, end = (F.timestamp_seconds(F.lit(batch * times.DAY + shift)) for shift in (0, _WEEK))
-        store.add(lines.where((received >= start) & (received < end)), batch)
+    received = F.unix_micros("received_at")
+    monday = F.unix_date(times.period_start(times.utc_day(F.col("received_at")), "week"))
+    for batch, size, latest in sorted(lines.groupBy(monday).agg(F.count("*"), F.max(received)).collect()):
+        known_size, known_until = store.counts.notes.get(str(batch), (0, batch * times.DAY * _MICROS - 1))
+        if (size, latest) != (known_size, known_until):
+            since, until = (F.timestamp_micros(F.lit(moment)) for moment in (known_until, latest))
+            new = lines.where((F.col("received_at") > since) & (F.col("received_at") <= until))
+            if known_size and known_size + new.count() != size:
+                raise ValueError(f"the merged lines of the week of {date(1970, 1, 1) + timedelta(batch)} have changed")
+            store.counts.append(None, store.count(new, batch), {str(batch): [size, latest]})
+        store.refresh()
     last_batch = F.date_from_unix_date(F.col("last_batch").cast("int")).alias("last_batch")
     return store.reports.read().select("report", "item", "date", "count", "dense_rank", last_batch)
 

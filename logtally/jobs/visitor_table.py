@@ -1,4 +1,8 @@
-"""A table of all visitors ever seen, into which each new load of records is upserted."""
+"""A table of all visitors ever seen, into which each new load of records is upserted.
+
+A load writes a row for each of its own visitors and leaves the others alone. A visitor's rows are
+combined when the table is read, and from time to time in storage.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.reports.visitors import visitor_days
-from logtally.sources.versioned import NULL_PARTITION, VersionedTable
+from logtally.sources.versioned import VersionedTable
 
-_SCHEMA = "visitor string, first_day date, last_day date, requests bigint, change string"
-_INCOMING = "incoming"
+_SCHEMA = "visitor string, first_day date, last_day date, requests bigint, first_load int, last_load int"
 
 
 class VisitorTable:
     """One row per visitor; ``change`` says what the latest load did to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, _SCHEMA)
+        self._table = VersionedTable(spark, folder, _SCHEMA, combine=_combine)
 
     def upsert(self, records: DataFrame, load: str) -> None:
         """Merge the records in, unless a load of this name was merged before."""
-        incoming = visitor_days(records).select(
-            "visitor",
-            F.col("day").alias("first_day"),
-            F.col("day").alias("last_day"),
-            F.col("count").alias("requests"),
-            F.lit(_INCOMING).alias("change"),
+        day, number = F.col("day"), F.lit(self._table.commits + 1)
+        incoming = visitor_days(records).withColumns(
+            {"first_day": day, "last_day": day, "requests": F.col("count"), "first_load": number, "last_load": number}
         )
-        self._table.merge(load, incoming, _combine, affected=lambda _: {NULL_PARTITION})
+        self._table.append(load, _combine(incoming))
 
     def read(self) -> DataFrame:
         """The table as it is stored now."""
-        return self._table.read()
+        latest = self._table.commits
+        change = F.when(F.col("first_load") == latest, "inserted").when(F.col("last_load") == latest, "updated")
+        return self._table.read().withColumn("change", change.otherwise("unchanged")).drop("first_load", "last_load")
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    incoming = F.col("change") == _INCOMING
-    change = F.when(F.every(incoming), "inserted").when(F.some(incoming), "updated").otherwise("unchanged")
     return rows.groupBy("visitor").agg(
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.sum("requests").alias("requests"),
-        change.alias("change"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
     )

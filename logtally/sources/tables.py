@@ -42,4 +42,6 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, base:
     if not folders:
         return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*")
     reader = spark.read.schema(schema)
-    return (reader.option("basePath", base) if base else reader).parquet(*folders)
+    if base:
+        return reader.option("basePath", base).parquet(*folders)
+    return reader.option("recursiveFileLookup", True).parquet(*folders)

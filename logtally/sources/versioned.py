@@ -1,14 +1,14 @@
 """A partitioned Parquet table that takes each batch exactly once.
 
-Adding a batch to stored counts means reading partitions and replacing them. Done in place, a stop
-at the wrong moment would lose or double rows. So new rows go to a new folder, and a small commit
-file then says which folder holds each partition and which batches are in::
+Changed in place, a table would lose or double rows if a job stopped at the wrong moment. So new
+rows go to a new folder, and a small commit file then says which folders hold each partition and
+which batches are in::
 
     data/<version>/part=2024-01-31/*.parquet
     commits/0000000007.json
 
-Nothing is changed or removed once written, and a DataFrame keeps showing the state it was read in.
-Only the last commit file is ever needed.
+Nothing is changed once written, and only the last commit file is ever needed. A DataFrame keeps
+showing the state it was read in for ``KEPT_COMMITS`` further commits.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,11 @@ from logtally import storage
 from logtally.sources.tables import read_folders
 
 NULL_PARTITION = "none"
+KEPT_COMMITS = 8
+# So many appended folders of one generation are combined into one of the next.
+FAN_IN = 8
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def partition_name(value: Column) -> Column:
@@ -42,90 +47,188 @@ def distinct_partitions(rows: DataFrame, value: Column) -> set[str]:
 
 @dataclass(frozen=True)
 class _Commit:
-    """The version of each partition, and what the rows came from: batches, or versions of another table."""
+    """Each partition's versions with their generation, oldest first, and what the rows came from.
+
+    Numbered batches are kept as ranges, so the batches of a stream take two numbers in all.
+    """
 
     number: int = 0
-    versions: dict[str, str] = field(default_factory=dict)
-    batches: list[int | str] = field(default_factory=list)
-    source_versions: dict[str, str] = field(default_factory=dict)
+    versions: dict[str, dict[str, int]] = field(default_factory=dict)
+    batch_ranges: list[list[int]] = field(default_factory=list)
+    batch_names: list[str] = field(default_factory=list)
+    notes: dict[str, list[int]] = field(default_factory=dict)
+    source_versions: dict[str, list[str]] = field(default_factory=dict)
+
+    def has(self, batch: int | str | None) -> bool:
+        if isinstance(batch, int):
+            return any(low <= batch <= high for low, high in self.batch_ranges)
+        return batch in self.batch_names
+
+    def including(self, batch: int | str | None) -> _Commit:
+        if not isinstance(batch, int):
+            return replace(self, batch_names=[*self.batch_names, batch]) if batch else self
+        touching = [ends for ends in self.batch_ranges if ends[0] - 1 <= batch <= ends[1] + 1]
+        numbers = [batch, *(end for ends in touching for end in ends)]
+        apart = [ends for ends in self.batch_ranges if ends not in touching]
+        return replace(self, batch_ranges=[*apart, [min(numbers), max(numbers)]])
+
+    def folders(self, partitions: Iterable[str] | None = None) -> set[tuple[str, str]]:
+        """The version and partition of every folder that is in use."""
+        names = self.versions if partitions is None else self.versions.keys() & partitions
+        return {(version, name) for name in names for version in self.versions[name]}
 
 
 class VersionedTable:
     """The table in ``folder``, partitioned by an expression of its columns or not at all.
 
-    It is meant for one writer. A second one fails if it finds its commit's number taken.
+    ``combine`` turns the partial rows of appended batches, such as counts, into the table's rows.
+    The table is meant for one writer. A second one fails if it finds its commit's number taken.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column | None = None,
+        combine: Combine = lambda rows: rows,
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._partition = F.lit(None) if partition is None else partition
+        self._partition = partition
+        self._combine = combine
+        # What this object wrote and may therefore remove: folders by the last commit to use them, and commits.
+        self._own_folders: dict[tuple[str, str], int] = {}
+        self._own_commits: list[int] = []
+
+    @property
+    def commits(self) -> int:
+        """How many changes the table has had."""
+        return self._last_commit().number
+
+    @property
+    def notes(self) -> dict[str, list[int]]:
+        """What ``append`` was given to remember."""
+        return self._last_commit().notes
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
-        return self._read(self._last_commit(), partitions)
+        return self._combine(self.read_partial(partitions))
 
-    def merge(
-        self,
-        batch: int | str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        affected: Callable[[DataFrame], set[str]] | None = None,
-    ) -> None:
-        """Replace the partitions that ``rows`` affect by ``combine`` of their stored rows and ``rows``.
-
-        Those are the partitions that the rows belong to, unless ``affected`` names others. A batch
-        that was merged before changes nothing.
+    def read_partial(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows before they are combined, for a reader that wants only a few of them."""
+        return self._read(self._last_commit().folders(partitions))
+
+    def append(self, batch: int | str | None, rows: DataFrame, notes: Mapping[str, list[int]] | None = None) -> None:
+        """Add partial rows without reading what is stored. A batch that is in already changes nothing.
+
+        A partition's newest folders are combined whenever ``FAN_IN`` of them are of one generation,
+        so over time a row is rewritten about log(batches) times. A caller that has no name for the
+        batch can tell replays by the ``notes``, which are committed together with the rows.
         """
         last = self._last_commit()
-        if batch in last.batches:
+        if last.has(batch):
+            return
+        versions = {name: dict(held) for name, held in last.versions.items()}
+        version, written = self._write(rows)
+        generation = 0
+        while written:
+            for name in written:
+                versions.setdefault(name, {})[version] = generation
+            peers = {name: [old for old, its in versions[name].items() if its == generation] for name in written}
+            due = {(old, name) for name, found in peers.items() if len(found) >= FAN_IN for old in found}
+            for old, name in due:
+                del versions[name][old]
+            version, written = self._write(self._combine(self._read(due)), {name for _, name in due})
+            generation += 1
+        self._commit(replace(last.including(batch), versions=versions, notes=last.notes | dict(notes or {})))
+
+    def merge(self, batch: int | str, rows: DataFrame, combine: Combine) -> None:
+        """Replace the partitions of ``rows`` by ``combine`` of their stored rows and ``rows``.
+
+        This suits small partitions. A batch that was merged before changes nothing.
+        """
+        last = self._last_commit()
+        if last.has(batch):
             return
         rows = rows.persist()
         try:
-            partitions = affected(rows) if affected else distinct_partitions(rows, self._partition)
-            combined = combine(rows.unionByName(self._read(last, partitions)))
-            self._commit(replace(last, batches=[*last.batches, batch]), partitions, combined)
+            partitions = distinct_partitions(rows, F.lit(None) if self._partition is None else self._partition)
+            combined = combine(rows.unionByName(self._read(last.folders(partitions))))
+            self._replace(last.including(batch), partitions, combined)
         finally:
             rows.unpersist()
 
-    def follow(self, source: VersionedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+    def follow(self, source: VersionedTable, derive: Combine) -> None:
         """Catch up with a table that is partitioned alike, deriving only the partitions that changed."""
         last, latest = self._last_commit(), source._last_commit()
-        if changed := {partition for partition, _ in latest.versions.items() ^ last.source_versions.items()}:
-            self._commit(replace(last, source_versions=latest.versions), changed, derive(source._read(latest, changed)))
+        seen = {name: list(versions) for name, versions in latest.versions.items()}
+        if changed := {name for name in seen | last.source_versions if seen.get(name) != last.source_versions.get(name)}:
+            rows = derive(source._combine(source._read(latest.folders(changed))))
+            self._replace(replace(last, source_versions=seen), changed, rows)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced partitions and of unfinished writes, to expire while no job runs."""
-        current = {f"{version}/part={name}" for name, version in self._last_commit().versions.items()}
+        """The folders of replaced partitions and of unfinished writes.
+
+        A writer removes only those that it wrote itself. Expire what earlier runs left while no job runs.
+        """
+        current = {f"{version}/part={name}" for version, name in self._last_commit().folders()}
         folders = storage.find(self._spark, self._path("data", "*", "part=*"))
         return [folder for folder in folders if "/".join(folder.split("/")[-2:]) not in current]
 
-    def _commit(self, base: _Commit, partitions: set[str], rows: DataFrame) -> None:
-        """Write the commit after ``base``, in which ``rows`` are all that ``partitions`` hold."""
+    def _replace(self, base: _Commit, partitions: set[str], rows: DataFrame) -> None:
+        """Commit ``rows`` as all that ``partitions`` hold."""
+        version, written = self._write(rows, partitions)
+        kept = {name: versions for name, versions in base.versions.items() if name not in partitions}
+        self._commit(replace(base, versions=kept | {name: {version: 0} for name in written}))
+
+    def _write(self, rows: DataFrame, allowed: set[str] | None = None) -> tuple[str, set[str]]:
+        """Write the rows to a new folder, and name its version and the partitions that got any."""
         version = uuid.uuid4().hex
-        written = self._write(rows, self._path("data", version)) if partitions else set()
-        if strays := written - partitions:
+        if allowed is not None and not allowed:
+            return version, set()
+        typed = rows.to(StructType.fromDDL(self._schema))
+        if self._partition is None:
+            placed = typed.withColumn("part", F.lit(NULL_PARTITION))
+        else:
+            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+            placed = typed.withColumn("part", partition_name(self._partition)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(self._path("data", version))
+        found = storage.find(self._spark, self._path("data", version, "part=*"))
+        written = {path.rpartition("part=")[2] for path in found}
+        if allowed is not None and (strays := written - allowed):
             raise ValueError(f"there are rows for partitions that were not read: {sorted(strays)}")
-        kept = {name: old for name, old in base.versions.items() if name not in partitions}
-        commit = replace(base, number=base.number + 1, versions=kept | dict.fromkeys(written, version))
-        storage.write_text(self._spark, self._path("commits", f"{commit.number:010}.json"), json.dumps(asdict(commit)))
-
-    def _write(self, rows: DataFrame, folder: str) -> set[str]:
-        """Write the rows to a new folder, and name the partitions that got any."""
-        placed = rows.to(StructType.fromDDL(self._schema)).withColumn("part", partition_name(self._partition))
-        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        return {path.rpartition("part=")[2] for path in storage.find(self._spark, posixpath.join(folder, "part=*"))}
-
-    def _read(self, commit: _Commit, partitions: Collection[str] | None) -> DataFrame:
-        wanted = commit.versions if partitions is None else commit.versions.keys() & partitions
-        folders = [self._path("data", commit.versions[name], f"part={name}") for name in sorted(wanted)]
-        return read_folders(self._spark, folders, self._schema)
+        self._own_folders |= {(version, name): 0 for name in written}
+        return version, written
+
+    def _commit(self, base: _Commit) -> None:
+        """Write ``base`` as the next commit, and remove the own files that have long been replaced."""
+        commit = replace(base, number=base.number + 1)
+        if self.commits != base.number:
+            raise FileExistsError(f"another writer has changed {self._folder}")
+        storage.write_text(self._spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
+
+        self._own_commits.append(commit.number)
+        self._own_folders |= dict.fromkeys(commit.folders() & self._own_folders.keys(), commit.number)
+        oldest = commit.number - KEPT_COMMITS
+        for version, name in [folder for folder, used in self._own_folders.items() if used < oldest]:
+            del self._own_folders[version, name]
+            is_last = all(other != version for other, _ in self._own_folders)
+            storage.remove_own(self._spark, self._path("data", version, "" if is_last else f"part={name}"))
+        while self._own_commits[0] < oldest:
+            storage.remove_own(self._spark, self._commit_file(self._own_commits.pop(0)))
+
+    def _read(self, folders: set[tuple[str, str]]) -> DataFrame:
+        paths = [self._path("data", version, f"part={name}") for version, name in sorted(folders)]
+        return read_folders(self._spark, paths, self._schema)
 
     def _last_commit(self) -> _Commit:
         file = storage.find_last(self._spark, self._path("commits", "*.json"))
         return _Commit(**json.loads(storage.read_text(self._spark, file))) if file else _Commit()
 
+    def _commit_file(self, number: int) -> str:
+        return self._path("commits", f"{number:010}.json")
+
     def _path(self, *names: str) -> str:
         return posixpath.join(self._folder, *names)

@@ -2,5 +2,5 @@
 
 Log lines can be days late or stamped years ahead, and none may be dropped. That rules out
 watermarks, and without them Spark's state store would grow for ever. So these jobs keep their state
-in Parquet tables stored by day, and each batch reads and rewrites only the days that it touches.
+in Parquet tables stored by day, to which each batch appends its own partial results.
 """

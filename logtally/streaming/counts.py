@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import times
 from logtally.jobs.incremental import ReportStore
+from logtally.operators.joins import in_any_range
 from logtally.operators.parsing import parse_requests
 from logtally.reports.daily import DEFAULT_EXCLUDED_CODES, DEFAULT_N, Codes
-from logtally.sources.versioned import VersionedTable
+from logtally.sources.versioned import VersionedTable, partition_name
 from logtally.streaming.base import StreamJob
 
 _MINUTES_PER_DAY = times.DAY // times.MINUTE
+_ALERT_MEASURES = ["requests", "not_found"]
 
 
 class DailyReports(StreamJob):
@@ -39,18 +41,19 @@ class StatusWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 5):
         super().__init__(spark, folder)
         schema = "window_start timestamp, status_class int, requests bigint, bytes bigint"
-        self.windows = VersionedTable(spark, self.path("windows"), schema, times.utc_day(F.col("window_start")))
+        self._sum = _summing(["window_start", "status_class"], ["requests", "bytes"])
+        day = times.utc_day(F.col("window_start"))
+        self.windows = VersionedTable(spark, self.path("windows"), schema, day, self._sum)
         self._minutes = minutes
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        combine = _summing(["window_start", "status_class"], ["requests", "bytes"])
         requests = parse_requests(rows).select(
             F.window("ts", f"{self._minutes} minutes")["start"].alias("window_start"),
             F.floor(F.col("status") / 100).cast("int").alias("status_class"),
             F.lit(1).alias("requests"),
             F.coalesce("bytes", F.lit(0)).alias("bytes"),
         )
-        self.windows.merge(batch, combine(requests), combine)
+        self.windows.append(batch, self._sum(requests))
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -60,14 +63,19 @@ class RateAlerts(StreamJob):
     """An alert for each visitor and window of ``minutes``, starting every minute, with ``limit`` requests.
 
     Counts are stored per minute rather than per overlapping window. A day also holds the first
-    minutes of the next, so its alerts follow from its own partition.
+    minutes of the next, so its alerts follow from its own partition. A batch appends its counts, and
+    works out only the windows of its own visitors around its own minutes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = 40, minutes: int = 5):
         super().__init__(spark, folder)
         measures = "requests bigint, not_found bigint"
         self.minutes = VersionedTable(
-            spark, self.path("minutes"), f"day date, visitor string, minute bigint, {measures}", F.col("day")
+            spark,
+            self.path("minutes"),
+            f"day date, visitor string, minute bigint, {measures}",
+            F.col("day"),
+            _summing(["day", "visitor", "minute"], _ALERT_MEASURES),
         )
         self.alerts = VersionedTable(
             spark,
@@ -86,28 +94,38 @@ class RateAlerts(StreamJob):
             .agg(F.count("*").alias("requests"), F.count_if(F.col("response_code") == "404").alias("not_found"))
             .withColumn("day", F.explode(F.sequence(_day_of(minute - self._width + 1), _day_of(minute))))
         )
-        self.minutes.merge(batch, counts, _summing(["day", "visitor", "minute"], ["requests", "not_found"]))
-        self.alerts.follow(self.minutes, self._alerts)
+        counts = counts.persist()
+        try:
+            self.minutes.append(batch, counts)
+            self.alerts.merge(batch, self._alerts(self._counts_around(counts)), _latest_alerts)
+        finally:
+            counts.unpersist()
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _counts_around(self, new: DataFrame) -> DataFrame:
+        """The stored counts of the new visitors, near each day's new minutes. Parquet skips files that lie apart."""
+        minute, reach = F.col("minute"), self._width - 1
+        days = new.groupBy(partition_name(F.col("day"))).agg(F.min(minute) - reach, F.max(minute) + reach).collect()
+        stored = self.minutes.read_partial({day for day, _, _ in days})
+        return stored.where(in_any_range(minute, [ends for _, *ends in days])).join(new, ["day", "visitor"], "left_semi")
+
     def _alerts(self, counts: DataFrame) -> DataFrame:
-        # No window reaches the limit unless some minute has its share of it, which rules out most visitors.
-        busiest_minute = F.max("requests").over(Window.partitionBy("day", "visitor"))
-        windows = (
-            counts.withColumn("busiest", busiest_minute)
-            .where(F.col("busiest") * self._width >= self._limit)
-            .withColumn("start", F.explode(F.sequence(F.col("minute") - self._width + 1, F.col("minute"))))
-            .where(_day_of(F.col("start")) == F.col("day"))
-        )
+        starts = F.explode(F.sequence(F.col("minute") - self._width + 1, F.col("minute")))
+        windows = counts.withColumn("start", starts).where(_day_of(F.col("start")) == F.col("day"))
         return (
-            _summing(["day", "visitor", "start"], ["requests", "not_found"])(windows)
+            _summing(["visitor", "start"], _ALERT_MEASURES)(windows)
             .where(F.col("requests") >= self._limit)
-            .withColumn("window_start", times.slot_start(F.col("start"), times.MINUTE))
+            .select("visitor", times.slot_start(F.col("start"), times.MINUTE).alias("window_start"), *_ALERT_MEASURES)
         )
 
 
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """Counts only grow, so the largest is the latest, also against a window that was only partly read."""
+    return alerts.groupBy("visitor", "window_start").agg(*(F.max(name).alias(name) for name in _ALERT_MEASURES))
+
+
 def _day_of(minute: Column) -> Column:
     return F.date_from_unix_date(F.floor(minute / _MINUTES_PER_DAY).cast("int"))
 

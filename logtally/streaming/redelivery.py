@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally import storage
 from logtally.functions import times
+from logtally.operators.joins import in_any_range
 from logtally.sources.tables import read_folders
 from logtally.sources.versioned import partition_name
 from logtally.streaming.base import StreamJob
@@ -19,7 +20,8 @@ class RedeliveryFilter(StreamJob):
     """Appends each distinct ``line_id`` and ``value`` to ``lines/day=<day>/batch=<number>``.
 
     The output is its own memory. A repeat has the same text and so names the same day; only the
-    days in a batch are searched, and only within the batch's range of ids.
+    days in a batch are searched, each within its own range of ids. Stored lines with none of the
+    batch's ids are dropped before any text is compared.
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -27,9 +29,10 @@ class RedeliveryFilter(StreamJob):
         ranges = offered.groupBy(_day()).agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).collect()
         if not ranges:
             return
-        ids = F.col("line_id").between(min(row.low for row in ranges), max(row.high for row in ranges))
         # Leaving this batch's own folders out lets a replay write the same rows again.
-        passed = self._stored({row.day for row in ranges}).where(ids & (F.col("batch") < batch)).drop("day")
+        near = in_any_range(F.col("line_id"), [(row.low, row.high) for row in ranges]) & (F.col("batch") < batch)
+        stored = self._stored({row.day for row in ranges}).where(near).drop("day")
+        passed = stored.join(offered.select("line_id"), "line_id", "left_semi")
         first_seen = offered.unionByName(passed).groupBy(_KEY).agg(F.min("batch").alias("batch"))
         new = first_seen.where(F.col("batch") == batch).select("*", _day())
         new.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic").parquet(

@@ -8,37 +8,32 @@ from pyspark.sql import functions as F
 from logtally.functions import times
 from logtally.operators.parsing import parse_requests
 from logtally.reports.sessions import SESSION_GAP, merge_sessions, session_pieces
-from logtally.sources.versioned import NULL_PARTITION, VersionedTable, distinct_partitions
+from logtally.sources.versioned import VersionedTable
 from logtally.streaming.base import StreamJob
 
 _SCHEMA = "visitor string, started_at timestamp, ended_at timestamp, requests bigint"
-_LONG_SESSION = 6 * times.HOUR
 
 
 class VisitorSessions(StreamJob):
     """All sessions so far, open ones too. A late line extends a session or joins two.
 
-    Sessions are stored by the UTC day of their start, so those near a new request are found in the
-    days just around it. The few long ones, which could have started at any time, lie apart and are
-    always read.
+    A batch appends the parts of sessions that its own lines make on each day, and reads nothing. A
+    day's stored parts are joined from time to time, and all that belong together when the table is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = SESSION_GAP):
         super().__init__(spark, folder)
-        start = F.col("started_at")
-        is_short = times.seconds_between(start, F.col("ended_at")) <= _LONG_SESSION
-        self.sessions = VersionedTable(spark, self.path("sessions"), _SCHEMA, F.when(is_short, times.utc_day(start)))
+        day = times.utc_day(F.col("started_at"))
+        self.sessions = VersionedTable(spark, self.path("sessions"), _SCHEMA, day, self._join_within_days)
         self._max_gap = max_gap
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        pieces = session_pieces(parse_requests(rows), self._max_gap)
-        self.sessions.merge(batch, pieces, lambda both: merge_sessions(both, self._max_gap), self._nearby_partitions)
+        self.sessions.append(batch, self._join_within_days(session_pieces(parse_requests(rows), self._max_gap)))
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return merge_sessions(self.sessions.read_partial(), self._max_gap)
 
-    def _nearby_partitions(self, pieces: DataFrame) -> set[str]:
-        earliest = F.timestamp_seconds(F.unix_seconds("started_at") - self._max_gap - _LONG_SESSION)
-        latest = F.timestamp_seconds(F.unix_seconds("ended_at") + self._max_gap)
-        days = F.explode(F.sequence(times.utc_day(earliest), times.utc_day(latest)))
-        return distinct_partitions(pieces, days) | {NULL_PARTITION}
+    def _join_within_days(self, pieces: DataFrame) -> DataFrame:
+        on_day = F.struct("visitor", times.utc_day(F.col("started_at")).alias("day"))
+        joined = merge_sessions(pieces.withColumn("visitor", on_day), self._max_gap)
+        return joined.withColumn("visitor", F.col("visitor.visitor"))
