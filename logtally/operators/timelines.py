@@ -56,27 +56,27 @@ def item_spans(events: DataFrame, key: str, item: str, max_gap: int, *measures:
 
 
 def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Add structs ``previous`` and ``next`` with the ``carry`` columns of the key's adjacent events.
+    """Each distinct event with its ``copies``, and structs ``previous`` and ``next`` with the ``carry`` of its neighbours.
 
-    The key, ``ts`` and the tie breakers must identify an event. Neighbours are found within short
-    slots first; only the first and last event of each slot then meet the key's other slots.
+    An event is its key, ``ts`` and tie breakers. All events are shuffled once, into short slots of
+    their key, where copies are counted and neighbours found. Only the first and last event of each
+    slot then meet the key's other slots.
     """
     order, event = ["ts", *tie_breakers], F.struct(*carry)
-    in_slot = Window.partitionBy("_slot", key).orderBy(*order)
-    nearby = events.withColumn("_slot", times.slot(F.col("ts"), _NEIGHBOUR_SLOT)).withColumns(
-        {"previous": F.lag(event).over(in_slot), "next": F.lead(event).over(in_slot)}
+    in_slot, in_key = (Window.partitionBy(*group).orderBy(*order) for group in (("_slot", key), (key,)))
+    nearby = (
+        events.select(times.slot(F.col("ts"), _NEIGHBOUR_SLOT).alias("_slot"), key, *order)
+        .repartition("_slot", key)
+        .groupBy("_slot", key, *order)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"previous": F.lag(event).over(in_slot), "next": F.lead(event).over(in_slot)})
+        .drop("_slot")
     )
     settled = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    return (
-        nearby.withColumn("_slot", F.when(settled, F.col("_slot")))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(event).over(in_slot)),
-                "next": F.coalesce("next", F.lead(event).over(in_slot)),
-            }
-        )
-        .drop("_slot")
+    edges = nearby.where(~settled).withColumns(
+        {"previous": F.coalesce("previous", F.lag(event).over(in_key)), "next": F.coalesce("next", F.lead(event).over(in_key))}
     )
+    return nearby.where(settled).unionByName(edges)
 
 
 def trailing_sums(

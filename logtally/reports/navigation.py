@@ -25,11 +25,10 @@ def visit_steps(views: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
 
     ``from_page`` is null where a visit begins; ``seconds`` is the time since the view before.
     """
-    distinct = views.groupBy("visitor", "ts", "line_id", "page").agg(F.count("*").alias("copies"))
     seconds = times.seconds_between(F.col("previous.ts"), F.col("ts"))
     is_continued = times.seconds_between(F.col("ts"), F.col("next.ts")) <= max_gap
-    return with_neighbours(distinct, "visitor", ["line_id", "page"], carry=["ts", "page"]).select(
-        *distinct.columns,
+    return with_neighbours(views, "visitor", ["line_id", "page"], carry=["ts", "page"]).select(
+        *("visitor", "ts", "line_id", "page", "copies"),
         F.when(seconds <= max_gap, F.col("previous.page")).alias("from_page"),
         seconds.alias("seconds"),
         (~F.coalesce(is_continued, F.lit(False))).alias("is_exit"),
