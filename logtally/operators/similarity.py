@@ -7,7 +7,8 @@ Three facts narrow the search without losing a pair:
    similar as the wholes. So only parts of a few dozen elements are ever held in a row.
 3. With elements ordered rarest first, similar parts share two elements near their fronts (prefix
    filtering; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Parts
-   meet on such a *pair* of rare elements, so a popular element brings nobody together.
+   meet on such a *pair* of rare elements, so a popular element brings nobody together. Where even
+   a pair is common, they meet on their first three or four shared elements instead.
 
 The few candidates that also pass the length, position and bitmap filters are then counted exactly.
 """
@@ -15,6 +16,7 @@ The few candidates that also pass the length, position and bitmap filters are th
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ from logtally.storage import materialize
 # More sets than this that meet on one signature are first tried against a single one of them.
 CROWD_SIZE = 256
 
+# A signature that more sets than this have gets a further element, up to the longest.
+COMMON_SIGNATURE = 128
+_LONGEST_SIGNATURE = 4
+
 _PART_SIZE = 12
 _SIGNATURE = ["signature", "parts"]
 
@@ -47,8 +53,8 @@ def similar_leaders(members: DataFrame, groups: DataFrame, threshold: Fraction)
 
     ``groups`` comes from ``group_equal_sets``. ``shared`` is the size of the intersection.
     """
-    parts = _cut_into_parts(members, groups, threshold)
-    return _verify(_candidates(*_both_sides(parts, threshold), _SIGNATURE, threshold), parts, threshold)
+    parts = cut_into_parts(members, groups, threshold)
+    return _verify(_candidates(*rare_signatures(parts, threshold), _SIGNATURE, threshold), parts, threshold)
 
 
 def leader_components(
@@ -59,20 +65,20 @@ def leader_components(
     A crowd of near copies has far too many pairs to list, and needs few of them to hold together.
     So its members are linked to one hub first, and pairs inside the crowd are then never formed.
     """
-    parts = _cut_into_parts(members, groups, threshold)
+    parts = cut_into_parts(members, groups, threshold)
 
     def links(candidates: DataFrame) -> DataFrame:
         return _verify(candidates, parts, threshold).select(F.col("a").alias("source"), F.col("b").alias("target"))
 
-    shorter, longer = _both_sides(parts, threshold)
+    longer = _signatures(parts, threshold, threshold)
     crowded = longer.groupBy(_SIGNATURE).agg(F.min("owner").alias("a"), F.count("*").alias("count"))
     hubs = materialize(crowded.where(F.col("count") > crowd_size))
     if hubs.isEmpty():
-        return connected_components(links(_candidates(shorter, longer, _SIGNATURE, threshold)))
+        return connected_components(links(_candidates(*rare_signatures(parts, threshold), _SIGNATURE, threshold)))
 
     spokes = longer.hint("merge").join(hubs, _SIGNATURE).select("a", F.col("owner").alias("b"), "parts").distinct()
     crowds = connected_components(links(spokes)).toDF("owner", "crowd")
-    shorter, longer = _both_sides(parts.join(crowds, "owner", "left"), threshold)
+    shorter, longer = rare_signatures(parts.join(crowds, "owner", "left"), threshold)
     # A part is sent once to each other crowd on its signature, and once to the parts outside all
     # crowds. Their crowd is null, which the hash turns into a key like any other.
     present = shorter.where(F.isnotnull("crowd")).select(*_SIGNATURE, F.col("crowd").alias("meets")).distinct()
@@ -100,7 +106,7 @@ def _verify(candidates: DataFrame, parts: DataFrame, threshold: Fraction) -> Dat
     )
 
 
-def _cut_into_parts(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+def cut_into_parts(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Two sets are compared in the number of parts of the smaller, so each is cut in every way it needs."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -120,9 +126,27 @@ def _cut_into_parts(members: DataFrame, groups: DataFrame, threshold: Fraction)
     )
 
 
-def _both_sides(parts: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Each part's signatures as the shorter and as the longer of a pair. The shorter shares more of itself."""
-    return _signatures(parts, 2 * threshold / (1 + threshold), threshold), _signatures(parts, threshold, threshold)
+def rare_signatures(parts: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each part's signatures as the shorter and as the longer of a pair. The shorter shares more of itself.
+
+    Common signatures are lengthened, so that the sets that meet on one stay few as their number grows.
+    The members of a ``crowd`` count as one, since no length would tell them apart.
+    """
+    fractions = 2 * threshold / (1 + threshold), threshold
+    sides, finished = [_signatures(parts, fraction, threshold) for fraction in fractions], []
+    holders = F.count_distinct(F.coalesce("crowd", "owner")) if "crowd" in parts.columns else F.count("*")
+    for held in range(2, _LONGEST_SIGNATURE):
+        counted = sides[1].groupBy(_SIGNATURE).agg(holders.alias("holders"))
+        common = materialize(counted.where(F.col("holders") > COMMON_SIGNATURE).select(_SIGNATURE))
+        if common.isEmpty():
+            break
+        finished.append([side.join(common, _SIGNATURE, "left_anti") for side in sides])
+        sides = [
+            _lengthened(side.join(common, _SIGNATURE, "left_semi").hint("merge"), parts, held, fraction, threshold)
+            for side, fraction in zip(sides, fractions)
+        ]
+    shorter, longer = (reduce(DataFrame.unionByName, side) for side in zip(*finished, sides))
+    return shorter, longer
 
 
 def _candidates(shorter: DataFrame, longer: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
@@ -161,7 +185,23 @@ def _signatures(parts: DataFrame, shared_fraction: Fraction, threshold: Fraction
         parts.select("*", F.posexplode(front).alias("place", "second"))
         .withColumn("first", F.explode(F.slice("elements", 1, place + tiny)))
         .withColumns({"signature": F.xxhash64("first", "second"), "length": length, "most_shared": length - place + 1})
-        .drop("elements", "part", "place", "first", "second")
+        .drop("elements", "first", "second")
+    )
+
+
+def _lengthened(rows: DataFrame, parts: DataFrame, held: int, shared_fraction: Fraction, threshold: Fraction) -> DataFrame:
+    """Signatures of ``held`` elements, each with every element that could be the next one shared."""
+    length, key = F.col("length"), ["owner", "parts", "part"]
+    # Parts small enough to be similar through the held elements alone also repeat the last of them.
+    first = F.col("place") + (length * threshold.numerator > held * threshold.denominator).cast("int")
+    last = F.least(length - _at_least(shared_fraction, length) + held, length - 1).cast("int")
+    place = F.col("place")
+    return (
+        rows.where(first <= last)
+        .join(parts.select(*key, "elements"), key)
+        .withColumn("place", F.explode(F.sequence(first, last)))
+        .withColumns({"signature": F.xxhash64("signature", F.get("elements", place)), "most_shared": length - place + held})
+        .drop("elements")
     )
 
 

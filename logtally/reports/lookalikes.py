@@ -15,6 +15,7 @@ from logtally.storage import materialize
 
 DEFAULT_THRESHOLD = Fraction(1, 2)
 DEFAULT_MIN_PAGES = 10
+OWNERS_PER_SHARE = 256
 
 
 def similar_visitors(
@@ -29,8 +30,13 @@ def similar_visitors(
         F.lit(1.0).alias("similarity"),
     )
     pairs = similar_leaders(members, groups, threshold).unionByName(with_itself.distinct())
-    for side in "ab":
-        pairs = pairs.join(groups.select(F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}")), side)
+    # A large group of equal sets is copied to several tasks, each of which pairs it with a share of its partners.
+    shares = groups.groupBy(F.col("leader").alias("b")).agg(F.ceil(F.count("*") / OWNERS_PER_SHARE).alias("shares"))
+    left, right = (groups.select(F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}")) for side in "ab")
+    asking = pairs.join(shares, "b").join(left, "a").withColumn("share", F.pmod(F.xxhash64("owner_a"), F.col("shares")))
+    copied = right.join(shares, "b").select("b", "owner_b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = asking.repartition(tasks, "b", "share").hint("merge").join(copied, ["b", "share"])
     return pairs.where((F.col("a") != F.col("b")) | (F.col("owner_a") < F.col("owner_b"))).select(
         F.least("owner_a", "owner_b").alias("visitor_a"),
         F.greatest("owner_a", "owner_b").alias("visitor_b"),
