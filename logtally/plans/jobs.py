@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.jobs import configured_runs, exports, incremental, late_lines, request_table
+from logtally.jobs import archive, configured_runs, exports, incremental, late_lines, request_table
 from logtally.jobs.visitor_table import VisitorTable
 from logtally.operators.parsing import RECORD_COLUMNS, corrupt_entries
 from logtally.plans.daily import TOP_URLS_SQL, TOP_VISITORS_SQL
@@ -141,6 +140,20 @@ REDELIVERED_LINE_REMOVAL_SQL = """
     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at, value, server NULLS LAST) = 1"""
 
 
+def merged_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All servers' lines without redeliveries, as one time-ordered gzip log per UTC day."""
+    folder = new_folder(spark, "archive")
+    archive.write_archive(log_lines(spark, data_dir), folder)
+    return archive.read_archive(spark, folder)
+
+
+MERGED_LOG_ARCHIVE_SQL = over_inputs("""
+    SELECT time::DATE AS utc_day, row_number() OVER (PARTITION BY time::DATE ORDER BY time, line_id, value) AS position,
+           value
+    FROM (SELECT line_id, value, coalesce(min(ts), min(make_timestamp(epoch_us(received_at)))) AS time
+          FROM access_log LEFT JOIN (SELECT DISTINCT value, ts FROM requests) USING (value) GROUP BY ALL)""")
+
+
 def visitor_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all visitors, started from the archive, after the current log is upserted."""
     table = VisitorTable(spark, new_folder(spark, "visitors"))
@@ -156,15 +169,12 @@ VISITOR_PROFILE_UPSERT_SQL = over_inputs("""
     FROM all_records WHERE visitor IS NOT NULL AND day IS NOT NULL GROUP BY visitor""")
 
 
-def masked_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_log_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The records with pseudonyms for visitors and without query strings.
 
-    The secret is the setting ``spark.logtally.export.secret``. A session without one gets a random
-    secret, so its exports match each other but none from elsewhere.
+    The secret must be given, here or as the setting ``spark.logtally.export.secret``.
     """
-    if not spark.conf.get(SECRET_SETTING, None):
-        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
-    secret = spark.conf.get(SECRET_SETTING)
+    secret = secret or spark.conf.get(SECRET_SETTING, "")
     return exports.export_masked(log_records(spark, data_dir), new_folder(spark, "masked-export"), secret)
 
 

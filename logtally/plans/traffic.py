@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logtally.functions.addresses import path_of
 from logtally.plans.inputs import archived_records, log_requests, over_inputs, top_ten
 from logtally.reports import sessions, traffic
 
@@ -118,3 +120,31 @@ PEAK_CONCURRENT_SESSIONS_SQL = over_inputs("""
     SELECT moment::DATE AS utc_day, sum(started)::BIGINT AS sessions_started, max(open) AS peak,
            first(moment ORDER BY open DESC, moment) AS peak_at
     FROM starts GROUP BY utc_day""")
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's sessions go from the home page to an index, an article and a download."""
+    path, is_served = path_of(F.col("url")), (F.col("method") == "GET") & F.col("status").isin(200, 206, 304)
+    steps = [path == "/", (path != "/") & path.endswith("/"), path.endswith(".html"), path.startswith("/downloads/")]
+    return sessions.funnel(log_requests(spark, data_dir), [is_served & step for step in steps])
+
+
+SESSION_FUNNEL_SQL = over_inputs("""
+    WITH served AS (
+        SELECT visitor, started_at, ts, regexp_extract(url, '^[^?#]*') AS path
+        FROM in_sessions WHERE method = 'GET' AND status IN (200, 206, 304)),
+    step0 AS (SELECT DISTINCT visitor, started_at FROM in_sessions),
+    step1 AS (SELECT visitor, started_at, min(ts) AS since FROM served WHERE path = '/' GROUP BY ALL),
+    step2 AS (SELECT visitor, started_at, min(ts) AS since FROM served JOIN step1 USING (visitor, started_at)
+              WHERE ts > step1.since AND path <> '/' AND path LIKE '%/' GROUP BY ALL),
+    step3 AS (SELECT visitor, started_at, min(ts) AS since FROM served JOIN step2 USING (visitor, started_at)
+              WHERE ts > step2.since AND path LIKE '%.html' GROUP BY ALL),
+    step4 AS (SELECT DISTINCT visitor, started_at FROM served JOIN step3 USING (visitor, started_at)
+              WHERE ts > step3.since AND path LIKE '/downloads/%'),
+    reached AS (
+        SELECT started_at, 0 AS n FROM step0 UNION ALL SELECT started_at, 1 FROM step1
+        UNION ALL SELECT started_at, 2 FROM step2 UNION ALL SELECT started_at, 3 FROM step3
+        UNION ALL SELECT started_at, 4 FROM step4)
+    SELECT started_at::DATE AS utc_day, step::INTEGER AS step, count(*) FILTER (n = step - 1) AS eligible,
+           count(*) FILTER (n = step) AS sessions, sessions / nullif(eligible, 0) AS conversion
+    FROM (SELECT *, unnest(range(1, 5)) AS step FROM reached) GROUP BY 1, step""")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import times
@@ -76,3 +80,37 @@ def peak_concurrency(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFra
         )
         .select(times.utc_day(F.col("peak_at")).alias("utc_day"), "sessions_started", "peak", "peak_at")
     )
+
+
+def funnel(requests: DataFrame, steps: Sequence[Column], max_gap: int = SESSION_GAP) -> DataFrame:
+    """Per UTC day of a session's start and ``step`` from 1: the ``sessions`` that reach it, and those ``eligible``.
+
+    Each step is a condition on a request. A session reaches it with its earliest match strictly
+    after reaching the step before. Matches are summed per second and other requests per slot, so
+    what a visitor brings to its task is bounded by the calendar.
+    """
+    if not steps:
+        raise ValueError("a funnel needs at least one step")
+    slot, matched_at = times.slot(F.col("ts"), max_gap), F.when(reduce(or_, steps), F.col("ts"))
+    moments = requests.groupBy("visitor", slot, matched_at).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.array(*(F.some(step) for step in steps)).alias("matches"),
+    )
+    rows, session = link_spans(moments, "visitor", max_gap), Window.partitionBy("visitor", "run_start")
+    reached = [f"reached_{number}" for number in range(len(steps))]
+    for number, name in enumerate(reached):
+        is_due = F.col("started_at") > F.col(reached[number - 1]) if number else F.lit(True)
+        rows = rows.withColumn(name, F.min(F.when(F.get("matches", number) & is_due, F.col("started_at"))).over(session))
+    counts = (
+        rows.select("visitor", "run_start", *reached)
+        .distinct()
+        .groupBy(times.utc_day(F.col("run_start")).alias("utc_day"))
+        .agg(F.array(F.count("*"), *map(F.count, reached)).alias("counts"))
+    )
+    step = F.col("step")
+    return (
+        counts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(steps)))))
+        .select("utc_day", step, F.get("counts", step - 1).alias("eligible"), F.get("counts", step).alias("sessions"))
+        .withColumn("conversion", F.try_divide("sessions", "eligible"))
+    )

@@ -7,11 +7,12 @@ import math
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from logtally import storage
-from logtally.jobs import exports, late_lines, request_table
+from logtally.jobs import archive, exports, late_lines, request_table
 from logtally.jobs.incremental import ReportStore, merge_weekly
 from logtally.jobs.visitor_table import VisitorTable
 from logtally.operators.parsing import parse_records, parse_requests
@@ -75,6 +76,29 @@ def test_weeks_change_on_monday_in_utc(spark, tmp_path):
     assert bag(reports.select("item", "last_batch")) == bag(expected)
 
 
+def test_a_running_week_is_completed_and_a_changed_one_refused(spark, tmp_path):
+    rows = [(day, "web", at(day * DAY), log_line("a" if day < 2 else "b")) for day in range(9)]
+
+    def merge(offered):
+        return merge_weekly(frame(spark, offered, SCHEMAS["access_log"]), ReportStore(spark, str(tmp_path)))
+
+    merge(rows[:2])
+    assert bag(merge(rows).drop("last_batch")) == bag(by_hand.both_reports(row[-1] for row in rows))
+    before = file_states(tmp_path)
+    merge(rows)
+    for changed in (rows[:2], rows[1:], [*rows, (9, "web", at(1), log_line("c"))]):
+        with pytest.raises(ValueError, match="week of 2024-01-01"):
+            merge(changed)
+    assert file_states(tmp_path) == before
+
+
+def test_a_load_writes_only_its_own_visitors(spark, tmp_path):
+    table = VisitorTable(spark, str(tmp_path))
+    table.upsert(parse_records(lines_frame(spark, [log_line(f"v{number}") for number in range(500)])), "old")
+    table.upsert(parse_records(lines_frame(spark, [log_line("v1")])), "new")
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 501
+
+
 def test_late_lines_replace_only_their_own_days(spark, tmp_path):
     arrivals = [(0, "/a", DAY), (0, "/b", 0), (0, "/b", DAY + 1), (DAY, "/a", DAY)]
     rows = [(0, "web", at(received), log_line(moment=at(sent), url=url)) for sent, url, received in arrivals]
@@ -88,6 +112,21 @@ def test_late_lines_replace_only_their_own_days(spark, tmp_path):
     assert untouched and file_states(report / f"day={second}") == untouched
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_the_archive_keeps_order_and_every_character_and_a_rerun_replaces_its_days(spark, tmp_path, tasks):
+    marked = [(number, "web", at(number * 9000), f"\ufeffjunk {number}") for number in range(20)]
+    request = log_line(moment=at(1))
+    rows = [*marked, marked[3], (30, "web", at(5 * DAY), request), (31, None, at(2), ""), (31, "web", at(DAY), "")]
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        archive.write_archive(frame(spark, rows, SCHEMAS["access_log"]), str(tmp_path))
+    archive.write_archive(frame(spark, [(40, "web", at(2 * DAY), " new ")], SCHEMAS["access_log"]), str(tmp_path))
+    texts = [row[-1] for row in marked]
+    days = {1: [texts[0], request, "", *texts[1:10]], 2: texts[10:], 3: [" new "]}
+    expected = [(date(2024, 1, day), *line) for day, lines in days.items() for line in enumerate(lines, 1)]
+    assert bag(archive.read_archive(spark, str(tmp_path))) == bag(expected)
+    assert archive.read_archive(spark, str(tmp_path / "nothing")).isEmpty()
+
+
 def test_the_same_load_is_upserted_once(spark, tmp_path):
     table = VisitorTable(spark, str(tmp_path))
     table.upsert(parse_records(lines_frame(spark, FIRST_BATCH)), "old")
@@ -131,6 +170,12 @@ def test_an_empty_secret_is_refused(spark, tmp_path):
         exports.export_masked(parse_records(lines_frame(spark, [log_line()])), str(tmp_path), "")
 
 
+def test_no_secret_is_invented(spark, odd_dir):
+    with pytest.raises(ValueError, match="secret"):
+        jobs.masked_log_export(spark, odd_dir)
+    assert spark.conf.get(jobs.SECRET_SETTING, None) is None
+
+
 def test_the_sample_takes_a_tenth_of_the_visitors_whatever_else_is_there(spark, tmp_path):
     visitors = spark.range(20_000).selectExpr("format_string('10.0.%d.%d', id div 256, id % 256) AS visitor")
     chosen = set(bag(exports.export_sample(visitors, str(tmp_path / "all"))))
