@@ -1,84 +1,110 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Edges have the columns ``source`` and ``target``. A pass chains several steps and is then written to
-the shared folder, so plans stay short and a lost executor costs at most one pass. Only single
+Edges have the columns ``source`` and ``target``. Every pass is written to the shared folder and
+replaces the one before, so plans stay short and a lost executor costs at most one pass. Only single
 numbers are collected.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.storage import materialize, release
+from logtally.operators.joins import summary_to_join
+from logtally.storage import materialize, release, using_settings
 
+LINKS_PER_TASK = 1_000_000
 _STEPS_PER_PASS = 10
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    links_per_task: int = LINKS_PER_TASK,
+) -> DataFrame:
     """The ``score`` of every ``node``, for edges with a ``weight``. Scores add up to 1.
 
-    It runs until a pass moves the scores by less than ``tolerance`` in total. What arrives by
-    jumps is measured once per pass, which lets a pass chain its steps in one job, each with a
-    single shuffle of partial sums.
+    It runs until a pass moves the scores by less than ``tolerance`` in total. The links are dealt
+    to tasks once and stay there, those of a hub in several shares, so a step shuffles only sums.
+    What arrives by jumps is measured once per pass, which lets a pass chain its steps in one job.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    followed = edges.join(outflow, "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow") * damping).alias("chance")
-    )
-    # An empty link from each node to itself keeps the nodes that nothing links to.
-    links = materialize(followed.union(nodes.select("node", "node", F.lit(0.0))))
+    links = materialize(_links(nodes, edges, damping, links_per_task))
     state = materialize(links.groupBy("node").agg((1 - F.sum("chance")).alias("jump"), F.lit(1.0).alias("score")))
     count, total, jumping = state.agg(F.count("*"), F.sum("score"), F.sum(F.col("jump") * F.col("score"))).first()
     if not count:
         return state.select("node", "score")
-
-    change = float("inf")
-    while change >= tolerance:
-        start = state.select("node", "jump", (F.col("score") / total).alias("before"))
-        scores = start.select("node", F.col("before").alias("score"))
-        arriving = F.lit(jumping / total / count) + F.sum(F.col("score") * F.col("chance"))
-        for _ in range(_STEPS_PER_PASS):
-            scores = (
-                links.join(scores.hint("shuffle_hash"), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(arriving.alias("score"))
-            )
-        state = materialize(scores.join(start, "node"))
-        total, jumping, change = state.agg(
-            F.sum("score"), F.sum(F.col("jump") * F.col("score")), F.sum(F.abs(F.col("score") - F.col("before")))
-        ).first()
+    size, most_shares = links.agg(F.count("*"), F.max("shares")).first()
+    keys, tasks = ["node", "share"] if most_shares > 1 else ["node"], math.ceil(size / links_per_task)
+    hubs = materialize(links.where(F.col("shares") > 1).select("node", "share").distinct()) if most_shares > 1 else None
+
+    # All steps are of one known size, so there is nothing to gain from planning each of them anew.
+    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
+    with using_settings(links.sparkSession, fixed_plans):
+        dealt, change = links.repartition(*keys).persist(), math.inf
+        while change >= tolerance:
+            start = state.select("node", "jump", (F.col("score") / total).alias("before"))
+            scores = start.select("node", F.col("before").alias("score"))
+            arriving = F.lit(jumping / total / count) + F.sum(F.col("score") * F.col("chance"))
+            for _ in range(_STEPS_PER_PASS):
+                sent = scores.join(hubs, "node", "left").fillna(0, "share") if hubs else scores
+                followed = dealt.join(sent.hint("shuffle_hash"), keys)
+                scores = followed.groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
+            before, state = state, materialize(scores.hint("merge").join(start, "node"))
+            release(before)
+            total, jumping, change = state.agg(
+                F.sum("score"), F.sum(F.col("jump") * F.col("score")), F.sum(F.abs(F.col("score") - F.col("before")))
+            ).first()
+        dealt.unpersist()
+    release(links)
     return state.select("node", (F.col("score") / total).alias("score"))
 
 
+def _links(nodes: DataFrame, edges: DataFrame, damping: float, links_per_task: int) -> DataFrame:
+    """Each link's ``chance`` of being followed, and which ``share`` of its node's links it is in."""
+    # An empty link from each node to itself keeps the nodes that nothing links to.
+    weighted = edges.select(F.col("source").alias("node"), "target", "weight")
+    weighted = weighted.union(nodes.select("node", "node", F.lit(0)))
+    shares = F.ceil(F.count("*") * 2 / links_per_task).alias("shares")
+    outflow = summary_to_join(weighted, ["node"], F.sum("weight").alias("outflow"), shares)
+    return weighted.join(outflow, "node").select(
+        "node",
+        "target",
+        "shares",
+        F.pmod(F.xxhash64("target"), F.col("shares")).alias("share"),
+        F.coalesce(F.try_divide("weight", "outflow") * damping, F.lit(0.0)).alias("chance"),
+    )
+
+
 def shortest_paths(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
     """Breadth-first search: each ``node`` with its ``depth`` from ``origin`` and the node before, ``via``.
 
-    Both are null for nodes that cannot be reached. There is no greatest depth.
+    Both are null for nodes that cannot be reached. There is no greatest depth. A step follows only
+    the links of the nodes that the step before found. Those are stored and so of a known size:
+    Spark broadcasts them if they are few, and otherwise splits the links of hubs.
     """
-    # A link from each node to itself keeps what has been found, so a step is one join and one shuffle.
-    links = materialize(edges.select("source", "target").union(nodes.select("node", "node")).toDF("node", "target"))
-    stays = F.col("node") == F.col("target")
-    way = F.struct(
-        F.when(stays, F.col("depth")).otherwise(F.col("depth") + 1).alias("depth"),
-        F.when(stays, F.col("via")).otherwise(F.col("node")).alias("via"),
-        (~stays).alias("is_new"),
-    )
+    links = materialize(edges.select(F.col("source").alias("via"), F.col("target").alias("node")))
     nowhere = F.lit(None).cast(nodes.schema["node"].dataType)
-    found = nodes.where(F.col("node") == origin).withColumns({"depth": F.lit(0), "via": nowhere, "is_new": F.lit(True)})
-    while not found.where("is_new").isEmpty():
-        for _ in range(_STEPS_PER_PASS):
-            found = (
-                links.join(found.hint("shuffle_hash"), "node")
-                .where(stays | F.col("is_new"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(way).alias("way"))
-                .select("node", "way.*")
-            )
-        found = materialize(found)
-    return nodes.join(found.drop("is_new"), "node", "left")
+    start = nodes.where(F.col("node") == origin)
+    frontier = materialize(start.select("node", nowhere.alias("via"), F.lit(0).alias("depth")))
+    found, steps, depth = frontier, [frontier], 0
+    while not frontier.isEmpty():
+        depth += 1
+        if len(steps) > _STEPS_PER_PASS:
+            found = materialize(found)
+            release(*steps[:-1])
+            steps = [frontier, found]
+        followed = links.join(frontier.select(F.col("node").alias("via")), "via")
+        reached = followed.groupBy("node").agg(F.min("via").alias("via"))
+        frontier = materialize(reached.join(found, "node", "left_anti").withColumn("depth", F.lit(depth)))
+        found, steps = found.union(frontier), [*steps, frontier]
+    release(links)
+    return nodes.join(found.select("node", "depth", "via"), "node", "left")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -101,7 +127,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's lower end on to that node's own lowest neighbour."""
-    lowest = links.groupBy(F.col("node").alias("middle")).agg(F.min("lower").alias("lowest"))
+    lowest = summary_to_join(links, ["node"], F.min("lower").alias("lowest")).withColumnRenamed("node", "middle")
     return (
         links.withColumnRenamed("lower", "middle")
         .join(lowest, "middle", "left")
@@ -111,7 +137,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and all its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("lower").alias("lowest"))
+    lowest = summary_to_join(links, ["node"], F.min("lower").alias("lowest"))
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
     return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
 
