@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.arrays import ranges, row_sums, rows_of, run_bounds, unite
 from logtally.llm.batches import whole_groups
+from logtally.operators.joins import summary_to_join
 from logtally.storage import materialize, release
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -36,7 +37,8 @@ def spanning_links(
     about two chunks at a time, each of members whose sizes add up to ``chunk_size``.
     """
     node, chunks = F.col("node"), F.col("chunks")
-    groups = (
+    # Stored, so that Spark can split the join of a crowded group.
+    groups = materialize(
         members.groupBy("group")
         .agg(F.min(node).alias("pivot"), F.max(node).alias("last"), _chunks(F.col("size"), chunk_size).alias("chunks"))
         .where(F.col("pivot") < F.col("last"))
@@ -54,7 +56,7 @@ def spanning_links(
     if not in_large.where(F.col("root") != F.col("pivot")).isEmpty():
         found = found.union(_linked(_tiles(in_large, chunk_size), payloads, make_test).select("node", "root"))
     links = materialize(found.where(node != F.col("root")).distinct().toDF("source", "target"))
-    release(first)
+    release(groups, first)
     return links
 
 
@@ -69,7 +71,9 @@ def _chunk(chunks: Column) -> Column:
 def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
     """Pair each chunk of loose members with itself and all later chunks. The pivot's followers come last."""
     is_loose, loose, held, own, other = F.col("root") != F.col("pivot"), *map(F.col, ("loose", "held", "own", "other"))
-    sides = members.groupBy("group").agg(
+    sides = summary_to_join(
+        members,
+        ["group"],
         _chunks(F.when(is_loose, F.col("size")), chunk_size).alias("loose"),
         _chunks(F.when(~is_loose, F.col("size")), chunk_size).alias("held"),
     )
@@ -99,7 +103,8 @@ def _link_batches(
         sets = _sweep(np.repeat(alike[:-1], np.diff(alike)), bounds, seekers, make_test(rows["payload"]))
         lowest = known.copy()
         np.minimum.at(lowest, sets, known)
-        yield rows.set_column(rows.schema.get_field_index("root"), "root", pa.array(lowest[sets])).drop_columns("payload")
+        linked = rows.set_column(rows.schema.get_field_index("root"), "root", pa.array(lowest[sets]))
+        yield linked.drop_columns("payload")
 
 
 def _sweep(roots: np.ndarray, bounds: np.ndarray, seekers: np.ndarray, test: PairTest) -> np.ndarray:
