@@ -51,9 +51,11 @@ _SPANS = "rank bigint, version bigint, start bigint, end bigint"
 _FINDINGS = pa.schema([*((name, pa.int64()) for name in (*_PLACE, "end", "merge_key")), ("run", pa.binary())])
 _CUT = "removed array<struct<start: bigint, end: bigint>>, kept binary"
 _SHARD_BYTES = 1 << 20
+# A window takes many times its share of a piece, so a shard's worth of them is merged in several parts.
+_MERGES_PER_SHARD = 8
 
 
-def find_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 2048) -> DataFrame:
+def find_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 1024) -> DataFrame:
     """Add the ``removed`` byte ranges of each text, merged and in order, and the ``kept`` bytes that remain.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts earlier: in a document
@@ -67,7 +69,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor:
     return _with_cuts(documents, min_bytes, pieces_per_anchor, whole_characters=False)
 
 
-def strip_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 2048) -> DataFrame:
+def strip_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 1024) -> DataFrame:
     """The documents with what ``find_repeats`` removes cut from ``text``, and their other columns as they were.
 
     A character goes whole if any of its bytes does, so the text stays valid UTF-8. A document that
@@ -127,11 +129,12 @@ def _candidate_pieces(texts: DataFrame, length: int, pieces_per_anchor: int) ->
     stored = materialize(texts.select(key, listed))
     anchors = stored.select("key", F.explode("anchors").alias("anchor"))
     counted = anchors.groupBy("anchor").count().where(F.col("count") > 1)
-    repeated = counted.select("anchor", F.ceil(F.col("count") / pieces_per_anchor).alias("spread"))
+    # Stored, so that Spark can split the join of a common anchor.
+    repeated = materialize(counted.select("anchor", F.ceil(F.col("count") / pieces_per_anchor).alias("spread")))
     wanted = materialize(
         anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "spread")).alias("wanted"))
     )
-    release(stored)
+    release(stored, repeated)
     pieces = materialize(texts.select("*", key).join(wanted, "key").mapInArrow(partial(_cut_pieces, length), _PIECES))
     release(wanted)
     return pieces
@@ -204,7 +207,7 @@ def _search_shard(length: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch
     heads = windows[is_earliest]
     heads = heads[spreads[piece_at[heads]] > 1]
     hashes = (hash_slices(data, heads, np.full(len(heads), length)) >> np.uint64(1)).view(np.int64)
-    merge_keys = anchors[piece_at[heads]] + hashes % spreads[piece_at[heads]]
+    merge_keys = anchors[piece_at[heads]] + hashes % (_MERGES_PER_SHARD * spreads[piece_at[heads]])
     by_key = np.argsort(merge_keys, kind="stable")
     heads, merge_keys = heads[by_key], merge_keys[by_key]
     records = np.hstack([sliding_window_view(data, length)[heads], _as_bytes(places_of(heads))])
