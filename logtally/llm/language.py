@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.arrays import bounds_of, pack_bytes, pack_struct, row_sums, unpack_bytes
 from logtally.llm.batches import map_blocks, valid_text, with_fields
+from logtally.llm.training import shortlisted
 
 UNDETERMINED = "und"
 _LEVEL = 3
@@ -87,23 +88,29 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, max_rows: int = 256, max_languages: int = 1000, seed: int = 0) -> LanguageModel:
-    """Learn the languages named in ``lang`` from a seeded sample of ``max_rows`` documents of each.
+    """Learn the languages named in ``lang`` from a seeded sample of at most ``max_rows`` documents of each.
 
     A dictionary joins an excerpt of 512 bytes from each sampled text, so the model is bounded by
     the parameters. More than ``max_languages`` languages raise an error. Rows with a null ``lang``
     or without a letter teach nothing, and equal texts count once.
     """
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = labelled.select("lang", F.xxhash64(F.lit(seed), "text").alias("draw"), _excerpt("text").alias("text"))
+    sizes = documents.select("lang").dropna().groupBy("lang").count().limit(max_languages + 1).toArrow()
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant")
+    draw = F.xxhash64(F.lit(seed), "text")
+    drawn = (
+        documents.select("lang", "text")
+        .join(F.broadcast(documents.sparkSession.createDataFrame(sizes)), "lang")
+        .where(shortlisted(draw, max_rows, F.col("count")) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", draw.alias("draw"), _excerpt("text").alias("text"))
+        .distinct()
+    )
     sample = (
-        drawn.withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")))
+        drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
         .where(F.col("rank") <= max_rows)
-        .dropDuplicates(["lang", "rank"])
         .select("lang", F.struct("rank", map_blocks(_letters, "binary", valid_text("text")).alias("text")).alias("row"))
     )
-    languages = sample.groupBy("lang").agg(F.sort_array(F.collect_list("row"))["text"]).take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant")
+    languages = sample.groupBy("lang").agg(F.sort_array(F.collect_list("row"))["text"]).collect()
     return LanguageModel({name: b" ".join(text[:_EXCERPT_BYTES] for text in texts) for name, texts in languages})
 
 

@@ -5,25 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.storage import materialize
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def shortlisted(draw: Column, wanted: int, among: Column | int) -> Column:
+    """Whether a 64-bit hash is among about the smallest ``2 * wanted`` of ``among`` such hashes.
+
+    Taking the ``wanted`` smallest is a job for one task. This spares it the best of every partition.
+    """
+    return draw / 2.0**64 + 0.5 <= F.try_divide(F.lit(2.0 * wanted + 100), F.lit(among))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int = 0) -> DataFrame:
     """The rows of at most ``max_rows`` documents, drawn by ``seed`` from those with a 0 or 1 in ``labels``.
 
     They get that value as ``label``. Null ids and other labels are ignored, and of differing labels
     for one document 1 wins. Only the drawn ids are broadcast, and no text is shuffled.
     """
-    drawn = (
+    known = materialize(
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    drawn = known.where(shortlisted(draw, max_rows, known.count())).orderBy(draw, "doc_id").limit(max_rows)
     return documents.drop("label").join(F.broadcast(drawn), "doc_id")
