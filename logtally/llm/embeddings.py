@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from logtally.llm.arrays import pack_bytes, pack_lists, pack_struct, unite, unpack_bytes, unpack_lists
 from logtally.llm.batches import whole_groups
 from logtally.llm.quantization import ProductIndex, fit_index, padded_dimensions, unit_rows
+from logtally.llm.training import shortlisted
 from logtally.operators.graphs import connected_components
 from logtally.storage import materialize, release
 
@@ -36,7 +37,7 @@ def embedding_groups(
     min_cosine: float = 0.93,
     recall: float = 0.999,
     sample_rows: int = 32_768,
-    block_rows: int = 512,
+    block_rows: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """One row per ``vec_id``, with its ``n_links``, its ``component_id`` and whether it is ``kept``.
@@ -92,9 +93,9 @@ def _search(
     total, dimensions = distinct.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
     if not total:
         return distinct.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
-    drawn = distinct.select("node").orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(sample_rows)
-    sample = distinct.join(F.broadcast(drawn), "node").select(F.xxhash64("node").alias("draw"), "node", "embedding")
-    sample = sample.toArrow().sort_by([("draw", "ascending"), ("node", "ascending")])["embedding"].combine_chunks()
+    draw = F.xxhash64(F.lit(seed), "node")
+    drawn = distinct.where(shortlisted(draw, sample_rows, total)).orderBy(draw, "node").limit(sample_rows)
+    sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     index = fit_index(unit_rows(*unpack_lists(sample), padded_dimensions(dimensions)), total, min_cosine, recall, seed)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -130,10 +131,12 @@ def _tiles(indexed: DataFrame, block_rows: int) -> DataFrame:
         F.ceil(F.count_if(is_home) / block_rows).alias("stored_blocks"),
         F.ceil(F.count("*") / (2 * block_rows)).alias("query_blocks"),
     )
+    # Once stored, the cells are broadcast if they are few. Otherwise Spark can split the crowded ones.
+    cells = materialize(cells.where(stored > 0))
     # The first places of a vector in a cell are as a query, and those after them as a stored vector.
     is_stored, place = F.col("place") >= stored, F.col("place")
     return (
-        probes.join(cells.where(stored > 0), list(_CELL))
+        probes.join(cells, list(_CELL))
         .withColumn("place", F.explode(F.sequence(F.lit(0), stored - 1 + F.when(is_home, queries).otherwise(0))))
         .withColumns(
             {
