@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.llm.batches import spare_name
 from logtally.storage import materialize
 
 
@@ -20,46 +18,38 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[Column], size: Column, nam
 
     Rows are dealt into ranges once, summed within each and stored, which fixes their places even
     if executors are lost. A range then only needs the totals of the ranges before it. Tied rows
-    get consecutive places in any order.
+    get consecutive places in any order. ``name`` must not be a column yet.
     """
-    part, earlier_rows, earlier_size, own_size, before = (
-        spare_name(rows, f"{name}_{stem}") for stem in ("part", "rows", "size", "own", "before")
-    )
     ranged = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("*", F.spark_partition_id().alias(part), size.cast("long").alias(own_size))
+        .select(F.struct("*").alias("row"), F.spark_partition_id().alias("part"), size.cast("long").alias("size"))
     )
-    schema = StructType(list(ranged.schema)).add(earlier_rows, "long").add(earlier_size, "long")
-    summed = materialize(ranged.mapInArrow(partial(_sum_within_partition, earlier_rows, earlier_size), schema))
+    schema = StructType(list(ranged.schema)).add("earlier_rows", "long").add("earlier_size", "long")
+    summed = materialize(ranged.mapInArrow(_sum_within_partition, schema))
 
     # One row per partition, so both the window and the broadcast are bounded by a setting.
-    totals = summed.groupBy(F.col(part).alias("part")).agg(F.count("*").alias("rows"), F.sum(own_size).alias("size"))
+    totals = summed.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     ordered = Window.orderBy("part")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = F.struct(
-        (F.sum("rows").over(ordered) - F.col("rows")).alias("rows"),
-        (F.sum("size").over(ordered) - F.col("size")).alias("size"),
+    starts = totals.select(
+        "part",
+        (F.sum("rows").over(ordered) - F.col("rows")).alias("first_row"),
+        (F.sum("size").over(ordered) - F.col("size")).alias("offset"),
         F.sum("size").over(everything).alias("total"),
     )
     sums = F.struct(
-        (F.col(before)["rows"] + F.col(earlier_rows)).alias("rows"),
-        (F.col(before)["size"] + F.col(earlier_size)).alias("size"),
-        F.col(before)["total"].alias("total"),
-    )
-    return (
-        summed.join(F.broadcast(totals.select(F.col("part").alias(part), starts.alias(before))), part)
-        .withColumn(name, sums)
-        .drop(part, earlier_rows, earlier_size, own_size, before)
+        (F.col("first_row") + F.col("earlier_rows")).alias("rows"),
+        (F.col("offset") + F.col("earlier_size")).alias("size"),
+        "total",
     )
+    return summed.join(F.broadcast(starts), "part").select("row.*", sums.alias(name))
 
 
-def _sum_within_partition(
-    rows_name: str, size_name: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sum_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = 0, 0
     for batch in batches:
-        sizes = batch.columns[-1].to_numpy()
-        counted = batch.append_column(rows_name, pa.array(rows + np.arange(len(batch))))
-        yield counted.append_column(size_name, pa.array(size + np.cumsum(sizes) - sizes))
+        sizes = batch["size"].to_numpy()
+        counted = batch.append_column("earlier_rows", pa.array(rows + np.arange(len(batch))))
+        yield counted.append_column("earlier_size", pa.array(size + np.cumsum(sizes) - sizes))
         rows, size = rows + len(batch), size + sizes.sum()
