@@ -27,7 +27,7 @@ _BLOCK_BYTES = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
-    """A ``.tiktoken`` file on the driver's disk, with a token in base64 and its rank on each line."""
+    """A ``.tiktoken`` file on this machine, with a token in base64 and its rank on each line."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token, validate=False): int(rank) for token, rank in lines}
 

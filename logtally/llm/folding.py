@@ -51,7 +51,7 @@ class Folder:
 
     def __init__(self) -> None:
         alike = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
-        self.kinds = np.zeros(_TABLE_SIZE, np.uint8)
+        self.kinds = np.full(_TABLE_SIZE, _GAP, np.uint8)
         self.letters = np.arange(_TABLE_SIZE, dtype=np.uint32)
         for point in range(_TABLE_SIZE):
             character = chr(point)

@@ -89,7 +89,7 @@ def fill_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFra
 
     The level is the number of words per unit of weight. Each pass clamps the sources that are full
     at the current level and raises it to share out the rest, until no further source fills up.
-    Only sums reach the driver, so there may be any number of sources.
+    Only sums are collected, so there may be any number of sources.
     """
     capacity, weight = F.col("source_size") * float(max_epochs), F.col("weight")
     level, clamped_before = 0.0, None

@@ -37,7 +37,9 @@ WORD_BUCKETS, METADATA_BUCKETS = 1 << 13, 1 << 10
 _FIRST_STATISTIC = WORD_BUCKETS + METADATA_BUCKETS
 _SYMBOLS = "".join(sorted(set(string.punctuation) - set(".,!?|")))
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, "\n", ".", ",", "!?", "|", _SYMBOLS)
-FEATURES = _FIRST_STATISTIC + len(_CHARACTER_KINDS) + 10
+_WORD_STATISTICS = 10
+FEATURES = _FIRST_STATISTIC + len(_CHARACTER_KINDS) + _WORD_STATISTICS
+_PACKED = "features array<short>, values array<float>"
 
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 400, 128, 0.03
 # Buckets are many and each is weak, so they are held nearer to zero than the statistics.
@@ -72,7 +74,8 @@ class QualityModel:
         A null text scores as an empty one, and null metadata is a value like any other. Every row
         is scored by itself, so null or repeated ids don't matter, and an empty table stays empty.
         """
-        return documents.withColumn("score", map_blocks(self._score, "double", *_inputs(self.metadata)))
+        score = map_blocks(self._score, "double", valid_text("text"), _categories(self.metadata))
+        return documents.withColumn("score", score)
 
     def log_odds(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's log-odds, and its summed factors."""
@@ -95,11 +98,12 @@ def fit_quality(
     """Learn the column ``quality`` of ``labels`` from a seeded sample of at most ``max_rows`` documents.
 
     ``metadata`` names columns of ``documents`` that count as categories. Executors turn the sample
-    into features, of which a row has at most ``FEATURES``, and the driver fits them. Without any
+    into features, of which a row has at most ``FEATURES``, which are collected and fitted. Without any
     labelled document every score is 0.5.
     """
-    sample = labelled_sample(documents.select("doc_id", "text", _inputs(metadata)[1]), labels, "quality", max_rows, seed)
-    row = map_blocks(_packed_features, "features array<short>, values array<float>", valid_text("text"), F.col("metadata"))
+    described = documents.select("doc_id", "text", _categories(metadata).alias("metadata"))
+    sample = labelled_sample(described, labels, "quality", max_rows, seed)
+    row = map_blocks(_packed_features, _PACKED, valid_text("text"), F.col("metadata"))
     rows = (
         sample.select("doc_id", F.xxhash64("text", "metadata").alias("version"), "label", row.alias("row"))
         .orderBy("doc_id", "version")
@@ -141,9 +145,9 @@ def _gradient(model: QualityModel, rows: SparseRows, labels: np.ndarray) -> np.n
     return np.vstack([gradient + _DECAY * model.table, np.eye(1, gradient.shape[1]) * errors.sum()])
 
 
-def _inputs(metadata: Sequence[str]) -> tuple[Column, Column]:
+def _categories(metadata: Sequence[str]) -> Column:
     buckets = [WORD_BUCKETS + F.pmod(F.xxhash64(F.lit(name), name), F.lit(METADATA_BUCKETS)) for name in metadata]
-    return valid_text("text"), F.array(*buckets).cast("array<int>").alias("metadata")
+    return F.array(*buckets).cast("array<int>")
 
 
 def _packed_features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
@@ -163,7 +167,8 @@ def _features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
 
     rows = np.concatenate([word_rows, rows_of(category_bounds), statistic_rows])
     features = np.concatenate([buckets, categories, _FIRST_STATISTIC + kinds])
-    values = np.concatenate([np.sqrt(counts / np.diff(bounds)[word_rows]), np.ones(len(categories)), statistics.ravel()])
+    shares = counts / np.diff(bounds)[word_rows]
+    values = np.concatenate([np.sqrt(shares), np.ones(len(categories)), statistics.ravel()])
     order = np.argsort(rows, kind="stable")
     return SparseRows(features[order], values[order], bounds_of(np.bincount(rows, minlength=len(texts))))
 
@@ -185,16 +190,11 @@ def _statistics(texts: pa.Array, words: np.ndarray, word_bounds: np.ndarray) ->
 
     triples, triple_bounds = shingle_hashes(words, word_bounds, 3)
     runs = np.diff(np.searchsorted(run_bounds(words, rows_of(word_bounds)), word_bounds))
-    counted = [
-        *characters.T,
-        word_counts - np.diff(distinct(words, word_bounds)[1]),
-        word_counts - runs,
-        np.diff(triple_bounds) - np.diff(distinct(triples, triple_bounds)[1]),
-        row_sums(lengths == 1, word_bounds),
-        row_sums(lengths <= 3, word_bounds),
-        row_sums(lengths >= 20, word_bounds),
-        row_sums(kinds[starts + lengths - 1] > 0, word_bounds),
-    ]
+    repeated_words = word_counts - np.diff(distinct(words, word_bounds)[1])
+    repeated_triples = np.diff(triple_bounds) - np.diff(distinct(triples, triple_bounds)[1])
+    word_kinds = lengths == 1, lengths <= 3, lengths >= 20, kinds[starts + lengths - 1] > 0
+    counted = [*characters.T, repeated_words, word_counts - runs, repeated_triples]
+    counted += [row_sums(is_of_kind, word_bounds) for is_of_kind in word_kinds]
     mean_length = row_sums(lengths, word_bounds) * per_word
     sizes = [np.log1p(word_counts) / 8, 1 / np.sqrt(1 + word_counts / 8), np.minimum(mean_length / 10, 2)]
     return np.column_stack([*(np.sqrt(np.minimum(count * per_word, 2)) for count in counted), *sizes])

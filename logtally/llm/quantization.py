@@ -67,7 +67,7 @@ def padded_dimensions(dimensions: int) -> int:
 
 
 def fit_index(sample: np.ndarray, total_rows: int, min_cosine: float, recall: float, seed: int) -> ProductIndex:
-    """An index for ``total_rows`` vectors like the sample, with enough probes to find ``recall`` of the weakest links."""
+    """An index for ``total_rows`` vectors like the sample, probed enough to find ``recall`` of the weakest links."""
     random, sample = np.random.default_rng(seed), sample.astype(np.float32)
     centres = _k_means(sample, max(1, min(math.isqrt(total_rows) // 2, len(sample) // _ROWS_PER_CENTRE)), random)
     coded = sample[: _CODES * _ROWS_PER_CENTRE]
@@ -85,8 +85,11 @@ def _sufficient_probes(
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
     turned = min_cosine * vectors + math.sqrt(1 - min_cosine**2) * aside
     one, two = _squared_distances(vectors, centres), _squared_distances(turned, centres)
-    places = [(own < np.take_along_axis(own, far.argmin(axis=1)[:, None], 1)).sum(axis=1) for own, far in ((one, two), (two, one))]
-    return int(np.quantile(np.minimum(*places), recall, method="higher")) + 1
+
+    def lists_before(own: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        return (own < np.take_along_axis(own, partner.argmin(axis=1)[:, None], 1)).sum(axis=1)
+
+    return int(np.quantile(np.minimum(lists_before(one, two), lists_before(two, one)), recall, method="higher")) + 1
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

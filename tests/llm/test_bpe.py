@@ -94,7 +94,11 @@ def test_empty_table(spark, tokenizer):
 
 def test_query_on_the_sample(spark, sample_root, tokenizer):
     folder, library = str(sample_root / "sf0.001"), library_for(tokenizer.ranks)
-    for row in queries.token_round_trip(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect():
+    for row in queries.token_round_trip(spark, folder).join(
+        queries.read_table(spark, folder, "documents"), "doc_id"
+    ).collect():
         ids = library.encode_ordinary(row.text)
-        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert (row.n_tokens, row.ids_sha256) == (
+            len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        )
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()

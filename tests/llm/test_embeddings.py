@@ -56,7 +56,9 @@ def test_crowds_and_copies_equal_brute_force_in_any_tiling(spark, block_rows):
     links = brute_force(vectors, labels)
     lowest = components(range(len(vectors)), zip(*np.nonzero(links)))
     groups = embedding_groups(table(spark, zip(range(len(vectors)), vectors, labels)), recall=1, block_rows=block_rows)
-    assert sorted(map(tuple, groups.collect())) == [(at, links[at].sum(), lowest[at], lowest[at] == at) for at in lowest]
+    assert sorted(map(tuple, groups.collect())) == [
+        (at, links[at].sum(), lowest[at], lowest[at] == at) for at in lowest
+    ]
 
 
 def test_coded_distances_prune_most_pairs_and_bound_the_true_ones():

@@ -30,7 +30,10 @@ def test_exact_below_k(spark):
 
 
 def test_estimates_of_long_texts_are_close_and_unbiased(spark):
-    pairs = [(prose(3000, seed), f"{edited(prose(3000, seed), 10 * seed, seed)} {prose(1000, -seed - 99)}") for seed in range(40)]
+    pairs = [
+        (prose(3000, seed), f"{edited(prose(3000, seed), 10 * seed, seed)} {prose(1000, -seed - 99)}")
+        for seed in range(40)
+    ]
     errors = [
         (found[0] - true[0], found[1] - true[1], found[2] / true[2] - 1)
         for found, true in zip(compared(spark, pairs), (exactly(*pair) for pair in pairs))
@@ -43,11 +46,15 @@ def test_parts_merge_into_the_whole(spark):
     words = prose(2000, 1).split()
     parts = [(1, " ".join(words[start : start + 104])) for start in range(0, 2000, 100)] + [(None, "a b"), (2, None)]
     wholes = [(1, " ".join(words)), (None, "a b"), (2, "")]
-    sketched, expected = (documents(spark, rows).withColumn("fingerprint", SKETCH.of("text")) for rows in (parts * 2, wholes))
+    sketched, expected = (
+        documents(spark, rows).withColumn("fingerprint", SKETCH.of("text")) for rows in (parts * 2, wholes)
+    )
     assert dict(SKETCH.merge_parts(cluttered(sketched), ["doc_id"]).collect()) == dict(expected.drop("text").collect())
 
     halves = documents(spark, [(1, " ".join(words[:1004]), " ".join(words[1000:]))], "other")
-    assert halves.select(SKETCH.merge(SKETCH.of("text"), SKETCH.of("other"))).first()[0] == expected.where("doc_id = 1").first()[2]
+    assert halves.select(
+        SKETCH.merge(SKETCH.of("text"), SKETCH.of("other"))
+    ).first()[0] == expected.where("doc_id = 1").first()[2]
 
 
 def test_empty_texts_and_unknown_containment(spark):

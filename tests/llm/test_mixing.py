@@ -12,7 +12,9 @@ from tests.llm.support import ODD_ROWS, assert_clutter_survives, cluttered, docu
 
 
 def weights(spark, by_source: dict):
-    return spark.createDataFrame([(source, float(weight)) for source, weight in by_source.items()], "source string, weight double")
+    return spark.createDataFrame(
+        [(source, float(weight)) for source, weight in by_source.items()], "source string, weight double"
+    )
 
 
 def targets_by_hand(sizes: dict, by_source: dict, scale: float, max_epochs: float) -> dict:
@@ -31,7 +33,9 @@ def targets_by_hand(sizes: dict, by_source: dict, scale: float, max_epochs: floa
 def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark, scale, expected):
     rows = [("a", 10, 1.0), ("b", 100, 1.0), ("c", 800, 1.0), ("d", 90, 0.0)]
     sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
-    assert [row.target for row in fill_targets(sources, scale, 2).orderBy("source").collect()] == pytest.approx(expected)
+    assert [
+        row.target for row in fill_targets(sources, scale, 2).orderBy("source").collect()
+    ] == pytest.approx(expected)
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
@@ -68,7 +72,9 @@ def test_query_on_the_sample(spark, sample_root):
 def test_odd_rows(spark):
     sources = {1: "unweighted", 3: "wordless", 5: None}
     rows = [(doc_id, text, sources.get(doc_id, "a")) for doc_id, text in ODD_ROWS]
-    table, given = cluttered(documents(spark, rows, "source")), weights(spark, {"a": 1, None: 1, "wordless": 9, "absent": 9})
+    table, given = (
+        cluttered(documents(spark, rows, "source")), weights(spark, {"a": 1, None: 1, "wordless": 9, "absent": 9})
+    )
     mixed = mix_sources(table, given, scale=9, max_epochs=2)
     taken = [row for row in rows if words_of(row[1]) and row[2] != "unweighted"]
     assert Counter(map(tuple, mixed.select("doc_id", "text", "source").collect())) == Counter(taken * 2)

@@ -36,7 +36,9 @@ def through_the_stages(spark, docs, folder: str) -> list:
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     tables = through_the_stages(spark, queries.read_table(spark, folder, "documents"), folder)
-    given, clean, single, cut, mixed = ([tuple(row) for row in table.select("doc_id", "text").collect()] for table in tables[:5])
+    given, clean, single, cut, mixed = (
+        [tuple(row) for row in table.select("doc_id", "text").collect()] for table in tables[:5]
+    )
 
     marks = dict(queries.read_table(spark, folder, "labels").select("doc_id", "toxic").collect())
     dropped = Counter(marks.get(doc_id) for doc_id, _ in set(given) - set(clean))

@@ -57,7 +57,9 @@ def test_the_edges_of_the_rule(spark):
 @pytest.mark.parametrize(("length", "pieces_per_anchor"), [(100, 2048), (100, 3), (12, 5), (1, 50)])
 def test_equals_brute_force_however_anchors_are_spread(spark, length, pieces_per_anchor):
     draw = random.Random(length)
-    shared = [prose(draw.randint(10, 60), seed) for seed in range(5)] + ["é🙂" * 70, "ab" * 1500, "\x00" * 130, "x" * 2500]
+    shared = [
+        prose(draw.randint(10, 60), seed) for seed in range(5)
+    ] + ["é🙂" * 70, "ab" * 1500, "\x00" * 130, "x" * 2500]
     parts = shared + [prose(draw.randint(1, 30), seed) for seed in range(100, 160)]
     rows = [(7 * n - 200, "".join(draw.choice(draw.choice([shared, parts])) for _ in range(n % 5))) for n in range(90)]
     result = find_repeats(documents(spark, rows), length, pieces_per_anchor)

@@ -48,7 +48,9 @@ def test_query_on_the_sample(spark, sample_root, many_partitions):
 
 def test_tied_rows_are_spread_evenly(spark, many_partitions):
     placed = assign_shards(documents(spark, [(1, "same")] * 40), 4, [F.col("doc_id")], stored_size("text"))
-    assert sorted((row.shard, row.slot) for row in placed.collect()) == [(s, slot) for s in range(4) for slot in range(10)]
+    assert sorted(
+        (row.shard, row.slot) for row in placed.collect()
+    ) == [(s, slot) for s in range(4) for slot in range(10)]
 
 
 def test_odd_rows_are_all_written(spark, tmp_path, many_partitions):
