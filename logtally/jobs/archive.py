@@ -25,11 +25,13 @@ def write_archive(lines: DataFrame, folder: str) -> None:
     """
     distinct = lines.groupBy("line_id", "value").agg(F.min("received_at").alias("received_at"))
     time = F.coalesce("ts", "received_at")
-    timed = storage.materialize(type_lines(distinct).select(times.utc_day(time), time, "line_id", "value").toDF(*_ORDER))
+    timed = type_lines(distinct).select(times.utc_day(time), time, "line_id", "value")
+    timed = storage.materialize(timed.toDF(*_ORDER))
 
     # Readers drop a mark at the start of a file, so a line that begins with its own gets a second one there.
     is_marked, place = F.col("value").startswith(_BYTE_ORDER_MARK), F.struct(*_ORDER)
-    marked_openers = timed.groupBy("utc_day").agg(F.min(place).alias("first")).where(F.col("first.value").startswith(_BYTE_ORDER_MARK))
+    openers = timed.groupBy("utc_day").agg(F.min(place).alias("first"))
+    marked_openers = openers.where(F.col("first.value").startswith(_BYTE_ORDER_MARK))
     starts_file = (F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS) == 0) | place.eqNullSafe(F.col("first"))
     (
         timed.join(marked_openers, "utc_day", "left")

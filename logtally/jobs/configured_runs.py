@@ -28,6 +28,7 @@ _log = logging.getLogger(__name__)
 
 _RUNS_PER_PASS = 256
 _RUNS_AT_ONCE = 8
+_RUN_IN_PATH = r"settings_(-?\d+)/[^/]+/[^/]+$"
 _SETTINGS = ("number_of_results", "write_corrupt", "filter_response_codes", "log_location")
 
 
@@ -60,7 +61,7 @@ def read_configured_reports(spark: SparkSession, runs: ConfiguredRuns) -> DataFr
 
     Each kind of output is read by one scan over the folders of all runs.
     """
-    run = F.regexp_extract("_metadata.file_path", r"settings_(-?\d+)/[^/]+/[^/]+$", 1).cast("bigint").alias("settings_id")
+    run = F.regexp_extract("_metadata.file_path", _RUN_IN_PATH, 1).cast("bigint").alias("settings_id")
 
     def listed(ids: list[int]) -> DataFrame:
         return spark.createDataFrame(pa.table({"settings_id": pa.array(ids, pa.int64())}))
@@ -70,7 +71,8 @@ def read_configured_reports(spark: SparkSession, runs: ConfiguredRuns) -> DataFr
     parts = {"rejected": listed(list(runs.rejected)).withColumns(blanks)}
     for report, item in REPORT_ITEMS.items():
         if folders := [getattr(outputs, report) for outputs in runs.outputs.values()]:
-            parts[report] = csv_reports.read_report(spark, folders, item).select(run, "*").withColumnRenamed(item, "item")
+            written = csv_reports.read_report(spark, folders, item)
+            parts[report] = written.select(run, "*").withColumnRenamed(item, "item")
     if corrupt := {number: outputs.corrupt for number, outputs in runs.outputs.items() if outputs.corrupt}:
         entries = csv_reports.read_csv(spark, list(corrupt.values()), csv_reports.CORRUPT_SCHEMA)
         ones = entries.select(run, F.lit(1).alias("one")).union(listed(list(corrupt)).withColumn("one", F.lit(0)))

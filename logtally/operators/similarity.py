@@ -189,7 +189,9 @@ def _signatures(parts: DataFrame, shared_fraction: Fraction, threshold: Fraction
     )
 
 
-def _lengthened(rows: DataFrame, parts: DataFrame, held: int, shared_fraction: Fraction, threshold: Fraction) -> DataFrame:
+def _lengthened(
+    rows: DataFrame, parts: DataFrame, held: int, shared_fraction: Fraction, threshold: Fraction
+) -> DataFrame:
     """Signatures of ``held`` elements, each with every element that could be the next one shared."""
     length, key = F.col("length"), ["owner", "parts", "part"]
     # Parts small enough to be similar through the held elements alone also repeat the last of them.
@@ -200,7 +202,8 @@ def _lengthened(rows: DataFrame, parts: DataFrame, held: int, shared_fraction: F
         rows.where(first <= last)
         .join(parts.select(*key, "elements"), key)
         .withColumn("place", F.explode(F.sequence(first, last)))
-        .withColumns({"signature": F.xxhash64("signature", F.get("elements", place)), "most_shared": length - place + held})
+        .withColumn("signature", F.xxhash64("signature", F.get("elements", place)))
+        .withColumn("most_shared", length - place + held)
         .drop("elements")
     )
 

@@ -56,7 +56,7 @@ def item_spans(events: DataFrame, key: str, item: str, max_gap: int, *measures:
 
 
 def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Each distinct event with its ``copies``, and structs ``previous`` and ``next`` with the ``carry`` of its neighbours.
+    """Each distinct event with its ``copies``, and the ``carry`` columns of its ``previous`` and ``next`` event.
 
     An event is its key, ``ts`` and tie breakers. All events are shuffled once, into short slots of
     their key, where copies are counted and neighbours found. Only the first and last event of each
@@ -73,9 +73,8 @@ def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], ca
         .drop("_slot")
     )
     settled = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    edges = nearby.where(~settled).withColumns(
-        {"previous": F.coalesce("previous", F.lag(event).over(in_key)), "next": F.coalesce("next", F.lead(event).over(in_key))}
-    )
+    beyond = {"previous": F.lag(event).over(in_key), "next": F.lead(event).over(in_key)}
+    edges = nearby.where(~settled).withColumns({name: F.coalesce(name, found) for name, found in beyond.items()})
     return nearby.where(settled).unionByName(edges)
 
 

@@ -34,7 +34,8 @@ def similar_visitors(
     shares = groups.groupBy(F.col("leader").alias("b")).agg(F.ceil(F.count("*") / OWNERS_PER_SHARE).alias("shares"))
     left, right = (groups.select(F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}")) for side in "ab")
     asking = pairs.join(shares, "b").join(left, "a").withColumn("share", F.pmod(F.xxhash64("owner_a"), F.col("shares")))
-    copied = right.join(shares, "b").select("b", "owner_b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    copied = right.join(shares, "b").select("b", "owner_b", every_share)
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = asking.repartition(tasks, "b", "share").hint("merge").join(copied, ["b", "share"])
     return pairs.where((F.col("a") != F.col("b")) | (F.col("owner_a") < F.col("owner_b"))).select(

@@ -101,7 +101,8 @@ def funnel(requests: DataFrame, steps: Sequence[Column], max_gap: int = SESSION_
     reached = [f"reached_{number}" for number in range(len(steps))]
     for number, name in enumerate(reached):
         is_due = F.col("started_at") > F.col(reached[number - 1]) if number else F.lit(True)
-        rows = rows.withColumn(name, F.min(F.when(F.get("matches", number) & is_due, F.col("started_at"))).over(session))
+        chance = F.when(F.get("matches", number) & is_due, F.col("started_at"))
+        rows = rows.withColumn(name, F.min(chance).over(session))
     counts = (
         rows.select("visitor", "run_start", *reached)
         .distinct()

@@ -42,7 +42,8 @@ def top_visitor_drilldown(records: DataFrame, n: int = DEFAULT_N, urls: int = 3)
     sums = materialize(records.groupBy("date", "visitor", "url").agg(F.count("*").alias("url_count")))
     totals = sums.groupBy("date", "visitor").agg(F.sum("url_count").alias("visitor_count"))
     leaders = top_n(totals, n, Ranking(("date",), "visitor_count")).withColumnRenamed("dense_rank", "visitor_rank")
-    counts = join_null_safe(sums, materialize(leaders), ["date", "visitor"]).select(*leaders.columns, "url", "url_count")
+    joined = join_null_safe(sums, materialize(leaders), ["date", "visitor"])
+    counts = joined.select(*leaders.columns, "url", "url_count")
     return top_n(counts, urls, Ranking(("date", "visitor"), "url_count")).withColumnRenamed("dense_rank", "url_rank")
 
 

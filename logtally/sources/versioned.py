@@ -164,7 +164,8 @@ class VersionedTable:
         """Catch up with a table that is partitioned alike, deriving only the partitions that changed."""
         last, latest = self._last_commit(), source._last_commit()
         seen = {name: list(versions) for name, versions in latest.versions.items()}
-        if changed := {name for name in seen | last.source_versions if seen.get(name) != last.source_versions.get(name)}:
+        before = last.source_versions
+        if changed := {name for name in seen | before if seen.get(name) != before.get(name)}:
             rows = derive(source._combine(source._read(latest.folders(changed))))
             self._replace(replace(last, source_versions=seen), changed, rows)
 

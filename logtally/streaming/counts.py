@@ -109,7 +109,8 @@ class RateAlerts(StreamJob):
         minute, reach = F.col("minute"), self._width - 1
         days = new.groupBy(partition_name(F.col("day"))).agg(F.min(minute) - reach, F.max(minute) + reach).collect()
         stored = self.minutes.read_partial({day for day, _, _ in days})
-        return stored.where(in_any_range(minute, [ends for _, *ends in days])).join(new, ["day", "visitor"], "left_semi")
+        near = stored.where(in_any_range(minute, [ends for _, *ends in days]))
+        return near.join(new, ["day", "visitor"], "left_semi")
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
         starts = F.explode(F.sequence(F.col("minute") - self._width + 1, F.col("minute")))

@@ -137,7 +137,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 @contextmanager
 def task_loads(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
-    """For each task that runs inside, the rows that it ``read`` from files, ``received`` and ``sent`` by shuffle, and ``wrote``."""
+    """For each task inside, the rows it ``read`` from and ``wrote`` to files, and ``received`` and ``sent``."""
     context, group, loads = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "measured")
     try:

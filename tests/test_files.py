@@ -57,7 +57,9 @@ def test_delivered_files_give_their_lines_or_one_unreadable_row(spark, tmp_path,
 @pytest.mark.parametrize("large_bytes", [log_files.LARGE_FILE_BYTES, 1])
 def test_one_rule_reads_files_of_every_name_and_size(spark, tmp_path, large_bytes, loading_limit):
     names = ["a.bz2", "a.deflate", "a.zst", "a.GZ", "a._COPYING_", "a-10:00+%41 é.log", "_a", ".a", "~a", "@a"]
-    files = FILES | dict.fromkeys(names, b"first line\nsecond line\n") | {"lost:1": None, "real.bz2": bz2.compress(b"x")}
+    files = FILES | dict.fromkeys(names, b"first line\nsecond line\n") | {
+        "lost:1": None, "real.bz2": bz2.compress(b"x")
+    }
     files["b:1.gz"] = gzip.compress(b"zipped\n" * 1000)
     given = frame(spark, [(name, content is None) for name, content in files.items()], "name string, failed boolean")
     for name, stored in given.select("name", log_files.delivery_name(F.col("name"), F.col("failed"))).collect():

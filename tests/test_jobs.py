@@ -117,7 +117,9 @@ def test_the_archive_keeps_order_and_every_character_and_a_rerun_replaces_its_da
     marked = [(number, "web", at(number * 9000), f"\ufeffjunk {number}") for number in range(20)]
     request = log_line(moment=at(1))
     rows = [*marked, marked[3], (30, "web", at(5 * DAY), request), (31, None, at(2), ""), (31, "web", at(DAY), "")]
-    with settings(spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    ):
         archive.write_archive(frame(spark, rows, SCHEMAS["access_log"]), str(tmp_path))
     archive.write_archive(frame(spark, [(40, "web", at(2 * DAY), " new ")], SCHEMAS["access_log"]), str(tmp_path))
     texts = [row[-1] for row in marked]

@@ -139,5 +139,7 @@ def test_any_number_of_configurations_runs(spark, tmp_path, monkeypatch):
     runs = run_configured_reports(table, lines_frame(spark, [log_line("a"), "junk"]), str(tmp_path))
     expected = [(number, "rejected", None, None, None, None) for number in range(1001)]
     expected += [(-1, "corrupt", None, None, 1, None), (-2, "corrupt", None, None, 0, None)]
-    expected += [(*row, "01/Jan/2024", 1, 1) for row in ((-1, "visitors", "a"), (-1, "urls", "/"), (1001, "visitors", "a"))]
+    expected += [
+        (*row, "01/Jan/2024", 1, 1) for row in ((-1, "visitors", "a"), (-1, "urls", "/"), (1001, "visitors", "a"))
+    ]
     assert bag(read_configured_reports(spark, runs)) == bag(expected)

@@ -57,7 +57,9 @@ def test_one_scan_one_split_and_no_python_or_cross_join(spark, odd_dir, capsys,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("query", [daily.period_reports, daily.reports_without_robots], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [daily.period_reports, daily.reports_without_robots], ids=lambda query: query.__name__
+)
 def test_both_reports_come_from_one_scan_of_the_log(spark, odd_dir, capsys, query):
     assert plan_of(query(spark, odd_dir), capsys).count("split(rtrim") == 1
 

@@ -50,7 +50,9 @@ def test_reports_come_by_date_text_and_then_busiest_first(spark, tmp_path, query
 
 
 def test_a_period_sums_days_that_were_no_leaders(records):
-    rows = records(hits(3, "x", on=-1), hits(2, "steady", on=0), hits(3, "y", on=0), hits(2, "steady", on=6), hits(5, "z", on=7))
+    rows = records(
+        hits(3, "x", on=-1), hits(2, "steady", on=0), hits(3, "y", on=0), hits(2, "steady", on=6), hits(5, "z", on=7)
+    )
     assert_rows(
         daily.period_reports(rows, n=1).where("report = 'visitors'"),
         "period period_start item count",
@@ -65,8 +67,12 @@ def test_a_period_sums_days_that_were_no_leaders(records):
 
 def test_only_confirmed_robots_leave_both_reports(spark, records):
     labels = frame(spark, [("robot", True), ("unsure", None), ("person", False)], "visitor string, is_robot boolean")
-    rows = records(hits(9, "robot", "/r"), hits(2, "unsure", "/u"), hits(3, "person", "/p", code=304), hits(1, "new", "/u"))
-    expected = [("visitors", "person", 3, 1), ("visitors", "unsure", 2, 2), ("visitors", "new", 1, 3), ("urls", "/u", 3, 1)]
+    rows = records(
+        hits(9, "robot", "/r"), hits(2, "unsure", "/u"), hits(3, "person", "/p", code=304), hits(1, "new", "/u")
+    )
+    expected = [
+        ("visitors", "person", 3, 1), ("visitors", "unsure", 2, 2), ("visitors", "new", 1, 3), ("urls", "/u", 3, 1)
+    ]
     assert_rows(daily.reports_without_robots(rows, labels), "report item count dense_rank", *expected)
 
 
@@ -78,7 +84,9 @@ def test_broken_urls_know_of_successes_on_other_days(records):
 
 
 def test_the_share_of_bytes_counts_urls_below_the_cut(requests):
-    rows = requests(hits(2, url="/a", size=300), hits(1, url="/a", size="-"), hits(1, url="/b", size=200), hits(9, size=0))
+    rows = requests(
+        hits(2, url="/a", size=300), hits(1, url="/a", size="-"), hits(1, url="/b", size=200), hits(9, size=0)
+    )
     assert_rows(urls.top_urls_by_bytes(rows, n=1), "url bytes requests share", ("/a", 600, 3, 0.75))
 
 
@@ -93,7 +101,9 @@ def test_spellings_are_merged_before_ranking(records):
 
 
 def test_a_rank_moves_only_against_the_very_day_before(records):
-    rows = records(hits(3, url="/a"), hits(2, url="/b"), hits(1, url="/c"), hits(1, url="/c", on=1), hits(1, url="/a", on=2))
+    rows = records(
+        hits(3, url="/a"), hits(2, url="/b"), hits(1, url="/c"), hits(1, url="/c", on=1), hits(1, url="/a", on=2)
+    )
     assert_rows(
         urls.top_url_rank_moves(rows, n=1),
         "day url previous_count previous_rank places_gained",
@@ -110,30 +120,47 @@ def test_a_day_counts_for_seven_days(records):
 
 
 def test_a_url_trends_at_exactly_the_least_surprise(records):
-    rows = records(hits(10, url="/usual"), hits(10, url="/usual", on=1), hits(4, url="/new", on=1), hits(3, url="/few", on=1))
+    rows = records(
+        hits(10, url="/usual"), hits(10, url="/usual", on=1), hits(4, url="/new", on=1), hits(3, url="/few", on=1)
+    )
     assert_rows(urls.trending_urls(rows), "day url expected surprise", (day(1), "/new", 0.0, 4.0))
 
 
 def test_directories_sum_all_below_them(records):
-    rows = records(hits(2, "a", "/d/e/x?q=/"), hits(1, "b", "/d/e/x"), hits(1, "a", "/d/"), hits(1, "c", "/d"), hits(1, url="x"))
+    rows = records(
+        hits(2, "a", "/d/e/x?q=/"), hits(1, "b", "/d/e/x"), hits(1, "a", "/d/"), hits(1, "c", "/d"), hits(1, url="x")
+    )
     expected = ("/", 0, 5, 3, 3), ("/d/", 1, 4, 2, 2), ("/d/e/", 2, 3, 1, 2)
     assert_rows(urls.directory_rollup(rows), "directory depth requests paths visitors", *expected)
 
 
 def test_networks_join_visitors_whatever_their_case(records):
-    rows = records(hits(1, "A.example.com"), hits(1, "a.EXAMPLE.com"), hits(1, "b.example.com"), hits(1, "10.0.0.1"), hits(1, "10.0.0.2"))
+    rows = records(
+        hits(1, "A.example.com"),
+        hits(1, "a.EXAMPLE.com"),
+        hits(1, "b.example.com"),
+        hits(1, "10.0.0.1"),
+        hits(1, "10.0.0.2"),
+    )
     assert_rows(visitors.top_networks(rows), "count visitors dense_rank", (3, 2, 1), (2, 2, 2))
 
 
 def test_the_drilldown_keeps_ties_and_only_leaders(records):
     rows = records(hits(2, "a", "/x"), hits(2, "a", "/y"), hits(1, "a", "/z"), hits(4, "b", "/x"))
     columns = "visitor visitor_count visitor_rank url url_count url_rank"
-    assert_rows(visitors.top_visitor_drilldown(rows, n=1, urls=1), columns, ("a", 5, 1, "/x", 2, 1), ("a", 5, 1, "/y", 2, 1))
+    assert_rows(
+        visitors.top_visitor_drilldown(rows, n=1, urls=1), columns, ("a", 5, 1, "/x", 2, 1), ("a", 5, 1, "/y", 2, 1)
+    )
 
 
 def test_a_day_off_the_top_or_without_traffic_ends_a_streak(records):
     rows = records(*(hits(2, "a", on=on) for on in (-1, 0, 1, 2, 4)), hits(3, "b", on=1))
-    expected = ("a", day(-1), day(0), 2, 4), ("b", day(1), day(1), 1, 3), ("a", day(2), day(2), 1, 2), ("a", day(4), day(4), 1, 2)
+    expected = (
+        ("a", day(-1), day(0), 2, 4),
+        ("b", day(1), day(1), 1, 3),
+        ("a", day(2), day(2), 1, 2),
+        ("a", day(4), day(4), 1, 2),
+    )
     assert_rows(visitors.top_visitor_streaks(rows, n=1), "visitor first_day last_day days requests", *expected)
 
 
@@ -151,17 +178,26 @@ def test_a_cohort_ends_on_sunday(records):
 
 def test_a_rate_covers_sixty_seconds_and_must_exceed_the_limit(requests):
     rows = requests(hits(30, "over"), hits(1, "over", second=59), hits(30, "apart"), hits(30, "apart", second=60))
-    assert_rows(visitors.peak_rates(rows), "visitor peak_rate peak_at requests_over requests", ("over", 31, at(59), 1, 31))
+    assert_rows(
+        visitors.peak_rates(rows), "visitor peak_rate peak_at requests_over requests", ("over", 31, at(59), 1, 31)
+    )
 
 
 def test_a_path_that_was_ever_served_is_no_probe(records):
-    rows = records(*(hits(1, name, url, code=404) for name, url in [("a", "/1"), ("a", "/2?x"), ("b", "/1"), ("b", "/3")]))
+    rows = records(
+        *(hits(1, name, url, code=404) for name, url in [("a", "/1"), ("a", "/2?x"), ("b", "/1"), ("b", "/3")])
+    )
     rows = rows.union(records(hits(1, "c", "/3?y"), hits(2, "a")))
     assert_rows(visitors.probing_visitors(rows, min_paths=2), "visitor paths probes share", ("a", 2, 2, 0.5))
 
 
 def test_a_day_in_figures(requests):
-    rows = requests(hits(3, "a"), hits(1, "b", "/x.png", code=499, size="-"), hits(1, "c", "/y.html", code=500), hits(1, "c", code=399))
+    rows = requests(
+        hits(3, "a"),
+        hits(1, "b", "/x.png", code=499, size="-"),
+        hits(1, "c", "/y.html", code=500),
+        hits(1, "c", code=399),
+    )
     columns = "requests page_views visitors urls bytes client_errors server_errors top_visitor_share"
     assert_rows(traffic.daily_summary(rows, n=1), columns, (6, 3, 3, 3, 500, 1, 1, 0.5))
 
@@ -170,7 +206,13 @@ def test_the_cube_tells_subtotals_from_nulls(spark):
     rows = frame(spark, [("a", FIRST, "GET", "/", None), ("a", FIRST, "GET", "/", "200")], SCHEMAS["request_archive"])
     cube = traffic.response_code_cube(rows)
     assert cube.count() == 12
-    assert_rows(cube.where("totals < 2"), "totals response_code requests visitors", (0, None, 1, 1), (0, "200", 1, 1), (1, None, 2, 1))
+    assert_rows(
+        cube.where("totals < 2"),
+        "totals response_code requests visitors",
+        (0, None, 1, 1),
+        (0, "200", 1, 1),
+        (1, None, 2, 1),
+    )
 
 
 @pytest.mark.parametrize(
@@ -179,7 +221,9 @@ def test_the_cube_tells_subtotals_from_nulls(spark):
     ids=["exactly three times", "just above", "five errors", "four errors", "no baseline"],
 )
 def test_a_spike_tops_three_times_the_day_before(requests, errors, successes, hour, spike):
-    rows = requests(hits(9), hits(1, code=503), hits(errors, second=hour * HOUR, code=500), hits(successes, second=hour * HOUR))
+    rows = requests(
+        hits(9), hits(1, code=503), hits(errors, second=hour * HOUR, code=500), hits(successes, second=hour * HOUR)
+    )
     assert_rows(traffic.error_spikes(rows), "hour_start spike", (at(0), False), (at(hour * HOUR), spike))
 
 
@@ -208,15 +252,24 @@ def test_sessions_overlap_at_their_last_second_and_over_midnight(requests):
 
 
 def test_a_funnel_step_comes_strictly_later_in_the_same_session(requests):
-    in_order = hits(1, "a", "/2"), hits(1, "a", "/1", second=1), hits(1, "a", "/x", second=1801), hits(1, "a", "/2", second=3601)
-    rows = requests(*in_order, hits(1, "b", "/1"), hits(1, "b", "/2"), hits(1, "c", "/1"), hits(1, "c", "/2", second=1801))
+    in_order = (
+        hits(1, "a", "/2"),
+        hits(1, "a", "/1", second=1),
+        hits(1, "a", "/x", second=1801),
+        hits(1, "a", "/2", second=3601),
+    )
+    rows = requests(
+        *in_order, hits(1, "b", "/1"), hits(1, "b", "/2"), hits(1, "c", "/1"), hits(1, "c", "/2", second=1801)
+    )
     steps = [F.col("url") == url for url in ("/1", "/2", "/3", "/4")]
     expected = (1, 4, 3, 0.75), (2, 3, 1, 1 / 3), (3, 1, 0, 0.0), (4, 0, 0, None)
     assert_rows(sessions.funnel(rows, steps), "step eligible sessions conversion", *expected)
 
 
 def test_a_visit_lasts_through_exactly_1800_idle_seconds(requests):
-    views = page_views(requests(hits(url="/a/"), hits(url="/b/", second=1800), hits(url="/a/", second=3601), hits(url="/x.png")))
+    views = page_views(
+        requests(hits(url="/a/"), hits(url="/b/", second=1800), hits(url="/a/", second=3601), hits(url="/x.png"))
+    )
     expected = ("/a/", 2, 2, 1, 1, 0.5), ("/b/", 1, 0, 1, 0, None)
     assert_rows(navigation.entry_exit_pages(views), "page views entries exits bounces bounce_rate", *expected)
 
@@ -231,13 +284,25 @@ def test_a_reload_and_a_last_page_give_no_dwell_time(requests):
 def test_overlong_lines_are_read_by_their_quotes(spark):
     lines = [log_line(url="/a b"), log_line(url="/c") + ' "referrer" "agent"', f'{STAMP} "GET /a b c" ok 1', log_line()]
     expected = (0, True, "/a b", "200"), (1, True, "/c", "200"), (2, False, None, None)
-    assert_rows(quality.recover_overlong_lines(lines_frame(spark, lines)), "line_id recovered url response_code", *expected)
+    assert_rows(
+        quality.recover_overlong_lines(lines_frame(spark, lines)), "line_id recovered url response_code", *expected
+    )
 
 
 def test_rejected_lines_of_one_shape_are_counted_together(spark):
-    rows = [(0, "web", at(2), "junk 12"), (1, None, at(1), "else 345"), (2, "web", at(3), "?"), (3, "web", at(0), log_line())]
+    rows = [
+        (0, "web", at(2), "junk 12"),
+        (1, None, at(1), "else 345"),
+        (2, "web", at(3), "?"),
+        (3, "web", at(0), log_line()),
+    ]
     shapes = quality.rejected_line_shapes(frame(spark, rows, SCHEMAS["access_log"]))
-    assert_rows(shapes, "lines servers first_received last_received example", (2, 1, at(1), at(2), "else 345"), (1, 1, at(3), at(3), "?"))
+    assert_rows(
+        shapes,
+        "lines servers first_received last_received example",
+        (2, 1, at(1), at(2), "else 345"),
+        (1, 1, at(3), at(3), "?"),
+    )
 
 
 def test_the_first_delivery_stays_and_equal_text_under_another_id_too(spark):
