@@ -46,7 +46,7 @@ from logtally.storage import materialize, release
 # numbers big-endian makes places compare as strings.
 _PLACE = ("rank", "version", "start")
 _SIGN = np.int64(-(2**63))
-_PIECES = "anchor bigint, spread bigint, rank bigint, version bigint, start bigint, piece binary"
+_PIECES = "anchor bigint, spread bigint, recurs boolean, rank bigint, version bigint, start bigint, piece binary"
 _SPANS = "rank bigint, version bigint, start bigint, end bigint"
 _FINDINGS = pa.schema([*((name, pa.int64()) for name in (*_PLACE, "end", "merge_key")), ("run", pa.binary())])
 _CUT = "removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -161,6 +161,7 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             columns = {
                 "anchor": pieces.anchors[chosen],
                 "spread": spreads[listed_at[at[chosen]]],
+                "recurs": pieces.recurs[chosen],
                 "rank": block["rank"].take(rows),
                 "version": block["version"].take(rows),
                 "start": starts - bounds[rows],
@@ -183,9 +184,17 @@ def _search_shard(length: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch
     coded = shard["piece"].dictionary_encode()
     codes, by_age = coded.indices.to_numpy(), np.argsort(age)
     originals = by_age[np.unique(codes[by_age], return_index=True)[1]]
-    data, bounds = unpack_bytes(coded.dictionary)
     copies = np.flatnonzero(age > age[originals[codes]])
-    yield _spans(places[copies], np.diff(bounds)[codes[copies]])
+    yield _spans(places[copies], np.diff(byte_bounds(shard["piece"]))[copies])
+
+    # A piece that is now alone with its anchor, and holds it once, has nothing left to be compared with.
+    anchors, spreads, recurs = (np.asarray(shard[name])[originals] for name in ("anchor", "spread", "recurs"))
+    _, anchor_of, sharing = np.unique(anchors, return_inverse=True, return_counts=True)
+    searched = np.flatnonzero((sharing[anchor_of] > 1) | (spreads > 1) | recurs)
+    if not len(searched):
+        return
+    originals, anchors, spreads = originals[searched], anchors[searched], spreads[searched]
+    data, bounds = unpack_bytes(coded.dictionary.take(searched))
 
     order = suffix_array(data)
     groups = np.cumsum(common_prefixes(data, order) < length)
@@ -203,7 +212,6 @@ def _search_shard(length: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch
     runs = run_bounds(repeats - np.arange(len(repeats)), piece_at[repeats])
     yield _spans(places_of(repeats[runs[:-1]]), np.diff(runs) + length - 1)
 
-    anchors, spreads = (shard[name].to_numpy()[originals] for name in ("anchor", "spread"))
     heads = windows[is_earliest]
     heads = heads[spreads[piece_at[heads]] > 1]
     hashes = (hash_slices(data, heads, np.full(len(heads), length)) >> np.uint64(1)).view(np.int64)
