@@ -15,7 +15,7 @@ from functools import cached_property, partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import bounds_of, pack_struct, sigmoid
@@ -29,6 +29,8 @@ _LENGTH_OFFSET = 25
 _STEM_LENGTHS = (4, 5, 6)
 # A learned term or exception needs this many documents. A document with this many matches is accounted for.
 _SUPPORT, _ENOUGH_MATCHES = 2, 2
+# Before any evidence, about one word in a thousand is taken to be a term.
+_PRIOR_LOG_ODDS, _LEAST_BELIEF = math.log(1 / 1000), 0.25
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class Lexicon:
         return scored.where(F.col("score") < threshold).select("document.*")
 
     def matches(self, folded: str, nested: bool = False) -> Iterator[tuple[int, int, str]]:
-        """The start, end and term of the matches outside exceptions; with ``nested``, also those inside longer terms."""
+        """The start, end and term of each match outside exceptions; with ``nested``, also within longer terms."""
         if not len(self._automaton):
             return
         # A span takes in the space before a match and leaves out the one after it, so neighbours don't overlap.
@@ -104,21 +106,23 @@ def fit_lexicon(
 
     Spark counts the sample's words and word stems by label and proposes the ``max_terms`` that most
     mark toxic texts. Word pairs that hold such a term only in clean texts become exceptions. A term
-    stays if chance cannot explain it, or if it accounts for toxic texts that stronger terms don't.
-    Its weight is the share of its texts that are toxic. Equal texts count once. Without toxic
-    examples the lexicon is empty and nothing is toxic.
+    stays if it accounts for toxic texts that stronger terms don't, or else as far as chance fails to
+    explain it. Its weight also follows the share of its texts that are toxic. Equal texts count
+    once. Without toxic examples the lexicon is empty and nothing is toxic.
     """
     empty = Lexicon({})
     labelled = labelled_sample(documents.select("doc_id", "text"), labels, "toxic", max_rows, seed)
     folded = map_blocks(partial(_fold, empty.folder), "string", valid_text("text")).alias("text")
     sample = materialize(labelled.select(folded, "label").groupBy("text").agg(F.max("label").alias("label")))
-    size, toxic = sample.agg(F.count("*"), F.sum("label")).first()
-    toxic_share = ((toxic or 0) + 1) / (size + 2)
+    # By chance, a word turns up in toxic documents as often as they have of all text.
+    length = F.length("text")
+    size, toxic_size, usual_length = sample.agg(F.sum(length), F.sum(length * F.col("label")), F.avg(length)).first()
+    toxic_share = ((toxic_size or 0) + 1) / ((size or 0) + 2)
 
     proposed = replace(empty, terms=dict.fromkeys(_proposed_terms(sample, toxic_share, max_terms), 1.0))
     proposed = replace(proposed, exceptions=_harmless_pairs(_sightings(sample, proposed), max_terms))
     sightings = materialize(_sightings(sample, proposed).drop("pairs"))
-    weights = _chosen_weights(_term_counts(sightings), toxic_share)
+    weights = _chosen_weights(_term_counts(sightings, usual_length or 1), toxic_share)
     lexicon = replace(proposed, terms=weights, exceptions=_covering(proposed.exceptions, weights))
 
     found = lexicon.score(sample).select("label", "matches", F.regexp_count("text", F.lit(" ")) - 1).collect()
@@ -138,7 +142,7 @@ def _fold(folder: Folder, texts: pa.Array) -> pa.Array:
     return pa.array(folder.fold(texts.to_pylist()).split(TEXT_END)[:-1], pa.string())
 
 
-def _evidence(toxic, clean, toxic_share: float):
+def _evidence(toxic: Column | float, clean: Column | int, toxic_share: float) -> Column | float:
     """The log-likelihood ratio of a term's documents being toxic nine times in ten, against toxic by chance."""
     return toxic * math.log(0.9 / min(toxic_share, 0.5)) + clean * math.log(0.1 / (1 - min(toxic_share, 0.5)))
 
@@ -166,7 +170,9 @@ def _sightings(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
     """A row per document and term: the ``places`` of its matches, and the word ``pairs`` that they are part of."""
     sighting = "struct<term: string, places: array<int>, pairs: array<string>>"
     found = map_blocks(partial(_sight, lexicon), f"array<{sighting}>", F.col("text"))
-    return sample.select(F.xxhash64("text").alias("document"), "label", F.inline(found))
+    return sample.select(
+        F.xxhash64("text").alias("document"), F.length("text").alias("length"), "label", F.inline(found)
+    )
 
 
 def _sight(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
@@ -190,14 +196,18 @@ def _harmless_pairs(sightings: DataFrame, max_pairs: int) -> list[str]:
     return [row.pair for row in harmless.orderBy(F.desc("documents"), "pair").take(max_pairs)]
 
 
-def _term_counts(sightings: DataFrame) -> list[Row]:
-    """Each term's number of ``clean`` documents, and a few of its places in each ``toxic`` one."""
-    is_toxic = F.col("label") == 1
+def _term_counts(sightings: DataFrame, usual_length: float) -> list[Row]:
+    """Each term's number of ``clean`` documents, and for each ``toxic`` one its vote and a few of the term's places.
+
+    A long document holds almost any word, so its vote counts for less.
+    """
+    vote = F.least(usual_length / F.col("length"), F.lit(1.0))
+    is_toxic, seen = F.col("label") == 1, F.struct("document", vote, F.slice("places", 1, _ENOUGH_MATCHES))
     return (
         sightings.groupBy("term")
         .agg(
             F.count_if(~is_toxic).alias("clean"),
-            F.collect_list(F.when(is_toxic, F.struct("document", F.slice("places", 1, _ENOUGH_MATCHES)))).alias("toxic"),
+            F.collect_list(F.when(is_toxic, seen)).alias("toxic"),
             F.sum(F.when(is_toxic, F.size("places")).otherwise(0)).alias("matches"),
         )
         .collect()
@@ -206,17 +216,19 @@ def _term_counts(sightings: DataFrame) -> list[Row]:
 
 def _chosen_weights(terms: list[Row], toxic_share: float) -> dict[str, float]:
     """Take terms in order of evidence. Of equal ones the more frequent goes first, and then the more specific."""
-    beyond_chance = math.log(1000 * (len(terms) + 1))
-    evidence = {row.term: _evidence(len(row.toxic), row.clean, toxic_share) for row in terms}
-    order = sorted(terms, key=lambda row: (-evidence[row.term], -row.matches, "*" in row.term, -len(row.term), row.term))
+    evidence = {row.term: _evidence(math.fsum(seen[1] for seen in row.toxic), row.clean, toxic_share) for row in terms}
     weights, matched = {}, defaultdict(set)
-    for term, clean, toxic, _ in order:
-        adding = [document for document, places in toxic if not matched[document].issuperset(places)]
-        unexplained = sum(len(matched[document]) < _ENOUGH_MATCHES for document in adding)
-        is_proven = _evidence(len(adding), clean, toxic_share) >= beyond_chance
-        if is_proven or (unexplained >= _SUPPORT and _evidence(unexplained, clean, toxic_share) > 0):
-            weights[term] = (len(toxic) + 1) / (len(toxic) + clean + 2)
-            for document, places in toxic:
+    for term, clean, toxic, _ in sorted(
+        terms, key=lambda row: (-evidence[row.term], -row.matches, "*" in row.term, -len(row.term), row.term)
+    ):
+        adding = [(document, vote) for document, vote, places in toxic if not matched[document].issuperset(places)]
+        unexplained = [vote for document, vote in adding if len(matched[document]) < _ENOUGH_MATCHES]
+        log_odds = _PRIOR_LOG_ODDS + _evidence(math.fsum(vote for _, vote in adding), clean, toxic_share)
+        is_needed = len(unexplained) >= _SUPPORT and _evidence(math.fsum(unexplained) - 1, clean, toxic_share) > 0
+        belief = 1.0 if is_needed else float(sigmoid(log_odds))
+        if belief >= _LEAST_BELIEF:
+            weights[term] = belief * (len(toxic) + 1) / (len(toxic) + clean + 2)
+            for document, _, places in toxic:
                 matched[document].update(places)
     return weights
 
