@@ -105,7 +105,7 @@ def write_outputs(counts: DataFrame, settings: ReportSettings, outputs: ReportOu
         leaders = top_n(counts_of(report, item), settings.number_of_results)
         csv_reports.write_report(leaders, item, getattr(outputs, report), settings.single_file)
     if outputs.corrupt:
-        entries = _repeat(counts_of("corrupt", "value"))
+        entries = _repeat(counts_of("corrupt", "value"), spread=not settings.single_file)
         csv_reports.write_csv(entries, outputs.corrupt, single_file=settings.single_file)
     if outputs.unreadable:
         names = counts_of("unreadable", "file_name").select("file_name")
@@ -131,8 +131,11 @@ def read_outputs(spark: SparkSession, outputs: ReportOutputs) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
-def _repeat(counts: DataFrame) -> DataFrame:
-    """Each ``value`` as often as its ``count``, in two steps so that no array grows large."""
+def _repeat(counts: DataFrame, spread: bool) -> DataFrame:
+    """Each ``value`` as often as its ``count``, in portions that are small and can be ``spread`` over all tasks."""
     done = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_ROW))
     copies = F.least(F.col("count") - F.col("done"), F.lit(_COPIES_PER_ROW)).cast("int")
-    return counts.withColumn("done", F.explode(done)).select(F.explode(F.array_repeat("value", copies)).alias("value"))
+    portions = counts.withColumn("done", F.explode(done))
+    if spread:
+        portions = portions.repartition(counts.sparkSession.sparkContext.defaultParallelism, "value", "done")
+    return portions.select(F.explode(F.array_repeat("value", copies)).alias("value"))
