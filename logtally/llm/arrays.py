@@ -13,6 +13,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def keep_freed_memory() -> None:
+    """Have later work arrays reuse freed memory instead of faulting in new pages for every one.
+
+    The C allocator keeps freed blocks up to the size of the largest that it has seen freed, at most 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

@@ -29,6 +29,7 @@ from logtally.llm.arrays import (
     bounds_of,
     byte_bounds,
     hash_slices,
+    keep_freed_memory,
     pack_bytes,
     pack_lists,
     pack_struct,
@@ -40,7 +41,7 @@ from logtally.llm.arrays import (
 )
 from logtally.llm.batches import BLOCK_BYTES, block_bounds, map_blocks, spare_name, whole_groups, with_fields
 from logtally.llm.suffix_arrays import MAX_PIECE_WINDOWS, anchored_pieces, common_prefixes, merge_runs, suffix_array
-from logtally.storage import materialize, release
+from logtally.storage import materialize, release, using_settings
 
 # A place is a document's rank and version and a byte offset. Flipping the sign bit and writing the
 # numbers big-endian makes places compare as strings.
@@ -51,6 +52,8 @@ _SPANS = "rank bigint, version bigint, start bigint, end bigint"
 _FINDINGS = pa.schema([*((name, pa.int64()) for name in (*_PLACE, "end", "merge_key")), ("run", pa.binary())])
 _CUT = "removed array<struct<start: bigint, end: bigint>>, kept binary"
 _SHARD_BYTES = 1 << 20
+# Tasks cut Arrow batches into blocks anyway, and small batches reuse their memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # A window takes many times its share of a piece, so a shard's worth of them is merged in several parts.
 _MERGES_PER_SHARD = 8
 
@@ -90,7 +93,8 @@ def _with_cuts(documents: DataFrame, length: int, pieces_per_anchor: int, whole_
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     version = F.xxhash64(F.col("doc_id").isNull(), content)
     texts = documents.select(rank.alias("rank"), version.alias("version"), content.alias("content"))
-    spans = _repeated_spans(texts, length, pieces_per_anchor)
+    with using_settings(documents.sparkSession, _SMALL_BATCHES):
+        spans = _repeated_spans(texts, length, pieces_per_anchor)
 
     found = spare_name(documents, "repeats")
     is_own = (F.col(found)["rank"] == rank) & (F.col(found)["version"] == version)
@@ -142,12 +146,14 @@ def _candidate_pieces(texts: DataFrame, length: int, pieces_per_anchor: int) ->
 
 def _list_anchors(length: int, texts: pa.Array) -> pa.Array:
     """The anchor of each piece, twice if it recurs within the piece."""
+    keep_freed_memory()
     pieces = anchored_pieces(*unpack_bytes(texts), length)
     rows = np.repeat(pieces.rows, 1 + pieces.recurs)
     return pack_lists(np.repeat(pieces.anchors, 1 + pieces.recurs), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
 def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keep_freed_memory()
     for batch in batches:
         for start, stop in pairwise(block_bounds(byte_bounds(batch["content"]), BLOCK_BYTES)):
             block = batch[start:stop]
@@ -171,6 +177,7 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _search_shards(length: int, keys: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keep_freed_memory()
     for shard, _ in whole_groups(batches, keys, "piece", _SHARD_BYTES):
         yield from _search_shard(length, shard)
 

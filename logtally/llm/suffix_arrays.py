@@ -65,8 +65,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     order, group = np.arange(size), np.empty(size, np.int64)
     places, keys = np.arange(size), eight_bytes(data, ">")[:size].astype(np.uint64)
     while len(places):
-        by_key = np.argsort(keys)
-        keys, suffixes = keys[by_key], order[places[by_key]]
+        keys, by_key = _sorted(keys)
+        suffixes = order.take(places.take(by_key))
         order[places] = suffixes
         is_first = np.ones(len(keys) + 1, bool)
         is_first[1:-1] = keys[1:] != keys[:-1]
@@ -74,10 +74,12 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         group[suffixes] = firsts
 
         tied = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
-        places, further = places[tied], suffixes[tied] + depth
+        places, further = places.take(tied), suffixes.take(tied) + depth
+        following = group.take(further, mode="clip") + depth
         # A suffix that ends within the depth goes before those that go on, and the shorter the earlier.
-        following = np.where(further < size, size + group.take(further, mode="clip"), size - 1 - suffixes[tied])
-        keys, depth = firsts[tied] * (2 * size) + following, 2 * depth
+        ending = np.flatnonzero(further >= size)
+        following[ending] = size + depth - 1 - further[ending]
+        keys, depth = firsts.take(tied) * (size + depth) + following, 2 * depth
     return order
 
 
@@ -90,19 +92,23 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     size = len(data)
     previous = np.full(size, size)
     previous[order[1:]] = order[:-1]
-    words, lengths = eight_bytes(data), np.empty(size, np.int64)
+    words, lengths = eight_bytes(data).copy(), np.empty(size, np.int64)
     shared = np.zeros(-(-size // _LANE), np.int64)
     for step in range(min(_LANE, size)):
         own, other = np.arange(step, size, _LANE), previous[step::_LANE].copy()
         room = size - np.maximum(own, other)
         shared = np.clip(shared[: len(own)] - 1, 0, room)
-        lanes = np.arange(len(own))
+        lanes, ahead = np.arange(len(own)), np.zeros((1, 1), np.int64)
         while len(lanes):
-            known = shared[lanes]
-            differing = words[own[lanes] + known] ^ words[other[lanes] + known]
-            equal = np.minimum(np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3, room[lanes] - known)
-            shared[lanes] = known + equal
-            lanes = lanes[equal == 8]
+            # Eight bytes are compared at once, and ever more of them in the few walks that keep matching.
+            known = shared[lanes] + ahead
+            differing = words.take(own[lanes] + known, mode="clip") ^ words.take(other[lanes] + known, mode="clip")
+            equal = np.where(
+                differing, ahead + (np.bitwise_count(differing ^ (differing - 1)) - 1 >> 3), 8 * len(ahead)
+            )
+            equal = np.minimum(equal.min(axis=0), room[lanes] - known[0])
+            shared[lanes] += equal
+            lanes, ahead = lanes[equal == 8 * len(ahead)], 8 * np.arange(min(4 * len(ahead), _LANE))[:, None]
         lengths[step::_LANE] = shared
     return lengths[order]
 
@@ -123,6 +129,16 @@ def merge_runs(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(merged, at[~in_both], later[~in_both]), lost
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and where each was. Sorting both as one number, where they fit, is several times faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        by_key = np.argsort(keys)
+        return keys.take(by_key), by_key
+    packed = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of every substring of ``gram`` bytes, which is a power of two."""
     width = min(gram, 8)
