@@ -1,7 +1,7 @@
 """From the bytes of log files to their lines, telling whole gzip files from damaged ones.
 
 Spark's text reader either fails on a damaged gzip file or keeps its readable start without a word.
-This is the one place where Python touches data: it only unzips, in blocks, and Spark does the rest.
+This is the one place where Python touches logs: it only unzips, in blocks, and Spark does the rest.
 """
 
 from __future__ import annotations
