@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.addresses import path_of
 from logtally.plans.inputs import archived_records, log_requests, over_inputs, top_ten
-from logtally.reports import sessions, traffic
+from logtally.reports import caching, sessions, traffic
 
 
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,11 @@ BILLABLE_BANDWIDTH_SQL = over_inputs("""
     GROUP BY c.server, c.month""")
 
 
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that a cache of 10 to 10,000 URLs would have served on each UTC day."""
+    return caching.hit_curve(log_requests(spark, data_dir))
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions, which end after thirty idle minutes."""
     return sessions.sessions(log_requests(spark, data_dir))
