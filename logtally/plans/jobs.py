@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.jobs import archive, configured_runs, exports, incremental, late_lines, request_table
+from logtally.jobs.retention import RecordStore
 from logtally.jobs.visitor_table import VisitorTable
 from logtally.operators.parsing import RECORD_COLUMNS, corrupt_entries
 from logtally.plans.daily import TOP_URLS_SQL, TOP_VISITORS_SQL
@@ -169,6 +171,24 @@ VISITOR_PROFILE_UPSERT_SQL = over_inputs("""
     FROM all_records WHERE visitor IS NOT NULL AND day IS NOT NULL GROUP BY visitor""")
 
 
+def log_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept records and the summary of expired ones, after two loads that each end with an expiry."""
+    store = RecordStore(spark, new_folder(spark, "retention"))
+    store.add(archived_records(spark, data_dir), load="request_archive")
+    store.expire(before=date(2023, 12, 12))
+    store.add(log_records(spark, data_dir), load="access_log")
+    store.expire(before=date(2024, 1, 1))
+    return store.counts()
+
+
+LOG_RETENTION_JOB_SQL = over_inputs("""
+    SELECT 'detail' AS tier, day, visitor, url, response_code, count(*) AS count
+    FROM all_records WHERE day >= DATE '2024-01-01' GROUP BY ALL
+    UNION ALL
+    SELECT 'summary', day, NULL, regexp_extract(url, '^[^?#]*'), response_code, count(*)
+    FROM all_records WHERE day IS NULL OR day < DATE '2024-01-01' GROUP BY ALL""")
+
+
 def masked_log_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The records with pseudonyms for visitors and without query strings.
 

@@ -8,7 +8,7 @@ which batches are in::
     commits/0000000007.json
 
 Nothing is changed once written, and only the last commit file is ever needed. A DataFrame keeps
-showing the state it was read in for ``KEPT_COMMITS`` further commits.
+showing the state it was read in for ``KEPT_COMMITS`` further commits, or until ``purge``.
 """
 
 from __future__ import annotations
@@ -112,6 +112,11 @@ class VersionedTable:
         """What ``append`` was given to remember."""
         return self._last_commit().notes
 
+    @property
+    def partitions(self) -> set[str]:
+        """The names of the partitions that hold rows."""
+        return set(self._last_commit().versions)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
         return self._combine(self.read_partial(partitions))
@@ -160,6 +165,11 @@ class VersionedTable:
         finally:
             rows.unpersist()
 
+    def rewrite(self, partitions: set[str], change: Combine) -> None:
+        """Replace the rows of some partitions by ``change`` of them, which may move rows among these."""
+        last = self._last_commit()
+        self._replace(last, partitions, change(self._read(last.folders(partitions))))
+
     def follow(self, source: VersionedTable, derive: Combine) -> None:
         """Catch up with a table that is partitioned alike, deriving only the partitions that changed."""
         last, latest = self._last_commit(), source._last_commit()
@@ -169,6 +179,10 @@ class VersionedTable:
             rows = derive(source._combine(source._read(latest.folders(changed))))
             self._replace(replace(last, source_versions=seen), changed, rows)
 
+    def purge(self) -> None:
+        """Remove at once the folders that this object wrote and that the table no longer uses."""
+        self._remove_replaced(self._last_commit(), kept_commits=0)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced partitions and of unfinished writes.
 
@@ -211,13 +225,16 @@ class VersionedTable:
         storage.write_text(self._spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
 
         self._own_commits.append(commit.number)
-        self._own_folders |= dict.fromkeys(commit.folders() & self._own_folders.keys(), commit.number)
-        oldest = commit.number - KEPT_COMMITS
+        self._remove_replaced(commit, KEPT_COMMITS)
+
+    def _remove_replaced(self, last: _Commit, kept_commits: int) -> None:
+        self._own_folders |= dict.fromkeys(last.folders() & self._own_folders.keys(), last.number)
+        oldest = last.number - kept_commits
         for version, name in [folder for folder, used in self._own_folders.items() if used < oldest]:
-            del self._own_folders[version, name]
-            is_last = all(other != version for other, _ in self._own_folders)
+            is_last = sum(other == version for other, _ in self._own_folders) == 1
             storage.remove_own(self._spark, self._path("data", version, "" if is_last else f"part={name}"))
-        while self._own_commits[0] < oldest:
+            del self._own_folders[version, name]
+        while self._own_commits and self._own_commits[0] < oldest:
             storage.remove_own(self._spark, self._commit_file(self._own_commits.pop(0)))
 
     def _read(self, folders: set[tuple[str, str]]) -> DataFrame:
