@@ -32,6 +32,11 @@ class Ranking:
     def columns(self) -> tuple[str, ...]:
         return (self.by,) if isinstance(self.by, str) else tuple(self.by)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that decide a row's rank."""
+        return list(dict.fromkeys([*self.within, *self.columns]))
+
     def dense_rank(self, *split_by: Column) -> Column:
         """The rank as a plain window function, for groups that are known to be small or are split further."""
         directions = [self.descending] * len(self.columns) if isinstance(self.descending, bool) else self.descending
@@ -43,17 +48,14 @@ PER_DATE = Ranking(("date",))
 PER_DAY = Ranking(("day",))
 
 
-def dense_ranks(rows: DataFrame, ranking: Ranking = PER_DATE, up_to: int | None = None) -> DataFrame:
-    """Add ``dense_rank`` to every row, or keep only the rows that are ranked ``up_to`` some limit.
+def dense_ranks(rows: DataFrame, ranking: Ranking = PER_DATE) -> DataFrame:
+    """Add ``dense_rank`` to every row.
 
     A dense rank depends only on the distinct values in a group, and counts that add up to *t*
     have at most sqrt(2t) of them. Only those are sorted; the rows then look their rank up.
     """
-    keys = list(dict.fromkeys([*ranking.within, *ranking.columns]))
-    levels = rows.select(keys).distinct().withColumn("dense_rank", ranking.dense_rank())
-    if up_to is not None:
-        levels = levels.where(F.col("dense_rank") <= up_to)
-    return join_null_safe(rows, levels, keys)
+    levels = rows.select(ranking.keys).distinct().withColumn("dense_rank", ranking.dense_rank())
+    return join_null_safe(rows, levels, ranking.keys)
 
 
 def top_n(rows: DataFrame, n: int, ranking: Ranking = PER_DATE) -> DataFrame:
@@ -65,6 +67,10 @@ def top_n(rows: DataFrame, n: int, ranking: Ranking = PER_DATE) -> DataFrame:
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
-    in_part = ranking.dense_rank(F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-    contenders = rows.withColumn("dense_rank", in_part).where(F.col("dense_rank") <= n).drop("dense_rank")
-    return dense_ranks(contenders, ranking, up_to=n)
+    is_top, salt = F.col("dense_rank") <= n, F.col("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    contenders = salted.withColumn("dense_rank", ranking.dense_rank(salt)).where(is_top).drop("dense_rank")
+    # Neither distinct needs a shuffle: each works on the partitions of the window before it.
+    of_parts = contenders.select(*ranking.keys, salt).distinct()
+    levels = of_parts.select(*ranking.keys, ranking.dense_rank().alias("dense_rank")).where(is_top).distinct()
+    return join_null_safe(contenders.drop("_salt"), levels, ranking.keys)
