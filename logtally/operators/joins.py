@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name in SQL text, which reaches the JVM in one call where a built expression takes dozens."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys``, matching null with null and keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

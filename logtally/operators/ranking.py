@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_null_safe
+from logtally.operators.joins import join_null_safe, quoted
 
-# The contenders of one group are spread over this many tasks.
+# The rows of one group are spread over this many tasks.
 _SALTS = 64
 
 
@@ -17,7 +17,8 @@ _SALTS = 64
 class Ranking:
     """Which rows compete with each other (``within``; all if it is empty), and on which columns (``by``).
 
-    ``descending`` is the direction of all of them, or of each. Null comes last either way.
+    ``descending`` is the direction of all of them, or of each. Null comes last either way. A column
+    named ``count`` is taken to hold numbers of rows.
     """
 
     within: tuple[str, ...] = ("date",)
@@ -32,6 +33,12 @@ class Ranking:
     def columns(self) -> tuple[str, ...]:
         return (self.by,) if isinstance(self.by, str) else tuple(self.by)
 
+    @property
+    def directions(self) -> list[tuple[str, bool]]:
+        """Each column, and whether it descends."""
+        downward = [self.descending] * len(self.columns) if isinstance(self.descending, bool) else self.descending
+        return list(zip(self.columns, downward))
+
     @property
     def keys(self) -> list[str]:
         """The columns that decide a row's rank."""
@@ -39,8 +46,7 @@ class Ranking:
 
     def dense_rank(self, *split_by: Column) -> Column:
         """The rank as a plain window function, for groups that are known to be small or are split further."""
-        directions = [self.descending] * len(self.columns) if isinstance(self.descending, bool) else self.descending
-        order = [(F.desc if down else F.asc_nulls_last)(name) for name, down in zip(self.columns, directions)]
+        order = [(F.desc if down else F.asc_nulls_last)(name) for name, down in self.directions]
         return F.dense_rank().over(Window.partitionBy(*self.within, *split_by).orderBy(*order))
 
 
@@ -54,23 +60,53 @@ def dense_ranks(rows: DataFrame, ranking: Ranking = PER_DATE) -> DataFrame:
     A dense rank depends only on the distinct values in a group, and counts that add up to *t*
     have at most sqrt(2t) of them. Only those are sorted; the rows then look their rank up.
     """
-    levels = rows.select(ranking.keys).distinct().withColumn("dense_rank", ranking.dense_rank())
-    return join_null_safe(rows, levels, ranking.keys)
+    salted = _salted(rows)
+    levels = salted.groupBy(ranking.keys).agg(F.collect_set("_salt").alias("_salt"))
+    ranked = levels.withColumn("dense_rank", ranking.dense_rank()).withColumn("_salt", F.explode("_salt"))
+    return join_null_safe(salted, ranked, [*ranking.keys, "_salt"]).drop("_salt")
 
 
 def top_n(rows: DataFrame, n: int, ranking: Ranking = PER_DATE) -> DataFrame:
     """Keep the rows whose ``dense_rank`` is ``n`` or better. Ties are all kept.
 
-    A row in its group's top ``n`` is also in the top ``n`` of any part of the group. So groups are
-    split at random, and Spark cuts each part down before the shuffle. The contenders that remain
-    look their rank up, and tied rows never have to meet in one task, however many they are.
+    Each group's ``n`` best values are gathered into one row, its cut-off, and a row's rank is its
+    place among them. Groups are split at random and each part gets a copy of the cut-off, so tied
+    rows never have to meet in one task, however many they are.
+
+    Counts that add up to *t* take at most sqrt(2t) values, so they are gathered without any sort.
+    Other values may all differ, and each part is first cut down to its own top ``n``.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
-    is_top, salt = F.col("dense_rank") <= n, F.col("_salt")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-    contenders = salted.withColumn("dense_rank", ranking.dense_rank(salt)).where(is_top).drop("dense_rank")
-    # Neither distinct needs a shuffle: each works on the partitions of the window before it.
-    of_parts = contenders.select(*ranking.keys, salt).distinct()
-    levels = of_parts.select(*ranking.keys, ranking.dense_rank().alias("dense_rank")).where(is_top).distinct()
-    return join_null_safe(contenders.drop("_salt"), levels, ranking.keys)
+    contenders, names = _salted(rows), ", ".join(map(quoted, dict.fromkeys(ranking.columns)))
+    if ranking.columns == ("count",):
+        level = f"coalesce({'-' if ranking.directions[0][1] else ''}{names}, {2**63 - 1})"
+        in_order = f"sort_array(collect_set({level}))"
+    else:
+        in_part = ranking.dense_rank(F.col("_salt"))
+        contenders = contenders.withColumn("_rank", in_part).where(f"_rank <= {n}").drop("_rank")
+        level = f"struct({names})"
+        in_order = f"array_distinct(array_sort(collect_set({level}), {_comparison(ranking)}))"
+    cut_offs = contenders.groupBy(*ranking.within).agg(
+        F.expr(f"slice({in_order}, 1, {min(n, 2**31 - 1)}) AS _best"), F.expr("explode(collect_set(_salt)) AS _salt")
+    )
+    return (
+        join_null_safe(contenders, cut_offs, [*ranking.within, "_salt"])
+        .withColumn("dense_rank", F.expr(f"int(array_position(_best, {level}))"))
+        .where("dense_rank > 0")
+        .drop("_salt", "_best")
+    )
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    """The salt takes in every column, so that both sides of a join need the same ones and share their input."""
+    return rows.selectExpr("*", f"pmod(xxhash64(*), {_SALTS}) AS _salt")
+
+
+def _comparison(ranking: Ranking) -> str:
+    """The SQL function that orders two structs of the ranked columns, the better first."""
+    verdicts = []
+    for name, down in ranking.directions:
+        one, two = f"one.{quoted(name)}", f"two.{quoted(name)}"
+        verdicts.append(f"WHEN NOT {one} <=> {two} THEN if({two} IS NULL OR {one} {'>' if down else '<'} {two}, -1, 1)")
+    return f"(one, two) -> CASE {' '.join(verdicts)} ELSE 0 END"

@@ -64,11 +64,12 @@ def test_both_reports_come_from_one_scan_of_the_log(spark, odd_dir, capsys, quer
     assert plan_of(query(spark, odd_dir), capsys).count("split(rtrim") == 1
 
 
-def test_the_report_reads_one_column_and_shuffles_only_counts_and_contenders(spark, odd_dir, capsys):
+def test_the_report_reads_one_column_and_shuffles_only_counts_without_sorting_them(spark, odd_dir, capsys):
     plan = plan_of(daily.top_urls_all_codes(spark, odd_dir), capsys)
     assert "ReadSchema: struct<value:string>" in plan
-    steps = re.findall(r"Exchange hashpartitioning|partial_count|, Partial|FileScan", plan.partition("FileScan")[0])
-    assert steps[-4:] == ["Exchange hashpartitioning", ", Partial", "Exchange hashpartitioning", "partial_count"]
+    steps = re.findall(r"Exchange hashpartitioning|partial_count", plan.partition("FileScan")[0])
+    assert steps[-2:] == ["Exchange hashpartitioning", "partial_count"]
+    assert not re.search("Window|Sort ", plan)
 
 
 @pytest.mark.parametrize("read", [log_files.read_log_lines, log_files.read_delivered_files])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import similarity
 from logtally.operators.graphs import page_rank, shortest_paths
-from logtally.operators.ranking import top_n
+from logtally.operators.ranking import Ranking, dense_ranks, top_n
 from logtally.reports import daily, lookalikes, visitors
 from logtally.sources.tables import SCHEMAS
 from logtally.storage import materialize
@@ -28,8 +28,8 @@ AS_ON_A_CLUSTER = {
 }
 
 
-def most_received(spark, compute) -> int:
-    with settings(spark, AS_ON_A_CLUSTER), task_loads(spark) as loads:
+def most_received(spark, compute, adaptive: bool = True) -> int:
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.adaptive.enabled": adaptive}), task_loads(spark) as loads:
         compute().write.format("noop").mode("append").save()
     return max(load["received"] for load in loads)
 
@@ -40,6 +40,14 @@ def test_a_million_ties_do_not_meet_in_one_task(spark):
     assert most_received(spark, lambda: top_n(counts, 10)) < 200_000
 
 
+@pytest.mark.parametrize("by", ["count", "size", ("size", "id")])
+def test_rankings_spread_one_large_group_without_adaptive_execution(spark, by):
+    rows, ranking = spark.range(200_000).selectExpr("id", "'today' AS date", "1 AS count", "1 AS size"), Ranking(by=by)
+    assert most_received(spark, lambda: top_n(rows, 10, ranking), adaptive=False) < 40_000
+    if by == "count":
+        assert most_received(spark, lambda: dense_ranks(rows), adaptive=False) < 40_000
+
+
 @pytest.mark.parametrize("report", ["without robots", "drilldown"])
 def test_a_visitor_with_half_the_records_is_summed_before_its_join(spark, report):
     records = spark.range(200_000).selectExpr(
