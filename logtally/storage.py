@@ -5,17 +5,21 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_settings: ContextVar[Mapping[str, str | int]] = ContextVar("step_settings", default=_FREE_SHUFFLES)
+_tables_to_release: ContextVar[list[DataFrame]] = ContextVar("tables_to_release")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,12 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    with using_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(folder)
+    _in_own_session(rows, _step_settings.get()).write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     table = spark.read.schema(rows.schema).parquet(folder)
     _step_folders[table] = folder
+    _tables_to_release.get([]).append(table)
     return table
 
 
@@ -63,6 +67,32 @@ def release(*tables: DataFrame) -> None:
             remove_own(table.sparkSession, folder)
 
 
+@contextmanager
+def releasing_steps() -> Iterator[list[DataFrame]]:
+    """Release all tables that are materialized inside, at the end or on an error."""
+    tables: list[DataFrame] = []
+    outer = _tables_to_release.set(tables)
+    try:
+        yield tables
+    finally:
+        _tables_to_release.reset(outer)
+        release(*tables)
+
+
+def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A function that materializes what ``build`` returns, and releases the tables of all its steps."""
+
+    @wraps(build)
+    def build_and_store(*args, **kwargs) -> DataFrame:
+        with releasing_steps() as tables:
+            materialize(build(*args, **kwargs))
+            result = tables.pop()
+        _tables_to_release.get([]).append(result)
+        return result
+
+    return build_and_store
+
+
 def remove_own(spark: SparkSession, location: str) -> None:
     """Remove a file or folder that the caller itself made during this run."""
     file_system, path = _locate(spark, location)
@@ -70,6 +100,16 @@ def remove_own(spark: SparkSession, location: str) -> None:
     file_system.delete(path, True)
 
 
+@contextmanager
+def step_settings(settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Have the steps that are materialized inside run with other settings. No session of the caller changes."""
+    outer = _step_settings.set({**_step_settings.get(), **settings})
+    try:
+        yield
+    finally:
+        _step_settings.reset(outer)
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings of the session for one step, and then restore them."""
@@ -128,6 +168,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def _in_own_session(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a copy of their session, so that queries of other threads don't get the settings."""
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        copy.conf().set(name, str(value))
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan()), spark)
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, path = _locate(spark, pattern)
     return file_system.globStatus(path) or []
