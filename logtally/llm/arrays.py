@@ -47,6 +47,24 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
+def dense_rows(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The rows as a matrix, cut or padded with zeros to ``width``."""
+    lengths = np.minimum(np.diff(bounds), width)
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values[ranges(bounds[:-1], lengths)]
+    return matrix
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys from 0 up in order, and where each was. Sorting both as one number, where they fit, is much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        by_key = np.argsort(keys)
+        return keys.take(by_key), by_key
+    packed = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The bounds of the runs in which all keys stay the same."""
     changes = np.zeros(len(keys[0]) + 1, bool)

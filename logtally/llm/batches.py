@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,18 @@ def block_bounds(bounds: np.ndarray, size: int) -> list[int]:
     return cuts
 
 
+def batches_by_key(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each value of ``keys`` with a stream of its rows, for batches sorted by them. A group need not fit in memory."""
+    parts = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_bounds(*(np.asarray(batch[key]) for key in keys)).tolist())
+    )
+    return groupby(parts, lambda part: tuple(part[key][0].as_py() for key in keys))
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], payload: str, block_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

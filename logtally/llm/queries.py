@@ -1,6 +1,6 @@
 """Ready-made corpus queries over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
-They apply one operator with its usual settings to a whole table, and return a row per input row.
+They apply one operator with its usual settings to a whole table, and most return a row per input row.
 Large results are reduced to sizes and digests. The classifiers learn from some folds of the
 documents only, so that ``held_out`` rows show how well they do.
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm import bpe, embeddings, language, mixing, near_duplicates, quality, repeats, sharding, toxicity
 from logtally.llm.minhash import MinHash
+from logtally.llm.search import top_k
 from logtally.llm.training import in_fold
 
 SOURCE_WEIGHTS, MIX_SCALE, MAX_EPOCHS = (3, 1, 2), 1.5, 2.0
@@ -125,6 +126,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(lexicon.score(documents), TOXIC_SCORE)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id divides by 100, the ten others with the highest inner product in units of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10, scale=1024)
+
+
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS parts FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+    scored AS (
+        SELECT query.vec_id AS query_id, other.vec_id,
+               coalesce(list_sum(list_transform(query.parts, lambda x, i: x * other.parts[i])), 0)::BIGINT AS score
+        FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id WHERE query.vec_id % 100 = 0)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+           vec_id, score
+    FROM scored QUALIFY rank <= 10"""
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", predicted)

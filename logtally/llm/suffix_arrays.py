@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from logtally.llm.arrays import GOLDEN, eight_bytes, mix, ranges
+from logtally.llm.arrays import GOLDEN, eight_bytes, mix, ranges, sort_keys
 
 MAX_PIECE_WINDOWS = 1024
 _LANE = 64
@@ -65,7 +65,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     order, group = np.arange(size), np.empty(size, np.int64)
     places, keys = np.arange(size), eight_bytes(data, ">")[:size].astype(np.uint64)
     while len(places):
-        keys, by_key = _sorted(keys)
+        keys, by_key = sort_keys(keys)
         suffixes = order.take(places.take(by_key))
         order[places] = suffixes
         is_first = np.ones(len(keys) + 1, bool)
@@ -129,16 +129,6 @@ def merge_runs(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(merged, at[~in_both], later[~in_both]), lost
 
 
-def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys in order, and where each was. Sorting both as one number, where they fit, is several times faster."""
-    bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + bits > 63:
-        by_key = np.argsort(keys)
-        return keys.take(by_key), by_key
-    packed = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
-    return packed >> bits, packed & ((1 << bits) - 1)
-
-
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of every substring of ``gram`` bytes, which is a power of two."""
     width = min(gram, 8)

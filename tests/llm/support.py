@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
@@ -61,6 +62,12 @@ def labels(spark: SparkSession, rows: Iterable[tuple], name: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
+def vectors(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of ``vec_id``, ``embedding`` and perhaps ``label``."""
+    schema = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with a column for each clashing name that they don't have yet."""
     return rows.select("*", *(F.lit(f"own {name}").alias(name) for name in CLASHING if name not in rows.columns))
@@ -122,3 +129,40 @@ def without_repeats(rows: Iterable[tuple[int, str | None]], length: int) -> dict
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         results[doc_id] = spans, b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return results
+
+
+def one_edit_apart(one: str, two: str) -> bool:
+    short, long = sorted((one, two), key=len)
+    if len(short) == len(long):
+        return sum(left != right for left, right in zip(one, two)) == 1
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def variant_groups(occurrences: Iterable[str]) -> set[tuple]:
+    """Each word's form, root and counts, by comparing it with every other word."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= 6 and n >= 5}
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return {
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    }
+
+
+def runs_and_collapsed(text: str | None, min_words: int = 12) -> tuple[list[tuple[int, int, int]], str]:
+    """A text's runs and its collapsed form, by trying every period at every word."""
+    words, runs = re.findall(r"[^\x20\x09-\x0D]+", text or ""), []
+    for period in range(1, len(words) // 2 + 1):
+        matching = bytes(one == two for one, two in zip(words, words[period:]))
+        for stretch in re.finditer(b"\x01{%d,}" % max(period, min_words - period), matching):
+            run = words[stretch.start() : stretch.end() + period]
+            if all(run[smaller:] != run[:-smaller] for smaller in range(1, period)):
+                runs.append((stretch.start(), len(run), period))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    kept = (word for at, word in enumerate(words) if at not in dropped)
+    return sorted(runs, key=lambda run: (run[0], run[2])), " ".join(kept)
