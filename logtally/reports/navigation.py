@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import times
-from logtally.operators.graphs import page_rank, shortest_paths
+from logtally.operators.graphs import shortest_paths
 from logtally.operators.itemsets import frequent_sets
+from logtally.operators.page_rank import page_rank
 from logtally.operators.quantiles import exact_percentiles
 from logtally.operators.timelines import item_spans, with_neighbours
 from logtally.reports.sessions import SESSION_GAP

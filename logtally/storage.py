@@ -110,19 +110,6 @@ def step_settings(settings: Mapping[str, str | int]) -> Iterator[None]:
         _step_settings.reset(outer)
 
 
-@contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change settings of the session for one step, and then restore them."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     return [match.getPath().toString() for match in _matches(spark, pattern)]
