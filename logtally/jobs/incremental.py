@@ -1,55 +1,117 @@
 """Keep the daily counts and both reports current as batches of log lines come in.
 
-A batch writes its own counts and the reports of the days it touches. It reads those days' stored
-counts to rank them, but does not rewrite them.
+A batch appends its own counts, and keeps the ranks up without reading the stored ones. For that, each
+report and date has a list of leaders with their exact counts, and a bound on the count of any other
+item. A batch adds to the leaders, and raises the bound by the most that it gave to one of the others.
+While the bound stays below the last reported count, no other item can have entered the report. Only
+when it does not is that day counted afresh, which brings the bound down again.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import times
 from logtally.operators.parsing import parse_records
-from logtally.operators.ranking import top_n
+from logtally.operators.ranking import with_levels
 from logtally.reports.daily import DEFAULT_EXCLUDED_CODES, DEFAULT_N, PER_REPORT_AND_DATE, Codes, report_items, tally
-from logtally.sources.versioned import VersionedTable
+from logtally.sources.versioned import VersionedTable, distinct_partitions, partition_name
 
 _COUNTS = "report string, item string, date string, count bigint, last_batch bigint"
+_LEADERS = f"{_COUNTS}, dense_rank int, bound bigint"
+_GROUP = list(PER_REPORT_AND_DATE.within)
 _MICROS = 1_000_000
 
 
 class ReportStore:
-    """Stored ``counts`` and ``reports`` by day. Dates that are no real day share one partition.
+    """Stored ``counts`` and ``leaders`` by day. Dates that are no real day share one partition.
 
+    The leaders are the items of the report, and as many further levels as fit into ``watched`` items.
     ``last_batch`` is the highest batch number that added to a row. The settings must stay the same
     for the life of the folder.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, n: int = DEFAULT_N, excluded_codes: Codes = DEFAULT_EXCLUDED_CODES
+        self,
+        spark: SparkSession,
+        folder: str,
+        n: int = DEFAULT_N,
+        excluded_codes: Codes = DEFAULT_EXCLUDED_CODES,
+        watched: int = 200,
     ):
-        day = times.day_of(F.col("date"))
-        self.counts = VersionedTable(spark, posixpath.join(folder, "counts"), _COUNTS, day, _sum_counts)
-        self.reports = VersionedTable(spark, posixpath.join(folder, "reports"), f"{_COUNTS}, dense_rank int", day)
+        if n < 1:
+            raise ValueError(f"n must be at least 1, not {n}")
+        self._day = times.day_of(F.col("date"))
+        self.counts = VersionedTable(spark, posixpath.join(folder, "counts"), _COUNTS, self._day, _sum_counts)
+        self.leaders = VersionedTable(spark, posixpath.join(folder, "leaders"), _LEADERS, self._day)
         self._n = n
+        self._watched = watched
         self._items = report_items(excluded_codes)
 
     def add(self, lines: DataFrame, batch: int) -> None:
         """Count a batch in, unless that was done before, and bring the reports up to the counts."""
-        self.counts.append(batch, self.count(lines, batch))
-        self.refresh()
+        self.merge(self.count(lines, batch), batch)
 
     def count(self, lines: DataFrame, batch: int) -> DataFrame:
         """The partial counts of some lines."""
         return tally(parse_records(lines), self._items).withColumn("last_batch", F.lit(batch).cast("bigint"))
 
+    def merge(self, counts: DataFrame, batch: int | None, notes: Mapping[str, list[int]] | None = None) -> None:
+        """Append partial counts as ``VersionedTable.append`` does, and update the leaders of their days."""
+        self.refresh()
+        counts.persist()
+        try:
+            self.counts.append(batch, counts, notes)
+            self.leaders.follow(self.counts, lambda _: self._lead(self._contenders(counts)))
+        finally:
+            counts.unpersist()
+
     def refresh(self) -> None:
-        """Rank the days whose counts have changed."""
-        self.reports.follow(self.counts, lambda counts: top_n(counts, self._n, PER_REPORT_AND_DATE))
+        """Rank the days whose counts got ahead of their leaders, as they do if a job stops between the two."""
+        self.leaders.follow(self.counts, lambda counts: self._lead(counts.withColumn("bound", F.lit(0))))
+
+    def reports(self, days: Collection[str] | None = None) -> DataFrame:
+        """Both reports as they are stored now, for all days or only for those named."""
+        return self.leaders.read(days).where(F.col("dense_rank") <= self._n).drop("bound")
+
+    def _contenders(self, new: DataFrame) -> DataFrame:
+        """For the days of a batch: the exact counts of all items that may be reported, and the ``bound`` on others."""
+        days, day = distinct_partitions(new, self._day), partition_name(self._day)
+        known = days & self.leaders.partitions
+        if not known:
+            return new.withColumn("bound", F.lit(0))
+        raised = (
+            self.leaders.read(known)
+            .unionByName(new.where(day.isin(known)), allowMissingColumns=True)
+            .groupBy("item", *_GROUP)
+            .agg(*map(F.expr, ["sum(count) AS count", "max(last_batch) AS last_batch", "max(bound) AS old_bound"]))
+        )
+        of_leaders = "sort_array(collect_set(count) FILTER (WHERE old_bound IS NOT NULL), false)"
+        bounds = raised.groupBy(_GROUP).agg(
+            F.expr("max(old_bound) + max(if(old_bound IS NULL, count, 0)) AS bound"),
+            F.expr(f"coalesce(get({of_leaders}, {self._n - 1}), 1) AS last_reported"),
+        )
+        in_doubt = distinct_partitions(bounds.where("bound IS NULL OR bound >= last_reported"), self._day)
+        kept_up = raised.where(F.col("old_bound").isNotNull() & ~day.isin(in_doubt)).join(bounds, _GROUP)
+        afresh = self.counts.read(days - known | in_doubt).withColumn("bound", F.lit(0))
+        return afresh.unionByName(kept_up.select(afresh.columns))
+
+    def _lead(self, contenders: DataFrame) -> DataFrame:
+        """Choose the leaders by the histogram of the counts. The highest level that is left out raises the bound."""
+        group = Window.partitionBy(_GROUP)
+        leads = (F.col("dense_rank") <= self._n) | (F.sum("tied").over(group.orderBy(F.desc("count"))) <= self._watched)
+        left_out = F.max(F.when(~F.col("leads"), F.col("count"))).over(group)
+        leaders = with_levels(
+            contenders,
+            PER_REPORT_AND_DATE,
+            lambda levels: levels.withColumn("leads", leads).withColumn("left_out", left_out).where("leads"),
+        )
+        return leaders.withColumn("bound", F.greatest("bound", "left_out"))
 
 
 def merge_weekly(lines: DataFrame, store: ReportStore) -> DataFrame:
@@ -69,10 +131,10 @@ def merge_weekly(lines: DataFrame, store: ReportStore) -> DataFrame:
             new = lines.where((F.col("received_at") > since) & (F.col("received_at") <= until))
             if known_size and known_size + new.count() != size:
                 raise ValueError(f"the merged lines of the week of {date(1970, 1, 1) + timedelta(batch)} have changed")
-            store.counts.append(None, store.count(new, batch), {str(batch): [size, latest]})
-        store.refresh()
+            store.merge(store.count(new, batch), None, {str(batch): [size, latest]})
+    store.refresh()
     last_batch = F.date_from_unix_date(F.col("last_batch").cast("int")).alias("last_batch")
-    return store.reports.read().select("report", "item", "date", "count", "dense_rank", last_batch)
+    return store.reports().select("report", "item", "date", "count", "dense_rank", last_batch)
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:

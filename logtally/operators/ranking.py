@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,10 +61,18 @@ def dense_ranks(rows: DataFrame, ranking: Ranking = PER_DATE) -> DataFrame:
     A dense rank depends only on the distinct values in a group, and counts that add up to *t*
     have at most sqrt(2t) of them. Only those are sorted; the rows then look their rank up.
     """
+    return with_levels(rows, ranking, lambda levels: levels.drop("tied"))
+
+
+def with_levels(rows: DataFrame, ranking: Ranking, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join the rows to their group's histogram: each level of the ranking, its ``dense_rank`` and its ``tied`` rows.
+
+    ``choose`` may add columns to the histogram or drop levels, and the rows of those levels go too.
+    """
     salted = _salted(rows)
-    levels = salted.groupBy(ranking.keys).agg(F.collect_set("_salt").alias("_salt"))
-    ranked = levels.withColumn("dense_rank", ranking.dense_rank()).withColumn("_salt", F.explode("_salt"))
-    return join_null_safe(salted, ranked, [*ranking.keys, "_salt"]).drop("_salt")
+    levels = salted.groupBy(ranking.keys).agg(F.expr("collect_set(_salt) AS _salt"), F.expr("count(*) AS tied"))
+    chosen = choose(levels.withColumn("dense_rank", ranking.dense_rank())).withColumn("_salt", F.explode("_salt"))
+    return join_null_safe(salted, chosen, [*ranking.keys, "_salt"]).drop("_salt")
 
 
 def top_n(rows: DataFrame, n: int, ranking: Ranking = PER_DATE) -> DataFrame:

@@ -32,7 +32,7 @@ class DailyReports(StreamJob):
         self.store.add(rows, batch)
 
     def read(self) -> DataFrame:
-        return self.store.reports.read().drop("last_batch")
+        return self.store.reports().drop("last_batch")
 
 
 class StatusWindows(StreamJob):

@@ -48,14 +48,14 @@ def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
 def test_a_replayed_batch_writes_nothing_and_untouched_days_stay(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path), n=1)
     store.add(lines_frame(spark, FIRST_BATCH), 1)
-    second_day = store.reports.read({"2024-01-02"}).inputFiles()
+    second_day = store.reports({"2024-01-02"}).inputFiles()
     store.add(lines_frame(spark, SECOND_BATCH), 2)
-    assert store.reports.read({"2024-01-02"}).inputFiles() == second_day
+    assert store.reports({"2024-01-02"}).inputFiles() == second_day
     before = file_states(tmp_path)
     for number, lines in [(2, SECOND_BATCH), (1, FIRST_BATCH)]:
         store.add(lines_frame(spark, lines), number)
     assert file_states(tmp_path) == before
-    assert bag(store.reports.read().drop("last_batch")) == bag(by_hand.both_reports(FIRST_BATCH + SECOND_BATCH, 1))
+    assert bag(store.reports().drop("last_batch")) == bag(by_hand.both_reports(FIRST_BATCH + SECOND_BATCH, 1))
 
 
 @pytest.mark.parametrize("commit", [1, 2], ids=["before the counts are committed", "before the reports are"])
@@ -64,9 +64,21 @@ def test_a_merge_resumes_after_a_stop_inside_a_batch(spark, tmp_path, commit):
     with stopping_at(storage, "write_text", commit):
         ReportStore(spark, str(tmp_path), n=1).add(lines_frame(spark, SECOND_BATCH), 2)
     store = ReportStore(spark, str(tmp_path), n=1)
-    assert bag(store.reports.read().drop("last_batch")) == bag(by_hand.both_reports(FIRST_BATCH, 1))
+    assert bag(store.reports().drop("last_batch")) == bag(by_hand.both_reports(FIRST_BATCH, 1))
     store.add(lines_frame(spark, SECOND_BATCH), 2)
-    assert bag(store.reports.read().drop("last_batch")) == bag(by_hand.both_reports(FIRST_BATCH + SECOND_BATCH, 1))
+    assert bag(store.reports().drop("last_batch")) == bag(by_hand.both_reports(FIRST_BATCH + SECOND_BATCH, 1))
+
+
+@pytest.mark.parametrize("watched", [0, 3])
+def test_an_item_that_creeps_up_unwatched_enters_the_report_in_time(spark, tmp_path, watched):
+    first = [log_line(visitor, url=f"/{visitor}") for visitor in "aaaaaaaaabbbbbbccccdde"]
+    creeping = [log_line("e", url="/e"), log_line("e", url="/new"), log_line("c", at(DAY))]
+    batches = [first, creeping[:1], creeping, creeping, [log_line("c", url="/c")] * 6]
+    store = ReportStore(spark, str(tmp_path), n=2, watched=watched)
+    for number, lines in enumerate(batches):
+        store.add(lines_frame(spark, lines), number)
+        so_far = [line for batch in batches[: number + 1] for line in batch]
+        assert bag(store.reports().drop("last_batch")) == bag(by_hand.both_reports(so_far, 2))
 
 
 def test_weeks_change_on_monday_in_utc(spark, tmp_path):
