@@ -20,6 +20,14 @@ DETAIL, SUMMARY = "detail", "summary"
 _SCHEMA = f"tier string, day date, {', '.join(f'{name} string' for name in RECORD_COLUMNS)}, count bigint"
 
 
+class RecordsLeftBehind(RuntimeError):
+    """The table is as it should be, but ``folders`` that an earlier run wrote may still hold expired records."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"the retention period is not enforced until these folders are removed: {', '.join(folders)}")
+        self.folders = folders
+
+
 class RecordStore:
     """The records that are still kept, and the summary of those that have expired."""
 
@@ -32,19 +40,20 @@ class RecordStore:
         added = {"tier": F.lit(DETAIL), "day": times.day_of(F.col("date")), "count": F.lit(1)}
         self._table.append(load, records.select(*RECORD_COLUMNS).withColumns(added))
 
-    def expire(self, before: date) -> list[str]:
+    def expire(self, before: date) -> None:
         """Summarise and remove the records of all days ``before`` one, and those without a day.
 
         Late records add to the counts that their day has already. Other days are neither read nor
         written, and expiring again changes nothing. The files of expired records are deleted at
         once if this object wrote them. Folders that an earlier run wrote leave the table but are
-        not deleted: they are returned, and the period is only enforced once the caller removes them.
+        not deleted. Every call ends with ``RecordsLeftBehind`` until the caller has removed them.
         """
         due = [day for day in self._days(DETAIL) if day == NULL_PARTITION or date.fromisoformat(day) < before]
         if due:
             self._table.rewrite({f"{tier}_{day}" for tier in (DETAIL, SUMMARY) for day in due}, _summarize)
         self._table.purge()
-        return self._table.unused_folders()
+        if left := [folder for folder in self._table.unused_folders() if folder.rpartition("=")[2].startswith(DETAIL)]:
+            raise RecordsLeftBehind(left)
 
     def records(self) -> DataFrame:
         """The records that have not expired, each with its ``day``."""

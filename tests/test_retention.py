@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logtally import storage
-from logtally.jobs.retention import RecordStore
+from logtally.jobs.retention import RecordsLeftBehind, RecordStore
 from logtally.sources.tables import SCHEMAS
 from tests.support import bag, file_states, frame, rows_of, stopping_at
 
@@ -44,7 +45,7 @@ def visitors_on_disk(folder: Path) -> set[str]:
 
 def test_expired_records_leave_the_disk_and_other_days_stay_untouched(store, tmp_path):
     staying = {file: time for file, time in file_states(tmp_path).items() if str(NEW) in file}
-    assert store.expire(before=NEW) == []
+    store.expire(before=NEW)
     assert bag(store.counts()) == bag(EXPIRED)
     assert rows_of(store.records()) == [(NEW, *record) for record in RECORDS[-2:]]
     assert visitors_on_disk(tmp_path) == {"new"}
@@ -70,14 +71,24 @@ def test_a_stopped_expiry_resumes(store, tmp_path, step):
     with stopping_at(storage, step):
         store.expire(before=NEW)
     assert sum(row[-1] for row in rows_of(store.counts())) == len(RECORDS)
-    assert store.expire(before=NEW) == []
+    store.expire(before=NEW)
     assert bag(store.counts()) == bag(EXPIRED)
     assert visitors_on_disk(tmp_path) == {"new"}
 
 
-def test_a_later_run_names_the_folders_that_it_may_not_delete(spark, store, tmp_path):
+@pytest.mark.parametrize("step", ["write_text", "remove_own"])
+def test_a_new_run_resumes_and_fails_while_folders_are_left_that_it_may_not_delete(spark, store, tmp_path, step):
+    with stopping_at(storage, step):
+        store.expire(before=NEW)
     later = RecordStore(spark, str(tmp_path))
-    left = later.expire(before=NEW)
+    for _ in range(2):
+        with pytest.raises(RecordsLeftBehind) as raised:
+            later.expire(before=NEW)
     assert bag(later.counts()) == bag(EXPIRED)
-    assert [folder.rpartition("=")[2] for folder in left] == ["detail_2024-01-01", "detail_none"]
+    assert [folder.rpartition("=")[2] for folder in raised.value.folders] == ["detail_2024-01-01", "detail_none"]
     assert visitors_on_disk(tmp_path) == {"old", "undated", "new"}
+
+    for folder in raised.value.folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+    later.expire(before=NEW)
+    assert bag(later.counts()) == bag(EXPIRED) and visitors_on_disk(tmp_path) == {"new"}
