@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ def path_of(url: Column) -> Column:
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
 
 
+def query_parameter(url: Column, name: str) -> Column:
+    """The first value of a parameter in a URL's query string, still encoded; empty if there is none."""
+    return F.regexp_extract(url, rf"^[^?#]*\?(?:[^#]*?&)??{re.escape(name)}=([^&#]*)", 1)
+
+
 def is_page(path: Column) -> Column:
     """Whether a path names a page rather than something that pages embed."""
     return path.endswith("/") | path.endswith(".html")

@@ -56,10 +56,14 @@ def page_views(requests: DataFrame) -> DataFrame:
     return requests.where(is_page_view()).withColumn("page", addresses.path_of(F.col("url")))
 
 
+def is_served() -> Column:
+    """Whether a request is a GET that was answered with the content, or with "not modified"."""
+    return (F.col("method") == "GET") & F.col("response_code").isin("200", "304")
+
+
 def is_page_view() -> Column:
     """Whether a request is a page view."""
-    served = (F.col("method") == "GET") & F.col("response_code").isin("200", "304")
-    return served & addresses.is_page(addresses.path_of(F.col("url")))
+    return is_served() & addresses.is_page(addresses.path_of(F.col("url")))
 
 
 def with_day(rows: DataFrame) -> DataFrame:

@@ -78,6 +78,32 @@ def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], ca
     return nearby.where(settled).unionByName(edges)
 
 
+def with_latest(
+    rows: DataFrame, events: DataFrame, key: str, carry: Sequence[str], earliest: int, latest: int
+) -> DataFrame:
+    """Add ``latest``: the ``ts`` and ``carry`` columns of the key's last event in a range of time, or null.
+
+    The range runs from ``earliest`` to ``latest`` whole seconds after the row, and before it if they are
+    negative. Ties go to the greatest ``carry``. This is an as-of join without pairs: events are cut down to
+    one a second and sorted together with the rows, in slots that borrow the last events of the one before.
+    """
+    if earliest > latest:
+        raise ValueError(f"the range must not end before it starts, as {earliest} to {latest} does")
+    width, second = latest - earliest, F.unix_seconds("ts")
+    size = max(_NEIGHBOUR_SLOT, 4 * width)
+    offered = events.groupBy(key, second.alias("_second")).agg(F.max(F.struct("ts", *carry)).alias("latest"))
+    slot, reached = F.floor(F.col("_second") / size), F.floor((F.col("_second") + width) / size)
+    asking = rows.withColumn("_second", second + latest).withColumns({"_slot": slot, "_asks": F.lit(True)})
+    in_slot = Window.partitionBy(key, "_slot").orderBy("_second")
+    return (
+        asking.unionByName(offered.withColumn("_slot", F.explode(F.sequence(slot, reached))), allowMissingColumns=True)
+        .withColumn("latest", F.last("latest", ignorenulls=True).over(in_slot))
+        .where("_asks")
+        .withColumn("latest", F.when(F.unix_seconds("latest.ts") >= second + earliest, F.col("latest")))
+        .drop("_second", "_slot", "_asks")
+    )
+
+
 def trailing_sums(
     totals: DataFrame, keys: Sequence[str], position: str, width: int, sums: Mapping[str, str]
 ) -> DataFrame:

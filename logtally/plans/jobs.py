@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import posixpath
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.jobs import archive, configured_runs, exports, incremental, late_lines, request_table
 from logtally.jobs.retention import RecordStore
+from logtally.jobs.url_history import UrlHistory
 from logtally.jobs.visitor_table import VisitorTable
 from logtally.operators.parsing import RECORD_COLUMNS, corrupt_entries
 from logtally.plans.daily import TOP_URLS_SQL, TOP_VISITORS_SQL
@@ -189,6 +190,28 @@ LOG_RETENTION_JOB_SQL = over_inputs("""
     FROM all_records WHERE day IS NULL OR day < DATE '2024-01-01' GROUP BY ALL""")
 
 
+def url_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each URL's versions, built from the lines received before 9 January 2024 and then revised by the rest."""
+    history, requests = UrlHistory(spark, new_folder(spark, "url-history")), log_requests(spark, data_dir)
+    is_early = F.col("received_at") < datetime(2024, 1, 9, tzinfo=UTC)
+    history.merge(requests.where(is_early), load="early")
+    history.merge(requests.where(~is_early), load="late")
+    return history.read()
+
+
+URL_VERSION_HISTORY_SQL = over_inputs("""
+    WITH served AS (FROM requests WHERE method = 'GET' AND status = 200 AND url NOT LIKE '%?%'),
+    confirmed AS (SELECT url, bytes FROM served GROUP BY ALL HAVING count(DISTINCT visitor) >= 2),
+    sizes AS (SELECT url, day, max(bytes) AS bytes FROM served JOIN confirmed USING (url, bytes) GROUP BY ALL),
+    runs AS (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY day)
+                  - row_number() OVER (PARTITION BY url, bytes ORDER BY day) AS run
+        FROM sizes)
+    SELECT url, (row_number() OVER w)::INTEGER AS version, bytes, valid_from, lead(valid_from) OVER w AS valid_to
+    FROM (SELECT url, bytes, run, min(day) AS valid_from FROM runs GROUP BY ALL)
+    WINDOW w AS (PARTITION BY url ORDER BY valid_from)""")
+
+
 def masked_log_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The records with pseudonyms for visitors and without query strings.
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans.inputs import log_page_views, over_inputs
-from logtally.reports import navigation
+from logtally.plans.inputs import log_page_views, log_requests, over_inputs
+from logtally.reports import navigation, page_loads, searches
 
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,46 @@ FREQUENT_PAGE_SETS_SQL = over_inputs("""
     SELECT page_a, page_b, page_c, count(*) AS visits, count(*) / (SELECT n FROM total) AS support,
            count(*) / (SELECT n FROM total) / any_value(expected) AS lift
     FROM sets GROUP BY page_a, page_b, page_c HAVING count(*) >= 3 AND count(*) * 200 >= (SELECT n FROM total)""")
+
+
+def page_load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page costs to load, with the assets that follow a view of it within ten seconds."""
+    return page_loads.page_weights(log_requests(spark, data_dir))
+
+
+PAGE_LOAD_WEIGHTS_SQL = over_inputs(r"""
+    WITH assets AS (
+        SELECT bytes,
+               (SELECT page FROM page_views v WHERE v.visitor = a.visitor AND a.second - v.second BETWEEN 0 AND 10
+                ORDER BY v.second DESC, v.line_id DESC, page DESC LIMIT 1) AS page
+        FROM requests a
+        WHERE method = 'GET' AND status IN (200, 304)
+          AND regexp_matches(url, '^[^?#]*\.(gif|jpg|png|ico|css|js)([?#]|$)'))
+    SELECT page, count(*) FILTER (is_view) AS views, coalesce(sum(bytes) FILTER (is_view), 0)::BIGINT AS page_bytes,
+           count(*) FILTER (NOT is_view) AS assets, coalesce(sum(bytes) FILTER (NOT is_view), 0)::BIGINT AS asset_bytes,
+           (page_bytes + asset_bytes) / nullif(views, 0) AS bytes_per_view
+    FROM (SELECT bytes, page, true AS is_view FROM page_views UNION ALL SELECT *, false FROM assets) GROUP BY page""")
+
+
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that visitors search for, and how often no page view follows within half an hour."""
+    return searches.search_terms(log_requests(spark, data_dir))
+
+
+SITE_SEARCH_TERMS_SQL = over_inputs("""
+    WITH searches AS (
+        SELECT visitor, string_split(split_part(url[9:], '#', 1), '&') AS pieces,
+               replace(list_filter(pieces, lambda piece: starts_with(piece, 'q='))[1][3:], '+', ' ') AS phrase,
+               NOT EXISTS (FROM page_views v WHERE v.visitor = s.visitor AND v.second - s.second BETWEEN 1 AND 1800)
+                   AS is_abandoned
+        FROM requests s WHERE starts_with(url, '/search?')),
+    decoded AS (
+        SELECT *, coalesce(CASE WHEN regexp_full_match(phrase, '([^%]|%[0-9A-Fa-f]{2})*')
+                                THEN try(url_decode(phrase)) END, phrase) AS text
+        FROM searches),
+    terms AS (
+        SELECT *, unnest(list_distinct(string_split(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' '))) AS term
+        FROM decoded)
+    SELECT term, count(*) AS searches, count(DISTINCT visitor) AS visitors, count(*) FILTER (is_abandoned) AS abandoned
+    FROM terms WHERE term <> '' GROUP BY term""")

@@ -154,6 +154,7 @@ def task_loads(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
                     "read": metrics.inputMetrics().recordsRead(),
                     "received": metrics.shuffleReadMetrics().recordsRead(),
                     "sent": metrics.shuffleWriteMetrics().recordsWritten(),
+                    "sent_bytes": metrics.shuffleWriteMetrics().bytesWritten(),
                     "wrote": metrics.outputMetrics().recordsWritten(),
                 }
             )

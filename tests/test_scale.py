@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators import similarity
-from logtally.operators.graphs import page_rank, shortest_paths
+from logtally.operators.graphs import shortest_paths
+from logtally.operators.page_rank import page_rank
 from logtally.operators.ranking import Ranking, dense_ranks, top_n
+from logtally.operators.timelines import with_latest
 from logtally.reports import daily, lookalikes, visitors
 from logtally.sources.tables import SCHEMAS
 from logtally.storage import materialize
@@ -64,6 +66,11 @@ def test_a_visitor_with_half_the_records_is_summed_before_its_join(spark, report
     assert most_received(spark, reports[report]) < 20_000
 
 
+def test_an_as_of_join_spreads_one_busy_key(spark):
+    rows = spark.range(200_000).selectExpr("'proxy' AS visitor", "timestamp_seconds(id div 2) AS ts", "id")
+    assert most_received(spark, lambda: with_latest(rows, rows, "visitor", ["id"], -10, 0), adaptive=False) < 40_000
+
+
 def test_a_hub_is_split_without_changing_the_scores(spark):
     nodes = spark.range(3000).toDF("node")
     spokes = spark.range(1, 3000).selectExpr("0L AS source", "id AS target", "id % 3 + 1 AS weight")
@@ -127,7 +134,6 @@ def test_small_batches_cost_little_beside_a_large_day(spark, tmp_path, job_type)
                 batch,
             )
     assert sum(load["wrote"] for load in loads) <= 3 * 40
-    # Only a ranking has to look at the stored counts of its day.
-    if job_type is not DailyReports:
-        assert sum(load["read"] for load in loads) <= 3 * 40
+    # The reports read their 24 leaders a few times over, but none of the day's 10,000 other counts.
+    assert sum(load["read"] for load in loads) <= 3 * (200 if job_type is DailyReports else 40)
     assert bag(job.read())
