@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,12 @@ from pyspark.sql import functions as F
 
 from logtally.llm.arrays import bounds_of, pack_bytes, pack_struct, row_sums, unpack_bytes
 from logtally.llm.batches import map_blocks, valid_text, with_fields
-from logtally.llm.training import shortlisted
+from logtally.storage import materialize, releasing_steps
 
 UNDETERMINED = "und"
 _LEVEL = 3
 # A long text would soon refer to itself rather than to the dictionary, so it is compressed in slices.
 _SLICE_BYTES = 4096
-_EXCERPT_BYTES = 512
 # A lead of this many bytes makes a language e times as likely.
 _BYTES_PER_NAT = 3.0
 
@@ -48,9 +48,8 @@ class LanguageModel:
         if no language was learned. Every row is judged by its text alone, so null or repeated ids
         don't matter, and an empty table stays empty.
         """
-        has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
         fields = "best_language string, score double, margin double"
-        guess = map_blocks(self._guess, fields, valid_text("text"), has_letter)
+        guess = map_blocks(self._guess, fields, valid_text("text"), _has_letter())
         accepted = F.when(F.col("margin") >= min_margin, F.col("best_language")).otherwise(UNDETERMINED)
         return with_fields(documents, guess, "best_language", "score", "margin").withColumn("language", accepted)
 
@@ -87,36 +86,27 @@ class LanguageModel:
         return np.column_stack([row_sums(of_slices, slice_bounds) for of_slices in sizes])
 
 
+@releasing_steps()
 def fit_languages(documents: DataFrame, max_rows: int = 256, max_languages: int = 1000, seed: int = 0) -> LanguageModel:
-    """Learn the languages named in ``lang`` from a seeded sample of at most ``max_rows`` documents of each.
+    """Learn the languages named in ``lang`` from a seeded sample of at most ``max_rows`` whole texts of each.
 
-    A dictionary joins an excerpt of 512 bytes from each sampled text, so the model is bounded by
-    the parameters. More than ``max_languages`` languages raise an error. Rows with a null ``lang``
-    or without a letter teach nothing, and equal texts count once.
+    The sample is drawn among a language's distinct texts, so copies of one count once however many
+    they are. Only hashes are shuffled to draw it. More than ``max_languages`` languages raise an
+    error. Rows with a null ``lang`` or without a letter teach nothing.
     """
-    sizes = documents.select("lang").dropna().groupBy("lang").count().limit(max_languages + 1).toArrow()
-    if len(sizes) > max_languages:
+    texts = documents.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = materialize(texts.drop("text").distinct().withColumn("rank", rank).where(F.col("rank") <= max_rows))
+    if drawn.where("rank = 1").count() > max_languages:
         raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant")
-    draw = F.xxhash64(F.lit(seed), "text")
-    drawn = (
-        documents.select("lang", "text")
-        .join(F.broadcast(documents.sparkSession.createDataFrame(sizes)), "lang")
-        .where(shortlisted(draw, max_rows, F.col("count")) & F.col("text").rlike(r"\p{L}"))
-        .select("lang", draw.alias("draw"), _excerpt("text").alias("text"))
-        .distinct()
-    )
-    sample = (
-        drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-        .where(F.col("rank") <= max_rows)
-        .select("lang", F.struct("rank", map_blocks(_letters, "binary", valid_text("text")).alias("text")).alias("row"))
-    )
-    languages = sample.groupBy("lang").agg(F.sort_array(F.collect_list("row"))["text"]).collect()
-    return LanguageModel({name: b" ".join(text[:_EXCERPT_BYTES] for text in texts) for name, texts in languages})
-
-
-def _excerpt(text: str) -> Column:
-    """The middle of a text, away from headers and footers."""
-    return F.substring(text, F.greatest((F.length(text) - _EXCERPT_BYTES) / 2, F.lit(1)).cast("int"), _EXCERPT_BYTES)
+    sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
+    rows = sorted(sample.select("lang", "draw", map_blocks(_letters, "binary", valid_text("text"))).collect())
+    return LanguageModel({name: b" ".join(row[2] for row in own) for name, own in groupby(rows, itemgetter(0))})
+
+
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def _letters(texts: pa.Array) -> pa.Array:
