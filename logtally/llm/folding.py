@@ -6,6 +6,7 @@ the place of letters are all folded away. What is left is words between single s
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Sequence
 
@@ -40,33 +41,23 @@ _HOMOGLYPHS = {
 # Digits and symbols by the letter that they stand for. A 1 may be i or l, so l is folded to i as well.
 _DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 _SYMBOLS = {"@": "a", "$": "s", "!": "i", "|": "i"}
-_GAP, _LETTER, _DIGIT, _SYMBOL, _INVISIBLE = range(5)
-# The table covers two Unicode planes. Its last entry stands for all beyond, which are taken as gaps.
-_TABLE_SIZE = 0x20000
+_LOOKS_LIKE = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
+_UNSEEN, _GAP, _LETTER, _DIGIT, _SYMBOL, _INVISIBLE = range(6)
 TEXT_END = "\n"
 
 
 class Folder:
-    """Folds texts with two tables: each character's kind, and the letter that it reads as."""
+    """Folds texts with two tables over all of Unicode: each character's kind, and the letter that it reads as.
+
+    A character is entered when it is first seen, and every task starts with empty tables.
+    """
 
     def __init__(self) -> None:
-        alike = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
-        self.kinds = np.full(_TABLE_SIZE, _GAP, np.uint8)
-        self.letters = np.arange(_TABLE_SIZE, dtype=np.uint32)
-        for point in range(_TABLE_SIZE):
-            character = chr(point)
-            category = unicodedata.category(character)
-            if category in ("Mn", "Me", "Cf"):
-                self.kinds[point] = _INVISIBLE
-            elif category[0] in "LM":
-                parts = unicodedata.normalize("NFD", character)
-                bare = parts[0] if all(map(unicodedata.combining, parts[1:])) else character
-                self.kinds[point], self.letters[point] = _LETTER, ord(alike.get(bare) or bare.lower()[0])
-            elif category[0] == "N":
-                self.kinds[point], self.letters[point] = _DIGIT, ord(_DIGITS.get(character, character))
-        for symbol, letter in _SYMBOLS.items():
-            self.kinds[ord(symbol)], self.letters[ord(symbol)] = _SYMBOL, ord(letter)
-        self.letters[self.letters == ord("l")] = ord("i")
+        self.kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
+        self.letters = np.zeros(sys.maxunicode + 1, np.uint32)
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
 
     def fold(self, texts: Sequence[str]) -> str:
         """All texts folded, each as ``" word word "`` followed by ``TEXT_END``.
@@ -75,7 +66,10 @@ class Folder:
         though ``$`` may also begin one.
         """
         padded = "".join(f" {unicodedata.normalize('NFKC', text).replace(TEXT_END, ' ')} {TEXT_END}" for text in texts)
-        points = np.minimum(np.frombuffer(padded.encode("utf-32-le"), np.uint32), _TABLE_SIZE - 1)
+        points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        for point in np.unique(points[self.kinds.take(points) == _UNSEEN]).tolist():
+            kind, letter = _reading(chr(point))
+            self.kinds[point], self.letters[point] = kind, ord("i" if letter == "l" else letter)
         kinds = self.kinds.take(points)
         if (kinds == _INVISIBLE).any():
             points, kinds = points[kinds != _INVISIBLE], kinds[kinds != _INVISIBLE]
@@ -93,6 +87,20 @@ class Folder:
         return folded[shown | np.roll(shown, 1)].tobytes().decode("utf-32-le")
 
 
+def _reading(character: str) -> tuple[int, str]:
+    """A character's kind, and the one character that it reads as within a word."""
+    category = unicodedata.category(character)
+    if category in ("Mn", "Me", "Cf"):
+        return _INVISIBLE, character
+    if category[0] in "LM":
+        parts = unicodedata.normalize("NFD", character)
+        bare = parts[0] if all(map(unicodedata.combining, parts[1:])) else character
+        return _LETTER, _LOOKS_LIKE.get(bare) or bare.lower()[0]
+    if category[0] == "N":
+        return _DIGIT, _DIGITS.get(character, character)
+    return (_SYMBOL, _SYMBOLS[character]) if character in _SYMBOLS else (_GAP, character)
+
+
 def _inner_symbols(points: np.ndarray, kinds: np.ndarray, in_word: np.ndarray) -> np.ndarray:
     """The places of symbols in a run that a word's character follows, and that one precedes unless it starts with $."""
     symbols = np.flatnonzero(kinds == _SYMBOL)

@@ -31,6 +31,7 @@ from logtally.llm.arrays import (
 from logtally.llm.batches import map_blocks, valid_text
 from logtally.llm.training import labelled_sample
 from logtally.llm.words import distinct, shingle_hashes, word_hashes, word_spans
+from logtally.storage import releasing_steps
 
 # Features are numbered in this order: word buckets, metadata buckets, structure statistics.
 WORD_BUCKETS, METADATA_BUCKETS = 1 << 13, 1 << 10
@@ -87,6 +88,7 @@ class QualityModel:
         return pa.array(sigmoid(self.log_odds(_features(texts, metadata))[0]))
 
 
+@releasing_steps()
 def fit_quality(
     documents: DataFrame,
     labels: DataFrame,

@@ -15,14 +15,14 @@ from functools import cached_property, partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import bounds_of, pack_struct, sigmoid
 from logtally.llm.batches import map_blocks, valid_text, with_fields
 from logtally.llm.folding import TEXT_END, Folder
 from logtally.llm.training import labelled_sample
-from logtally.storage import materialize, release
+from logtally.storage import materialize, releasing_steps
 
 # Added to a text's length, so that one term in a few words does not count without bound.
 _LENGTH_OFFSET = 25
@@ -99,16 +99,16 @@ class Lexicon:
         return pack_struct(score=sigmoid(self.bias + self.slope * loads), matches=matches)
 
 
-def fit_lexicon(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 5_000, seed: int = 0
-) -> Lexicon:
+@releasing_steps()
+def fit_lexicon(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, seed: int = 0) -> Lexicon:
     """Learn a lexicon for the column ``toxic`` of ``labels`` from a seeded sample of at most ``max_rows`` documents.
 
-    Spark counts the sample's words and word stems by label and proposes the ``max_terms`` that most
-    mark toxic texts. Word pairs that hold such a term only in clean texts become exceptions. A term
-    stays if it accounts for toxic texts that stronger terms don't, or else as far as chance fails to
-    explain it. Its weight also follows the share of its texts that are toxic. Equal texts count
-    once. Without toxic examples the lexicon is empty and nothing is toxic.
+    Spark counts the sample's words and word stems by label, and proposes all that are in more toxic
+    texts than clean ones. Word pairs that hold such a term only in clean texts become exceptions. A
+    term stays if it accounts for toxic texts that stronger terms don't, or else as far as chance fails
+    to explain it. Its weight also follows the share of its texts that are toxic. Evidence alone decides:
+    nothing but the sample bounds the number and length of terms. Equal texts count once. Without toxic
+    examples the lexicon is empty and nothing is toxic.
     """
     empty = Lexicon({})
     labelled = labelled_sample(documents.select("doc_id", "text"), labels, "toxic", max_rows, seed)
@@ -119,14 +119,13 @@ def fit_lexicon(
     size, toxic_size, usual_length = sample.agg(F.sum(length), F.sum(length * F.col("label")), F.avg(length)).first()
     toxic_share = ((toxic_size or 0) + 1) / ((size or 0) + 2)
 
-    proposed = replace(empty, terms=dict.fromkeys(_proposed_terms(sample, toxic_share, max_terms), 1.0))
-    proposed = replace(proposed, exceptions=_harmless_pairs(_sightings(sample, proposed), max_terms))
+    proposed = replace(empty, terms=dict.fromkeys(_proposed_terms(sample), 1.0))
+    proposed = replace(proposed, exceptions=_harmless_pairs(_sightings(sample, proposed)))
     sightings = materialize(_sightings(sample, proposed).drop("pairs"))
     weights = _chosen_weights(_term_counts(sightings, usual_length or 1), toxic_share)
     lexicon = replace(proposed, terms=weights, exceptions=_covering(proposed.exceptions, weights))
 
     found = lexicon.score(sample).select("label", "matches", F.regexp_count("text", F.lit(" ")) - 1).collect()
-    release(sample, sightings)
     if not weights:
         return empty
     loads = sorted((label, _load(weights, counts, words)) for label, counts, words in found)
@@ -142,19 +141,19 @@ def _fold(folder: Folder, texts: pa.Array) -> pa.Array:
     return pa.array(folder.fold(texts.to_pylist()).split(TEXT_END)[:-1], pa.string())
 
 
-def _evidence(toxic: Column | float, clean: Column | int, toxic_share: float) -> Column | float:
+def _evidence(toxic: float, clean: int, toxic_share: float) -> float:
     """The log-likelihood ratio of a term's documents being toxic nine times in ten, against toxic by chance."""
     return toxic * math.log(0.9 / min(toxic_share, 0.5)) + clean * math.log(0.1 / (1 - min(toxic_share, 0.5)))
 
 
-def _proposed_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """Words and stems that are in more toxic documents than clean ones, the most telling first."""
+def _proposed_terms(sample: DataFrame) -> list[str]:
+    """Words and stems that are in more toxic documents than clean ones."""
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     words = (
         sample.select("label", F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(F.length(word).between(1, 64))
+        .where(word != "")
     )
     stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in _STEM_LENGTHS]
     terms = (
@@ -163,7 +162,7 @@ def _proposed_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> li
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _SUPPORT) & (toxic > clean))
     )
-    return [row.term for row in terms.orderBy(-_evidence(toxic, clean, toxic_share), "term").take(max_terms)]
+    return sorted(row.term for row in terms.select("term").collect())
 
 
 def _sightings(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -189,20 +188,20 @@ def _sight(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct(fields)))
 
 
-def _harmless_pairs(sightings: DataFrame, max_pairs: int) -> list[str]:
+def _harmless_pairs(sightings: DataFrame) -> list[str]:
     pairs = sightings.select("document", "label", F.explode("pairs").alias("pair")).groupBy("pair")
     counted = pairs.agg(F.count_distinct("document").alias("documents"), F.max("label").alias("toxic"))
     harmless = counted.where((F.col("toxic") == 0) & (F.col("documents") >= _SUPPORT))
-    return [row.pair for row in harmless.orderBy(F.desc("documents"), "pair").take(max_pairs)]
+    return sorted(row.pair for row in harmless.select("pair").collect())
 
 
 def _term_counts(sightings: DataFrame, usual_length: float) -> list[Row]:
-    """Each term's number of ``clean`` documents, and for each ``toxic`` one its vote and a few of the term's places.
+    """Each term's number of ``clean`` documents, and for each ``toxic`` one its vote and the term's places.
 
     A long document holds almost any word, so its vote counts for less.
     """
     vote = F.least(usual_length / F.col("length"), F.lit(1.0))
-    is_toxic, seen = F.col("label") == 1, F.struct("document", vote, F.slice("places", 1, _ENOUGH_MATCHES))
+    is_toxic, seen = F.col("label") == 1, F.struct("document", vote, "places")
     return (
         sightings.groupBy("term")
         .agg(

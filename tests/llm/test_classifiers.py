@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import random
-from itertools import combinations
+import re
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from logtally.llm import queries
 from logtally.llm.folding import Folder
 from logtally.llm.language import LanguageModel, fit_languages
-from logtally.llm.quality import FEATURES, QualityModel, SparseRows, fit_quality
+from logtally.llm.quality import FEATURES, WORD_BUCKETS, QualityModel, SparseRows, fit_quality
 from logtally.llm.toxicity import Lexicon, fit_lexicon
 from logtally.llm.training import in_fold, labelled_sample
-from tests.llm.support import ODD_ROWS, assert_clutter_survives, cluttered, documents, labels, prose
+from logtally.llm.words import word_hashes
+from tests.llm.support import ODD_ROWS, assert_clutter_survives, cluttered, documents, labels, prose, words_of
 
 FOLDER = Folder()
 SYLLABLES = {
@@ -74,6 +80,34 @@ def test_the_machine_equals_the_sum_over_all_pairs():
     assert model.log_odds(SparseRows(features, values, np.array([0, 0, 12])))[0] == pytest.approx([0.3, expected])
 
 
+def test_scores_equal_plain_python_from_the_text_on(spark):
+    model = QualityModel(0.1, np.random.default_rng(1).normal(scale=0.1, size=(FEATURES, 4)))
+    kinds = ["A-Z", "0-9", r"\n", ".", ",", "!?", "|", re.escape("\"#$%&'()*+-/:;<=>@[\\]^_`{}~")]
+
+    def score(text: str) -> float:
+        words, written = words_of(text), [word.encode() for word in text.split()]
+        triples = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+        counts = [len(re.findall(f"[{kind}]", text)) for kind in kinds]
+        counts += [len(words) - len(set(words)), sum(map(str.__eq__, words, words[1:]))]
+        counts += [len(triples) - len(set(triples))]
+        counts += [sum(low <= len(word) <= high for word in written) for low, high in ((1, 1), (1, 3), (20, math.inf))]
+        counts += [len(re.findall(rf"[{''.join(kinds)}](?!\S)", text))]
+        per_word = 1 / max(len(words), 1)
+        statistics = [math.sqrt(min(count * per_word, 2)) for count in counts]
+        statistics += [math.log1p(len(words)) / 8, (1 + len(words) / 8) ** -0.5]
+        statistics += [min(sum(map(len, written)) * per_word / 10, 2)]
+        buckets = Counter(int(word_hashes(pa.array([word]))[0][0]) % WORD_BUCKETS for word in words)
+        features = {bucket: math.sqrt(count * per_word) for bucket, count in buckets.items()}
+        features |= enumerate(statistics, FEATURES - len(statistics))
+        weighted = [model.table[feature] * value for feature, value in features.items()]
+        pairs = sum(one[1:] @ two[1:] for one, two in combinations(weighted, 2))
+        return 1 / (1 + math.exp(-model.bias - sum(row[0] for row in weighted) - pairs))
+
+    texts = ["", "A a a a, 42!\nHome | Größe (x).", f"{'y' * 300} ok?", prose(150, 1)]
+    scored = model.score(documents(spark, enumerate(texts)))
+    assert by_id(scored, "score") == pytest.approx(dict(enumerate(map(score, texts))))
+
+
 def test_the_machine_learns_what_no_single_feature_tells(spark):
     words, kinds = ("alpha", "beta"), ("blog", None)
     rows = [(place, f"{words[place % 2]} text", kinds[place // 2 % 2]) for place in range(200)]
@@ -113,6 +147,44 @@ def test_languages_are_told_apart_over_the_whole_text(spark):
         fit_languages(documents(spark, taught, "lang"), max_languages=2)
 
 
+def test_a_crowd_of_copies_counts_as_one_whole_text(spark):
+    taught = documents(
+        spark, [(0, prose(200, seed, parts), name) for name, parts in SYLLABLES.items() for seed in range(300)], "lang"
+    )
+    line = documents(spark, [(0, "pi ola", "south")], "lang")
+    model = fit_languages(taught.union(spark.range(500_000).selectExpr("id", "'pi ola'", "'south'")))
+    assert model == fit_languages(taught.union(line))
+    for name, parts in SYLLABLES.items():
+        whole_texts = sum(prose(200, seed, parts).encode() in model.dictionaries[name] for seed in range(300))
+        assert whole_texts >= 256 - (name == "south")
+
+
+def test_the_language_query_equals_plain_compression_of_each_text(spark, sample_root):
+    folder = str(sample_root / "sf0.001")
+    table = queries.read_table(spark, folder, "documents")
+    rows = table.select("doc_id", "text", "lang", in_fold(4, 2), F.xxhash64(F.lit(0), "text")).collect()
+
+    def letters(text: str) -> bytes:
+        return re.sub(r"[^a-z\x80-\U0010ffff]+", " ", text.lower()).lstrip(" ").encode()
+
+    compressors = {}
+    for name in {row.lang for row in rows}:
+        drawn = sorted({(draw, text) for _, text, lang, is_held, draw in rows if lang == name and not is_held})
+        content = b" ".join(letters(text) for _, text in drawn if any(map(str.isalpha, text)))
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=3)
+        compressors[name] = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
+
+    def size(data: bytes, name: str) -> int:
+        return sum(len(compressors[name].compress(data[at : at + 4096])) for at in range(0, len(data), 4096))
+
+    def smallest(text: str) -> str:
+        return min((size(letters(text), name), name) for name in compressors)[1]
+
+    expected = {row.doc_id: smallest(row.text) if any(map(str.isalpha, row.text)) else "und" for row in rows}
+    assert by_id(queries.document_languages(spark, folder), "lang_pred") == expected
+
+
 def test_languages_of_held_out_documents(spark, sample_root):
     rows = held_out(spark, sample_root / "sf0.1", queries.document_languages, "documents").cache()
     assert share(rows.where("not rejected"), "lang_pred = lang") >= share(rows, "lang_pred = lang") >= 0.95
@@ -134,7 +206,7 @@ def test_languages_of_odd_rows_and_empty_tables(spark):
 DISGUISES = ["STUPID", "5tup1d", "$tup!d", "\u0455tu\u0440id", "stüpíd", "stupi\u0301d", "stu\u200bpid", "ｓｔｕｐｉｄ"]
 
 
-@pytest.mark.parametrize("spelling", [*DISGUISES, "stupid!!!", "@stupid"])
+@pytest.mark.parametrize("spelling", [*DISGUISES, "stupid!!!", "@stupid", "stu\U000e0020pid", "stu\U000e0100pid"])
 def test_disguises_are_folded_away(spelling):
     assert FOLDER.fold([spelling]) == " stupid \n"
 
@@ -143,6 +215,48 @@ def test_folding_keeps_numbers_and_the_ends_of_texts():
     assert FOLDER.fold(["455 a55,\nb", "", "?"]) == " 455 ass b \n \n \n"
 
 
+def test_letters_of_every_plane_survive_folding():
+    assert FOLDER.fold(["\U00020000\U00030000\U0010ffff\U00020001"]) == " \U00020000\U00030000 \U00020001 \n"
+
+
+def test_matches_and_scores_equal_a_scan_for_each_substring(spark):
+    terms, exceptions = {"ab": 1, "ab*": 0.5, "*ba": 0.25, "a b": 2, "*bab*": 0.125, "b a a": 3}, ["ab a", "bba*"]
+
+    def spans(text: str, entry: str) -> list[tuple[int, int]]:
+        """A span takes in the space before a whole word."""
+        body = ("" if entry.startswith("*") else " ") + entry.strip("*")
+        pattern = body + ("" if entry.endswith("*") else " ")
+        return [(at, at + len(body)) for at in range(len(text) + 2) if f" {text} ".startswith(pattern, at)]
+
+    def scan(text: str) -> Counter:
+        found = [(span, term) for term in terms for span in spans(text, term)]
+        harmless = [span for phrase in exceptions for span in spans(text, phrase)]
+        longest = {
+            span: term
+            for span, term in found
+            if not any(start <= span[0] and span[1] <= end for start, end in harmless)
+            if not any(start <= span[0] and span[1] <= end and (start, end) != span for (start, end), _ in found)
+        }
+        return Counter(longest.values())
+
+    texts = [prose(1 + seed % 40, seed, "ab") for seed in range(300)]
+    lexicon = Lexicon(terms, exceptions, bias=-1, slope=1)
+    for text, score, matches in lexicon.score(documents(spark, enumerate(texts))).drop("doc_id").collect():
+        load = sum(terms[term] * count for term, count in scan(text).items()) / math.sqrt(len(text.split()) + 25)
+        assert matches == scan(text) and score == pytest.approx(1 / (1 + math.exp(1 - load)))
+
+
+def test_any_number_of_terms_of_any_length_is_learned(spark):
+    # Insults made up for the test.
+    insults = ["".join(letters) for letters in product("bcdfgpqvw", repeat=4)] + ["xyz" * 30]
+    toxic = [f"{word} {insult}" for word in ("ta", "ne") for insult in insults]
+    # Long texts have less of a vote, so the long word needs more of them.
+    toxic += [f"{word} {insults[-1]}" for word in ("ro", "mi", "ku", "sha")]
+    texts = toxic + [f"ta ne {prose(15, place)}" for place in range(6800)]
+    marks = labels(spark, [(place, int(place < len(toxic))) for place in range(len(texts))], "toxic")
+    assert set(fit_lexicon(documents(spark, enumerate(texts)), marks).terms) >= set(insults)
+
+
 def test_terms_stems_phrases_exceptions_and_length(spark):
     lexicon = Lexicon({"trash": 1, "idiot*": 1, "shut up": 0.75, "up": 9}, ["trash can", "idiotype"], folder=FOLDER)
     # Insults made up for the test.
@@ -168,11 +282,20 @@ def test_terms_and_exceptions_are_learned(spark):
     assert {row.doc_id for row in lexicon.drop_toxic(table).collect()} == {place for place in range(600) if place % 5}
 
 
-def test_toxicity_of_held_out_documents(spark, sample_root):
-    rows = held_out(spark, sample_root / "sf0.1", queries.toxicity_scores, "labels").cache()
-    # About one in twelve of these labels is wrong: the text has no insult in it.
-    assert share(rows.where("toxic = 1"), "predicted = 1") >= 0.88
-    assert share(rows.where("toxic = 0"), "predicted = 0") >= 0.995
+def test_toxicity_of_held_out_documents_is_what_a_split_of_the_training_rows_promises(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    table, marks = queries.read_table(spark, folder, "documents"), queries.training_labels(spark, folder)
+    is_trial = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    scored = fit_lexicon(table, marks.where(~is_trial)).score(table.join(marks.where(is_trial), "doc_id"))
+    trial = scored.select("toxic", "score").collect()
+    held = held_out(spark, folder, queries.toxicity_scores, "labels").collect()
+    for label, floor in ((1, 0.88), (0, 0.995)):
+        tried, right = (
+            [(row.score >= queries.TOXIC_SCORE) == label for row in rows if row.toxic == label] for rows in (trial, held)
+        )
+        promised = (sum(tried) + 1) / (len(tried) + 2)
+        standard_error = math.sqrt(promised * (1 - promised) * (1 / len(tried) + 1 / len(right)))
+        assert np.mean(right) >= max(promised - 3 * standard_error, floor)
 
 
 def test_toxicity_of_odd_rows_and_empty_tables(spark):
