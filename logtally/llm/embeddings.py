@@ -1,16 +1,19 @@
 """Groups of near-duplicate embeddings, by a product-quantised index and an exact cosine.
 
-Every vector is stored in one list and searches several. Coded distances rule out a pair only if it
-is too far apart even allowing for the coding error, so links are lost by too few probes alone.
-Crowded lists are cut into tiles, which return a count and one link per vector, never the pairs.
+1. Equal vectors go on as one. Each is coded, and is a resident of one list.
+2. A vector moves once, to that list. Only its code visits the lists that it probes, where table
+   lookups rule out the residents that are too far even allowing for the coding error.
+3. The few visitors and residents that are left fetch their vectors and are compared exactly.
+
+So links are lost by too few probes alone. Crowded lists are cut into tiles, which return a count and
+one link per vector, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +21,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import pack_bytes, pack_lists, pack_struct, unite, unpack_bytes, unpack_lists
-from logtally.llm.batches import whole_groups
+from logtally.llm.batches import batches_by_key
 from logtally.llm.quantization import ProductIndex, fit_index, padded_dimensions, unit_rows
 from logtally.llm.training import shortlisted
 from logtally.operators.graphs import connected_components
-from logtally.storage import materialize, release
+from logtally.storage import materialize, release, stored
 
 _CELL = ("label", "dimensions", "list")
-_TILE = (*_CELL, "stored_block", "query_block")
-_FINDINGS = "node bigint, links bigint, root bigint"
-# Covers the rounding of distances in single precision.
-_ROUNDING = 1e-4
+# A tile takes this many times more codes than vectors.
+_CODES_PER_VECTOR = 32
 _ROWS_AT_ONCE = 1024
 
 
+@stored
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = 0.93,
     recall: float = 0.999,
     sample_rows: int = 32_768,
-    block_rows: int = 256,
+    block_rows: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
     """One row per ``vec_id``, with its ``n_links``, its ``component_id`` and whether it is ``kept``.
@@ -45,39 +47,35 @@ def embedding_groups(
     Two vectors are linked if their labels are equal and their cosine, in double precision, is at
     least ``min_cosine``. The component is the smallest id that links lead to, and that one is kept.
     The index is fitted on a seeded sample of at most ``sample_rows`` vectors, and holds all of them.
-    It probes enough lists to find about ``recall`` of the pairs right at the threshold.
+    It probes enough lists to find about ``recall`` of the pairs right at the threshold. A task holds
+    about ``block_rows`` residents of a list at a time.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
-    null or non-finite value. Vectors of different lengths are not compared. Of rows that share an
-    id, the greatest stands for all; null ids give one unlinked row. An empty table gives no rows.
+    null or non-finite value. Vectors of different lengths are not compared. Equal vectors are known
+    by a 128-bit digest, and of rows that share an id the greatest digest stands for all. Null ids give
+    one unlinked row. An empty table gives no rows.
     """
     if not 0 < min_cosine < 1 or not 0 < recall <= 1:
         raise ValueError(f"min_cosine and recall must lie between 0 and 1, not {min_cosine} and {recall}")
-    one_per_id = embeddings.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
-    vectors = materialize(one_per_id.select("vec_id", "row.*").withColumn("is_usable", _is_usable()))
-    usable = vectors.where("is_usable")
-    distinct = materialize(
-        usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    rows = embeddings.select("vec_id", "label", "embedding", F.when(_is_usable(), F.struct(*halves)).alias("digest"))
+    members = materialize(rows.groupBy("vec_id").agg(F.max("digest").alias("digest")))
+    classes = materialize(
+        members.dropna().groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    findings = materialize(_search(distinct, min_cosine, recall, sample_rows, block_rows, seed))
-
-    classes = materialize(usable.join(distinct, ["label", "embedding"]).select("vec_id", "node", "copies"))
-    links = classes.select("vec_id", "node").union(findings.select("node", "root")).toDF("source", "target")
-    components = connected_components(links).toDF("vec_id", "component")
-    counts = classes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    component = F.coalesce("component", "vec_id")
-    groups = materialize(
-        vectors.join(counts, "vec_id", "left")
-        .join(components, "vec_id", "left")
-        .select(
-            "vec_id",
-            (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
+    distinct = materialize(rows.drop("vec_id").dropDuplicates(["digest"]).join(classes, "digest").drop("digest"))
+    findings = _search(distinct, min_cosine, recall, sample_rows, block_rows, seed)
+
+    components = connected_components(findings.select("node", "root").toDF("source", "target"))
+    links = findings.groupBy("node").agg(F.sum("links").alias("links"))
+    of_classes = materialize(classes.join(links, "node", "left").join(components, "node", "left"))
+    component = F.coalesce("component", "node", "vec_id")
+    return members.join(of_classes, "digest", "left").select(
+        "vec_id",
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    release(vectors, distinct, findings, classes)
-    return groups
 
 
 def _is_usable() -> Column:
@@ -86,104 +84,125 @@ def _is_usable() -> Column:
     return F.coalesce(is_known & is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
 
 
+@stored
 def _search(
     distinct: DataFrame, min_cosine: float, recall: float, sample_rows: int, block_rows: int, seed: int
 ) -> DataFrame:
-    """For each tile in which a ``node`` is linked: its ``links`` there, and the smallest node that they lead to."""
-    total, dimensions = distinct.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
+    """For each tile in which a ``node`` is linked: its ``links`` there, and a ``root`` that they lead to."""
+    spaces = distinct.groupBy("label", F.size("embedding").alias("dimensions")).count()
+    total, largest = spaces.agg(F.sum("count"), F.max(F.struct("count", "dimensions"))).first()
     if not total:
         return distinct.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
     draw = F.xxhash64(F.lit(seed), "node")
     drawn = distinct.where(shortlisted(draw, sample_rows, total)).orderBy(draw, "node").limit(sample_rows)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
-    index = fit_index(unit_rows(*unpack_lists(sample), padded_dimensions(dimensions)), total, min_cosine, recall, seed)
+    units = unit_rows(*unpack_lists(sample), padded_dimensions(largest["dimensions"]))
+    index = fit_index(units, largest["count"], min_cosine, recall, seed)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 yield _entries(index, batch[start : start + _ROWS_AT_ONCE])
 
-    entry = F.arrow_udf(encode, "lists array<int>, codes binary, error float")("embedding").alias("entry")
+    entry = F.arrow_udf(encode, "lists array<int>, code binary")("embedding").alias("entry")
     indexed = materialize(
         distinct.select("*", F.size("embedding").alias("dimensions"), entry).select("*", "entry.*").drop("entry")
     )
-    ordered = _tiles(indexed, block_rows).repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("is_stored"))
-    return ordered.mapInArrow(partial(_search_tiles, index, min_cosine), _FINDINGS)
+    release(distinct)
+    return _rerank(indexed, _shortlist(indexed, index, min_cosine, block_rows), min_cosine, block_rows)
 
 
 def _entries(index: ProductIndex, vectors: pa.Array) -> pa.Array:
     units = unit_rows(*unpack_lists(vectors), index.dimensions)
-    lists = index.nearest_lists(units)
-    codes, errors = index.encode(units, lists[:, 0])
-    rows = np.arange(len(units) + 1)
+    lists, rows = index.nearest_lists(units), np.arange(len(units) + 1)
     return pack_struct(
         lists=pack_lists(lists.ravel().astype(np.int32), rows * index.probes),
-        codes=pack_bytes(codes.ravel(), rows * codes.shape[1]),
-        error=errors.astype(np.float32),
+        code=pack_bytes(index.encode(units, lists[:, 0]).view(np.uint8), rows * index.code_type.itemsize),
     )
 
 
-def _tiles(indexed: DataFrame, block_rows: int) -> DataFrame:
-    """Bring every block of a list's stored vectors together with every block of the queries that probe it."""
-    probes = indexed.select("*", F.posexplode("lists").alias("probe", "list"))
-    is_home, stored, queries = F.col("probe") == 0, F.col("stored_blocks"), F.col("query_blocks")
-    cells = probes.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(is_home) / block_rows).alias("stored_blocks"),
-        F.ceil(F.count("*") / (2 * block_rows)).alias("query_blocks"),
+@stored
+def _shortlist(indexed: DataFrame, index: ProductIndex, min_cosine: float, block_rows: int) -> DataFrame:
+    """The hashes of the ``cells`` in which the codes leave each ``node`` a possible link."""
+    cell = F.xxhash64(*_CELL).alias("cell")
+    residents = indexed.withColumn("list", F.col("lists")[0]).select(cell, "node", "embedding")
+    visitors = indexed.withColumn("list", F.explode("lists")).select(cell, "node", "code")
+    tiles = _tiles(residents, visitors, ["cell"], block_rows, _CODES_PER_VECTOR * block_rows)
+    left = tiles.mapInArrow(partial(_look_up, index, math.sqrt(2 - 2 * min_cosine)), "cell bigint, node bigint")
+    return left.groupBy("node").agg(F.collect_set("cell").alias("cells"))
+
+
+def _rerank(indexed: DataFrame, shortlist: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    fetched = materialize(indexed.drop("code").join(shortlist, "node"))
+    probes = fetched.withColumn("list", F.explode("lists"))
+    visitors = probes.where(F.array_contains("cells", F.xxhash64(*_CELL))).drop("cells")
+    side = math.ceil(block_rows / 2)
+    tiles = _tiles(visitors.where(F.col("list") == F.col("lists")[0]), visitors, _CELL, side, side)
+    return tiles.mapInArrow(partial(_count_links, min_cosine), "node bigint, links bigint, root bigint")
+
+
+def _tiles(
+    residents: DataFrame, visitors: DataFrame, cell: Sequence[str], resident_rows: int, visitor_rows: int
+) -> DataFrame:
+    """Bring every block of a cell's residents together with every block of its visitors, residents first."""
+    rows = residents.withColumn("is_resident", F.lit(True)).unionByName(
+        visitors.withColumn("is_resident", F.lit(False)), allowMissingColumns=True
+    )
+    blocks = rows.groupBy(*cell).agg(
+        F.expr(f"ceil(count_if(is_resident) / {resident_rows}) AS height"),
+        F.expr(f"ceil(count_if(NOT is_resident) / {visitor_rows}) AS width"),
     )
-    # Once stored, the cells are broadcast if they are few. Otherwise Spark can split the crowded ones.
-    cells = materialize(cells.where(stored > 0))
-    # The first places of a vector in a cell are as a query, and those after them as a stored vector.
-    is_stored, place = F.col("place") >= stored, F.col("place")
+    # Once stored, the crowded cells are broadcast if they are few. Otherwise Spark can split their join.
+    crowded = materialize(blocks.where("height * width > 1"))
+    tiles = """if(is_resident,
+        sequence(pmod(xxhash64(node), height) * width, (pmod(xxhash64(node), height) + 1) * width - 1),
+        sequence(pmod(xxhash64(node), width), height * width - 1, width))"""
     return (
-        probes.join(cells, list(_CELL))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), stored - 1 + F.when(is_home, queries).otherwise(0))))
-        .withColumns(
-            {
-                "is_stored": is_stored,
-                "stored_block": F.when(is_stored, F.pmod(F.xxhash64("node"), stored)).otherwise(place),
-                "query_block": F.when(is_stored, place - stored).otherwise(F.pmod(F.xxhash64("node"), queries)),
-            }
-        )
-        .drop("probe", "place", "stored_blocks", "query_blocks")
+        rows.join(crowded, list(cell), "left")
+        .fillna(1, ["height", "width"])
+        .selectExpr(*rows.columns, f"explode({tiles}) AS tile")
+        .repartition(*cell, "tile")
+        .sortWithinPartitions(*cell, "tile", F.desc("is_resident"))
     )
 
 
-def _search_tiles(
-    index: ProductIndex, min_cosine: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, _TILE, "codes", 1 << 15):
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        links, roots = np.zeros(len(rows), np.int64), nodes.copy()
-        for start, stop in pairwise(bounds.tolist()):
-            left, right = _linked_pairs(index, min_cosine, rows[start:stop])
-            if len(left):
-                np.add.at(links[start:stop], left, copies[start + right])
-                np.add.at(links[start:stop], right, copies[start + left])
-                sets, lowest = unite(np.arange(stop - start), left, right), roots[start:stop]
-                np.minimum.at(lowest, sets, nodes[start:stop])
-                lowest[:] = lowest[sets]
+def _meetings(batches: Iterator[pa.RecordBatch], cell: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows of each tile that has both residents and visitors, and the number of its residents."""
+    for _, parts in batches_by_key(batches, [*cell, "tile"]):
+        first = next(parts)
+        if first["is_resident"].true_count:
+            tile = pa.concat_batches([first, *parts])
+            if tile["is_resident"].false_count:
+                yield tile, tile["is_resident"].true_count
+
+
+def _look_up(index: ProductIndex, distance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile, count in _meetings(batches, ["cell"]):
+        vectors = unit_rows(*unpack_lists(tile["embedding"][:count]), index.dimensions)
+        coded = unpack_bytes(tile["code"][count:])[0].view(index.code_type)
+        nodes, is_left = tile["node"].to_numpy(), np.zeros(len(tile), bool)
+        for visitors, residents, near in index.within_reach(coded, vectors, distance):
+            near &= nodes[count:][visitors, None] != nodes[:count][residents]
+            is_left[count:][visitors] |= near.any(axis=1)
+            is_left[:count][residents] |= near.any(axis=0)
+        yield pa.record_batch({"cell": tile["cell"], "node": nodes.astype(np.int64)}).filter(is_left)
+
+
+def _count_links(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile, count in _meetings(batches, _CELL):
+        units = unit_rows(*unpack_lists(tile["embedding"]), tile["dimensions"][0].as_py())
+        nodes, copies = tile["node"].to_numpy().astype(np.int64), tile["copies"].to_numpy()
+        lists = unpack_lists(tile["lists"])[0].reshape(len(tile), -1)
+
+        # Two vectors that probe each other's lists meet twice. They count where the visitor has the smaller id.
+        homes, home_of = np.unique(lists[count:, 0], return_inverse=True)
+        is_mutual = (lists[:count, :, None] == homes).any(axis=1)[:, home_of]
+        linked = (units[:count] @ units[count:].T >= min_cosine) & (~is_mutual | (nodes[count:] < nodes[:count, None]))
+        links = np.concatenate([linked @ copies[count:], copies[:count] @ linked])
+
+        # One link per vector connects most of a crowd, which leaves few pairs to list.
+        partners = np.concatenate([count + linked.argmax(axis=1), linked.argmax(axis=0)])
+        sets = unite(np.arange(len(tile)), np.flatnonzero(links), partners[links > 0])
+        residents, visitors = np.nonzero(linked & (sets[:count, None] != sets[count:]))
+        roots = nodes[unite(sets, residents, count + visitors)]
         yield pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
-
-
-def _linked_pairs(index: ProductIndex, min_cosine: float, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the linked stored vectors and queries of a tile, in which the stored ones come first."""
-    count, (values, bounds) = tile["is_stored"].true_count, unpack_lists(tile["embedding"])
-    if not 0 < count < len(tile):
-        return np.zeros((2, 0), np.int64)
-    units = unit_rows(values, bounds, max(bounds[1], index.dimensions))
-    nodes, lists = tile["node"].to_numpy(), unpack_lists(tile["lists"])[0].reshape(len(tile), -1)
-
-    codes = unpack_bytes(tile["codes"][:count])[0].reshape(count, -1)
-    reach = math.sqrt(2 - 2 * min_cosine) + tile["error"][:count].to_numpy()[:, None]
-    near = index.coded_distances(units[count:, : index.dimensions], lists[0, 0], codes) <= reach**2 + _ROUNDING
-    near &= nodes[:count, None] != nodes[count:]
-    stored, queries = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-    near, queries = near[np.ix_(stored, queries)], count + queries
-
-    # Two vectors that probe each other's lists meet twice. They count where the query has the smaller id.
-    homes, home_of = np.unique(lists[queries, 0], return_inverse=True)
-    is_mutual = (lists[stored, :, None] == homes).any(axis=1)[:, home_of]
-    counts_here = ~is_mutual | (nodes[queries] < nodes[stored, None])
-    left, right = np.nonzero(near & counts_here & (units[stored] @ units[queries].T >= min_cosine))
-    return stored[left], queries[right]

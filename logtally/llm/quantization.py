@@ -1,25 +1,33 @@
 """An inverted index with product quantisation, for vectors of length one.
 
 A vector belongs to the list of its nearest centre, and what is left over is stored as one byte per
-subspace (Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search", 2011).
+subspace (Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search", 2011). Where
+the sample cannot support enough centres, a centre is the sum of several levels over separate
+dimensions (Babenko and Lempitsky, "The Inverted Multi-Index", 2012). So lists multiply with the data.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
-from logtally.llm.arrays import ranges, rows_of
+from logtally.llm.arrays import dense_rows, rows_of
 
-_SUBSPACE, _CODES, _PASSES = 8, 256, 8
+_SUBSPACE, _CODES, _PASSES = 4, 256, 8
 _ROWS_PER_CENTRE, _TRIALS, _BLOCK_ROWS = 32, 8192, 1024
+# So many uncoded vectors have their tables at a time, which then fit the processor's cache.
+_TABLE_ROWS = 128
+# Covers the rounding of distances in single precision.
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
 class ProductIndex:
-    """The ``centres`` of the lists, a ``codebook`` per subspace, and the number of lists that a search ``probes``."""
+    """The ``centres`` of each level, a ``codebook`` per subspace, and the number of lists that a search ``probes``."""
 
     centres: np.ndarray
     codebooks: np.ndarray
@@ -27,38 +35,75 @@ class ProductIndex:
 
     @property
     def dimensions(self) -> int:
-        return self.centres.shape[1]
+        return self.centres.shape[2]
 
-    def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
-        """The lists to probe for each vector, its own first."""
-        distances = _squared_distances(vectors, self.centres)
-        near = np.argpartition(distances, self.probes - 1, axis=1)[:, : self.probes]
-        return np.take_along_axis(near, np.take_along_axis(distances, near, 1).argsort(axis=1), 1)
+    @property
+    def lists(self) -> int:
+        return self.centres.shape[1] ** len(self.centres)
 
-    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of each vector's residual, and how far the vector lies from what they stand for."""
-        parts = _subspaces(vectors - self.centres[lists])
-        codes = np.array([_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)])
-        missed = parts - np.take_along_axis(self.codebooks, codes[:, :, None], 1)
-        return codes.T.astype(np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
+    @cached_property
+    def code_type(self) -> np.dtype:
+        """A coded vector: its list, its residual's codes, and how far it lies from what those stand for."""
+        return np.dtype([("list", np.uint32), ("error", np.float32), ("codes", np.uint8, (len(self.codebooks),))])
 
-    def coded_distances(self, queries: np.ndarray, in_list: int, codes: np.ndarray) -> np.ndarray:
-        """The squared distances from a list's coded vectors (rows) to uncoded queries (columns), by table lookups."""
-        distances = np.zeros((len(codes), len(queries)), np.float32)
-        for part, codebook, column in zip(_subspaces(queries - self.centres[in_list]), self.codebooks, codes.T):
-            distances += _squared_distances(codebook, part)[column]
-        return distances
+    def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
+        """The lists to probe for each vector, its own first."""
+        return np.vstack([self._nearest_lists(block.astype(np.float32)) for block in _blocks(vectors)])
+
+    def centres_of(self, lists: np.ndarray) -> np.ndarray:
+        digits = np.unravel_index(lists, [len(level) for level in self.centres])
+        return sum(level[digit] for level, digit in zip(self.centres, digits))
+
+    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """The vectors of these lists in ``code_type``."""
+        parts = _subspaces(vectors - self.centres_of(lists))
+        coded = np.zeros(len(vectors), self.code_type)
+        coded["list"], coded["codes"] = lists, np.transpose(list(map(_nearest, parts, self.codebooks)))
+        coded["error"] = np.linalg.norm(vectors - self.decode(coded), axis=1)
+        return coded
+
+    def decode(self, coded: np.ndarray) -> np.ndarray:
+        residuals = self.codebooks[np.arange(len(self.codebooks)), coded["codes"]]
+        return self.centres_of(coded["list"]) + residuals.reshape(len(coded), -1)
+
+    def within_reach(
+        self, coded: np.ndarray, vectors: np.ndarray, distance: float
+    ) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Block by block, which coded vectors (rows) may lie within ``distance`` of which uncoded ones (columns).
+
+        The distance to what a code stands for is a sum of table lookups. It differs from the true
+        distance by the code's error at most, so no pair that is truly that near is ruled out.
+        """
+        lists, list_of = np.unique(coded["list"], return_inverse=True)
+        centres, codes = self.centres_of(lists), coded["codes"].T.astype(np.intp)
+        limits = (distance + coded["error"]) ** 2 + _ROUNDING - (self.decode(coded) ** 2).sum(axis=1)
+        for columns in _slices(len(vectors), _TABLE_ROWS):
+            block = vectors[columns].astype(np.float32)
+            of_lists = (block**2).sum(axis=1) - 2 * centres @ block.T
+            tables = -2 * self.codebooks @ np.ascontiguousarray(_subspaces(block).swapaxes(1, 2))
+            for rows in _slices(len(coded), _BLOCK_ROWS):
+                sums = of_lists[list_of[rows]]
+                for table, column in zip(tables, codes[:, rows]):
+                    sums += table.take(column, axis=0)
+                yield rows, columns, sums <= limits[rows, None]
+
+    def _nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
+        """The a-th nearest centre of one level and the b-th of another can only be wanted if a * b <= probes."""
+        lists, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32)
+        for level in self.centres:
+            near, of_level = _smallest(_costs(vectors, level), self.probes)
+            products = np.outer(np.arange(lists.shape[1]) + 1, np.arange(near.shape[1]) + 1)
+            old, new = np.nonzero(products <= self.probes)
+            best, costs = _smallest(costs[:, old] + of_level[:, new], self.probes)
+            lists = np.take_along_axis(lists, old[best], 1) * len(level) + np.take_along_axis(near, new[best], 1)
+        return lists
 
 
 def unit_rows(values: np.ndarray, bounds: np.ndarray, dimensions: int) -> np.ndarray:
     """Finite, non-zero vectors scaled to length one, then cut or padded. That never moves two of them further apart."""
-    rows, lengths = rows_of(bounds), np.diff(bounds)
+    rows = rows_of(bounds)
     scaled = values.astype(np.float64) / np.maximum.reduceat(np.abs(values), bounds[:-1])[rows]
-    scaled /= np.sqrt(np.add.reduceat(scaled**2, bounds[:-1]))[rows]
-    columns = ranges(0, lengths)
-    units, fits = np.zeros((len(lengths), dimensions)), columns < dimensions
-    units[rows[fits], columns[fits]] = scaled[fits]
-    return units
+    return dense_rows(scaled / np.sqrt(np.add.reduceat(scaled**2, bounds[:-1]))[rows], bounds, dimensions)
 
 
 def padded_dimensions(dimensions: int) -> int:
@@ -67,32 +112,42 @@ def padded_dimensions(dimensions: int) -> int:
 
 
 def fit_index(sample: np.ndarray, total_rows: int, min_cosine: float, recall: float, seed: int) -> ProductIndex:
-    """An index for ``total_rows`` vectors like the sample, probed enough to find ``recall`` of the weakest links."""
+    """An index for ``total_rows`` vectors like the sample, probed enough to find ``recall`` of the weakest links.
+
+    Long lists cost lookups and short ones need many probes. A list holds about 8 times the cube root of the rows.
+    """
     random, sample = np.random.default_rng(seed), sample.astype(np.float32)
-    centres = _k_means(sample, max(1, min(math.isqrt(total_rows) // 2, len(sample) // _ROWS_PER_CENTRE)), random)
-    coded = sample[: _CODES * _ROWS_PER_CENTRE]
-    parts = _subspaces(coded - centres[_nearest(coded, centres)])
+    lists, supported = max(total_rows ** (2 / 3) / 8, 1), max(len(sample) // _ROWS_PER_CENTRE, 2)
+    levels = min(max(math.ceil(math.log(lists, supported)), 1), sample.shape[1])
+    centres = np.zeros((levels, min(round(lists ** (1 / levels)), len(sample)), sample.shape[1]), np.float32)
+    for level, dimensions in zip(centres, np.array_split(np.arange(sample.shape[1]), levels)):
+        level[:, dimensions] = _k_means(sample[:, dimensions], len(level), random)
+
+    coarse, coded = ProductIndex(centres, np.zeros(0), probes=1), sample[: _CODES * _ROWS_PER_CENTRE]
+    parts = _subspaces(coded - coarse.centres_of(coarse.nearest_lists(coded)[:, 0]))
     codebooks = np.array([_k_means(part, min(_CODES, len(coded)), random) for part in parts])
-    return ProductIndex(centres, codebooks, _sufficient_probes(sample, centres, min_cosine, recall, random))
+    return ProductIndex(centres, codebooks, _sufficient_probes(sample, coarse, min_cosine, recall, random))
 
 
 def _sufficient_probes(
-    sample: np.ndarray, centres: np.ndarray, min_cosine: float, recall: float, random: np.random.Generator
+    sample: np.ndarray, index: ProductIndex, min_cosine: float, recall: float, random: np.random.Generator
 ) -> int:
     """Turn sampled vectors by the widest linking angle toward others, and see after how many probes the two meet."""
     vectors, others = sample[random.integers(len(sample), size=(2, _TRIALS))]
     aside = others - vectors * (vectors * others).sum(axis=1, keepdims=True)
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
     turned = min_cosine * vectors + math.sqrt(1 - min_cosine**2) * aside
-    one, two = _squared_distances(vectors, centres), _squared_distances(turned, centres)
-
-    def lists_before(own: np.ndarray, partner: np.ndarray) -> np.ndarray:
-        return (own < np.take_along_axis(own, partner.argmin(axis=1)[:, None], 1)).sum(axis=1)
-
-    return int(np.quantile(np.minimum(lists_before(one, two), lists_before(two, one)), recall, method="higher")) + 1
+    needed = np.full(_TRIALS, index.lists + 1)
+    while (enough := int(np.quantile(needed, recall, method="higher"))) > index.lists:
+        index, apart = replace(index, probes=min(4 * index.probes, index.lists)), np.flatnonzero(needed > index.lists)
+        one, two = index.nearest_lists(vectors[apart]), index.nearest_lists(turned[apart])
+        meet = (one == two[:, :1]) | (two == one[:, :1])
+        needed[apart] = np.where(meet.any(axis=1), meet.argmax(axis=1) + 1, needed[apart])
+    return enough
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    points = np.ascontiguousarray(points)
     centres = points[random.choice(len(points), count, replace=False)]
     for _ in range(_PASSES):
         nearest = _nearest(points, centres)
@@ -103,13 +158,30 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = (points[start : start + _BLOCK_ROWS] for start in range(0, len(points), _BLOCK_ROWS))
-    return np.concatenate([_squared_distances(block, centres).argmin(axis=1) for block in blocks])
+    return np.concatenate([_costs(block, centres).argmin(axis=1) for block in _blocks(points)])
+
+
+def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, less each point's own squared length."""
+    costs = points @ (-2 * centres.T)
+    costs += (centres**2).sum(axis=1)
+    return costs
+
+
+def _smallest(costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's ``count`` smallest costs, ascending."""
+    places = np.argpartition(costs, min(count, costs.shape[1]) - 1, axis=1)[:, :count]
+    places = np.take_along_axis(places, np.take_along_axis(costs, places, 1).argsort(axis=1), 1)
+    return places, np.take_along_axis(costs, places, 1)
 
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return vectors.astype(np.float32).reshape(len(vectors), -1, _SUBSPACE).swapaxes(0, 1)
 
 
-def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return (rows**2).sum(axis=1)[:, None] - 2 * rows @ columns.T + (columns**2).sum(axis=1)
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
+def _blocks(points: np.ndarray) -> list[np.ndarray]:
+    return [points[rows] for rows in _slices(len(points), _BLOCK_ROWS)]

@@ -6,18 +6,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from logtally.llm import queries
+from logtally.llm import embeddings, queries
 from logtally.llm.embeddings import embedding_groups
 from logtally.llm.quantization import fit_index
 from tests.llm.support import cluttered, components
-
-SCHEMA = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())])
-
-
-def table(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA))
+from tests.llm.support import vectors as table
+from tests.support import task_loads
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -64,12 +61,44 @@ def test_crowds_and_copies_equal_brute_force_in_any_tiling(spark, block_rows):
 def test_coded_distances_prune_most_pairs_and_bound_the_true_ones():
     vectors = units(np.random.default_rng(3).normal(size=(4000, 64)))
     index = fit_index(vectors, len(vectors), 0.93, 0.999, seed=0)
-    assert index.probes <= len(index.centres) / 2
+    assert index.probes <= index.lists / 2
     stored = vectors[index.nearest_lists(vectors)[:, 0] == 0]
-    codes, errors = index.encode(stored, np.zeros(len(stored), int))
-    lower_bound = np.sqrt(index.coded_distances(vectors, 0, codes)) - errors[:, None]
-    assert (lower_bound <= np.linalg.norm(stored[:, None] - vectors, axis=2) + 1e-4).all()
-    assert (lower_bound > math.sqrt(2 - 2 * 0.93)).mean() > 0.99
+    others, reach = np.vstack([vectors, turned(stored, 0.93, np.random.default_rng(4))]), math.sqrt(2 - 2 * 0.93)
+    near = np.zeros((len(stored), len(others)), bool)
+    for rows, columns, block in index.within_reach(index.encode(stored, np.zeros(len(stored), int)), others, reach):
+        near[rows, columns] = block
+    assert near[stored @ others.T >= 0.93 - 1e-9].all()
+    assert near.mean() < 0.001
+
+
+def test_lists_outgrow_the_sample_and_the_nearest_are_probed():
+    vectors = units(np.random.default_rng(5).normal(size=(2048, 16)))
+    index = fit_index(vectors, 10**7, 0.93, 0.99, seed=0)
+    assert index.lists > 2 * len(vectors) and index.probes < index.lists / 20
+    distances = np.linalg.norm(vectors[:50, None] - index.centres_of(np.arange(index.lists)), axis=2)
+    probed = np.take_along_axis(distances, index.nearest_lists(vectors[:50]), 1)
+    assert probed == pytest.approx(np.sort(distances)[:, : index.probes], abs=1e-5)
+
+
+def test_recall_with_several_levels_of_centres(spark):
+    random = np.random.default_rng(6)
+    originals = units(random.normal(size=(3000, 32)))
+    rows = zip(range(6000), np.vstack([originals, turned(originals, 0.9301, random)]), [0] * 6000)
+    assert embedding_groups(table(spark, rows), sample_rows=256).where("n_links = 1").count() >= 0.99 * 6000
+
+
+def test_a_probe_moves_a_code_and_not_a_vector(spark, monkeypatch, tmp_path):
+    fitted = []
+    monkeypatch.setattr(embeddings, "fit_index", lambda *given: fitted.append(fit_index(*given)) or fitted[-1])
+    for size in (20_000, 320_000):
+        values = np.random.default_rng(size).standard_normal(size * 64, np.float32)
+        lists = pa.ListArray.from_arrays(np.arange(size + 1) * 64, values)
+        given = pa.table({"vec_id": np.arange(size), "embedding": lists, "label": np.zeros(size, np.int32)})
+        pq.write_table(given, tmp_path / f"{size}.parquet", row_group_size=10_000)
+        with task_loads(spark) as loads:
+            assert embedding_groups(spark.read.parquet(str(tmp_path / f"{size}.parquet"))).where("kept").count() == size
+        # A vector has 256 bytes. It moves to meet its copies and to its list, and the third share is for ids.
+        assert sum(load["sent_bytes"] for load in loads) / size < 3 * 256 + 56 * fitted[-1].probes
 
 
 def test_odd_rows(spark):
@@ -88,8 +117,12 @@ def test_empty_table(spark):
     assert embedding_groups(table(spark, [])).collect() == []
 
 
-def test_query_on_the_sample(spark, sample_root):
-    folder = str(sample_root / "sf0.001")
-    given = queries.read_table(spark, folder, "embeddings").orderBy("vec_id").toPandas()
-    found = queries.near_duplicate_embeddings(spark, folder).orderBy("vec_id").toPandas()
-    assert found["n_links"].tolist() == brute_force(np.stack(given["embedding"]), given["label"].values).sum(1).tolist()
+def test_query_on_the_sample_with_near_copies_added(spark, sample_root, tmp_path):
+    given = pq.read_table(sample_root / "sf0.001" / "embeddings.parquet")
+    originals, random = units(np.array(given["embedding"].to_pylist())), np.random.default_rng(7)
+    vectors = np.vstack([originals, *(turned(originals, cosine, random) for cosine in (0.99, 0.97, 0.9))])
+    labels = np.tile(given["label"], 4)
+    table(spark, zip(range(len(labels)), vectors, labels)).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path)).orderBy("vec_id").toArrow()["n_links"].to_numpy()
+    true = brute_force(vectors, labels).sum(axis=1)
+    assert (found <= true).all() and found.sum() >= 0.999 * true.sum() > 5 * len(originals)
