@@ -2,14 +2,15 @@
 
 Only connectivity is wanted, so a task skips pairs that are already connected, and returns one link
 per member. A group too large for a task is first compared with one pivot, chunk by chunk. That
-settles a crowd of near copies in linear time. The members that the pivot did not reach are then
-compared with all others in tiles of bounded size, so no link is lost.
+settles a crowd of near copies in linear time. If the pivot leaves members loose, the group is broken
+up by an exact bound, which settles a crowd that is merely alike. Only what withstands both, twice
+over, is compared in tiles of bounded size, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +20,83 @@ from pyspark.sql import functions as F
 from logtally.llm.arrays import ranges, row_sums, rows_of, run_bounds, unite
 from logtally.llm.batches import whole_groups
 from logtally.operators.joins import summary_to_join
-from logtally.storage import materialize, release
+from logtally.storage import materialize, stored
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+MakeTest = Callable[[pa.Array], PairTest]
 
+REGROUPINGS = 2
 _TILE = ("group", "row", "column")
 _BLOCK_BYTES = 1 << 20
 
 
+@stored
+def plausible_links(members: DataFrame, payloads: DataFrame, make_test: MakeTest, chunk_size: int) -> DataFrame:
+    """Links as those of ``spanning_links``, but a group larger than a chunk is connected whole, without any test."""
+    placed = materialize(_with_pivots(members.withColumn("root", F.col("node")), chunk_size))
+    tested = _linked(_beside_pivot(placed.where("chunks = 1")), payloads, make_test)
+    return _as_links([tested, placed.where("chunks > 1").withColumn("root", F.col("pivot"))])
+
+
+@stored
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, make_test: Callable[[pa.Array], PairTest], chunk_size: int
+    members: DataFrame,
+    payloads: DataFrame,
+    make_test: MakeTest,
+    chunk_size: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links from ``source`` to ``target`` that connect just what all passing pairs within groups would connect.
 
     ``members`` has ``group``, ``node`` and ``size``; ``payloads`` has ``node`` and ``payload``.
     ``make_test`` gets a block of payloads and returns a test of pairs of places in it. A task holds
     about two chunks at a time, each of members whose sizes add up to ``chunk_size``.
+
+    ``regroup`` gets members with the ``root`` that each is known to reach. It returns them in groups
+    that part no passing pair with different roots, and with a ``rank``, of which the lowest is the pivot.
     """
-    node, chunks = F.col("node"), F.col("chunks")
-    # Stored, so that Spark can split the join of a crowded group.
-    groups = materialize(
-        members.groupBy("group")
-        .agg(F.min(node).alias("pivot"), F.max(node).alias("last"), _chunks(F.col("size"), chunk_size).alias("chunks"))
-        .where(F.col("pivot") < F.col("last"))
+    members, found = members.withColumn("root", F.col("node")), []
+    for regroupings_left in range(REGROUPINGS if regroup else 0, -1, -1):
+        linked = _linked(_beside_pivot(_with_pivots(members, chunk_size)), payloads, make_test)
+        found.append(linked := materialize(linked.where("chunks > 1 OR node != root")))
+        unsettled = materialize(linked.where("chunks > 1 AND root != pivot_root").select("group").distinct())
+        if unsettled.isEmpty():
+            break
+        members = linked.where("node != pivot").join(unsettled, "group", "left_semi")
+        if not regroupings_left:
+            found.append(_linked(_tiles(members, chunk_size), payloads, make_test))
+        elif (members := regroup(members)).isEmpty():
+            break
+    return _as_links(found)
+
+
+def _as_links(found: list[DataFrame]) -> DataFrame:
+    links = reduce(DataFrame.union, (rows.select("node", "root") for rows in found))
+    return links.where("node != root").distinct().toDF("source", "target")
+
+
+def _with_pivots(members: DataFrame, chunk_size: int) -> DataFrame:
+    """The members of groups with several nodes, with their group's ``pivot``, its ``pivot_root`` and ``chunks``."""
+    if "rank" in members.columns:
+        best = F.min(F.struct("rank", "node", "root"))
+        pivot, pivot_root = best["node"], best["root"]
+    else:
+        pivot = pivot_root = F.min("node")
+    groups = members.groupBy("group").agg(
+        pivot.alias("pivot"),
+        pivot_root.alias("pivot_root"),
+        _chunks(F.col("size"), chunk_size).alias("chunks"),
+        (F.min("node") < F.max("node")).alias("has_pairs"),
     )
-    homes = F.when(node == F.col("pivot"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk(chunks)))
-    beside_pivot = (
-        members.join(groups.drop("last"), "group")
-        .withColumn("row", F.explode(homes))
-        .withColumns({"column": F.col("row"), "root": node, "seeks": F.lit(True)})
-    )
-    first = materialize(_linked(beside_pivot, payloads, make_test).where((chunks > 1) | (node != F.col("root"))))
+    # Stored, so that Spark can split the join of a crowded group.
+    return members.drop("rank").join(materialize(groups.where("has_pairs").drop("has_pairs")), "group")
+
 
-    found = first.select("node", "root")
-    in_large = first.where((chunks > 1) & (node != F.col("pivot")))
-    if not in_large.where(F.col("root") != F.col("pivot")).isEmpty():
-        found = found.union(_linked(_tiles(in_large, chunk_size), payloads, make_test).select("node", "root"))
-    links = materialize(found.where(node != F.col("root")).distinct().toDF("source", "target"))
-    release(groups, first)
-    return links
+def _beside_pivot(members: DataFrame) -> DataFrame:
+    """Put each member into one chunk of its group, and the pivot into all."""
+    chunks = F.col("chunks")
+    homes = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk(chunks)))
+    return members.withColumn("row", F.explode(homes)).withColumns({"column": F.col("row"), "seeks": F.lit(True)})
 
 
 def _chunks(size: Column, chunk_size: int) -> Column:
@@ -70,7 +109,8 @@ def _chunk(chunks: Column) -> Column:
 
 def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
     """Pair each chunk of loose members with itself and all later chunks. The pivot's followers come last."""
-    is_loose, loose, held, own, other = F.col("root") != F.col("pivot"), *map(F.col, ("loose", "held", "own", "other"))
+    is_loose = F.col("root") != F.col("pivot_root")
+    loose, held, own, other = map(F.col, ("loose", "held", "own", "other"))
     sides = summary_to_join(
         members,
         ["group"],
@@ -82,28 +122,25 @@ def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
         .withColumn("own", F.when(is_loose, _chunk(loose)).otherwise(loose + _chunk(held)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_loose, loose + held).otherwise(loose) - 1)))
         .withColumns({"row": F.least(own, other), "column": F.greatest(own, other), "seeks": own <= other})
-        .select(*_TILE, "node", "root", "seeks")
+        .select(*_TILE, "node", "root", "pivot", "pivot_root", "seeks")
     )
 
 
-def _linked(tiles: DataFrame, payloads: DataFrame, make_test: Callable[[pa.Array], PairTest]) -> DataFrame:
-    """The rows of ``tiles``, with ``root`` lowered to the smallest root that each is connected to in its tile."""
+def _linked(tiles: DataFrame, payloads: DataFrame, make_test: MakeTest) -> DataFrame:
+    """The rows of ``tiles``, with one ``root`` for all that are connected in a tile. The pivot keeps its own."""
     loaded = tiles.join(payloads, "node").select(*tiles.columns, "payload")
-    ordered = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("seeks"), "root")
+    order = F.desc("seeks"), F.col("root") != F.col("pivot_root"), F.col("node") != F.col("pivot"), "root"
+    ordered = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, *order)
     return ordered.mapInArrow(partial(_link_batches, make_test), ordered.drop("payload").schema)
 
 
-def _link_batches(
-    make_test: Callable[[pa.Array], PairTest], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _link_batches(make_test: MakeTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, _TILE, "payload", _BLOCK_BYTES):
         known = rows["root"].to_numpy()
         alike = run_bounds(rows_of(bounds), known)
         seekers = row_sums(np.asarray(rows["seeks"]), bounds)
         sets = _sweep(np.repeat(alike[:-1], np.diff(alike)), bounds, seekers, make_test(rows["payload"]))
-        lowest = known.copy()
-        np.minimum.at(lowest, sets, known)
-        linked = rows.set_column(rows.schema.get_field_index("root"), "root", pa.array(lowest[sets]))
+        linked = rows.set_column(rows.schema.get_field_index("root"), "root", pa.array(known[sets]))
         yield linked.drop_columns("payload")
 
 

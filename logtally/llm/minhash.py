@@ -66,6 +66,11 @@ class MinHash:
             signature=pack_bytes(_one_byte(minima).ravel(), rows * HASHES),
         )
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's distinct shingles."""
+        shingles, bounds = shingle_sets(texts, self.width)
+        return pack_lists(shingles.view(np.int64), bounds)
+
     def signature_test(self, signatures: pa.Array) -> PairTest:
         """A test that passes the pairs whose signatures don't rule out the threshold."""
         return partial(self._plausible, unpack_bytes(signatures)[0].reshape(-1, HASHES))

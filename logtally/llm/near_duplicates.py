@@ -2,25 +2,30 @@
 
 1. One pass sketches every text. Documents with equal shingle sets go on as one.
 2. Documents that share a band are compared by their signatures. The pairs that survive the pruning
-   connect them into neighbourhoods.
-3. Only then are texts moved, once, and the survivors in each neighbourhood compared on full sets.
+   connect them into neighbourhoods. A crowded band joins a neighbourhood whole and is pruned there.
+3. Only then are texts moved, and the survivors in each neighbourhood compared on full sets. A large
+   one is compared with a pivot and broken up by its rarest shingles, rather than pair by pair.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.batches import map_blocks, spare_name
-from logtally.llm.linking import spanning_links
+from logtally.llm.linking import plausible_links, spanning_links
 from logtally.llm.minhash import SKETCH_FIELDS, MinHash
+from logtally.llm.rare_shingles import regroup
 from logtally.operators.graphs import connected_components
-from logtally.storage import materialize, release
+from logtally.storage import materialize, stored
 
 # A chunk holds this many signatures, or this many short texts; longer texts count as several.
-CHUNK_SIGNATURES, CHUNK_TEXTS, _SHINGLES_PER_TEXT = 1024, 192, 1000
+CHUNK_SIGNATURES, CHUNK_TEXTS, _SHINGLES_PER_TEXT = 256, 192, 1000
 
 
+@stored
 def near_duplicate_groups(documents: DataFrame, method: MinHash | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -40,7 +45,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash | None = None) -
     shared = (F.first(column).alias(column) for column in ("n_shingles", "bands", "signature"))
     sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *shared))
 
-    plausible = spanning_links(
+    plausible = plausible_links(
         sets.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("size")),
         sets.select("node", F.col("signature").alias("payload")),
         method.signature_test,
@@ -50,18 +55,14 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash | None = None) -
     neighbours = connected_components(plausible).join(sets, "node")
     members = materialize(neighbours.select(F.col("component").alias("group"), "node", size.alias("size")))
     payloads = materialize(texts.toDF("node", "payload").join(members, "node", "left_semi"))
-    confirmed = spanning_links(members, payloads, method.exact_test, CHUNK_TEXTS)
+    confirmed = spanning_links(members, payloads, method.exact_test, CHUNK_TEXTS, partial(regroup, method, payloads))
 
     copies = linkable.select("doc_id", "digest").join(sets.select("digest", "node"), "digest").select("doc_id", "node")
     components = connected_components(confirmed.union(copies)).toDF("doc_id", "component")
     component = F.coalesce("component", "doc_id")
-    groups = materialize(
-        sketches.join(components, "doc_id", "left").select(
-            "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-        )
+    return sketches.join(components, "doc_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
-    release(sketches, sets, plausible, members, payloads, confirmed)
-    return groups
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash | None = None) -> DataFrame:
