@@ -5,8 +5,9 @@ content instead, and equal strings meet without that:
 
 1. Every window of text has an anchor that depends on its bytes alone. A window whose anchor occurs
    once in the corpus cannot repeat, so most text goes no further.
-2. The other pieces of text are dealt to shards by anchor. A shard's suffix array and common
-   prefixes show its equal windows, of which all but the earliest are repeats.
+2. Each other anchor has a home, a stretch of one text that holds it, and text is dealt to shards by
+   home. A copied passage thus stays in one piece. A shard's suffix array and common prefixes show
+   its equal windows, of which all but the earliest are repeats.
 3. An anchor too common for one shard is spread over many. Each passes on its own earliest windows
    as runs in suffix order, and these are merged across the shards by binary search.
 
@@ -40,25 +41,25 @@ from logtally.llm.arrays import (
     unpack_bytes,
 )
 from logtally.llm.batches import BLOCK_BYTES, block_bounds, map_blocks, spare_name, whole_groups, with_fields
-from logtally.llm.suffix_arrays import MAX_PIECE_WINDOWS, anchored_pieces, common_prefixes, merge_runs, suffix_array
-from logtally.storage import materialize, release, using_settings
+from logtally.llm.suffix_arrays import anchored_pieces, common_prefixes, merge_runs, suffix_array
+from logtally.storage import materialize, release, step_settings, stored
 
 # A place is a document's rank and version and a byte offset. Flipping the sign bit and writing the
 # numbers big-endian makes places compare as strings.
 _PLACE = ("rank", "version", "start")
 _SIGN = np.int64(-(2**63))
-_PIECES = "anchor bigint, spread bigint, recurs boolean, rank bigint, version bigint, start bigint, piece binary"
+_PIECES = "home bigint, spread bigint, rank bigint, version bigint, start bigint, piece binary"
 _SPANS = "rank bigint, version bigint, start bigint, end bigint"
 _FINDINGS = pa.schema([*((name, pa.int64()) for name in (*_PLACE, "end", "merge_key")), ("run", pa.binary())])
 _CUT = "removed array<struct<start: bigint, end: bigint>>, kept binary"
-_SHARD_BYTES = 1 << 20
+_SHARD_BYTES, _ANCHORS_PER_HOME = 1 << 18, 64
 # Tasks cut Arrow batches into blocks anyway, and small batches reuse their memory.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # A window takes many times its share of a piece, so a shard's worth of them is merged in several parts.
-_MERGES_PER_SHARD = 8
+_MERGES_PER_SHARD = 2
 
 
-def find_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 1024) -> DataFrame:
+def find_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 64) -> DataFrame:
     """Add the ``removed`` byte ranges of each text, merged and in order, and the ``kept`` bytes that remain.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts earlier: in a document
@@ -72,7 +73,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor:
     return _with_cuts(documents, min_bytes, pieces_per_anchor, whole_characters=False)
 
 
-def strip_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 1024) -> DataFrame:
+def strip_repeats(documents: DataFrame, min_bytes: int = 100, pieces_per_anchor: int = 64) -> DataFrame:
     """The documents with what ``find_repeats`` removes cut from ``text``, and their other columns as they were.
 
     A character goes whole if any of its bytes does, so the text stays valid UTF-8. A document that
@@ -93,7 +94,7 @@ def _with_cuts(documents: DataFrame, length: int, pieces_per_anchor: int, whole_
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     version = F.xxhash64(F.col("doc_id").isNull(), content)
     texts = documents.select(rank.alias("rank"), version.alias("version"), content.alias("content"))
-    with using_settings(documents.sparkSession, _SMALL_BATCHES):
+    with step_settings(_SMALL_BATCHES):
         spans = _repeated_spans(texts, length, pieces_per_anchor)
 
     found = spare_name(documents, "repeats")
@@ -103,42 +104,47 @@ def _with_cuts(documents: DataFrame, length: int, pieces_per_anchor: int, whole_
     return with_fields(joined, cut, "removed", "kept").drop(found)
 
 
+@stored
 def _repeated_spans(texts: DataFrame, length: int, pieces_per_anchor: int) -> DataFrame:
     """The ``spans`` that repeats cover in each document that has any. They may overlap."""
+    within, across = _spans_within_and_across(texts, length, pieces_per_anchor)
+    return within.union(across).groupBy("rank", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def _spans_within_and_across(texts: DataFrame, length: int, pieces_per_anchor: int) -> tuple[DataFrame, DataFrame]:
+    """The repeats that the shards' suffix arrays show, and those that merging the shards shows."""
     pieces = _candidate_pieces(texts, length, pieces_per_anchor)
-    shard_key = ("anchor", "salt")
+    shard_key = ("home", "spread", "salt")
     findings = materialize(
         pieces.withColumn("salt", F.pmod(F.xxhash64(*_PLACE), F.col("spread")))
         .repartition(*shard_key)
         .sortWithinPartitions(*shard_key)
         .mapInArrow(partial(_search_shards, length, shard_key), f"{_SPANS}, merge_key bigint, run binary")
     )
+    release(pieces)
 
     def merge(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_shards(length, runs)
 
     within = findings.where(F.col("run").isNull()).select(*_PLACE, "end")
-    across = findings.select("merge_key", "run").dropna().groupBy("merge_key").applyInArrow(merge, _SPANS)
-    spans = materialize(
-        within.union(across).groupBy("rank", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
-    release(pieces, findings)
-    return spans
+    return within, findings.select("merge_key", "run").dropna().groupBy("merge_key").applyInArrow(merge, _SPANS)
 
 
 def _candidate_pieces(texts: DataFrame, length: int, pieces_per_anchor: int) -> DataFrame:
-    """The pieces of text whose anchor occurs more than once, with the number of shards to ``spread`` it over."""
+    """The pieces of text whose anchors occur more than once, with their ``home`` and the shards to ``spread`` over."""
     key = F.when(F.col("rank") < 2**63 - 1, F.col("rank")).otherwise(F.col("version")).alias("key")
-    listed = map_blocks(partial(_list_anchors, length), "array<bigint>", F.col("content")).alias("anchors")
-    stored = materialize(texts.select(key, listed))
-    anchors = stored.select("key", F.explode("anchors").alias("anchor"))
-    counted = anchors.groupBy("anchor").count().where(F.col("count") > 1)
+    of_text = map_blocks(partial(_list_anchors, length), "array<bigint>", F.col("content")).alias("anchors")
+    listed = materialize(texts.select(key, of_text))
+    anchors = listed.select("key", F.posexplode("anchors").alias("place", "anchor"))
+    stretch = F.expr(f"shiftleft(xxhash64(key), 20) ^ (place div {_ANCHORS_PER_HOME})")
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("count"), F.min(stretch).alias("home"))
+    # A power of two, so that the neighbouring anchors of a passage mostly agree on it.
+    spread = f"shiftleft(1L, int(ceil(log2(ceil(count / {pieces_per_anchor}))))) AS spread"
     # Stored, so that Spark can split the join of a common anchor.
-    repeated = materialize(counted.select("anchor", F.ceil(F.col("count") / pieces_per_anchor).alias("spread")))
-    wanted = materialize(
-        anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "spread")).alias("wanted"))
-    )
-    release(stored, repeated)
+    repeated = materialize(counted.where("count > 1").selectExpr("anchor", "home", spread))
+    homes = F.collect_set(F.struct("anchor", "home", "spread")).alias("wanted")
+    wanted = materialize(anchors.join(repeated, "anchor").groupBy("key").agg(homes))
+    release(listed, repeated)
     pieces = materialize(texts.select("*", key).join(wanted, "key").mapInArrow(partial(_cut_pieces, length), _PIECES))
     release(wanted)
     return pieces
@@ -156,24 +162,32 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     keep_freed_memory()
     for batch in batches:
         for start, stop in pairwise(block_bounds(byte_bounds(batch["content"]), BLOCK_BYTES)):
-            block = batch[start:stop]
-            data, bounds = unpack_bytes(block["content"])
-            pieces = anchored_pieces(data, bounds, length)
-            anchors, spreads = (field.to_numpy() for field in block["wanted"].flatten().flatten())
-            anchors, listed_at = np.unique(anchors, return_index=True)
-            at = np.searchsorted(anchors, pieces.anchors)
-            chosen = anchors.take(at, mode="clip") == pieces.anchors
-            rows, starts, sizes = pieces.rows[chosen], pieces.starts[chosen], pieces.windows[chosen] + length - 1
-            columns = {
-                "anchor": pieces.anchors[chosen],
-                "spread": spreads[listed_at[at[chosen]]],
-                "recurs": pieces.recurs[chosen],
-                "rank": block["rank"].take(rows),
-                "version": block["version"].take(rows),
-                "start": starts - bounds[rows],
-                "piece": pack_bytes(data[ranges(starts, sizes)], bounds_of(sizes)),
-            }
-            yield pa.record_batch(columns)
+            yield _wanted_pieces(length, batch[start:stop])
+
+
+def _wanted_pieces(length: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces with a wanted anchor. Neighbours that go to the same shards are joined, up to a home's worth."""
+    data, bounds = unpack_bytes(texts["content"])
+    pieces = anchored_pieces(data, bounds, length)
+    anchors, homes, spreads = (field.to_numpy() for field in texts["wanted"].flatten().flatten())
+    by_anchor = np.argsort(anchors)
+    listed_at = by_anchor.take(np.searchsorted(anchors[by_anchor], pieces.anchors), mode="clip")
+    chosen = np.flatnonzero(anchors[listed_at] == pieces.anchors)
+
+    shards = homes[listed_at[chosen]], spreads[listed_at[chosen]]
+    alike = run_bounds(chosen - np.arange(len(chosen)), pieces.rows[chosen], *shards)
+    joined = run_bounds(rows_of(alike), ranges(0, np.diff(alike)) // _ANCHORS_PER_HOME)
+    firsts, sizes = chosen[joined[:-1]], row_sums(pieces.windows[chosen], joined) + length - 1
+    rows, starts = pieces.rows[firsts], pieces.starts[firsts]
+    columns = {
+        "home": homes[listed_at[firsts]],
+        "spread": spreads[listed_at[firsts]],
+        "rank": texts["rank"].take(rows),
+        "version": texts["version"].take(rows),
+        "start": starts - bounds[rows],
+        "piece": pack_bytes(data[ranges(starts, sizes)], bounds_of(sizes)),
+    }
+    return pa.record_batch(columns)
 
 
 def _search_shards(length: int, keys: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,35 +199,19 @@ def _search_shards(length: int, keys: tuple[str, ...], batches: Iterator[pa.Reco
 def _search_shard(length: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a shard, and the runs that other shards may hold too."""
     places = np.column_stack([shard[name].to_numpy() for name in _PLACE])
-    age = np.unique(_as_strings(places), return_inverse=True)[1]
-
-    # Equal pieces enter the suffix array once, in the place of the earliest.
-    coded = shard["piece"].dictionary_encode()
-    codes, by_age = coded.indices.to_numpy(), np.argsort(age)
-    originals = by_age[np.unique(codes[by_age], return_index=True)[1]]
-    copies = np.flatnonzero(age > age[originals[codes]])
-    yield _spans(places[copies], np.diff(byte_bounds(shard["piece"]))[copies])
-
-    # A piece that is now alone with its anchor, and holds it once, has nothing left to be compared with.
-    anchors, spreads, recurs = (np.asarray(shard[name])[originals] for name in ("anchor", "spread", "recurs"))
-    _, anchor_of, sharing = np.unique(anchors, return_inverse=True, return_counts=True)
-    searched = np.flatnonzero((sharing[anchor_of] > 1) | (spreads > 1) | recurs)
-    if not len(searched):
-        return
-    originals, anchors, spreads = originals[searched], anchors[searched], spreads[searched]
-    data, bounds = unpack_bytes(coded.dictionary.take(searched))
-
-    order = suffix_array(data)
-    groups = np.cumsum(common_prefixes(data, order) < length)
-    piece_at, starts = rows_of(bounds), ranges(bounds[:-1], np.diff(bounds) - length + 1)
-    seniority = np.full(len(data), -1)
-    seniority[starts] = age[originals[piece_at[starts]]] * MAX_PIECE_WINDOWS + starts - bounds[piece_at[starts]]
-    is_window = (seniority := seniority[order]) >= 0
-    windows, seniority, equal = order[is_window], seniority[is_window], run_bounds(groups[is_window])
-    is_earliest = seniority == np.repeat(np.minimum.reduceat(seniority, equal[:-1]), np.diff(equal))
+    # With the pieces in the order of the corpus, the earliest of equal windows is the one that starts first.
+    in_order = np.unique(_as_strings(places), return_index=True)[1]
+    places, homes, spreads = places[in_order], *(shard[name].to_numpy()[in_order] for name in ("home", "spread"))
+    data, bounds = unpack_bytes(shard["piece"].take(in_order))
+
+    order, piece_at = suffix_array(data, length), rows_of(bounds)
+    groups = np.cumsum(common_prefixes(data, order, length) < length)
+    is_window = (np.arange(len(data)) + length <= bounds[piece_at + 1])[order]
+    windows, equal = order[is_window], run_bounds(groups[is_window])
+    is_earliest = windows == np.repeat(np.minimum.reduceat(windows, equal[:-1]), np.diff(equal))
 
     def places_of(at: np.ndarray) -> np.ndarray:
-        return places[originals[piece_at[at]]] + np.outer(at - bounds[piece_at[at]], (0, 0, 1))
+        return places[piece_at[at]] + np.outer(at - bounds[piece_at[at]], (0, 0, 1))
 
     repeats = np.sort(windows[~is_earliest])
     runs = run_bounds(repeats - np.arange(len(repeats)), piece_at[repeats])
@@ -222,7 +220,7 @@ def _search_shard(length: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch
     heads = windows[is_earliest]
     heads = heads[spreads[piece_at[heads]] > 1]
     hashes = (hash_slices(data, heads, np.full(len(heads), length)) >> np.uint64(1)).view(np.int64)
-    merge_keys = anchors[piece_at[heads]] + hashes % (_MERGES_PER_SHARD * spreads[piece_at[heads]])
+    merge_keys = homes[piece_at[heads]] ^ hashes % (_MERGES_PER_SHARD * spreads[piece_at[heads]]) << 20
     by_key = np.argsort(merge_keys, kind="stable")
     heads, merge_keys = heads[by_key], merge_keys[by_key]
     records = np.hstack([sliding_window_view(data, length)[heads], _as_bytes(places_of(heads))])

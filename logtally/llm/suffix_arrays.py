@@ -5,14 +5,15 @@ A window is a string of a fixed number of bytes, at any place in a text.
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 import numpy as np
 
 from logtally.llm.arrays import GOLDEN, eight_bytes, mix, ranges, sort_keys
 
-MAX_PIECE_WINDOWS = 1024
-_LANE = 64
+_MAX_PIECE_WINDOWS = 1024
+_FIRST_DEPTH, _LANE = 5, 64
 
 
 class Pieces(NamedTuple):
@@ -48,26 +49,30 @@ def anchored_pieces(data: np.ndarray, bounds: np.ndarray, length: int) -> Pieces
 
     rows = np.searchsorted(bounds[:-1], edges[:-1], "right") - 1
     in_text = edges[:-1] < bounds[rows] + counts[rows]
-    parts = -(-np.diff(edges) // MAX_PIECE_WINDOWS) * in_text
+    parts = -(-np.diff(edges) // _MAX_PIECE_WINDOWS) * in_text
     runs = np.repeat(np.arange(len(parts)), parts)
-    starts = edges[runs] + ranges(0, parts) * MAX_PIECE_WINDOWS
-    windows = np.minimum(edges[runs + 1] - starts, MAX_PIECE_WINDOWS)
+    starts = edges[runs] + ranges(0, parts) * _MAX_PIECE_WINDOWS
+    windows = np.minimum(edges[runs + 1] - starts, _MAX_PIECE_WINDOWS)
     return Pieces(smallest[starts].view(np.int64), rows[runs], starts, windows, recurs[runs])
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def suffix_array(data: np.ndarray, limit: int = sys.maxsize) -> np.ndarray:
     """The starts of all suffixes in sorted order (Larsson and Sadakane, "Faster Suffix Sorting", 2007).
 
-    Suffixes are first sorted by eight bytes. Each pass then doubles the depth, and sorts only the
-    groups that are still tied, by the group of the suffix that many bytes further on.
+    Suffixes are first sorted by five bytes. Each pass then doubles the depth, and sorts only the
+    groups that are still tied, by the group of the suffix that many bytes further on. Suffixes that
+    share ``limit`` bytes may stay in any order, so long repeats need no more passes than short ones.
     """
-    size, depth = len(data), 8
+    size, depth = len(data), _FIRST_DEPTH
     order, group = np.arange(size), np.empty(size, np.int64)
-    places, keys = np.arange(size), eight_bytes(data, ">")[:size].astype(np.uint64)
+    places, keys = np.arange(size), eight_bytes(data, ">")[:size] >> np.uint64(64 - 8 * depth)
     while len(places):
         keys, by_key = sort_keys(keys)
         suffixes = order.take(places.take(by_key))
         order[places] = suffixes
+        # In the last few bytes of the depth, the end of the data still ties with zeros.
+        if depth - _FIRST_DEPTH >= limit:
+            break
         is_first = np.ones(len(keys) + 1, bool)
         is_first[1:-1] = keys[1:] != keys[:-1]
         firsts = np.maximum.accumulate(places * is_first[:-1])
@@ -83,21 +88,23 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """How many bytes each suffix in ``order`` shares with the one before it (Kasai et al., 2001).
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int = sys.maxsize) -> np.ndarray:
+    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it (Kasai et al., 2001).
 
     Taken in text order, a suffix shares at most one byte fewer than the one before did, so the
     comparison resumes there. Many such walks run side by side, each over a short stretch of the text.
+    Suffixes tied at the limit are in no order, so a walk starts over if it then changes its partner.
     """
     size = len(data)
     previous = np.full(size, size)
     previous[order[1:]] = order[:-1]
+    keeps_partner = previous == np.roll(previous, 1) + 1
     words, lengths = eight_bytes(data).copy(), np.empty(size, np.int64)
     shared = np.zeros(-(-size // _LANE), np.int64)
     for step in range(min(_LANE, size)):
         own, other = np.arange(step, size, _LANE), previous[step::_LANE].copy()
-        room = size - np.maximum(own, other)
-        shared = np.clip(shared[: len(own)] - 1, 0, room)
+        room, shared = np.minimum(size - np.maximum(own, other), limit), shared[: len(own)]
+        shared = np.clip(shared - 1, 0, room) * ((shared < limit) | keeps_partner[step::_LANE])
         lanes, ahead = np.arange(len(own)), np.zeros((1, 1), np.int64)
         while len(lanes):
             # Eight bytes are compared at once, and ever more of them in the few walks that keep matching.

@@ -12,9 +12,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logtally.llm import queries
+from logtally.llm import queries, repeats
 from logtally.llm.repeats import find_repeats, strip_repeats
 from logtally.llm.suffix_arrays import common_prefixes, suffix_array
+from logtally.storage import step_settings
 from tests.llm.support import ODD_ROWS, assert_clutter_survives, cluttered, documents, prose, without_repeats
 
 few_symbols = st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"ab" * 9, b"\x00" * 11]), min_size=1, max_size=60)
@@ -33,6 +34,25 @@ def test_suffix_array_and_common_prefixes(data):
     assert common_prefixes(np.frombuffer(data, np.uint8), order).tolist() == [0, *shared]
 
 
+@settings(deadline=None, max_examples=300)
+@given(few_symbols.map(b"".join), st.integers(1, 45))
+def test_a_limit_keeps_the_order_and_the_prefixes_up_to_it(data, limit):
+    order = suffix_array(np.frombuffer(data, np.uint8), limit)
+    heads = [data[start : start + limit] for start in order]
+    assert heads == sorted(data[start : start + limit] for start in range(len(data)))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(heads, heads[1:])]
+    assert common_prefixes(np.frombuffer(data, np.uint8), order, limit).tolist() == [0, *shared]
+
+
+def test_suffix_arrays_find_most_copies_of_a_common_passage_and_the_merge_finds_the_rest(spark):
+    rows = [(place, prose(100, 1)) for place in range(200)]
+    texts = documents(spark, rows).selectExpr("doc_id AS rank", "0L AS version", "binary(text) AS content")
+    with step_settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found_by = repeats._spans_within_and_across(texts, 100, 64)
+    within, across = (sum(row.end - row.start - 99 for row in spans.collect()) for spans in found_by)
+    assert within + across == 199 * (len(prose(100, 1)) - 99) and 0 < across < within / 20
+
+
 def test_the_edges_of_the_rule(spark):
     passage = prose(40, 1)[:100]
     rows = [
