@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm import mixing, near_duplicates, queries, repeats, toxicity
-from logtally.storage import materialize, release
+from logtally.storage import release, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,6 +77,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet to the shared folder and read again by the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, stored(stage)(spark, docs, sf_dir)
         release(before)
     return docs
