@@ -87,7 +87,7 @@ def test_recall_with_several_levels_of_centres(spark):
     assert embedding_groups(table(spark, rows), sample_rows=256).where("n_links = 1").count() >= 0.99 * 6000
 
 
-def test_a_probe_moves_a_code_and_not_a_vector(spark, monkeypatch, tmp_path):
+def test_a_probe_moves_a_code_and_not_a_vector(spark, monkeypatch, tmp_path, record_property):
     fitted = []
     monkeypatch.setattr(embeddings, "fit_index", lambda *given: fitted.append(fit_index(*given)) or fitted[-1])
     for size in (20_000, 320_000):
@@ -97,8 +97,10 @@ def test_a_probe_moves_a_code_and_not_a_vector(spark, monkeypatch, tmp_path):
         pq.write_table(given, tmp_path / f"{size}.parquet", row_group_size=10_000)
         with task_loads(spark) as loads:
             assert embedding_groups(spark.read.parquet(str(tmp_path / f"{size}.parquet"))).where("kept").count() == size
+        per_vector = sum(load["sent_bytes"] for load in loads) / size
+        record_property(f"{size} vectors", f"{per_vector:.0f} bytes, {fitted[-1].probes} of {fitted[-1].lists} lists")
         # A vector has 256 bytes. It moves to meet its copies and to its list, and the third share is for ids.
-        assert sum(load["sent_bytes"] for load in loads) / size < 3 * 256 + 56 * fitted[-1].probes
+        assert per_vector < 3 * 256 + 56 * fitted[-1].probes
 
 
 def test_odd_rows(spark):
