@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.arrays import bounds_of, pack_bytes, pack_struct, row_sums, unpack_bytes
 from logtally.llm.batches import map_blocks, valid_text, with_fields
+from logtally.llm.training import shortlisted
 from logtally.storage import materialize, releasing_steps
 
 UNDETERMINED = "und"
@@ -96,10 +97,16 @@ def fit_languages(documents: DataFrame, max_rows: int = 256, max_languages: int
     """
     texts = documents.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = materialize(texts.drop("text").distinct().withColumn("rank", rank).where(F.col("rank") <= max_rows))
-    if drawn.where("rank = 1").count() > max_languages:
+    draws = materialize(texts.drop("text").distinct())
+    sizes = materialize(draws.groupBy("lang").count())
+    if sizes.count() > max_languages:
         raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant")
+    drawn = (
+        draws.join(F.broadcast(sizes), "lang")
+        .where(shortlisted(F.col("draw"), max_rows, F.col("count")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= max_rows)
+    )
     sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
     rows = sorted(sample.select("lang", "draw", map_blocks(_letters, "binary", valid_text("text"))).collect())
     return LanguageModel({name: b" ".join(row[2] for row in own) for name, own in groupby(rows, itemgetter(0))})
