@@ -28,8 +28,6 @@ from logtally.operators.graphs import connected_components
 from logtally.storage import materialize, release, stored
 
 _CELL = ("label", "dimensions", "list")
-# A tile takes this many times more codes than vectors.
-_CODES_PER_VECTOR = 32
 _ROWS_AT_ONCE = 1024
 
 
@@ -48,7 +46,7 @@ def embedding_groups(
     least ``min_cosine``. The component is the smallest id that links lead to, and that one is kept.
     The index is fitted on a seeded sample of at most ``sample_rows`` vectors, and holds all of them.
     It probes enough lists to find about ``recall`` of the pairs right at the threshold. A task holds
-    about ``block_rows`` residents of a list at a time.
+    at most about ``block_rows`` residents of a list at a time.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
     null or non-finite value. Vectors of different lengths are not compared. Equal vectors are known
@@ -109,7 +107,9 @@ def _search(
         distinct.select("*", F.size("embedding").alias("dimensions"), entry).select("*", "entry.*").drop("entry")
     )
     release(distinct)
-    return _rerank(indexed, _shortlist(indexed, index, min_cosine, block_rows), min_cosine, block_rows)
+    # A list of over twice the usual length is cut up, so that no task looks up much more than the others.
+    list_rows = min(block_rows, 2 * math.ceil(largest["count"] / index.lists))
+    return _rerank(indexed, _shortlist(indexed, index, min_cosine, list_rows), min_cosine, block_rows)
 
 
 def _entries(index: ProductIndex, vectors: pa.Array) -> pa.Array:
@@ -122,12 +122,12 @@ def _entries(index: ProductIndex, vectors: pa.Array) -> pa.Array:
 
 
 @stored
-def _shortlist(indexed: DataFrame, index: ProductIndex, min_cosine: float, block_rows: int) -> DataFrame:
+def _shortlist(indexed: DataFrame, index: ProductIndex, min_cosine: float, list_rows: int) -> DataFrame:
     """The hashes of the ``cells`` in which the codes leave each ``node`` a possible link."""
     cell = F.xxhash64(*_CELL).alias("cell")
     residents = indexed.withColumn("list", F.col("lists")[0]).select(cell, "node", "embedding")
     visitors = indexed.withColumn("list", F.explode("lists")).select(cell, "node", "code")
-    tiles = _tiles(residents, visitors, ["cell"], block_rows, _CODES_PER_VECTOR * block_rows)
+    tiles = _tiles(residents, visitors, ["cell"], list_rows, index.probes * list_rows)
     left = tiles.mapInArrow(partial(_look_up, index, math.sqrt(2 - 2 * min_cosine)), "cell bigint, node bigint")
     return left.groupBy("node").agg(F.collect_set("cell").alias("cells"))
 
