@@ -291,7 +291,8 @@ def test_toxicity_of_held_out_documents_is_what_a_split_of_the_training_rows_pro
     held = held_out(spark, folder, queries.toxicity_scores, "labels").collect()
     for label, floor in ((1, 0.88), (0, 0.995)):
         tried, right = (
-            [(row.score >= queries.TOXIC_SCORE) == label for row in rows if row.toxic == label] for rows in (trial, held)
+            [(row.score >= queries.TOXIC_SCORE) == label for row in rows if row.toxic == label]
+            for rows in (trial, held)
         )
         promised = (sum(tried) + 1) / (len(tried) + 2)
         standard_error = math.sqrt(promised * (1 - promised) * (1 / len(tried) + 1 / len(right)))

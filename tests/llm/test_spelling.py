@@ -33,10 +33,12 @@ def test_pivots_are_the_lightest_disjoint_bigrams_of_the_prefix(spark):
 @pytest.mark.parametrize("list_size", [1, 32, 10**6])
 def test_pairs_equal_brute_force_however_lists_are_split(spark, list_size):
     dense = ["".join(letters) for length in range(4, 9) for letters in product("ab", repeat=length)]
-    words = sorted({*dense, *random_words(500, "aaaab🙂é", 4, 8), *(f"{'a' * at}b{'a' * (12 - at)}" for at in range(13))})
+    words = sorted({*dense, *random_words(500, "aaaab🙂é", 4, 8)})
+    words += [f"{'a' * at}b{'a' * (12 - at)}" for at in range(13)]
     words += ["a" * 12, "a" * 13, "ab" * 7, "ab" * 7 + "a", "b" + "ab" * 7]
     found = near_pairs(word_table(spark, [*words, None, "", "aaa"]), list_size)
-    assert sorted(map(tuple, found.collect())) == sorted(pair for pair in permutations(words, 2) if one_edit_apart(*pair))
+    expected = [pair for pair in permutations(words, 2) if one_edit_apart(*pair)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 def test_candidates_per_word_stay_bounded_when_all_words_share_their_bigrams(spark):
