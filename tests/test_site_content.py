@@ -75,8 +75,8 @@ def test_the_latest_event_in_a_range_equals_a_search_of_all(spark, earliest, lat
     rows, events = (frame(spark, table, "key string, ts timestamp, n int") for table in tables)
 
     def search(key: str, second: int) -> int | None:
-        in_range = [(when, n) for other, when, n in moments[800:] if other == key and earliest <= when - second <= latest]
-        return max(in_range)[1] if in_range else None
+        near = [(when, n) for other, when, n in moments[800:] if other == key and earliest <= when - second <= latest]
+        return max(near)[1] if near else None
 
     found = with_latest(rows, events, "key", ["n"], earliest, latest).select("n", "latest.n")
     assert bag(found) == bag((n, search(key, second)) for key, second, n in moments[:800])
@@ -121,7 +121,8 @@ def test_terms_are_decoded_once_or_not_at_all(spark):
 def test_a_search_is_abandoned_without_a_view_in_the_next_half_hour(spark):
     waits = {"same": 0, "next": 1, "last": 1800, "late": 1801, "before": -1}
     lines = [log_line(name, at(7000), f"/search?q={name}+all") for name in [*waits, "late", "failed"]]
-    lines += [log_line(name, at(7000 + wait)) for name, wait in waits.items()] + [log_line("failed", at(7005), code=404)]
-    expected = [(name, 1, 1, int(name not in ("next", "last"))) for name in ("same", "next", "last", "before", "failed")]
+    lines += [log_line(name, at(7000 + wait)) for name, wait in waits.items()]
+    lines += [log_line("failed", at(7005), code=404)]
+    expected = [("same", 1, 1, 1), ("next", 1, 1, 0), ("last", 1, 1, 0), ("before", 1, 1, 1), ("failed", 1, 1, 1)]
     assert bag(search_terms(requests(spark, lines))) == bag([*expected, ("late", 2, 1, 2), ("all", 7, 6, 5)])
     assert search_terms(requests(spark, [])).isEmpty()
