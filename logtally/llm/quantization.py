@@ -119,6 +119,9 @@ def fit_index(sample: np.ndarray, total_rows: int, min_cosine: float, recall: fl
     random, sample = np.random.default_rng(seed), sample.astype(np.float32)
     lists, supported = max(total_rows ** (2 / 3) / 8, 1), max(len(sample) // _ROWS_PER_CENTRE, 2)
     levels = min(max(math.ceil(math.log(lists, supported)), 1), sample.shape[1])
+    # Centres lie too near the vectors that they were fitted on, so probes are tried on others.
+    held_back = len(sample) // 4
+    trial, sample = sample[: max(held_back, 1)], sample[held_back:]
     centres = np.zeros((levels, min(round(lists ** (1 / levels)), len(sample)), sample.shape[1]), np.float32)
     for level, dimensions in zip(centres, np.array_split(np.arange(sample.shape[1]), levels)):
         level[:, dimensions] = _k_means(sample[:, dimensions], len(level), random)
@@ -126,7 +129,7 @@ def fit_index(sample: np.ndarray, total_rows: int, min_cosine: float, recall: fl
     coarse, coded = ProductIndex(centres, np.zeros(0), probes=1), sample[: _CODES * _ROWS_PER_CENTRE]
     parts = _subspaces(coded - coarse.centres_of(coarse.nearest_lists(coded)[:, 0]))
     codebooks = np.array([_k_means(part, min(_CODES, len(coded)), random) for part in parts])
-    return ProductIndex(centres, codebooks, _sufficient_probes(sample, coarse, min_cosine, recall, random))
+    return ProductIndex(centres, codebooks, _sufficient_probes(trial, coarse, min_cosine, recall, random))
 
 
 def _sufficient_probes(

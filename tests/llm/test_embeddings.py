@@ -80,6 +80,14 @@ def test_lists_outgrow_the_sample_and_the_nearest_are_probed():
     assert probed == pytest.approx(np.sort(distances)[:, : index.probes], abs=1e-5)
 
 
+def test_the_probes_suffice_for_vectors_outside_the_sample():
+    random = np.random.default_rng(8)
+    sample, unseen = units(random.normal(size=(32_768, 64))), units(random.normal(size=(20_000, 64)))
+    index = fit_index(sample, 320_000, 0.93, 0.999, seed=0)
+    one, two = index.nearest_lists(unseen), index.nearest_lists(turned(unseen, 0.93, random))
+    assert ((one == two[:, :1]) | (two == one[:, :1])).any(axis=1).mean() >= 0.998
+
+
 def test_recall_with_several_levels_of_centres(spark):
     random = np.random.default_rng(6)
     originals = units(random.normal(size=(3000, 32)))
