@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +12,16 @@ from logtally.operators.timelines import item_spans, link_spans, spans
 
 SESSION_GAP = 30 * times.MINUTE
 
+# For each number of steps reached before a slot, the number reached after it. A step without a match ends the walk.
+_PROGRESS = f"""
+    transform(sequence(0, size(matches)), before -> aggregate(
+        slice(matches, before + 1, size(matches)),
+        array({1 - 2**63}L),
+        (taken, moments) -> array_prepend(taken, array_min(filter(moments, moment -> moment > taken[0]))),
+        taken -> before + size(array_compact(taken)) - 1))"""
+_STEPS_REACHED = """
+    aggregate(sort_array(collect_list(struct(slot, progress))), 0, (reached, piece) -> piece.progress[reached])"""
+
 
 def session_pieces(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     """Parts of sessions, at most one per visitor and ``max_gap`` seconds, for ``merge_sessions``."""
@@ -86,28 +94,22 @@ def funnel(requests: DataFrame, steps: Sequence[Column], max_gap: int = SESSION_
     """Per UTC day of a session's start and ``step`` from 1: the ``sessions`` that reach it, and those ``eligible``.
 
     Each step is a condition on a request. A session reaches it with its earliest match strictly
-    after reaching the step before. Matches are summed per second and other requests per slot, so
-    what a visitor brings to its task is bounded by the calendar.
+    after reaching the step before.
+
+    Each slot of ``max_gap`` seconds is settled by itself, for every number of steps that a session may
+    have reached before it. A session then only chains its slots, so the busiest visitor brings one short
+    row per slot to its task, and the plan is the same for any number of steps.
     """
     if not steps:
         raise ValueError("a funnel needs at least one step")
-    slot, matched_at = times.slot(F.col("ts"), max_gap), F.when(reduce(or_, steps), F.col("ts"))
-    moments = requests.groupBy("visitor", slot, matched_at).agg(
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.array(*(F.some(step) for step in steps)).alias("matches"),
-    )
-    rows, session = link_spans(moments, "visitor", max_gap), Window.partitionBy("visitor", "run_start")
-    reached = [f"reached_{number}" for number in range(len(steps))]
-    for number, name in enumerate(reached):
-        is_due = F.col("started_at") > F.col(reached[number - 1]) if number else F.lit(True)
-        chance = F.when(F.get("matches", number) & is_due, F.col("started_at"))
-        rows = rows.withColumn(name, F.min(chance).over(session))
+    matches = F.array(*(F.collect_set(F.when(step, F.unix_micros("ts"))) for step in steps)).alias("matches")
+    pieces = spans(requests, ["visitor"], max_gap, matches).withColumn("progress", F.expr(_PROGRESS))
     counts = (
-        rows.select("visitor", "run_start", *reached)
-        .distinct()
+        link_spans(pieces.drop("matches"), "visitor", max_gap)
+        .groupBy("visitor", "run_start")
+        .agg(F.expr(_STEPS_REACHED).alias("reached"))
         .groupBy(times.utc_day(F.col("run_start")).alias("utc_day"))
-        .agg(F.array(F.count("*"), *map(F.count, reached)).alias("counts"))
+        .agg(F.array(*(F.count_if(F.col("reached") >= number) for number in range(len(steps) + 1))).alias("counts"))
     )
     step = F.col("step")
     return (
