@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.functions import addresses
-from logtally.storage import materialize
+from logtally.operators.numbering import with_row_numbers
+from logtally.storage import materialize, stored
 
 _ATTEMPTS = 5
 
 
+@stored
 def visitor_segments(views: DataFrame, segments: int = 8, min_views: int = 5, seed: int = 1) -> DataFrame:
     """Each visitor with at least ``min_views`` page ``views`` in sections, and its ``segment``.
 
-    Runs k-means on profiles, which are the shares of a visitor's views in each section. Every section
-    has its own dimension. Profiles are sparse, so only the centres grow with the number of sections.
+    Runs k-means on the ``section_profiles``. These are sparse, so only the centres grow with their dimensions.
     """
-    counts = materialize(
-        views.groupBy("visitor", addresses.section_of(F.col("page")).alias("section"))
-        .count()
-        .where(F.col("section").isNotNull())
-    )
-    profiles = materialize(_profiles(counts, min_views))
+    profiles = section_profiles(views, min_views)
     distinct = profiles.select("profile").distinct().limit(segments).count()
     if distinct < 2 or segments < 2:
         return profiles.select("visitor", "views", F.lit(0).alias("segment"))
@@ -35,25 +31,49 @@ def visitor_segments(views: DataFrame, segments: int = 8, min_views: int = 5, se
     return _fit(points, distinct, seed).transform(points).drop("features")
 
 
-def _profiles(counts: DataFrame, min_views: int) -> DataFrame:
-    """Each visitor's ``profile``, in the fields of a sparse vector."""
-    sections = counts.select("section").distinct()
-    dimensions = sections.withColumn("dimension", F.row_number().over(Window.orderBy("section")) - 1)
+@stored
+def section_profiles(views: DataFrame, min_views: int = 5) -> DataFrame:
+    """Each visitor's ``views`` and ``profile``, the shares of them in each section, in the fields of a sparse vector.
+
+    A section with several readers has its own dimension. All that only one visitor reads are folded into
+    one dimension of that visitor, which holds their Euclidean length. That changes no distance between
+    profiles or their means, and a scanner's million made-up sections cost one dimension.
+    """
+    counts = materialize(
+        views.groupBy("visitor", addresses.section_of(F.col("page")).alias("section"))
+        .count()
+        .where(F.col("section").isNotNull())
+    )
+    dimensions = with_row_numbers(_dimensions(counts), ["section"], "dimension")
+    entry = F.expr("struct(int(dimension) AS dimension, coalesce(own_length, count) AS length)")
     profile = F.struct(
         F.lit(0).alias("type"),
-        F.lit(sections.count()).alias("size"),
+        F.lit(dimensions.count()).alias("size"),
         F.col("read.dimension").alias("indices"),
-        F.transform("read.count", lambda count: count / F.col("views")).alias("values"),
+        F.transform("read.length", lambda length: length / F.col("views")).alias("values"),
     )
     return (
         counts.join(dimensions, "section")
         .groupBy("visitor")
-        .agg(F.sum("count").alias("views"), F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("read"))
+        .agg(F.sum(F.coalesce("own_views", "count")).alias("views"), F.sort_array(F.collect_list(entry)).alias("read"))
         .where(F.col("views") >= min_views)
         .select("visitor", "views", profile.alias("profile"))
     )
 
 
+def _dimensions(counts: DataFrame) -> DataFrame:
+    """Each shared ``section``, and the first of a visitor's own with the ``own_views`` and ``own_length`` of all."""
+    sections = counts.groupBy("section").agg(
+        F.count("*").alias("readers"), F.min("visitor").alias("visitor"), F.sum("count").alias("views")
+    )
+    own = sections.where("readers = 1").groupBy("visitor").agg(
+        F.min("section").alias("section"),
+        F.sum("views").alias("own_views"),
+        F.sqrt(F.sum(F.pow("views", 2))).alias("own_length"),
+    )
+    return own.drop("visitor").unionByName(sections.where("readers > 1").select("section"), allowMissingColumns=True)
+
+
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """K-means can end with an empty cluster; it is then started again from other centres."""
     for attempt in range(_ATTEMPTS):

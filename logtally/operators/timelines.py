@@ -58,17 +58,16 @@ def item_spans(events: DataFrame, key: str, item: str, max_gap: int, *measures:
 def with_neighbours(events: DataFrame, key: str, tie_breakers: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Each distinct event with its ``copies``, and the ``carry`` columns of its ``previous`` and ``next`` event.
 
-    An event is its key, ``ts`` and tie breakers. All events are shuffled once, into short slots of
-    their key, where copies are counted and neighbours found. Only the first and last event of each
+    An event is its key, ``ts`` and tie breakers. Copies are counted before they are shuffled, and the distinct
+    events find their neighbours in short slots of their key. Only the first and last event of each
     slot then meet the key's other slots.
     """
     order, event = ["ts", *tie_breakers], F.struct(*carry)
     in_slot, in_key = (Window.partitionBy(*group).orderBy(*order) for group in (("_slot", key), (key,)))
     nearby = (
-        events.select(times.slot(F.col("ts"), _NEIGHBOUR_SLOT).alias("_slot"), key, *order)
-        .repartition("_slot", key)
-        .groupBy("_slot", key, *order)
+        events.groupBy(key, *order)
         .agg(F.count("*").alias("copies"))
+        .withColumn("_slot", times.slot(F.col("ts"), _NEIGHBOUR_SLOT))
         .withColumns({"previous": F.lag(event).over(in_slot), "next": F.lead(event).over(in_slot)})
         .drop("_slot")
     )

@@ -7,11 +7,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.models.segments import section_profiles
 from logtally.operators import similarity
 from logtally.operators.graphs import shortest_paths
+from logtally.operators.numbering import with_row_numbers
 from logtally.operators.page_rank import page_rank
 from logtally.operators.ranking import Ranking, dense_ranks, top_n
-from logtally.operators.timelines import with_latest
+from logtally.operators.timelines import with_latest, with_neighbours
 from logtally.reports import daily, lookalikes, visitors
 from logtally.sources.tables import SCHEMAS
 from logtally.storage import materialize
@@ -71,6 +73,26 @@ def test_an_as_of_join_spreads_one_busy_key(spark):
     assert most_received(spark, lambda: with_latest(rows, rows, "visitor", ["id"], -10, 0), adaptive=False) < 40_000
 
 
+def test_copies_of_one_event_are_counted_before_they_meet(spark):
+    rows = spark.range(200_000).selectExpr("'proxy' AS visitor", "timestamp_seconds(0) AS ts", "id % 2 AS page")
+    found = with_neighbours(rows, "visitor", ["page"], ["page"])
+    assert most_received(spark, lambda: found, adaptive=False) < 1000
+    assert bag(found.selectExpr("page", "copies", "next.page AS next")) == bag([(0, 100_000, 1), (1, 100_000, None)])
+
+
+@pytest.mark.parametrize("size", [0, 200_000])
+def test_rows_are_numbered_without_gaps_by_many_tasks(spark, size):
+    with settings(spark, AS_ON_A_CLUSTER), task_loads(spark) as loads:
+        numbered = with_row_numbers(spark.range(size).toDF("place"), [F.desc("place")], "part")
+        assert numbered.count() == numbered.where(f"place + part = {size - 1}").count() == size
+    assert all(load["received"] < 40_000 for load in loads)
+
+
+def test_the_sections_of_a_scanner_meet_in_no_task(spark):
+    views = spark.range(200_000).selectExpr("'scanner' AS visitor", "concat('/', id, '/') AS page")
+    assert most_received(spark, lambda: section_profiles(views)) < 40_000
+
+
 def test_a_hub_is_split_without_changing_the_scores(spark):
     nodes = spark.range(3000).toDF("node")
     spokes = spark.range(1, 3000).selectExpr("0L AS source", "id AS target", "id % 3 + 1 AS weight")
