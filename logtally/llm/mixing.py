@@ -11,7 +11,7 @@ from logtally.llm.batches import spare_name
 from logtally.llm.prefix_sums import with_prefix_sums
 from logtally.llm.words import WORD_PATTERN
 from logtally.operators.joins import join_null_safe
-from logtally.storage import materialize, release
+from logtally.storage import materialize, release, stored
 
 # A source's draws are summed in 4,096 bands, and only one band has to be put in order.
 _BAND_SHIFT = 63 - 12
@@ -48,31 +48,23 @@ def plan_mix(
     or repeat: every row counts, and rows with the same id and text are drawn together. An empty
     table gives no rows.
     """
-    if scale < 0 or max_epochs <= 0:
-        raise ValueError(f"scale must not be negative and max_epochs must be positive, not {scale} and {max_epochs}")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    sized = materialize(documents.select("source", word_count("text").alias("size"), draw.alias("draw")))
-    given = weights.where((F.col("weight") > 0) & ~F.isnan("weight")).select("source", F.lit(0), "weight")
-    sources = materialize(
-        sized.select("source", "size", F.lit(0.0).alias("weight"))
-        .union(given)
-        .groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
-    )
-    plan = materialize(_with_last_draw(fill_targets(sources, scale, max_epochs), sized))
-    release(sized, sources)
+    sized, plan = _measure_and_plan(documents, weights, scale, max_epochs, seed)
+    release(sized)
+    # The search stops at the first word, so a caller that leaves ``size`` aside counts no text again.
+    has_words = F.col("text").rlike(WORD_PATTERN)
+    return _with_copies(documents.withColumn("size", word_count("text")), plan, _draw(seed), has_words)
 
-    held, key = spare_name(documents, "plan"), spare_name(documents, "plan_source")
-    of_source, size = F.col(held), F.col("size")
-    is_drawn = F.coalesce(draw <= of_source["last_draw"], F.lit(False))
-    copies = F.when(size > 0, of_source["whole"] + is_drawn.cast("int")).otherwise(0).cast("int")
-    packed = plan.select(F.col("source").alias(key), F.struct("*").alias(held))
-    return (
-        documents.join(packed, F.col("source").eqNullSafe(F.col(key)))
-        .withColumn("size", word_count("text"))
-        .withColumns({"source_size": of_source["source_size"], "target": of_source["target"], "copies": copies})
-        .drop(held, key)
-    )
+
+@stored
+def mix_ledger(
+    documents: DataFrame, weights: DataFrame, scale: float = 1.0, max_epochs: float = 4.0, seed: int = 0
+) -> DataFrame:
+    """Each row's ``doc_id`` and ``source`` with all that ``plan_mix`` adds, from a single pass over the texts.
+
+    Nulls, repeated rows and empty tables fare as they do there. Other columns are ignored.
+    """
+    sized, plan = _measure_and_plan(documents, weights, scale, max_epochs, seed)
+    return _with_copies(sized, plan, F.col("draw"), F.col("size") > 0).drop("draw")
 
 
 def mix_sources(
@@ -103,6 +95,44 @@ def fill_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFra
         level, clamped_before = max(level, (scale * corpus - (clamped_words or 0)) / open_weight), clamped
 
 
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+
+
+def _measure_and_plan(
+    documents: DataFrame, weights: DataFrame, scale: float, max_epochs: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: each document's ``size`` and ``draw``, and what the mix takes of each source."""
+    if scale < 0 or max_epochs <= 0:
+        raise ValueError(f"scale must not be negative and max_epochs must be positive, not {scale} and {max_epochs}")
+    size, draw = word_count("text").alias("size"), _draw(seed).alias("draw")
+    sized = materialize(documents.select("doc_id", "source", size, draw))
+    given = weights.where((F.col("weight") > 0) & ~F.isnan("weight")).select("source", F.lit(0), "weight")
+    sources = materialize(
+        sized.select("source", "size", F.lit(0.0).alias("weight"))
+        .union(given)
+        .groupBy("source")
+        .agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
+    )
+    plan = materialize(_with_last_draw(fill_targets(sources, scale, max_epochs), sized))
+    release(sources)
+    return sized, plan
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, draw: Column, has_words: Column) -> DataFrame:
+    """Add the ``source_size`` and ``target`` of each row's source, and the row's ``copies``."""
+    held, key = spare_name(rows, "plan"), spare_name(rows, "plan_source")
+    of_source = F.col(held)
+    is_drawn = F.coalesce(draw <= of_source["last_draw"], F.lit(False))
+    copies = F.when(has_words, of_source["whole"] + is_drawn.cast("int")).otherwise(0).cast("int")
+    packed = plan.select(F.col("source").alias(key), F.struct("*").alias(held))
+    return (
+        rows.join(packed, F.col("source").eqNullSafe(F.col(key)))
+        .withColumns({"source_size": of_source["source_size"], "target": of_source["target"], "copies": copies})
+        .drop(held, key)
+    )
+
+
 def _with_last_draw(targets: DataFrame, sized: DataFrame) -> DataFrame:
     """Add each source's ``whole`` epochs, and the ``last_draw`` that its fractional epoch takes."""
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))

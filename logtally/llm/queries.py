@@ -20,6 +20,7 @@ from logtally.llm import bpe, embeddings, language, mixing, near_duplicates, qua
 from logtally.llm.minhash import MinHash
 from logtally.llm.search import top_k
 from logtally.llm.training import in_fold
+from logtally.storage import stored
 
 SOURCE_WEIGHTS, MIX_SCALE, MAX_EPOCHS = (3, 1, 2), 1.5, 2.0
 TOXIC_SCORE = 0.7
@@ -41,10 +42,11 @@ def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)))
 
 
+@stored
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix of 150% of the corpus, with at most two epochs of a source."""
     documents = read_table(spark, data_dir, "documents")
-    planned = mixing.plan_mix(documents, mixing.cycled_weights(documents, SOURCE_WEIGHTS), MIX_SCALE, MAX_EPOCHS)
+    planned = mixing.mix_ledger(documents, mixing.cycled_weights(documents, SOURCE_WEIGHTS), MIX_SCALE, MAX_EPOCHS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 

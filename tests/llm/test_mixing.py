@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from logtally.llm import queries
-from logtally.llm.mixing import cycled_weights, fill_targets, mix_sources, plan_mix
+from logtally.llm.mixing import cycled_weights, fill_targets, mix_ledger, mix_sources, plan_mix
+from logtally.storage import releasing_steps
 from tests.llm.support import ODD_ROWS, assert_clutter_survives, cluttered, documents, prose, words_of
 
 
@@ -83,6 +84,25 @@ def test_odd_rows(spark):
     assert_clutter_survives(plan_mix(table, given), replaced=["size"])
 
 
+def test_the_ledger_equals_the_plan_and_keeps_no_step_table(spark):
+    rows = [*ODD_ROWS, *((100 + place, prose(5 + place, place)) for place in range(60))]
+    table = cluttered(documents(spark, [(*row, ("a", None)[place % 2]) for place, row in enumerate(rows)], "source"))
+    given = weights(spark, {"a": 2, None: 1})
+    with releasing_steps() as kept:
+        ledger = mix_ledger(table, given, scale=1.4, seed=3)
+        assert len(kept) == 1 and ledger.columns == ["doc_id", "source", "size", "source_size", "target", "copies"]
+        planned = plan_mix(table, given, scale=1.4, seed=3).select(ledger.columns)
+        assert Counter(ledger.collect()) == Counter(planned.collect())
+
+
+def test_copying_the_documents_counts_no_words_again(spark, capsys):
+    table = spark.range(10).selectExpr("id AS doc_id", "concat('word ', id) AS text", "'a' AS source")
+    mix_sources(table, weights(spark, {"a": 1})).explain()
+    plan = capsys.readouterr().out
+    assert "RLIKE" in plan and "regexp_extract_all" not in plan
+
+
 def test_empty_table(spark):
     table = documents(spark, [], "source")
     assert mix_sources(table, cycled_weights(table, (1,))).collect() == []
+    assert mix_ledger(table, weights(spark, {})).collect() == []
