@@ -51,6 +51,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+@stored
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, which are contiguous in ``doc_id``."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -104,6 +105,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@stored
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 100 bytes that occurred earlier, with a digest of the rest."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
