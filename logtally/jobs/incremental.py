@@ -5,6 +5,9 @@ report and date has a list of leaders with their exact counts, and a bound on th
 item. A batch adds to the leaders, and raises the bound by the most that it gave to one of the others.
 While the bound stays below the last reported count, no other item can have entered the report. Only
 when it does not is that day counted afresh, which brings the bound down again.
+
+A batch that is about as large as its stored days skips all this and counts them afresh at once. That
+takes fewer steps, gives the same reports, and still costs in proportion to the batch.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from logtally.functions import times
 from logtally.operators.parsing import parse_records
 from logtally.operators.ranking import with_levels
 from logtally.reports.daily import DEFAULT_EXCLUDED_CODES, DEFAULT_N, PER_REPORT_AND_DATE, Codes, report_items, tally
+from logtally.sources.tables import estimated_bytes
 from logtally.sources.versioned import VersionedTable, distinct_partitions, partition_name
 
 _COUNTS = "report string, item string, date string, count bigint, last_batch bigint"
 _LEADERS = f"{_COUNTS}, dense_rank int, bound bigint"
 _GROUP = list(PER_REPORT_AND_DATE.within)
 _MICROS = 1_000_000
+# Stored counts of up to so many times a batch's bytes are simply read again.
+_RECOUNT_FACTOR = 2
 
 
 class ReportStore:
@@ -67,7 +73,7 @@ class ReportStore:
         counts.persist()
         try:
             self.counts.append(batch, counts, notes)
-            self.leaders.follow(self.counts, lambda _: self._lead(self._contenders(counts)))
+            self.leaders.follow(self.counts, lambda stored: self._lead(self._contenders(counts, stored)))
         finally:
             counts.unpersist()
 
@@ -79,8 +85,10 @@ class ReportStore:
         """Both reports as they are stored now, for all days or only for those named."""
         return self.leaders.read(days).where(F.col("dense_rank") <= self._n).drop("bound")
 
-    def _contenders(self, new: DataFrame) -> DataFrame:
+    def _contenders(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         """For the days of a batch: the exact counts of all items that may be reported, and the ``bound`` on others."""
+        if estimated_bytes(stored) <= _RECOUNT_FACTOR * estimated_bytes(new):
+            return stored.withColumn("bound", F.lit(0))
         days, day = distinct_partitions(new, self._day), partition_name(self._day)
         known = days & self.leaders.partitions
         if not known:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from logtally.sources.tables import estimated_bytes
 from logtally.sources.unpacking import unpack_files
 
 # A collector that could not fetch a file leaves a note under the file's name with this prefix.
@@ -126,8 +127,7 @@ def _bytes_per_core(files: DataFrame) -> int:
     """An even share of the listed files, which no smaller file can delay much. A stream has no total."""
     if files.isStreaming:
         return 0
-    listed = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(listed)) // files.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
 
 
 def _is_gzip() -> Column:

@@ -37,6 +37,11 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size, without a job. It is measured for files, and for cached rows once computed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, base: str | None = None) -> DataFrame:
     """The Parquet rows in some folders, or in none. Folder names below ``base`` become columns."""
     if not folders:

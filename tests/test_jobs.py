@@ -81,6 +81,18 @@ def test_an_item_that_creeps_up_unwatched_enters_the_report_in_time(spark, tmp_p
         assert bag(store.reports().drop("last_batch")) == bag(by_hand.both_reports(so_far, 2))
 
 
+def test_a_large_batch_counts_its_day_afresh_and_a_small_one_raises_the_bound(spark, tmp_path):
+    crowd = [log_line(f"visitor-{number}") for number in range(3000)]
+    batches = [[log_line("leader")] * 50 + crowd[:1000], crowd[1000:], [log_line("late")], [log_line("late")] * 60]
+    store, bounds = ReportStore(spark, str(tmp_path), n=1, watched=0), []
+    for number, lines in enumerate(batches):
+        store.add(lines_frame(spark, lines), number)
+        so_far = [line for batch in batches[: number + 1] for line in batch]
+        assert bag(store.reports().drop("last_batch")) == bag(by_hand.both_reports(so_far, 1))
+        bounds.append(store.leaders.read().where("report = 'visitors'").first().bound)
+    assert bounds == [1, 1, 2, 50]
+
+
 def test_weeks_change_on_monday_in_utc(spark, tmp_path):
     rows = [(0, "web", at(-0.000001), log_line("a")), (1, "web", at(0), log_line("b"))]
     reports = merge_weekly(frame(spark, rows, SCHEMAS["access_log"]), ReportStore(spark, str(tmp_path)))
