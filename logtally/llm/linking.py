@@ -2,13 +2,15 @@
 
 Only connectivity is wanted, so a task skips pairs that are already connected, and returns one link
 per member. A group too large for a task is first compared with one pivot, chunk by chunk. That
-settles a crowd of near copies in linear time. If the pivot leaves members loose, the group is broken
-up by an exact bound, which settles a crowd that is merely alike. Only what withstands both, twice
-over, is compared in tiles of bounded size, so no link is lost.
+settles a crowd of near copies in linear time. If the members that the pivot leaves loose fit one chunk,
+they visit every chunk as it did. If they are more, the group is broken up by an exact bound, which settles
+a crowd that is merely alike. Only what withstands this, twice over, is compared in tiles of bounded size,
+so no link is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -26,6 +28,7 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 MakeTest = Callable[[pa.Array], PairTest]
 
 REGROUPINGS = 2
+LINKS_PER_TASK = 1_000_000
 _TILE = ("group", "row", "column")
 _BLOCK_BYTES = 1 << 20
 
@@ -56,13 +59,18 @@ def spanning_links(
     that part no passing pair with different roots, and with a ``rank``, of which the lowest is the pivot.
     """
     members, found = members.withColumn("root", F.col("node")), []
+    is_loose = F.col("root") != F.col("pivot_root")
     for regroupings_left in range(REGROUPINGS if regroup else 0, -1, -1):
         linked = _linked(_beside_pivot(_with_pivots(members, chunk_size)), payloads, make_test)
         found.append(linked := materialize(linked.where("chunks > 1 OR node != root")))
-        unsettled = materialize(linked.where("chunks > 1 AND root != pivot_root").select("group").distinct())
-        if unsettled.isEmpty():
+        crowds = linked.where("chunks > 1 AND node != pivot")
+        unsettled = materialize(crowds.where(is_loose).groupBy("group").agg((F.sum("size") <= chunk_size).alias("few")))
+        few_loose, many_loose = unsettled.where("few"), unsettled.where("NOT few")
+        if not few_loose.isEmpty():
+            found.append(_linked(_visited(crowds.join(few_loose, "group", "left_semi"), is_loose), payloads, make_test))
+        if many_loose.isEmpty():
             break
-        members = linked.where("node != pivot").join(unsettled, "group", "left_semi")
+        members = crowds.join(many_loose, "group", "left_semi")
         if not regroupings_left:
             found.append(_linked(_tiles(members, chunk_size), payloads, make_test))
         elif (members := regroup(members)).isEmpty():
@@ -70,6 +78,33 @@ def spanning_links(
     return _as_links(found)
 
 
+def contracted(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Links that connect the same nodes by shorter paths, so that their components take fewer passes to find.
+
+    Without a shuffle, each task links the nodes of its share to the smallest that they reach in it.
+    ``links`` is read twice and has no nulls.
+    """
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    return links.coalesce(tasks).mapInArrow(partial(_contract_batches, links_per_task), links.schema)
+
+
+def _contract_batches(links_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= links_per_task:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
+    centres = nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]
+    return pa.record_batch([nodes[nodes != centres], centres[nodes != centres]], schema=links.schema)
+
+
 def _as_links(found: list[DataFrame]) -> DataFrame:
     links = reduce(DataFrame.union, (rows.select("node", "root") for rows in found))
     return links.where("node != root").distinct().toDF("source", "target")
@@ -93,9 +128,13 @@ def _with_pivots(members: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def _beside_pivot(members: DataFrame) -> DataFrame:
-    """Put each member into one chunk of its group, and the pivot into all."""
+    return _visited(members, F.col("node") == F.col("pivot"))
+
+
+def _visited(members: DataFrame, is_visitor: Column) -> DataFrame:
+    """Put each member into one chunk of its group, and the visitors into all."""
     chunks = F.col("chunks")
-    homes = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk(chunks)))
+    homes = F.when(is_visitor, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk(chunks)))
     return members.withColumn("row", F.explode(homes)).withColumns({"column": F.col("row"), "seeks": F.lit(True)})
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.batches import map_blocks, spare_name
-from logtally.llm.linking import plausible_links, spanning_links
+from logtally.llm.linking import contracted, plausible_links, spanning_links
 from logtally.llm.minhash import SKETCH_FIELDS, MinHash
 from logtally.llm.rare_shingles import regroup
 from logtally.operators.graphs import connected_components
@@ -52,13 +52,14 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash | None = None) -
         CHUNK_SIGNATURES,
     )
     size = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT), F.lit(CHUNK_TEXTS // 4))
-    neighbours = connected_components(plausible).join(sets, "node")
+    neighbours = connected_components(contracted(plausible)).join(sets, "node")
     members = materialize(neighbours.select(F.col("component").alias("group"), "node", size.alias("size")))
     payloads = materialize(texts.toDF("node", "payload").join(members, "node", "left_semi"))
     confirmed = spanning_links(members, payloads, method.exact_test, CHUNK_TEXTS, partial(regroup, method, payloads))
 
     copies = linkable.select("doc_id", "digest").join(sets.select("digest", "node"), "digest").select("doc_id", "node")
-    components = connected_components(confirmed.union(copies)).toDF("doc_id", "component")
+    links = confirmed.union(materialize(copies.where("doc_id != node")))
+    components = connected_components(contracted(links)).toDF("doc_id", "component")
     component = F.coalesce("component", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

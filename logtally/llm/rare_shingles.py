@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.batches import map_blocks
+from logtally.llm.linking import contracted
 from logtally.llm.minhash import MinHash
 from logtally.operators.graphs import connected_components
 from logtally.storage import materialize, release, stored
@@ -37,7 +38,8 @@ def regroup(method: MinHash, texts: DataFrame, members: DataFrame) -> DataFrame:
     )
     candidates = materialize(fitting.join(materialize(holders.where("is_open")), "shingle"))
 
-    groups = connected_components(candidates.select("node", "first").toDF("source", "target")).toDF("node", "group")
+    links = contracted(candidates.select("node", "first").toDF("source", "target"))
+    groups = connected_components(links).toDF("node", "group")
     rank = F.min(F.struct((-F.col("holders")).alias("fewer_holders"), "place")).alias("rank")
     return candidates.groupBy("node", "size", "root").agg(rank).join(groups, "node")
 
