@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logtally.sources.tables import estimated_bytes
-from logtally.sources.unpacking import unpack_files
+from logtally.sources.unpacking import split_files, unpack_files
+from logtally.storage import is_mounted
 
 # A collector that could not fetch a file leaves a note under the file's name with this prefix.
 FAILED_TRANSFER_PREFIX = "~"
 # A name that Hadoop would refuse or hide is delivered percent-encoded, behind this prefix.
 ESCAPED_PREFIX = "@"
 LARGE_FILE_BYTES = 16 << 20
+# Spark's driver fetches the status of every file in a batch, and that of the last batch again on a restart.
+FILES_PER_BATCH = 10_000
 # Spark would otherwise pass over files that are a week older than the newest.
 ANY_AGE = "36500d"
 
@@ -56,9 +59,16 @@ def read_delivered_files(spark: SparkSession, folder: str, large_bytes: int = LA
 
 
 def watch_delivered_files(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None, large_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
+    large_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """``read_delivered_files`` as a stream. Files must be moved into the folder once complete."""
+    """``read_delivered_files`` as a stream. Files must be moved into the folder once complete.
+
+    A backlog is taken in as many batches as it needs. Each source of a stream lists and remembers every
+    file, so a mounted folder has only one. Elsewhere Spark's text reader is a second, for large plain files.
+    """
 
     def reader() -> DataStreamReader:
         return spark.readStream.options(**file_stream_options(max_files_per_batch))
@@ -95,24 +105,18 @@ def _delivered_files(
         name, holds_up, F.when(~failed, F.col("content")).alias("content")
     )
     # This scan leaves out the content, so Spark only lists the files.
-    streamed = (
-        new_reader()
-        .load(folder, format="binaryFile", schema=_BINARY_SCHEMA)
-        .where(~splittable & _is_larger(loading_limit))
-        .select(name, holds_up, F.when(~failed, F.col("_metadata.file_path")).alias("location"))
-    )
+    location = F.when(~failed, F.col("_metadata.file_path")).alias("location")
+    streamed = files.where(~splittable & _is_larger(loading_limit)).select(name, holds_up, location)
     unpacked = (
         unpack_files(loaded.unionByName(streamed, allowMissingColumns=True), is_large=F.col("holds_up"))
         .where(F.col("value").isNotNull() | ~F.col("readable"))
         .drop("holds_up", "line_number")
     )
-    split = (
-        new_reader()
-        .text(folder)
-        .where(splittable)
-        .select(name, F.lit(True).alias("readable"), F.make_valid_utf8("value").alias("value"))
-    )
-    return unpacked.unionByName(split)
+    if files.isStreaming and is_mounted(files.sparkSession, folder):
+        split = split_files(files.where(splittable).select(name, location, "length"))
+    else:
+        split = new_reader().text(folder).where(splittable).select(name, F.make_valid_utf8("value").alias("value"))
+    return unpacked.unionByName(split.withColumn("readable", F.lit(True)))
 
 
 def _file_name() -> Column:

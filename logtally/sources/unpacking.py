@@ -1,11 +1,12 @@
 """From the bytes of log files to their lines, telling whole gzip files from damaged ones.
 
 Spark's text reader either fails on a damaged gzip file or keeps its readable start without a word.
-This is the one place where Python touches logs: it only unzips, in blocks, and Spark does the rest.
+This is the one place where Python touches logs: it only unzips and cuts them into blocks, and Spark does the rest.
 """
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import io
 import string
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_SIZE = 1 << 18
+PART_BYTES = 8 << 20
 _BLOCKS_PER_BATCH = 32
 # A gzip file is only known to be whole at its end. Up to this many blocks wait for that; a longer file is read twice.
 _HELD_BLOCKS = 256
@@ -62,6 +64,42 @@ def unpack_files(files: DataFrame, is_large: Column, block_size: int = BLOCK_SIZ
     )
 
 
+def split_files(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Turn plain files with ``file_name``, ``location`` and ``length`` into rows of ``file_name`` and ``value``.
+
+    The lines are those of ``unpack_files``, but all tasks read a file: each the lines that start in its parts.
+    """
+    parts = files.withColumn("start", F.explode(F.sequence(F.lit(0), "length", F.lit(part_bytes))))
+    return (
+        parts.withColumn("stop", F.least(F.col("start") + part_bytes, "length"))
+        .repartition(files.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(_read_parts, "file_name string, text string")
+        .select("file_name", F.explode(F.split("text", "\n")).alias("value"))
+    )
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        file_system, path = _locate(part["location"])
+        with file_system.open_input_file(path) as file:
+            start, stop = _line_start(file, part["start"]), _line_start(file, part["stop"])
+            # A leading byte-order mark is dropped, so later parts get one and their first line keeps its own.
+            content = (codecs.BOM_UTF8 if start else b"") + file.read_at(stop - start, start)
+        for text in _texts(content, None, False, BLOCK_SIZE):
+            yield pa.record_batch({"file_name": [part["file_name"]], "text": [text]})
+
+
+def _line_start(file: BinaryIO, offset: int) -> int:
+    """The first place from ``offset`` on where a line starts or the file ends."""
+    if not offset:
+        return 0
+    file.seek(offset - 1)
+    text = io.TextIOWrapper(file, "latin-1", newline="")
+    rest = text.readline()
+    text.detach()
+    return offset - 1 + len(rest)
+
+
 def _unpack_batches(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, size = [], 0
@@ -124,5 +162,9 @@ def _texts(content: bytes | None, location: str | None, zipped: bool, block_size
 def _open(content: bytes | None, location: str | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    file_system, path = fs.FileSystem.from_uri(quote(location, safe=string.punctuation))
+    file_system, path = _locate(location)
     return file_system.open_input_stream(path, compression=None)
+
+
+def _locate(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(location, safe=string.punctuation))

@@ -121,6 +121,12 @@ def find_last(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether a path lies in the machines' own file system, so that any program on them can open it."""
+    file_system, path = _locate(spark, location)
+    return (path.toUri().getScheme() or file_system.getUri().getScheme()) == "file"
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file, such as a configuration."""
     file_system, path = _locate(spark, file)

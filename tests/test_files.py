@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logtally.jobs.file_import import import_log_files
 from logtally.plans.lines import log_file_audit
 from logtally.sources import csv_reports, log_files, unpacking
-from logtally.sources.unpacking import unpack_files
+from logtally.sources.unpacking import split_files, unpack_files
 from tests import by_hand, odd_tables
 from tests.support import bag, csv_text, frame, rows_of, settings, stored_rows, write_log_files
 
@@ -87,6 +87,16 @@ def test_lines_and_their_numbers_do_not_depend_on_the_block_size(spark, block_si
     assert sorted(rows_of(found)) == list(enumerate(by_hand.file_lines("a", content), 1))
 
 
+@pytest.mark.parametrize("part_bytes", [1, 7, 1 << 20])
+def test_lines_do_not_depend_on_where_a_plain_file_is_split(spark, tmp_path, part_bytes):
+    files = {name: content[:400] for name, content in FILES.items() if name.endswith(".log") and content is not None}
+    files["marks.log"] = "\ufeffé😀\r\n\r\n\n\r\ufefflast but one\r".encode() * 5
+    write_log_files(tmp_path, files)
+    rows = [(name, (tmp_path / name).as_uri(), len(content)) for name, content in files.items()]
+    found = split_files(frame(spark, rows, "file_name string, location string, length long"), part_bytes)
+    assert bag(found) == bag((name, line) for name in files for line in by_hand.file_lines(name, files[name]))
+
+
 def test_the_import_lists_skipped_files(spark, tmp_path):
     stored = import_log_files(spark, write_log_files(tmp_path / "logs", FILES), str(tmp_path / "out"))
     assert bag(stored) == bag((name, line) for name, lines in LINES.items() for line in lines or ())

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from logtally import storage
+from logtally.sources import log_files, unpacking
 from logtally.sources.log_files import watch_delivered_files
 from logtally.sources.tables import SCHEMAS
 from logtally.streaming.base import watch_lines
@@ -19,7 +20,7 @@ from logtally.streaming.redelivery import RedeliveryFilter
 from logtally.streaming.sessions import VisitorSessions
 from tests import by_hand, odd_tables
 from tests.odd_tables import DAY
-from tests.support import at, bag, frame, lines_frame, log_line, stopping_at, write_log_files
+from tests.support import at, bag, frame, lines_frame, log_line, rows_of, settings, stopping_at, write_log_files
 
 
 def daily_reports(rows):
@@ -145,3 +146,37 @@ def test_files_of_any_age_are_ingested_once(spark, tmp_path):
     records = [(*row[:2], *by_hand.record(row[2])) for row in stored if by_hand.record(row[2])]
     assert bag(job.table("records")) == bag(records)
     assert bag(job.table("rejected")) == bag(row for row in stored if not by_hand.record(row[2]))
+
+
+def drained(stream, folder: Path):
+    """The rows of all that a stream holds now, and the progress of each batch."""
+    found = []
+    writer = stream.writeStream.foreachBatch(lambda rows, _: found.extend(rows_of(rows)))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(folder))
+    query.awaitTermination()
+    return found, query.recentProgress
+
+
+@pytest.mark.parametrize("loading_limit", [1 << 30, 10], ids=["loaded", "streamed"])
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
+def test_a_watched_folder_is_not_listed_for_each_kind_of_file(spark, tmp_path, monkeypatch, mounted, loading_limit):
+    if not mounted:
+        monkeypatch.setattr(log_files, "is_mounted", lambda *_: False)
+    files = {name: content for _, name, _, content in odd_tables.log_files()}
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": loading_limit}):
+        stream = watch_delivered_files(spark, write_log_files(tmp_path / "landing", files), large_bytes=100)
+        found, (progress,) = drained(stream, tmp_path / "checkpoint")
+
+    lines = {name: by_hand.file_lines(name, content) for name, content in files.items()}
+    expected = [(name, False, None) for name in files if lines[name] is None]
+    assert bag(found) == bag(expected + [(name, True, line) for name in files for line in lines[name] or ()])
+    assert len(progress.sources) == (1 if mounted else 2)
+
+
+def test_a_large_plain_file_in_a_watched_folder_is_read_by_several_tasks(spark, tmp_path):
+    lines = 2 * unpacking.PART_BYTES // 1000
+    landing = write_log_files(tmp_path / "landing", {"large.log": (b"x" * 999 + b"\r\n") * lines})
+    stream = watch_delivered_files(spark, landing).selectExpr("length(value)", "spark_partition_id()")
+    lengths, tasks = zip(*drained(stream, tmp_path / "checkpoint")[0])
+    assert Counter(lengths) == {999: lines}
+    assert len(set(tasks)) == min(3, spark.sparkContext.defaultParallelism)
