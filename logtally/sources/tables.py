@@ -42,6 +42,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner would broadcast the rows in a join, so that the other side is not shuffled."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, base: str | None = None) -> DataFrame:
     """The Parquet rows in some folders, or in none. Folder names below ``base`` become columns."""
     if not folders:

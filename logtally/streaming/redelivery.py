@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtally import storage
 from logtally.functions import times
 from logtally.operators.joins import in_any_range
-from logtally.sources.tables import read_folders
+from logtally.sources.tables import fits_broadcast, read_folders
 from logtally.sources.versioned import partition_name
 from logtally.streaming.base import StreamJob
 
@@ -20,32 +20,42 @@ class RedeliveryFilter(StreamJob):
     """Appends each distinct ``line_id`` and ``value`` to ``lines/day=<day>/batch=<number>``.
 
     The output is its own memory. A repeat has the same text and so names the same day; only the
-    days in a batch are searched, each within its own range of ids. Stored lines with none of the
-    batch's ids are dropped before any text is compared.
+    days in a batch are searched, each within its own range of ids. Beside a small batch, stored
+    lines with none of its ids are dropped before any text is compared.
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         offered = rows.select(_KEY).withColumn("batch", F.lit(batch))
-        ranges = offered.groupBy(_day()).agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).collect()
-        if not ranges:
-            return
-        # Leaving this batch's own folders out lets a replay write the same rows again.
-        near = in_any_range(F.col("line_id"), [(row.low, row.high) for row in ranges]) & (F.col("batch") < batch)
-        stored = self._stored({row.day for row in ranges}).where(near).drop("day")
-        passed = stored.join(offered.select("line_id"), "line_id", "left_semi")
-        first_seen = offered.unionByName(passed).groupBy(_KEY).agg(F.min("batch").alias("batch"))
+        seen = offered.unionByName(self._candidates(offered, batch))
+        first_seen = seen.groupBy(_KEY).agg(F.min("batch").alias("batch"))
         new = first_seen.where(F.col("batch") == batch).select("*", _day())
         new.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic").parquet(
             self.path("lines"), mode="overwrite", partitionBy=["day", "batch"]
         )
 
     def read(self) -> DataFrame:
-        return self._stored().select(_KEY)
+        return self._stored(self._day_folders()).select(_KEY)
+
+    def _candidates(self, offered: DataFrame, batch: int) -> DataFrame:
+        """The lines of earlier batches that ``offered`` may repeat."""
+        folders = self._day_folders()
+        if not folders:
+            return offered.limit(0)
+        ranges = offered.groupBy(_day()).agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).collect()
+        days = {row.day for row in ranges}
+        # Leaving this batch's own folders out lets a replay write the same rows again.
+        near = in_any_range(F.col("line_id"), [(row.low, row.high) for row in ranges]) & (F.col("batch") < batch)
+        wanted = [folder for folder in folders if folder.rpartition("day=")[2] in days]
+        stored = self._stored(wanted).where(near).drop("day")
+        # Unless the ids are broadcast, this join would read the batch again and still shuffle every stored line.
+        ids = offered.select("line_id")
+        return stored.join(ids, "line_id", "left_semi") if fits_broadcast(ids) else stored
+
+    def _day_folders(self) -> list[str]:
+        return storage.find(self.spark, self.path("lines", "day=*"))
 
-    def _stored(self, days: set[str] | None = None) -> DataFrame:
-        folders = storage.find(self.spark, self.path("lines", "day=*"))
-        wanted = [folder for folder in folders if days is None or folder.rpartition("day=")[2] in days]
-        return read_folders(self.spark, wanted, _SCHEMA, base=self.path("lines"))
+    def _stored(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, folders, _SCHEMA, base=self.path("lines"))
 
 
 def _day() -> Column:
