Let small log files share tasks in log_file_report_job

Symptom: A folder of small delivered files cost far more CPU than unzipping and parsing them needs.
Evidence: Spark counts 4 MB for opening a file, so 790 files became 198 tasks, each with its own call into Python and its own partial count; that stage took 10 of 12 task seconds.
Fix: read_delivered_files opens the folder in a copy of the session that counts 256 KB a file. Tasks are still cut by size, and the caller's settings stay as they are. scan_log_lines reads the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 374 s, shuffle 0.25 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 34 -> 36 MB; at 6 GB of input CPU 2527 -> 851 s, shuffle 1.41 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 36 -> 50 MB; with hot keys, at 1 GB of input CPU 683 -> 364 s, shuffle 0.25 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 34 -> 36 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from logtally.sources.tables import estimated_bytes
 from logtally.sources.unpacking import split_files, unpack_files
-from logtally.storage import is_mounted
+from logtally.storage import is_mounted, read_with_settings
 
 # A collector that could not fetch a file leaves a note under the file's name with this prefix.
 FAILED_TRANSFER_PREFIX = "~"
@@ -29,6 +29,10 @@ ANY_AGE = "36500d"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LOADING_LIMIT_SETTING = "spark.sql.sources.binaryFile.maxLength"
 _LOADED_BYTES = 256 << 20
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# Spark counts 4 MB for opening a file, which suits a fast scan. Logs are unzipped and parsed, so a byte weighs
+# far more against that, and each task also pays for a call into Python.
+_OPEN_COST_BYTES = 256 << 10
 # The file extensions by which Spark's text reader picks a decompressor.
 _CODEC_NAME = r"(?i)\.(gz|gzip|bz2|deflate|snappy|lz4|lzo|lzo_deflate|zst|zstd|passthrough)$"
 
@@ -54,8 +58,14 @@ def read_delivered_files(spark: SparkSession, folder: str, large_bytes: int = LA
     One rule holds at every size: a file named ``.gz`` is gzip and any other is plain text. An
     unreadable file gives no line, not even its readable start. Plain files above ``large_bytes`` are
     split among tasks. Other files that are too large to load whole are streamed in blocks by PyArrow.
+    Small files share a task, up to the session's usual size of one.
     """
-    return _delivered_files(lambda: spark.read.option("recursiveFileLookup", True), folder, large_bytes)
+
+    def read(session: SparkSession) -> DataFrame:
+        return _delivered_files(lambda: session.read.option("recursiveFileLookup", True), folder, large_bytes)
+
+    open_cost = min(spark._jsparkSession.sessionState().conf().filesOpenCostInBytes(), _OPEN_COST_BYTES)
+    return read_with_settings(spark, {_OPEN_COST_SETTING: open_cost}, read)
 
 
 def watch_delivered_files(

@@ -110,6 +110,18 @@ def step_settings(settings: Mapping[str, str | int]) -> Iterator[None]:
         _step_settings.reset(outer)
 
 
+def read_with_settings(
+    spark: SparkSession, settings: Mapping[str, str | int], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """What ``read`` returns, with its files dealt to tasks by other settings. No session of the caller changes."""
+    # A file scan keeps the settings of the session that opened it, whichever session runs it.
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, str(value))
+    plan = read(copy)._jdf.logicalPlan()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     return [match.getPath().toString() for match in _matches(spark, pattern)]
