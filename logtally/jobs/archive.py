Write merged_log_archive from one read of the lines

Symptom: The distinct lines went to a step table that was read back twice, and were shuffled by day only to look up each day's first line.
Evidence: 260,000 lines took 1,551,875 rows read, 4 Parquet scans and 51.8 MB of shuffle, and finding the first lines sorted every row.
Fix: Parse ahead of the shuffle that removes repeats, and let the later steps share that shuffle instead of a table. Only lines of a day's first instant are compared, and the result, at most one row a day, is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 734 -> 655 s, shuffle 5.78 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 1.92 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3478 -> 3170 s, shuffle 35.22 -> 25.95 GB, spill 0.00 -> 0.00 GB, read 27.83 -> 11.94 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 742 -> 643 s, shuffle 5.78 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 1.92 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -23,18 +23,17 @@ def write_archive(lines: DataFrame, folder: str) -> None:
     A line's time is that of its request, or else when it was first received. A large day is sorted
     by many tasks, and the names of their files sort in the order of the lines.
     """
-    distinct = lines.groupBy("line_id", "value").agg(F.min("received_at").alias("received_at"))
-    time = F.coalesce("ts", "received_at")
-    timed = type_lines(distinct).select(times.utc_day(time), time, "line_id", "value")
-    timed = storage.materialize(timed.toDF(*_ORDER))
+    # Copies of a request agree on its time, so lines can be parsed once, ahead of the shuffle that all steps share.
+    deliveries = type_lines(lines.select("line_id", "value", "received_at"))
+    distinct = deliveries.groupBy("line_id", "value").agg(F.min(F.coalesce("ts", "received_at")).alias("time"))
+    timed = distinct.withColumn("utc_day", times.utc_day(F.col("time")))
 
     # Readers drop a mark at the start of a file, so a line that begins with its own gets a second one there.
     is_marked, place = F.col("value").startswith(_BYTE_ORDER_MARK), F.struct(*_ORDER)
-    openers = timed.groupBy("utc_day").agg(F.min(place).alias("first"))
-    marked_openers = openers.where(F.col("first.value").startswith(_BYTE_ORDER_MARK))
     starts_file = (F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS) == 0) | place.eqNullSafe(F.col("first"))
     (
-        timed.join(marked_openers, "utc_day", "left")
+        # There is at most one opener a day, and any other join would send each day's lines to one task.
+        timed.join(F.broadcast(_marked_openers(timed)), "utc_day", "left")
         .repartitionByRange(*_ORDER)
         .sortWithinPartitions(*_ORDER)
         .select("utc_day", F.concat(F.when(starts_file & is_marked, _BYTE_ORDER_MARK).otherwise(""), "value"))
@@ -43,7 +42,6 @@ def write_archive(lines: DataFrame, folder: str) -> None:
         .mode("overwrite")
         .text(folder)
     )
-    storage.release(timed)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +61,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
     position = (F.col("number") + F.col("shift")).alias("position")
     return numbered.join(shifts, ["utc_day", "file"]).select("utc_day", position, "value")
+
+
+def _marked_openers(timed: DataFrame) -> DataFrame:
+    """The ``first`` line of each day that begins with a byte-order mark.
+
+    Comparing whole lines takes a sort, so only those of a day's first instant are compared, and only if one is marked.
+    """
+    marked_time = F.when(F.col("value").startswith(_BYTE_ORDER_MARK), F.col("time"))
+    starts = timed.groupBy("utc_day").agg(F.min("time").alias("time"), F.min(marked_time).alias("marked_time"))
+    marked_starts = starts.where(F.col("time") == F.col("marked_time")).select("time")
+    earliest = timed.join(F.broadcast(marked_starts), "time", "left_semi")
+    openers = earliest.groupBy("utc_day").agg(F.min(F.struct(*_ORDER)).alias("first"))
+    return openers.where(F.col("first.value").startswith(_BYTE_ORDER_MARK))
